@@ -1,0 +1,167 @@
+"""One declared schema per table and dataset, used for reading, writing and registering."""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+TEXT, DATE, DOUBLE = T.StringType(), T.DateType(), T.DoubleType()
+LONG, INT, FLAG = T.LongType(), T.IntegerType(), T.BooleanType()
+
+OHLC = ("open", "high", "low", "close")
+OHLCV = (*OHLC, "volume")
+COMPANY = ("name", "sector", "industry")
+
+# Columns of the silver layer. The names stay the same when settings change the windows.
+INDICATORS = (
+    "vol_avg_5d",
+    "vol_avg_20d",
+    "vol_spike_ratio",
+    "atr_14d",
+    "atr_pct",
+    "daily_return",
+    "volatility_20d",
+    "rsi_14d",
+    "sma_5d",
+    "sma_10d",
+    "sma_20d",
+    "sma_50d",
+    "price_vs_sma5",
+    "price_vs_sma20",
+    "price_vs_sma50",
+    "return_1d",
+    "return_3d",
+    "return_5d",
+    "gap",
+    "intraday_range",
+    "intraday_range_pct",
+)
+
+# The indicators that the classifier learns from.
+MODEL_INPUTS = (
+    "vol_spike_ratio",
+    "atr_pct",
+    "volatility_20d",
+    "rsi_14d",
+    "price_vs_sma5",
+    "price_vs_sma20",
+    "price_vs_sma50",
+    "return_1d",
+    "return_3d",
+    "return_5d",
+    "gap",
+    "intraday_range_pct",
+    "daily_return",
+)
+
+
+def schema(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+def doubles(*names: str) -> dict[str, T.DataType]:
+    """Double columns with these names, to be spread into :func:`schema`."""
+    return dict.fromkeys(names, DOUBLE)
+
+
+_BAR = {"ticker": TEXT, "date": DATE, **doubles(*OHLCV)}
+_COMPANY = dict.fromkeys(COMPANY, TEXT)
+_METRICS = {
+    "as_of_date": DATE,
+    "precision_at_5": DOUBLE,
+    "hit_rate": DOUBLE,
+    "num_tickers_scored": LONG,
+    "positive_rate": DOUBLE,
+}
+
+# Input tables. The first column numbers the writes: greater means later, equal means a copy.
+PRICE_BARS = schema(bar_id=LONG, **_BAR, dt=DATE)
+QUOTE_RESPONSES = schema(
+    response_id=LONG,
+    batch_id=LONG,
+    attempt=INT,
+    fetched_at=T.TimestampType(),
+    requested=T.ArrayType(TEXT),
+    error_text=TEXT,
+    col_heads=T.ArrayType(schema(symbol=TEXT, field=TEXT)),
+    day_rows=T.ArrayType(schema(stamp=TEXT, cells=T.ArrayType(DOUBLE))),
+    dt=DATE,
+)
+TICKER_PROFILES = schema(
+    profile_id=LONG,
+    ticker=TEXT,
+    **_COMPANY,
+    market_cap=TEXT,
+    exchange=TEXT,
+    quote_type=TEXT,
+    dt=DATE,
+)
+WATCHLIST_ENTRIES = schema(entry_id=LONG, list_id=LONG, theme=TEXT, ticker=TEXT)
+FEATURE_ARCHIVE = schema(
+    feature_id=LONG,
+    **_BAR,
+    **doubles("atr_14d", *(name for name in MODEL_INPUTS if name != "atr_pct"), "target"),
+    **_COMPANY,
+    dt=DATE,
+)
+SCORE_HISTORY = schema(
+    score_id=LONG,
+    list_id=LONG,
+    ticker=TEXT,
+    sector=TEXT,
+    predicted_probability=DOUBLE,
+    as_of_date=DATE,
+    last_close=DOUBLE,
+    dt=DATE,
+)
+PICK_HISTORY = schema(
+    pick_id=LONG,
+    list_id=LONG,
+    ticker=TEXT,
+    **_COMPANY,
+    predicted_probability=DOUBLE,
+    as_of_date=DATE,
+    rank=LONG,
+    last_close=DOUBLE,
+    top_features=TEXT,
+    dt=DATE,
+)
+METRIC_HISTORY = schema(metric_id=LONG, list_id=LONG, **_METRICS, dt=DATE)
+
+# Datasets that the jobs write. `row_no` is a bar's place in the answer that delivered it.
+PRICES = schema(**_BAR, row_no=INT, dt=DATE)
+TICKERS = schema(
+    ticker=TEXT, **_COMPANY, market_cap=DOUBLE, exchange=TEXT, quote_type=TEXT, dt=DATE
+)
+FEATURES = schema(**_BAR, **doubles(*INDICATORS, "target"), **_COMPANY, dt=DATE)
+PREDICTIONS = schema(
+    **_BAR,
+    **_COMPANY,
+    predicted_probability=DOUBLE,
+    as_of_date=DATE,
+    is_pick=FLAG,
+    rank=LONG,
+    sector_rank=LONG,
+    last_close=DOUBLE,
+    top_features=TEXT,
+    dt=DATE,
+)
+MODEL_METRICS = schema(**_METRICS, dt=DATE)
+FAILED_DOWNLOADS = schema(ticker=TEXT, attempts=LONG, failed_attempts=LONG, outcome=TEXT, dt=DATE)
+SHORT_HISTORIES = schema(ticker=TEXT, row_count=LONG, dt=DATE)
+
+# A fitted classifier as one row: it scores `as_of_date` and learned from the days before it.
+# `terms` follows the order of the inputs; an input that was dropped has only its name.
+TERM = schema(feature=TEXT, **doubles("fill_value", "center", "spread", "coefficient"))
+_MODEL = {
+    "as_of_date": DATE,
+    "train_rows": LONG,
+    "positives": LONG,
+    "objective": DOUBLE,
+    "iterations": INT,
+    "intercept": DOUBLE,
+    "terms": T.ArrayType(TERM),
+}
+MODEL = schema(**_MODEL)
+LIST_MODEL = schema(list_id=LONG, **_MODEL)
+STORED_MODEL = schema(**_MODEL, dt=DATE)

@@ -1,0 +1,40 @@
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+Nothing is held on an executor alone, so losing one only costs a task retry.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.sources.files import Files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlemill-"))
+    return context.getCheckpointDir()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, for results that are read several times."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Files(spark, path).make_temporary_folder(path)
+    return path
