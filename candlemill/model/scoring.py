@@ -92,11 +92,14 @@ def top_input(inputs: Sequence[str]) -> Column:
 
 
 def explanations(scored: DataFrame, inputs: Sequence[str], count: int = 3) -> DataFrame:
-    """Per scored row, the inputs with the largest contributions, by ``position`` from 1."""
+    """Per scored row, the inputs with the largest contributions, by ``position`` from 1.
+
+    Contributions that differ only by rounding noise are ordered by name.
+    """
 
     def entry(contribution: Column, feature: Column) -> Column:
         return F.struct(
-            (-F.abs(contribution)).alias("order"),
+            (-F.rint(F.abs(contribution) / TIE_MARGIN)).alias("order"),
             feature.alias("feature"),
             contribution.alias("contribution"),
         )

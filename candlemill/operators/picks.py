@@ -66,7 +66,7 @@ def rank_picks_first(
 
 
 def leaders_with_cutoff(
-    scores: DataFrame, by: Sequence[str], leaders: int, rules: PickSettings = DEFAULTS.picks
+    scores: DataFrame, by: Sequence[str], leaders: int = 20, rules: PickSettings = DEFAULTS.picks
 ) -> DataFrame:
     """Each group's best scores by ``position``, with ``cutoff``, its weakest pick's probability."""
     pick_probability = F.when(F.col("is_pick"), F.col("predicted_probability"))

@@ -52,7 +52,8 @@ def list_funnel(entries: DataFrame, histories: DataFrame, universe: DataFrame) -
     ``histories`` has one row per priced ticker with the flag ``eligible``.
     """
     in_universe = universe.select("ticker", F.lit(True).alias("in_universe"))
-    status = histories.select("ticker", "eligible").join(in_universe, "ticker", "left")
+    priced = histories.where(_names_a_ticker()).select("ticker", "eligible")
+    status = priced.join(in_universe, "ticker", "left")
     return (
         entries.groupBy("list_id", "ticker")
         .agg(F.count("*").alias("entries"))

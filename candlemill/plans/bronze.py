@@ -26,14 +26,17 @@ def run_bronze(
     profiles: DataFrame,
     run_dates: Sequence[date],
     settings: Settings = DEFAULTS,
+    keep_stored: bool = False,
 ) -> None:
     """Write, enrich and check the bars of the given runs, all in the same passes.
 
     Tickers that were requested but not delivered are listed in ``audit/failed_downloads``.
     Runs without any bar write nothing, and raise ``EmptyRun`` once the others are done.
+    With ``keep_stored``, runs whose bars are already complete are not flattened again.
     """
-    responses = responses.where(F.col("dt").isin(list(run_dates)))
-    written = lake.write(PRICES, flatten_quotes(responses))
+    written = lake.partitions(PRICES, run_dates) if keep_stored else []
+    if due := sorted(set(run_dates) - set(written)):
+        written += lake.write(PRICES, flatten_quotes(responses.where(F.col("dt").isin(due))))
     if written:
         prices = lake.read(PRICES, written)
         side_by_side(

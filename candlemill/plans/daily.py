@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.model.backtest import backtest_totals
 from candlemill.plans.bronze import run_bronze
 from candlemill.plans.gold import run_gold
-from candlemill.plans.silver import run_silver
-from candlemill.plans.tickers import run_enrichment
+from candlemill.plans.silver import check_silver, run_silver
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources import datasets
 from candlemill.sources.lake import Lake
@@ -39,14 +38,12 @@ def run_day(
     Empty prices, features or predictions raise ``EmptyRun``. An empty universe, an empty
     backtest and failed checks only warn. Every step replaces this run date's partitions and no
     others, so a run that stopped anywhere is repaired by starting it again. With ``resume``, the
-    prices and features that it had completed are kept rather than computed a second time.
+    prices and features that it had completed are only checked, not computed a second time.
     """
-    has_prices = resume and lake.partitions(datasets.PRICES, [run_date])
-    if has_prices:
-        run_enrichment(lake, lake.read(datasets.PRICES, [run_date]), profiles, [run_date], settings)
+    run_bronze(lake, responses, profiles, [run_date], settings, keep_stored=resume)
+    if resume and lake.partitions(datasets.FEATURES, [run_date]):
+        check_silver(lake, [run_date], settings)
     else:
-        run_bronze(lake, responses, profiles, [run_date], settings)
-    if not (has_prices and lake.partitions(datasets.FEATURES, [run_date])):
         run_silver(lake, run_date, settings)
     run_gold(lake, run_date, settings)
 

@@ -12,7 +12,8 @@ from candlemill.sources.catalog import Catalog
 from candlemill.sources.datasets import ALL_PREDICTIONS, FEATURES, MODEL_METRICS, PICKS, Dataset
 from candlemill.sources.lake import Lake
 
-SQL_DATASETS = (FEATURES, PICKS, ALL_PREDICTIONS, MODEL_METRICS)
+GOLD_DATASETS = (PICKS, ALL_PREDICTIONS, MODEL_METRICS)
+SQL_DATASETS = (FEATURES, *GOLD_DATASETS)
 
 
 def export_csv(lake: Lake, contents: Mapping[Dataset, DataFrame]) -> None:

@@ -54,6 +54,16 @@ def run_backfill(
         _publish(lake, bars, materialize(universe), run_dates, settings)
 
 
+def check_silver(lake: Lake, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> None:
+    """Log the quality checks on stored features, and list the tickers that fall short."""
+    stored = lake.read(FEATURES, run_dates)
+    side_by_side(
+        lake.spark,
+        lambda: log_checks(FEATURES, check_features(stored, ["dt"], settings.features.min_bars)),
+        lambda: list_short_histories(lake, stored, run_dates, settings),
+    )
+
+
 def list_short_histories(
     lake: Lake, features: DataFrame, run_dates: Sequence[date] = (), settings: Settings = DEFAULTS
 ) -> None:
@@ -80,13 +90,7 @@ def _write_and_check(
 ) -> None:
     written = lake.write(FEATURES, features)
     if written:
-        stored = lake.read(FEATURES, written)
-        report = check_features(stored, ["dt"], settings.features.min_bars)
-        side_by_side(
-            lake.spark,
-            lambda: log_checks(FEATURES, report),
-            lambda: list_short_histories(lake, stored, written, settings),
-        )
+        check_silver(lake, written, settings)
     require_rows(FEATURES, run_dates, written)
 
 

@@ -67,7 +67,7 @@ SELECT CASE WHEN close >= 100 THEN 100 WHEN close >= 50 THEN 50 WHEN close >= 20
 FROM indicators WHERE close > 0 AND next_open > 0 AND next_move IS NOT NULL GROUP BY ALL
 """
 
-NEWEST_SILVER_ROWS = f"""
+SILVER_WITH_NEXT_BAR = f"""
 WITH {BARS}, {PROFILES},
 recent AS (SELECT * FROM bars WHERE {IN_LOOKBACK}),
 {indicators_of("recent")}
@@ -79,7 +79,7 @@ WHERE bar_count >= 60 AND usable AND (in_universe OR NOT EXISTS (SELECT 1 FROM u
 SILVER_FEATURES_JOB = f"""
 SELECT ticker, date, open, high, low, close, volume, {", ".join(INDICATORS)}, target,
     name, sector, industry, dt
-FROM ({NEWEST_SILVER_ROWS})
+FROM ({SILVER_WITH_NEXT_BAR})
 """
 
 SILVER_BACKFILL = f"""

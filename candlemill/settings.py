@@ -9,6 +9,9 @@ from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
+# What a file may give for a setting, by the type of its default.
+_ACCEPTED_TYPES = {int: int, float: (int, float), tuple: (list, tuple), dict: Mapping}
+
 
 def _require_positive(section: object, *names: str) -> None:
     for name in names:
@@ -127,8 +130,14 @@ class Settings:
 
 
 def _section(kind: type, values: Mapping[str, Any]) -> Any:
-    if unknown := sorted(set(values) - {f.name for f in fields(kind)}):
-        raise ValueError(f"unknown keys in {kind.__name__}: {', '.join(unknown)}")
+    if not isinstance(values, Mapping):
+        raise ValueError(f"{kind.__name__} must be a table of keys, not {values!r}")
+    defaults = vars(kind())
+    for key, value in values.items():
+        if key not in defaults:
+            raise ValueError(f"unknown key in {kind.__name__}: {key}")
+        if not isinstance(value, _ACCEPTED_TYPES[type(defaults[key])]):
+            raise ValueError(f"{key} must look like {defaults[key]!r}, not {value!r}")
     return kind(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import re
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,7 @@ FORMAT_OPTIONS = {
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "dateFormat": "yyyy-MM-dd",
@@ -67,9 +69,19 @@ class Lake:
         folder = f"{self.root}/{dataset.key}"
         return folder if run_date is None else f"{folder}/dt={run_date.isoformat()}"
 
+    def folder_dates(self, dataset: Dataset) -> set[date]:
+        """The run dates that have a folder, whether or not it is complete."""
+        folders = map(PARTITION_FOLDER.fullmatch, self._files.names(self.path(dataset)))
+        return {date.fromisoformat(folder[1]) for folder in folders if folder}
+
+    def files_in(self, dataset: Dataset, run_date: date, pattern: str) -> list[str]:
+        """The files of one partition folder whose names match a shell pattern."""
+        folder = self.path(dataset, run_date)
+        return [f"{folder}/{name}" for name in fnmatch.filter(self._files.names(folder), pattern)]
+
     def partitions(self, dataset: Dataset, among: Iterable[date] | None = None) -> list[date]:
         """The run dates with a complete partition, ascending. No data file is opened."""
-        run_dates = sorted(self._folder_dates(dataset) if among is None else set(among))
+        run_dates = sorted(self.folder_dates(dataset) if among is None else set(among))
         marked = self._for_markers(self._files.exists, dataset, run_dates)
         return [run_date for run_date, complete in zip(run_dates, marked) if complete]
 
@@ -109,7 +121,7 @@ class Lake:
         stopped halfway count as well, so repeating the call completes it.
         """
         run_dates = run_dates_of(rows)
-        stored = self._load(dataset, self._folder_dates(dataset).intersection(run_dates))
+        stored = self._load(dataset, self.folder_dates(dataset).intersection(run_dates))
         unseen = rows.dropDuplicates([identifier]).join(stored, identifier, "left_anti")
         written = self._save(dataset, unseen, "append", regroup=True)
         self.mark_complete(dataset, set(run_dates) - set(written))
@@ -135,10 +147,6 @@ class Lake:
         """Make partitions visible to readers, for instance after another tool wrote them."""
         self._for_markers(self._files.touch, dataset, list(run_dates))
 
-    def _folder_dates(self, dataset: Dataset) -> set[date]:
-        folders = map(PARTITION_FOLDER.fullmatch, self._files.names(self.path(dataset)))
-        return {date.fromisoformat(folder[1]) for folder in folders if folder}
-
     def _load(self, dataset: Dataset, run_dates: Collection[date]) -> DataFrame:
         if not run_dates:
             return literal_frame(self.spark, [], dataset.schema)

@@ -43,3 +43,12 @@ def read_requests(lake: Lake, dataset: Dataset, requests: Mapping[str, date | No
         else:
             answers.append(rows.withColumn("request", F.lit(name)))
     return reduce(DataFrame.unionByName, answers)
+
+
+def read_as_history(lake: Lake, dataset: Dataset, write_number: str) -> DataFrame:
+    """A gold dataset of the daily run, in the layout that the reports expect.
+
+    The daily run serves one list and writes each row once, so both added columns are constant.
+    """
+    constant = F.lit(0).cast("long")
+    return lake.read(dataset).withColumns({"list_id": constant, write_number: constant})

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,9 @@ def duck(folder: str | Path):
 
 
 def as_rows(result) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a Spark frame, an Arrow table or a DuckDB relation."""
+    """Column names and rows of a Spark or pandas frame, an Arrow table or a DuckDB relation."""
+    if isinstance(result, pd.DataFrame):
+        result = pa.Table.from_pandas(result, preserve_index=False)
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -29,6 +32,12 @@ def as_rows(result) -> tuple[list[str], list[tuple]]:
     return list(result.columns), result.fetchall()
 
 
+def as_pandas(result) -> pd.DataFrame:
+    """Any result as a pandas frame."""
+    names, rows = as_rows(result)
+    return pd.DataFrame(rows, columns=names)
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results have the same columns in the same order and the same rows in any order."""
     (names, rows), (expected_names, expected_rows) = as_rows(actual), as_rows(expected)
