@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.model.folds import Fold, LabelledHistory
 from candlemill.model.inputs import label
-from candlemill.model.scaling import fit_scaling, model_summaries
-from candlemill.operators.quantiles import sketch_quantile
+from candlemill.model.scaling import estimate_quantiles, fit_scaling
 from candlemill.sources.schemas import DATE, INT, LONG, TEXT, doubles, schema
 from candlemill.sources.tables import literal_frame
 
@@ -28,10 +27,8 @@ def fold_statistics(history: LabelledHistory, folds: Sequence[Fold]) -> DataFram
 
 def approximate_fold_medians(history: LabelledHistory, folds: Sequence[Fold]) -> DataFrame:
     """Per fold and input, a median whose rank is off by at most 0.1%, from a single scan."""
-    summaries = model_summaries(history.training_rows(folds), history.inputs)
-    return summaries.where(F.col("value_count") > 0).select(
-        _test_date(folds), "feature", "value_count", sketch_quantile(0.5).alias("approx_median")
-    )
+    medians = estimate_quantiles(history.training_rows(folds), history.inputs, {"approx_median": 0.5})
+    return medians.select(_test_date(folds), "feature", "value_count", "approx_median")
 
 
 def input_matrix(history: LabelledHistory) -> DataFrame:
@@ -52,10 +49,8 @@ def input_matrix(history: LabelledHistory) -> DataFrame:
 
 
 def _statistics(history: LabelledHistory, folds: Sequence[Fold]) -> list[dict]:
-    if not folds:
-        return []
-    most_rows = max(fold.train_rows for fold in folds)
-    return fit_scaling(history.training_rows(folds), history.inputs, most_rows).to_dict("records")
+    sizes = [fold.train_rows for fold in folds]
+    return fit_scaling(history.training_rows(folds), history.inputs, sizes).to_dict("records")
 
 
 def _test_date(folds: Sequence[Fold]) -> Column:

@@ -3,120 +3,146 @@
 Training rows are tagged as described in :mod:`candlemill.model.folds`. They are scanned twice,
 however many models they count for, and only aggregates of them are repeated per model:
 
-1. Summaries give each model's moments and a narrow bracket around each median.
+1. Sketches give a narrow bracket around each median.
 2. Values outside a bracket only matter by their side, so they collapse to minus or plus
    infinity and are merely counted. The exact median is then found among the few values inside.
+   The sums for mean and deviation ride along with the counts.
+
+Everything that is collected or broadcast on the way has at most one row per model and input.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.model.folds import FIRST_MODEL, LAST_MODEL
 from candlemill.operators import quantiles
-from candlemill.sources.workspace import materialize
+from candlemill.sources.schemas import INT, doubles, schema
+from candlemill.sources.tables import literal_frame
 
 log = logging.getLogger(__name__)
 
 # A bracket with more values than this is searched by many tasks instead of one.
 VALUES_PER_TASK = 250_000
 
+CHAIN_BRACKET = schema(**{LAST_MODEL: INT}, input=INT, **doubles("low", "high", "origin"))
+MODEL_BRACKET = schema(model=INT, input=INT, **doubles("low", "high"))
 
-def model_summaries(training: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Per ``model`` number and ``feature``, the merged summary of its training values."""
-    parts = quantiles.partial_summaries(training, [FIRST_MODEL, LAST_MODEL], inputs)
-    return quantiles.merge_summaries(_for_each_model(parts), [LAST_MODEL, "model"])
+
+def estimate_quantiles(
+    training: DataFrame,
+    inputs: Sequence[str],
+    ranks: Mapping[str, float],
+    rank_error: float = quantiles.RANK_ERROR,
+) -> DataFrame:
+    """Per ``model`` number and ``feature`` with values: their count and the named quantiles.
+
+    A model's sketch is that of the model before it, merged with that of its additional rows.
+    """
+    chain = Window.partitionBy(LAST_MODEL, "feature").orderBy(FIRST_MODEL)
+    until_more_rows = F.coalesce(F.lead(FIRST_MODEL).over(chain) - 1, LAST_MODEL)
+    running = {
+        "sketch": quantiles.merged_sketch().over(chain),
+        "model": F.sequence(FIRST_MODEL, until_more_rows),
+    }
+    return (
+        quantiles.partial_sketches(training, [FIRST_MODEL, LAST_MODEL], inputs, rank_error)
+        .groupBy(FIRST_MODEL, LAST_MODEL, "feature")
+        .agg(quantiles.merged_sketch().alias("sketch"))
+        .withColumns(running)
+        .transform(quantiles.read_sketches, ranks)
+        .withColumn("model", F.explode("model"))
+    )
 
 
 def fit_scaling(
     training: DataFrame,
     inputs: Sequence[str],
-    most_rows: int,
-    rank_margin: float = quantiles.RANK_ERROR,
+    train_rows: Sequence[int],
+    rank_margin: float | None = None,
 ) -> pd.DataFrame:
     """Exact statistics per ``model`` number and ``feature`` that has a training value.
 
     ``fill_value`` is the median that replaces the ``null_rows``. ``center`` and ``spread`` are
     the mean and population deviation after that, with a spread of 1 for a constant input.
-    ``most_rows`` is the size of the largest training set. The result, and everything that is
-    broadcast on the way, has at most one row per model and input.
+    ``train_rows`` gives each model's number of rows. The margin only affects the speed.
     """
-    brackets = F.broadcast(materialize(_brackets(training, inputs, rank_margin)))
-    few_inside = 4 * rank_margin * most_rows <= VALUES_PER_TASK
+    most_rows = max([1, *train_rows])
+    margin = rank_margin or max(2 / math.sqrt(most_rows), quantiles.RANK_ERROR)
+    brackets = _brackets(training, inputs, margin)
+    few_inside = 4 * margin * most_rows <= VALUES_PER_TASK
     find_medians = quantiles.medians_in_one_task if few_inside else quantiles.medians_by_ranges
-    medians = find_medians(_tallies(training, inputs, brackets), ["model", "input"])
-    statistics = _after_filling(medians.join(brackets, ["model", "input"])).toArrow().to_pandas()
-    if not statistics["fill_value"].map(math.isfinite).all():
+    medians = find_medians(_tallies(training, inputs, brackets), ["model", "input"], *_moments())
+    found = brackets.merge(medians.toArrow().to_pandas())
+    if not np.isfinite(found["median"]).all():
         log.warning("a median lay outside its estimated bracket; searching a wider one")
-        return fit_scaling(training, inputs, most_rows, max(10 * rank_margin, quantiles.RANK_ERROR))
-    return statistics
-
-
-def _for_each_model(aggregates: DataFrame) -> DataFrame:
-    return aggregates.withColumn("model", F.explode(F.sequence(FIRST_MODEL, LAST_MODEL)))
-
-
-def _brackets(training: DataFrame, inputs: Sequence[str], margin: float) -> DataFrame:
-    """Moments with each median's bracket, and the bracket that covers its whole chain."""
-    if margin < 0.5:
-        low, high = (quantiles.sketch_quantile(0.5 + side * margin) for side in (-1, 1))
-    else:
-        low, high = F.col("least"), F.col("greatest")
-    place = (F.array_position(F.lit(list(inputs)), F.col("feature")) - 1).cast("int")
-    chain = Window.partitionBy(LAST_MODEL, "input")
+        return fit_scaling(training, inputs, train_rows, 10 * margin)
+    return _after_filling(found, np.array(train_rows, dtype="int64")[found["model"]])
+
+
+def _brackets(training: DataFrame, inputs: Sequence[str], margin: float) -> pd.DataFrame:
+    ranks = {"low": max(0.5 - margin, 0), "middle": 0.5, "high": min(0.5 + margin, 1)}
+    brackets = estimate_quantiles(training, inputs, ranks, margin).toArrow().to_pandas()
+    if margin >= 0.5:
+        brackets = brackets.assign(low=-math.inf, high=math.inf)
+    # Moments are summed around a central value that all models of the chain have seen. That keeps
+    # them from cancelling, and makes them exactly zero for a constant input.
+    chains = brackets.sort_values("model").groupby([LAST_MODEL, "feature"])
+    places = brackets["feature"].map(inputs.index).astype("int32")
+    return brackets.assign(input=places, origin=chains["middle"].transform("first"))
+
+
+def _tallies(training: DataFrame, inputs: Sequence[str], brackets: pd.DataFrame) -> DataFrame:
+    """Per model, input and collapsed value: how often it occurs, and its part of the moments."""
+    chains = brackets.groupby([LAST_MODEL, "input", "origin"], as_index=False)
+    of_chain, of_model = (
+        F.broadcast(literal_frame(training.sparkSession, table.to_dict("records"), layout))
+        for table, layout in [
+            (chains.agg({"low": "min", "high": "max"}), CHAIN_BRACKET),
+            (brackets, MODEL_BRACKET),
+        ]
+    )
+    value, offset = F.col("value"), F.col("offset")
+    sides = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
+    collapsed = sides.otherwise(value).alias("value")
+    values = F.posexplode(F.array(*inputs)).alias("input", "value")
     return (
-        model_summaries(training, inputs)
-        .where(F.col("value_count") > 0)
-        .withColumns({"low": low, "high": high, "input": place})
-        .drop("sketch")
-        .withColumn("chain_low", F.min("low").over(chain))
-        .withColumn("chain_high", F.max("high").over(chain))
+        training.select(FIRST_MODEL, LAST_MODEL, values)
+        .where(value.isNotNull())
+        .join(of_chain, [LAST_MODEL, "input"])
+        .withColumn("offset", value - F.col("origin"))
+        .groupBy(FIRST_MODEL, LAST_MODEL, "input", collapsed)
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum(offset).alias("offsets"),
+            F.sum(offset * offset).alias("squares"),
+        )
+        .withColumn("model", F.explode(F.sequence(FIRST_MODEL, LAST_MODEL)))
+        .join(of_model, ["model", "input"])
+        .groupBy("model", "input", collapsed)
+        .agg(F.sum("weight").alias("weight"), *_moments())
     )
 
 
-def _collapsed(low: str, high: str) -> Column:
-    value = F.col("value")
-    sides = F.when(value < F.col(low), -math.inf).when(value > F.col(high), math.inf)
-    return sides.otherwise(value).alias("value")
-
-
-def _tallies(training: DataFrame, inputs: Sequence[str], brackets: DataFrame) -> DataFrame:
-    """How often each collapsed value occurs per model and input."""
-    values = training.select(
-        FIRST_MODEL, LAST_MODEL, F.posexplode(F.array(*inputs)).alias("input", "value")
-    ).where(F.isnotnull("value"))
-    chains = brackets.where(F.col("model") == F.col(LAST_MODEL))
-    per_chain = (
-        values.join(chains.select(LAST_MODEL, "input", "chain_low", "chain_high"), [LAST_MODEL, "input"])
-        .groupBy(FIRST_MODEL, LAST_MODEL, "input", _collapsed("chain_low", "chain_high"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return (
-        _for_each_model(per_chain)
-        .join(brackets.select("model", "input", "low", "high"), ["model", "input"])
-        .groupBy("model", "input", _collapsed("low", "high"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _moments() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("offsets", "squares")]
 
 
-def _after_filling(summaries: DataFrame) -> DataFrame:
-    """Move the moments of the known values to those of all rows, with the median filled in."""
-    known = F.col("value_count") / F.col("row_count")
-    offset = F.col("median") - F.col("mean")
-    variance = known * (F.col("variance") + (1 - known) * offset**2)
-    constant = F.col("least") == F.col("greatest")
-    center = F.when(constant, F.col("median")).otherwise(F.col("mean") + (1 - known) * offset)
-    return summaries.select(
-        "model",
-        "feature",
-        (F.col("row_count") - F.col("value_count")).alias("null_rows"),
-        F.col("median").alias("fill_value"),
-        center.alias("center"),
-        F.when(constant | (variance == 0), 1.0).otherwise(F.sqrt(variance)).alias("spread"),
+def _after_filling(known: pd.DataFrame, rows: np.ndarray) -> pd.DataFrame:
+    """Add the filled-in medians to the moments of the known values."""
+    null_rows, filled = rows - known["value_count"], known["median"] - known["origin"]
+    mean = (known["offsets"] + null_rows * filled) / rows
+    variance = (known["squares"] + null_rows * filled**2) / rows - mean**2
+    return known[["model", "feature"]].assign(
+        null_rows=null_rows,
+        fill_value=known["median"],
+        center=known["origin"] + mean,
+        spread=np.sqrt(variance.where(variance > 0, 1.0)),
     )

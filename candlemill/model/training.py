@@ -69,7 +69,7 @@ def fit_together(
 
 
 def _scalings(training: DataFrame, folds: Sequence[Fold], inputs: Sequence[str]) -> list[Scaling]:
-    statistics = fit_scaling(training, inputs, max(fold.train_rows for fold in folds))
+    statistics = fit_scaling(training, inputs, [fold.train_rows for fold in folds])
     table = np.full((len(folds), len(Scaling._fields), len(inputs)), np.nan)
     for row in statistics.itertuples():
         table[row.model, :, inputs.index(row.feature)] = row.fill_value, row.center, row.spread

@@ -7,12 +7,13 @@ and one sort, and Spark drops those whose columns are not selected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import relative_change
+from candlemill.operators.rolling import with_rolling
 from candlemill.settings import DEFAULTS, FeatureSettings
 
 TICKER = ("ticker",)
@@ -33,17 +34,10 @@ def with_indicators(
     high, low, close = F.col("high"), F.col("low"), F.col("close")
     previous, zero = F.col("_previous_close"), F.lit(0.0)
 
-    def rolling(name: str, length: int, statistic: Callable[[str], Column] = F.avg) -> Column:
-        window = history.rowsBetween(1 - length, 0)
-        return F.when(F.count(name).over(window) == length, statistic(name).over(window))
-
-    def return_over(length: int) -> Column:
-        return relative_change(close, F.lag(close, length).over(history))
-
     from_earlier_closes = {
         "_previous_close": F.lag(close).over(history),
-        "return_3d": return_over(3),
-        "return_5d": return_over(settings.short_window),
+        "return_3d": relative_change(close, F.lag(close, 3).over(history)),
+        "return_5d": relative_change(close, F.lag(close, settings.short_window).over(history)),
     }
     per_bar = {
         **dict.fromkeys(["daily_return", "return_1d"], relative_change(close, previous)),
@@ -53,18 +47,18 @@ def with_indicators(
         "_gain": F.greatest(close - previous, zero),
         "_loss": F.greatest(previous - close, zero),
     }
-    per_window = {
-        "vol_avg_5d": rolling("volume", settings.short_window),
-        "vol_avg_20d": rolling("volume", settings.long_window),
-        "sma_5d": rolling("close", settings.short_window),
-        "sma_10d": rolling("close", settings.medium_window),
-        "sma_20d": rolling("close", settings.long_window),
-        "sma_50d": rolling("close", settings.extra_long_window),
-        "volatility_20d": rolling("daily_return", settings.long_window, F.stddev_samp),
-        "atr_14d": rolling("true_range", settings.atr_window),
-        "_mean_gain": rolling("_gain", settings.rsi_window),
-        "_mean_loss": rolling("_loss", settings.rsi_window),
+    means = {
+        "vol_avg_5d": ("volume", settings.short_window),
+        "vol_avg_20d": ("volume", settings.long_window),
+        "sma_5d": ("close", settings.short_window),
+        "sma_10d": ("close", settings.medium_window),
+        "sma_20d": ("close", settings.long_window),
+        "sma_50d": ("close", settings.extra_long_window),
+        "atr_14d": ("true_range", settings.atr_window),
+        "_mean_gain": ("_gain", settings.rsi_window),
+        "_mean_loss": ("_loss", settings.rsi_window),
     }
+    deviations = {"volatility_20d": ("daily_return", settings.long_window)}
     ratios = {
         "vol_spike_ratio": F.try_divide("volume", "vol_avg_20d"),
         "atr_pct": F.try_divide("atr_14d", close),
@@ -72,9 +66,13 @@ def with_indicators(
         "rsi_14d": 100 - 100 / (1 + F.try_divide("_mean_gain", "_mean_loss")),
         **{f"price_vs_sma{n}": relative_change(close, f"sma_{n}d") for n in (5, 20, 50)},
     }
-    for columns in (from_earlier_closes, per_bar, per_window, ratios):
-        bars = bars.withColumns(columns)
-    return bars.drop("_previous_close", "_gain", "_loss", "_mean_gain", "_mean_loss")
+    return (
+        bars.withColumns(from_earlier_closes)
+        .withColumns(per_bar)
+        .transform(with_rolling, series, means, deviations)
+        .withColumns(ratios)
+        .drop("_previous_close", "_gain", "_loss", "_mean_gain", "_mean_loss")
+    )
 
 
 def move_label(next_date: Column, move: Column, threshold: float) -> Column:
@@ -109,20 +107,25 @@ def with_history_length(bars: DataFrame, series: Sequence[str] = TICKER) -> Data
     )
 
 
-def labelled_features(
+def with_features(
     bars: DataFrame, settings: FeatureSettings = DEFAULTS.features, series: Sequence[str] = TICKER
 ) -> DataFrame:
-    """Indicators and labels of all series with enough history, for the bars that can be used.
+    """Every bar with its place in the series, its label and its indicators."""
+    labelled = with_label(with_history_length(bars, series), settings, series)
+    return with_indicators(labelled, settings, series)
+
 
-    Bars are dropped last, so that windows and labels still see them.
+def usable_rows(features: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+    """The rows of :func:`with_features` that have enough history and all core indicators.
+
+    Bars are only dropped afterwards, so that windows and labels still see them.
     """
-    return (
-        with_history_length(bars, series)
-        .transform(with_label, settings, series)
-        .where(F.col("bars") >= settings.min_bars)
-        .transform(with_indicators, settings, series)
-        .dropna(subset=CORE_INDICATORS)
-    )
+    return features.where(F.col("bars") >= settings.min_bars).dropna(subset=CORE_INDICATORS)
+
+
+def labelled_features(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+    """The indicators and labels of all bars that can be trained on or scored."""
+    return usable_rows(with_features(bars, settings), settings)
 
 
 def newest_indicators(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:

@@ -2,98 +2,85 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.ordering import running_totals
+from candlemill.sources.workspace import materialize
 
-# A KLL sketch of this size misses a rank by under 0.04% of the values 99 times in 100, and by
-# RANK_ERROR practically never. It takes about 200 kB however many values it has seen.
-SKETCH_SIZE = 8192
+# How far an estimate may be from the quantile asked for, as a share of the values.
 RANK_ERROR = 0.001
 
 # The tasks' sketches of one group are merged in this many lanes before the lanes are merged.
 MERGE_LANES = 256
 
 
-def partial_summaries(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Summaries of the columns' values, a few per group and ``feature``, from one scan.
+def partial_sketches(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], rank_error: float = RANK_ERROR
+) -> DataFrame:
+    """A KLL ``sketch`` of the columns' values per group, ``feature`` and lane, from one scan.
 
-    They hold counts, moments, extremes and a quantile sketch, and can be regrouped at will
-    before :func:`merge_summaries` combines them.
+    Sketches are sized so that ``rank_error`` is seven standard errors. At the default that is
+    about 200 kB each, however many values they have seen.
     """
-    summaries = (
-        F.expr(
-            f"""named_struct(
-                'feature', '{name}', 'row_count', count(*), 'value_count', count(`{name}`),
-                'mean', avg(`{name}`), 'variance', var_pop(`{name}`),
-                'least', min(`{name}`), 'greatest', max(`{name}`),
-                'sketch', kll_sketch_agg_double(`{name}`, {SKETCH_SIZE}))"""
-        )
-        for name in columns
-    )
+    size = max(math.ceil(8 / rank_error), 8)
+    sketches = ", ".join(f"'{name}', kll_sketch_agg_double(`{name}`, {size})" for name in columns)
     return (
         rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
         .groupBy(*by, "_lane")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*by, F.inline("summaries"))
+        .agg(F.expr(f"map({sketches})").alias("sketches"))
+        .select(*by, F.explode("sketches").alias("feature", "sketch"))
     )
 
 
-def merge_summaries(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One summary per group and ``feature``."""
-    keys = [*by, "feature"]
-    group, count, mean = Window.partitionBy(*keys), F.col("value_count"), F.col("mean")
-    pooled_mean = F.try_divide(F.sum(count * mean).over(group), F.sum(count).over(group))
-    squares = count * (F.col("variance") + (mean - F.col("_pooled_mean")) ** 2)
-    return (
-        parts.withColumn("_pooled_mean", pooled_mean)
-        .groupBy(*keys)
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(count).alias("value_count"),
-            F.first("_pooled_mean").alias("mean"),
-            F.try_divide(F.sum(squares), F.sum(count)).alias("variance"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-            F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
-        )
-    )
+def merged_sketch() -> Column:
+    """The aggregate that combines sketches."""
+    return F.kll_merge_agg_double("sketch")
 
 
-def sketch_quantile(rank: float) -> Column:
-    """The estimated quantile of a summary row; null if it has seen no value."""
-    estimate = F.kll_sketch_get_quantile_double("sketch", F.lit(float(rank)))
-    return F.when(F.col("value_count") > 0, estimate)
+def read_sketches(sketches: DataFrame, ranks: Mapping[str, float]) -> DataFrame:
+    """Replace each ``sketch`` that has seen values by their ``value_count`` and named quantiles."""
+    count = F.kll_sketch_get_n_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(map(float, ranks.values()))))
+    return (
+        sketches.withColumns({"value_count": count, "_estimates": F.when(count > 0, estimates)})
+        .where(F.col("value_count") > 0)
+        .withColumns({name: F.col("_estimates")[place] for place, name in enumerate(ranks)})
+        .drop("sketch", "_estimates")
+    )
 
 
 def approximate_quantiles(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], ranks: Mapping[str, float]
 ) -> DataFrame:
     """Per group and ``feature`` with values: their exact number and the named quantiles."""
-    estimates = (sketch_quantile(rank).alias(name) for name, rank in ranks.items())
-    return (
-        merge_summaries(partial_summaries(rows, by, columns), by)
-        .where(F.col("value_count") > 0)
-        .select(*by, "feature", "value_count", *estimates)
-    )
+    lanes = partial_sketches(rows, by, columns)
+    return read_sketches(lanes.groupBy(*by, "feature").agg(merged_sketch().alias("sketch")), ranks)
 
 
-def medians_in_one_task(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the exact ``median`` of ``value`` counted ``weight`` times.
+def medians_in_one_task(tallies: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """Per group, the exact ``median`` of ``value`` counted ``weight`` times, and other aggregates.
 
     A group's distinct values meet in one task, so the caller must know them to be few.
     """
-    return tallies.groupBy(*by).agg(F.percentile("value", 0.5, F.col("weight")).alias("median"))
+    median = F.percentile("value", 0.5, F.col("weight"))
+    return tallies.groupBy(*by).agg(median.alias("median"), *others)
 
 
-def medians_by_ranges(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def medians_by_ranges(tallies: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
     """The same as :func:`medians_in_one_task` for groups with any number of distinct values."""
     weight, through, total = F.col("weight"), F.col("_through"), F.col("_total")
-    counted = running_totals(tallies, by, ["value"], weight, {"_through": []})
-    totals = tallies.groupBy(*by).agg(F.sum(weight).alias("_total"))
+    tallies = materialize(tallies)
+    totals = tallies.groupBy(*by).agg(F.sum(weight).alias("_total"), *others)
     touches_middle = (2 * (through - weight) <= total) & (total <= 2 * through)
-    middles = counted.join(totals, list(by)).where(touches_middle)
-    return middles.groupBy(*by).agg(F.avg("value").alias("median"))
+    return (
+        running_totals(tallies.select(*by, "value", weight), by, ["value"], weight, {"_through": []})
+        .join(totals.select(*by, total), list(by))
+        .where(touches_middle)
+        .groupBy(*by)
+        .agg(F.avg("value").alias("median"))
+        .join(totals.drop("_total"), list(by))
+    )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_lookback
 from candlemill.operators.bars import current_bars
-from candlemill.operators.indicators import labelled_features
+from candlemill.operators.indicators import usable_rows, with_features
 from candlemill.operators.universe import with_company
 from candlemill.operators.versions import run_dates_of
 from candlemill.settings import DEFAULTS, Settings
@@ -35,14 +35,19 @@ def bars_in_universe(bars: DataFrame, universe: DataFrame, run_dates: Sequence[d
     return kept
 
 
-def silver_rows(bars: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Indicators, label and company for the usable bars of each run and ticker."""
-    features = labelled_features(bars, settings.features, RUN_TICKER)
-    return with_company(features, universe, RUN_TICKER)
-
-
-def skipped_tickers(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per run, its ``tickers`` and how many are ``too_short`` to get features."""
-    too_short = F.count_if(F.col("count") < settings.features.min_bars)
-    lengths = bars.groupBy(*RUN_TICKER).count()
-    return lengths.groupBy("dt").agg(F.count("*").alias("tickers"), too_short.alias("too_short"))
+def silver_rows(
+    bars: DataFrame,
+    universe: DataFrame,
+    settings: Settings = DEFAULTS,
+    census: Observation | None = None,
+) -> DataFrame:
+    """Indicators, label and company for the usable bars of each run and ticker.
+
+    While the rows are computed, ``census`` counts the ``tickers`` and those ``too_short``.
+    """
+    features = with_features(bars, settings.features, RUN_TICKER)
+    if census:
+        length = F.when(F.col("bar_no") == 1, F.col("bars"))
+        too_short = F.count_if(length < settings.features.min_bars).alias("too_short")
+        features = features.observe(census, F.count(length).alias("tickers"), too_short)
+    return with_company(usable_rows(features, settings.features), universe, RUN_TICKER)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from candlemill.operators import silver
 from candlemill.operators.bars import bars_as_of_runs
@@ -77,23 +77,9 @@ def _publish(
     lake: Lake, bars: DataFrame, universe: DataFrame, run_dates: list[date], settings: Settings
 ) -> None:
     bars = silver.bars_in_universe(bars, universe, run_dates)
-    features = silver.silver_rows(bars, universe, settings)
-    side_by_side(
-        lake.spark,
-        lambda: _write_and_check(lake, features, run_dates, settings),
-        lambda: _log_skipped(bars, settings),
-    )
-
-
-def _write_and_check(
-    lake: Lake, features: DataFrame, run_dates: list[date], settings: Settings
-) -> None:
-    written = lake.write(FEATURES, features)
+    census = Observation()
+    written = lake.write(FEATURES, silver.silver_rows(bars, universe, settings, census))
     if written:
+        log.info("%(too_short)d of %(tickers)d tickers skipped as too short", census.get)
         check_silver(lake, written, settings)
     require_rows(FEATURES, run_dates, written)
-
-
-def _log_skipped(bars: DataFrame, settings: Settings) -> None:
-    for run in sorted(silver.skipped_tickers(bars, settings).collect()):
-        log.info("%s %d of %d tickers skipped as too short", run.dt, run.too_short, run.tickers)

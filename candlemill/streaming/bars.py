@@ -94,12 +94,11 @@ class SilverRefresh(StreamJob):
         )
         maybe_new = F.col("bars") - F.col("changed_bars") < rules.min_bars
         affected = maybe_new | (F.coalesce("next_date", "date") >= F.col("changed_from"))
+        # The windows need the bars shuffled by ticker anyway, so the join shares that shuffle.
+        bars = self.store.bars().join(changes.hint("shuffle_hash"), "ticker")
         revised = materialize(
-            indicators.with_history_length(self.store.bars().join(changes, "ticker"))
-            .transform(indicators.with_label, rules)
-            .where(F.col("bars") >= rules.min_bars)
-            .transform(indicators.with_indicators, rules)
-            .where(affected)
+            indicators.with_features(bars, rules)
+            .where(affected & (F.col("bars") >= rules.min_bars))
             .select(LIVE_FEATURES.names)
         )
         usable = revised.dropna(subset=indicators.CORE_INDICATORS)

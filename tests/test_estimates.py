@@ -84,15 +84,13 @@ def test_sketches_that_had_to_forget_values_keep_their_accuracy(spark):
         F.lit("all").alias("group"), (1e9 + F.col("id") ** 2 / 1e6).alias("x")
     )
     values = pd.Series(1e9 + np.arange(400_000.0) ** 2 / 1e6)
-    merged = quantiles.merge_summaries(quantiles.partial_summaries(rows, ["group"], ["x"]), ["group"])
-    ranks = (0.01, 0.5, 0.99)
-    mean, variance, size, *estimates = merged.select(
-        "mean", "variance", F.length("sketch"), *map(quantiles.sketch_quantile, ranks)
-    ).first()
-    assert (mean, variance) == pytest.approx((values.mean(), values.var(ddof=0)), rel=1e-9)
-    assert size < 250_000
-    for estimate, rank in zip(estimates, ranks):
-        assert_within_rank_error(estimate, values, rank)
+    ranks = {"low": 0.01, "middle": 0.5, "high": 0.99}
+    (estimates,) = quantiles.approximate_quantiles(rows, ["group"], ["x"], ranks).collect()
+    assert estimates.value_count == len(values)
+    for name, rank in ranks.items():
+        assert_within_rank_error(estimates[name], values, rank)
+    merged = quantiles.partial_sketches(rows, ["group"], ["x"]).select(quantiles.merged_sketch())
+    assert len(merged.first()[0]) < 250_000
 
 
 @pytest.mark.usefixtures("as_if_large")

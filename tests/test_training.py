@@ -73,8 +73,11 @@ def test_both_searches_find_the_exact_medians(history, monkeypatch, values_per_t
 
 
 def test_a_bracket_that_misses_the_median_is_widened(history, monkeypatch, caplog):
-    exact = scaling.quantiles.sketch_quantile
-    monkeypatch.setattr(scaling.quantiles, "sketch_quantile", lambda rank: exact(rank) + 100)
+    def far_too_high(sketches, ranks):
+        return exact(sketches, dict.fromkeys(ranks, 0.9))
+
+    exact = scaling.quantiles.read_sketches
+    monkeypatch.setattr(scaling.quantiles, "read_sketches", far_too_high)
     _assert_exact_medians(history, rank_margin=0.1)
     assert "searching a wider one" in caplog.text
 
@@ -86,11 +89,20 @@ def test_small_training_sets_need_no_second_search(history, caplog):
 
 def _assert_exact_medians(history, rank_margin):
     folds, rows = history.folds[1:], history.rows.toPandas()
-    found = scaling.fit_scaling(history.training_rows(folds), history.inputs, 600, rank_margin)
+    sizes = [fold.train_rows for fold in folds]
+    found = scaling.fit_scaling(history.training_rows(folds), history.inputs, sizes, rank_margin)
     assert len(found) == len(folds) * 2
     for row in found.itertuples():
-        earlier = rows.loc[rows["date"] < folds[row.model].as_of_date, row.feature]
-        assert row.fill_value == pytest.approx(earlier.median(), abs=1e-12)
+        earlier = rows.loc[(rows["date"] < folds[row.model].as_of_date) & rows["target"].notna()]
+        filled = earlier[row.feature].fillna(earlier[row.feature].median())
+        assert row.fill_value == pytest.approx(earlier[row.feature].median(), abs=1e-12)
+        assert (row.center, row.spread) == pytest.approx((filled.mean(), filled.std(ddof=0)), rel=1e-9)
+
+
+def test_huge_offsets_and_unlabelled_days_do_not_disturb_the_statistics(history):
+    labelled = ~F.col("date").isin(day(5), day(6), day(14))
+    changed = {"gap": F.col("gap") + 1e9, "target": F.when(labelled, F.col("target"))}
+    _assert_exact_medians(LabelledHistory(history.rows.withColumns(changed)), rank_margin=None)
 
 
 def test_the_fit_agrees_with_spark_ml(history):
