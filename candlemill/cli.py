@@ -111,8 +111,8 @@ def import_lake(lake: Lake, args: Arguments) -> None:
 
 def stream(lake: Lake, args: Arguments) -> None:
     """Bring a streaming job up to date, or keep it running."""
-    job = STREAM_JOBS[args.name](lake, args.settings)
-    job.start(args.tables, args.every, args.files_per_batch).awaitTermination()
+    job = STREAM_JOBS[args.name](lake, args.tables, args.settings)
+    job.start(args.every, args.files_per_batch).awaitTermination()
 
 
 def _tables(lake: Lake, args: Arguments, *names: str) -> list[DataFrame]:

@@ -1,16 +1,19 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+"""Frames that are not read from a table: stored intermediate results, and small literal ones.
 
-Nothing is held on an executor alone, so losing one only costs a task retry.
+Intermediate results go to the shared folder named by ``spark.checkpoint.dir``. Nothing is held on
+an executor alone, so losing one only costs a task retry.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from candlemill.sources.files import Files
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +36,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    Files(spark, path).make_temporary_folder(path)
-    return path
+def literal_frame(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
+) -> DataFrame:
+    """A few rows, such as model parameters, as a frame whose exact size the planner knows."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

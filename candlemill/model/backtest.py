@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.functions.numeric import relative_change
 from candlemill.model.fitted import Model
 from candlemill.model.folds import LabelledHistory
@@ -16,9 +17,8 @@ from candlemill.model.scoring import score_own_days
 from candlemill.model.training import fit_folds
 from candlemill.operators.indicators import move_label
 from candlemill.operators.picks import choose_picks, flag_picks
+from candlemill.schemas import DATE, LONG, MODEL_INPUTS, schema
 from candlemill.settings import DEFAULTS, PickSettings, Settings
-from candlemill.sources.schemas import DATE, LONG, MODEL_INPUTS, schema
-from candlemill.sources.tables import literal_frame
 
 DAY = ("as_of_date",)
 FOLD = schema(as_of_date=DATE, test_rows=LONG, train_rows=LONG, positives=LONG)

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.model.inputs import available_inputs, clean_inputs, label
 from candlemill.settings import DEFAULTS, ModelSettings
-from candlemill.sources.workspace import materialize
 
 # Training rows carry the range of model numbers they count for. Models that share a last
 # number form a chain of growing training sets, and different chains share no rows.

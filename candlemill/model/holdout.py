@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.model.folds import LabelledHistory
 from candlemill.model.inputs import label
 from candlemill.model.scoring import apply_model
 from candlemill.model.training import fit_folds
 from candlemill.operators.ordering import running_totals
-from candlemill.sources.schemas import LONG, doubles, schema
-from candlemill.sources.tables import literal_frame
+from candlemill.schemas import LONG, doubles, schema
 
 HOLDOUT = schema(
     train_rows=LONG, test_rows=LONG, **doubles("base_rate", "auc", "log_loss", "brier")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite, with_finite
 from candlemill.operators.versions import latest
-from candlemill.sources.schemas import MODEL_INPUTS, OHLCV
+from candlemill.schemas import MODEL_INPUTS, OHLCV
 
 log = logging.getLogger(__name__)
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.model.folds import Fold, LabelledHistory
 from candlemill.model.inputs import label
 from candlemill.model.scaling import estimate_quantiles, fit_scaling
-from candlemill.sources.schemas import DATE, INT, LONG, TEXT, doubles, schema
-from candlemill.sources.tables import literal_frame
+from candlemill.schemas import DATE, INT, LONG, TEXT, doubles, schema
 
 STATISTICS = schema(
     model=INT, feature=TEXT, null_rows=LONG, **doubles("fill_value", "center", "spread")
@@ -27,7 +27,8 @@ def fold_statistics(history: LabelledHistory, folds: Sequence[Fold]) -> DataFram
 
 def approximate_fold_medians(history: LabelledHistory, folds: Sequence[Fold]) -> DataFrame:
     """Per fold and input, a median whose rank is off by at most 0.1%, from a single scan."""
-    medians = estimate_quantiles(history.training_rows(folds), history.inputs, {"approx_median": 0.5})
+    training = history.training_rows(folds)
+    medians = estimate_quantiles(training, history.inputs, {"approx_median": 0.5})
     return medians.select(_test_date(folds), "feature", "value_count", "approx_median")
 
 

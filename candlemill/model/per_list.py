@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from candlemill.frames import literal_frame, materialize
 from candlemill.model.fitted import Model
 from candlemill.model.folds import FIRST_MODEL, LAST_MODEL, Fold
 from candlemill.model.inputs import available_inputs, clean_inputs, label
@@ -24,14 +24,14 @@ from candlemill.model.logistic import NewtonSearch, Scaling, loss_sums
 from candlemill.model.scoring import apply_joined_models
 from candlemill.model.training import MODELS_AT_ONCE, fit_together
 from candlemill.operators.picks import flag_picks
+from candlemill.schemas import DATE, INT, LIST_MODEL, LONG, schema
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.schemas import INT, LIST_MODEL, LONG, schema
-from candlemill.sources.tables import literal_frame
-from candlemill.sources.workspace import materialize
 
 # The largest training set that one task fits on its own: a matrix of about 11 MB.
 ROWS_PER_TASK = 100_000
 
+NUMBERED_LIST = schema(list_id=LONG, as_of_date=DATE, **{FIRST_MODEL: INT, LAST_MODEL: INT})
+
 
 def score_lists(
     features: DataFrame,
@@ -47,6 +47,7 @@ def score_lists(
     cleaned = clean_inputs(features)
     inputs = available_inputs(cleaned)
     rows = materialize(cleaned.select("ticker", "date", "sector", label().alias("target"), *inputs))
+    members = materialize(members)
     lists = materialize(_fittable_lists(rows, members))
     is_small = F.col("train_rows") <= rows_per_task
     limit = settings.model.max_iterations
@@ -58,7 +59,7 @@ def score_lists(
     scores = apply_joined_models(reduce(DataFrame.unionByName, parts), inputs).select(
         "list_id", "ticker", "as_of_date", "sector", "train_rows", "predicted_probability"
     )
-    return flag_picks(materialize(scores), ["list_id"], settings.picks)
+    return flag_picks(scores, ["list_id"], settings.picks)
 
 
 def _fittable_lists(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -132,18 +133,24 @@ def _fit_large_lists(
 ) -> Iterator[DataFrame]:
     """The last day's rows with their models, for a bounded number of lists at a time."""
     spark = rows.sparkSession
-    numbering = schema(list_id=LONG, **{FIRST_MODEL: INT, LAST_MODEL: INT}).add("as_of_date", "date")
-    for group in batched(lists.coalesce(1).toLocalIterator(), MODELS_AT_ONCE):
+    for group in _in_groups(lists):
         numbered = [
             {**entry.asDict(), FIRST_MODEL: number, LAST_MODEL: number}
             for number, entry in enumerate(group)
         ]
-        list_rows = _rows_of(F.broadcast(literal_frame(spark, numbered, numbering)), rows, members)
-        list_rows = materialize(list_rows)
+        numbers = F.broadcast(literal_frame(spark, numbered, NUMBERED_LIST))
+        list_rows = materialize(_rows_of(numbers, rows, members))
         models = fit_together(_training(list_rows), list(map(_fold, group)), inputs, max_iterations)
         fitted = [{"list_id": entry.list_id, **asdict(m)} for entry, m in zip(group, models)]
         yield _last_day(list_rows, F.broadcast(literal_frame(spark, fitted, LIST_MODEL)))
 
 
+def _in_groups(lists: DataFrame) -> Iterator[list[Row]]:
+    remaining = lists
+    while group := remaining.orderBy("list_id").take(MODELS_AT_ONCE):
+        yield group
+        remaining = lists.where(F.col("list_id") > group[-1].list_id)
+
+
 def _fold(entry: Row) -> Fold:
     return Fold(entry.as_of_date, entry.test_rows, entry.train_rows, entry.positives)

@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.model.folds import FIRST_MODEL, LAST_MODEL
 from candlemill.operators import quantiles
-from candlemill.sources.schemas import INT, doubles, schema
-from candlemill.sources.tables import literal_frame
+from candlemill.schemas import INT, doubles, schema
 
 log = logging.getLogger(__name__)
 

@@ -8,13 +8,13 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill import schemas
+from candlemill.frames import literal_frame
 from candlemill.functions.numeric import sigmoid
 from candlemill.model.fitted import Model
 from candlemill.model.folds import LabelledHistory
 from candlemill.operators.picks import rank_picks_first
 from candlemill.settings import DEFAULTS, PickSettings
-from candlemill.sources import schemas
-from candlemill.sources.tables import literal_frame
 
 TIE_MARGIN = 1e-9
 
@@ -26,10 +26,12 @@ def models_frame(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
 
 def coefficients(models: DataFrame) -> DataFrame:
     """One row per model and ``term``: each kept input, and 'intercept'."""
-    slopes = F.transform(
-        "terms", lambda t: F.struct(t["feature"].alias("term"), t["coefficient"].alias("coefficient"))
-    )
-    intercept = F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coefficient"))
+
+    def entry(term: Column, coefficient: Column) -> Column:
+        return F.struct(term.alias("term"), coefficient.alias("coefficient"))
+
+    slopes = F.transform("terms", lambda term: entry(term["feature"], term["coefficient"]))
+    intercept = entry(F.lit("intercept"), F.col("intercept"))
     listed = models.select("*", F.inline(F.concat(slopes, F.array(intercept))))
     return listed.where(F.isnotnull("coefficient")).drop("terms", "intercept")
 

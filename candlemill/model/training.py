@@ -86,7 +86,8 @@ def _total_loss_sums(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            first, last, target, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            arrays = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            first, last, target, *columns = arrays
             values = np.stack(columns)
             for number, (scaling, positive_rate, point) in trials.items():
                 own = np.flatnonzero((first <= number) & (number <= last))

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_lookback
 from candlemill.functions.numeric import with_finite
 from candlemill.operators.versions import latest
+from candlemill.schemas import OHLCV
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.schemas import OHLCV
 
 BAR_KEY = ("ticker", "date")
 
@@ -100,3 +100,23 @@ def revised_bars(deliveries: DataFrame) -> DataFrame:
         .drop("revised")
         .withColumn("close_ratio", F.try_divide("last_close", "first_close"))
     )
+
+
+def gaps_in_history(deliveries: DataFrame) -> DataFrame:
+    """Each stretch of trading days that a ticker has no bar for, between two of its bars.
+
+    Indicators count bars, so they silently reach across such gaps. A trading day is a day on
+    which any ticker has a bar.
+    """
+    days = deliveries.select(*BAR_KEY).distinct()
+    # One row per day, so the calendar bounds the window and the broadcast.
+    numbered = F.row_number().over(Window.orderBy("date")).cast("long")
+    market = F.broadcast(days.select("date").distinct().withColumn("day_no", numbered))
+    history = Window.partitionBy("ticker").orderBy("date")
+    steps = days.join(market, "date").select(
+        "ticker",
+        F.lag("date").over(history).alias("last_seen"),
+        F.col("date").alias("resumed"),
+        (F.col("day_no") - F.lag("day_no").over(history) - 1).alias("missing_days"),
+    )
+    return steps.where(F.col("missing_days") > 0)

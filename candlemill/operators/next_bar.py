@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
+
 SALTS = 1024
 
 
@@ -19,7 +21,7 @@ def with_next_bar(events: DataFrame, bars: DataFrame, spread_by: str = "list_id"
     that join when very many events ask about the same ticker and day.
     """
     keys = ["ticker", "as_of_date", "_salt"]
-    events = events.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    events = materialize(events).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     fields = (F.col(name).alias(f"next_{name}") for name in ("date", "open", "high", "close"))
     timeline = bars.select(
         "ticker", F.col("date").alias("as_of_date"), F.struct(*fields).alias("_bar")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.sources.workspace import materialize
+from candlemill.frames import materialize
 
 SLICE, OPENING = "_slice", "_opening"
 

@@ -1,16 +1,17 @@
-"""Judging scores and picks by what prices did on the next trading day."""
+"""Measuring scores and picks by what prices did on the next trading day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.functions.numeric import probability_bin, relative_change
 from candlemill.operators.bars import current_bars
-from candlemill.operators.history import LIST_DAY, with_as_of_date
+from candlemill.operators.history import LIST_DAY, LIST_DAY_TICKER, with_as_of_date
 from candlemill.operators.indicators import label_next_bar, with_label
 from candlemill.operators.next_bar import with_next_bar
-from candlemill.operators.picks import flag_picks
+from candlemill.operators.picks import choose_picks, flag_picks
 from candlemill.settings import DEFAULTS, Settings
 
 PRICE_BANDS = (0, 5, 20, 50, 100)
@@ -23,29 +24,36 @@ def bars_after(deliveries: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def daily_precision(scores: DataFrame, bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per list and day: the share of picks that hit, whether any did, and the share among all.
+    """Per list and day: the tickers scored, the share of picks that hit, and whether any did."""
+    scores = materialize(scores)
+    picks = choose_picks(scores, LIST_DAY, settings.picks).select(*LIST_DAY_TICKER)
+    figures = (
+        label_next_bar(with_next_bar(picks, bars), settings.features)
+        .groupBy(*LIST_DAY)
+        .agg(F.avg("target").alias("precision_at_5"), F.max("target").alias("hit_rate"))
+    )
+    scored = scores.groupBy(*LIST_DAY).agg(F.count("*").alias("num_tickers_scored"))
+    return scored.join(figures, list(LIST_DAY))
+
+
+def lift_over_random(
+    scores: DataFrame, bars: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per list, the picks' precision against the share of hits among all its scored tickers.
 
-    The last, ``random_precision``, is what picking at random would be expected to give.
+    That share is what picking at random would be expected to give, so nothing is drawn. Only
+    days on which some pick has an outcome count.
     """
-    flagged = flag_picks(scores, LIST_DAY, settings.picks)
-    pick_target = F.when(F.col("is_pick"), F.col("target"))
+    flagged = flag_picks(scores, LIST_DAY, settings.picks).select(*LIST_DAY_TICKER, "is_pick")
+    precision, random_precision = F.col("precision"), F.col("random_precision")
     return (
         label_next_bar(with_next_bar(flagged, bars), settings.features)
         .groupBy(*LIST_DAY)
         .agg(
-            F.count("*").alias("num_tickers_scored"),
-            F.avg(pick_target).alias("precision_at_5"),
-            F.max(pick_target).alias("hit_rate"),
+            F.avg(F.when(F.col("is_pick"), F.col("target"))).alias("precision"),
             F.avg("target").alias("random_precision"),
         )
-    )
-
-
-def lift_over_random(daily: DataFrame) -> DataFrame:
-    """Per list, :func:`daily_precision` summed up over the days whose picks have an outcome."""
-    precision, random_precision = F.col("precision_at_5"), F.col("random_precision")
-    return (
-        daily.where(precision.isNotNull())
+        .where(precision.isNotNull())
         .groupBy("list_id")
         .agg(
             F.count("*").alias("days"),

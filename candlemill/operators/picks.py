@@ -1,7 +1,8 @@
 """Ranking scored tickers and choosing each day's picks under sector quotas.
 
-Scores have one row per group ``by`` and ticker, with ``sector`` and a non-null
-``predicted_probability``. A higher probability is better, then the smaller ticker.
+Scores have one row per group ``by`` and ticker, with a non-null ``predicted_probability``.
+A higher probability is better, then the smaller ticker. Without a ``sector`` column every sector
+counts as unknown, which leaves a plain top-k.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.operators.ordering import number_rows
 from candlemill.settings import DEFAULTS, PickSettings
-from candlemill.sources.workspace import materialize
 
 BOTH_RANKS = {"rank": [], "sector_rank": ["sector"]}
 
@@ -39,15 +40,15 @@ def choose_picks(
 def flag_picks(
     scores: DataFrame, by: Sequence[str], rules: PickSettings = DEFAULTS.picks
 ) -> DataFrame:
-    """All scores, with ``is_pick``."""
-    keys = [*by, "ticker"]
-    contenders = _contenders(scores, by, rules).select(*keys, "is_pick")
-    return scores.join(contenders, keys, "left").fillna({"is_pick": False})
+    """All scores, with ``is_pick``. They are stored first, since they are read twice."""
+    keys, scores = [*by, "ticker"], materialize(scores)
+    picks = _contenders(scores, by, rules).where("is_pick").select(*keys, "is_pick")
+    return scores.join(picks, keys, "left").fillna({"is_pick": False})
 
 
 def rank_all(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """All scores, with their ``rank`` in the group and their ``sector_rank``."""
-    return number_rows(scores, by, best_first(), BOTH_RANKS)
+    return number_rows(_with_sector(scores), by, best_first(), BOTH_RANKS)
 
 
 def rank_picks_first(
@@ -62,7 +63,7 @@ def rank_picks_first(
     """
     order = [F.desc("is_pick"), *best_first()]
     ranks = BOTH_RANKS if sector_rank else {"rank": []}
-    return number_rows(flag_picks(scores, by, rules), by, order, ranks)
+    return number_rows(flag_picks(_with_sector(scores), by, rules), by, order, ranks)
 
 
 def leaders_with_cutoff(
@@ -92,6 +93,12 @@ def compare_rules(
     return reduce(DataFrame.unionByName, picks)
 
 
+def _with_sector(scores: DataFrame) -> DataFrame:
+    if "sector" in scores.columns:
+        return scores
+    return scores.withColumn("sector", F.lit(None).cast("string"))
+
+
 def _place(by: Sequence[Column | str], *first: Column) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*first, *best_first()))
 
@@ -109,7 +116,7 @@ def _shortlist(
     so a group of any size arrives as a few rows per task, and leaves as a few rows in all.
     """
     lane = F.when(F.col("sector").isin(sorted(sectors)), F.col("sector"))
-    placed = scores.withColumn("_lane_place", _place([*by, lane]))
+    placed = _with_sector(scores).withColumn("_lane_place", _place([*by, lane]))
     return placed.where(F.col("_lane_place") <= depth)
 
 

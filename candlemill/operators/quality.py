@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import nan_to_null
+from candlemill.schemas import OHLC, OHLCV
 from candlemill.settings import DEFAULTS
-from candlemill.sources.schemas import OHLC, OHLCV
 
 # Columns that each dataset must have, and the beginnings that mark a column as an indicator.
 BAR_COLUMNS = ("ticker", "date", *OHLCV)

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.operators.ordering import running_totals
-from candlemill.sources.workspace import materialize
 
 # How far an estimate may be from the quantile asked for, as a share of the values.
 RANK_ERROR = 0.001
@@ -76,8 +76,9 @@ def medians_by_ranges(tallies: DataFrame, by: Sequence[str], *others: Column) ->
     tallies = materialize(tallies)
     totals = tallies.groupBy(*by).agg(F.sum(weight).alias("_total"), *others)
     touches_middle = (2 * (through - weight) <= total) & (total <= 2 * through)
+    values = tallies.select(*by, "value", weight)
     return (
-        running_totals(tallies.select(*by, "value", weight), by, ["value"], weight, {"_through": []})
+        running_totals(values, by, ["value"], weight, {"_through": []})
         .join(totals.select(*by, total), list(by))
         .where(touches_middle)
         .groupBy(*by)

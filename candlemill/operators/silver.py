@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_lookback
 from candlemill.operators.bars import current_bars
-from candlemill.operators.indicators import usable_rows, with_features
+from candlemill.operators.indicators import usable_rows, with_features, with_history_length
 from candlemill.operators.universe import with_company
 from candlemill.operators.versions import run_dates_of
 from candlemill.settings import DEFAULTS, Settings
@@ -47,7 +47,16 @@ def silver_rows(
     """
     features = with_features(bars, settings.features, RUN_TICKER)
     if census:
-        length = F.when(F.col("bar_no") == 1, F.col("bars"))
-        too_short = F.count_if(length < settings.features.min_bars).alias("too_short")
-        features = features.observe(census, F.count(length).alias("tickers"), too_short)
+        features = features.observe(census, *_census_counts(settings))
     return with_company(usable_rows(features, settings.features), universe, RUN_TICKER)
+
+
+def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The counts that :func:`silver_rows` observes, as a query of their own."""
+    return with_history_length(bars, RUN_TICKER).select(_census_counts(settings))
+
+
+def _census_counts(settings: Settings) -> list[Column]:
+    length = F.when(F.col("bar_no") == 1, F.col("bars"))
+    too_short = length < settings.features.min_bars
+    return [F.count(length).alias("tickers"), F.count_if(too_short).alias("too_short")]

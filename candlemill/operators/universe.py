@@ -18,8 +18,8 @@ from candlemill.functions.numeric import parse_number
 from candlemill.functions.symbols import is_common_name, is_common_symbol
 from candlemill.operators.bars import runs_since
 from candlemill.operators.versions import latest, newest_run
+from candlemill.schemas import COMPANY
 from candlemill.settings import DEFAULTS, UniverseSettings
-from candlemill.sources.schemas import COMPANY
 
 TESTS = ("quote_type", "instrument", "sector", "exchange")
 

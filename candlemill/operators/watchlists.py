@@ -1,7 +1,9 @@
-"""Hand-kept ticker lists. One list may hold nearly the whole market."""
+"""Hand-kept ticker lists and the requests made from them. One list may hold most tickers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ def list_members(entries: DataFrame) -> DataFrame:
     return entries.where(_names_a_ticker()).select("list_id", "ticker").distinct()
 
 
-def batch_number(position: str, batch_size: int) -> Column:
-    """The request, counted from 1, that the ticker at a 1-based position goes into."""
-    return F.ceil(F.col(position) / batch_size)
+def in_batches(rows: DataFrame, by: str, order: Sequence[str], batch_size: int) -> DataFrame:
+    """Add each row's ``position`` in its group, and ``batch_no``, the request it goes into."""
+    numbered = number_rows(rows, [by], order, {"position": []})
+    return numbered.withColumn("batch_no", F.ceil(F.col("position") / batch_size))
 
 
 def download_plan(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,13 +42,19 @@ def download_plan(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         )
     )
     return (
-        number_rows(first_mentions, ["list_id"], ["entry_id"], {"position": []})
-        .withColumn("batch_no", batch_number("position", settings.download.batch_size))
+        in_batches(first_mentions, "list_id", ["entry_id"], settings.download.batch_size)
         .withColumn("is_valid", is_common_symbol("ticker", settings.universe))
         .drop("entry_id")
     )
 
 
+def retry_plan(outcomes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run's undelivered tickers cut into new requests, those tried least often first."""
+    undelivered = outcomes.where(F.col("outcome") != "delivered")
+    due = undelivered.select("dt", "ticker", "outcome", "attempts")
+    return in_batches(due, "dt", ["attempts", "ticker"], settings.download.batch_size)
+
+
 def list_funnel(entries: DataFrame, histories: DataFrame, universe: DataFrame) -> DataFrame:
     """Per list, how many tickers are priced, also in the universe, and also long enough.
 

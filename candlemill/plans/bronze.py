@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +21,35 @@ from candlemill.sources.quotes import download_outcomes, flatten_quotes
 log = logging.getLogger(__name__)
 
 
+class Reuse(Enum):
+    """What a rerun keeps of the partitions that its run dates already have."""
+
+    NOTHING = auto()
+    UNIVERSE = auto()
+    PRICES_AND_UNIVERSE = auto()
+
+
 def run_bronze(
     lake: Lake,
     responses: DataFrame,
     profiles: DataFrame,
     run_dates: Sequence[date],
     settings: Settings = DEFAULTS,
-    keep_stored: bool = False,
+    reuse: Reuse = Reuse.UNIVERSE,
 ) -> None:
     """Write, enrich and check the bars of the given runs, all in the same passes.
 
     Tickers that were requested but not delivered are listed in ``audit/failed_downloads``.
     Runs without any bar write nothing, and raise ``EmptyRun`` once the others are done.
-    With ``keep_stored``, runs whose bars are already complete are not flattened again.
     """
-    written = lake.partitions(PRICES, run_dates) if keep_stored else []
+    written = lake.partitions(PRICES, run_dates) if reuse is Reuse.PRICES_AND_UNIVERSE else []
     if due := sorted(set(run_dates) - set(written)):
         written += lake.write(PRICES, flatten_quotes(responses.where(F.col("dt").isin(due))))
     if written:
-        prices = lake.read(PRICES, written)
+        prices, rebuild = lake.read(PRICES, written), reuse is Reuse.NOTHING
         side_by_side(
             lake.spark,
-            lambda: run_enrichment(lake, prices, profiles, written, settings),
+            lambda: run_enrichment(lake, prices, profiles, written, settings, rebuild),
             lambda: log_checks(PRICES, check_prices(prices, ["dt"])),
             lambda: _list_failed_downloads(lake, responses, written),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.model.backtest import backtest_totals
-from candlemill.plans.bronze import run_bronze
+from candlemill.plans.bronze import Reuse, run_bronze
 from candlemill.plans.gold import run_gold
 from candlemill.plans.silver import check_silver, run_silver
 from candlemill.settings import DEFAULTS, Settings
@@ -40,7 +40,8 @@ def run_day(
     others, so a run that stopped anywhere is repaired by starting it again. With ``resume``, the
     prices and features that it had completed are only checked, not computed a second time.
     """
-    run_bronze(lake, responses, profiles, [run_date], settings, keep_stored=resume)
+    reuse = Reuse.PRICES_AND_UNIVERSE if resume else Reuse.UNIVERSE
+    run_bronze(lake, responses, profiles, [run_date], settings, reuse)
     if resume and lake.partitions(datasets.FEATURES, [run_date]):
         check_silver(lake, [run_date], settings)
     else:

@@ -8,16 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill import schemas
 from candlemill.model.backtest import backtest_metrics, backtest_totals
 from candlemill.model.fitted import Model
 from candlemill.model.folds import LabelledHistory
 from candlemill.model.scoring import models_frame, ranked_predictions
 from candlemill.model.training import fit_folds
 from candlemill.operators.quality import check_metrics, check_picks
-from candlemill.plans.running import log_checks, require_rows, side_by_side
+from candlemill.plans.running import fail_as_empty, log_checks, side_by_side
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources import schemas
-from candlemill.sources.datasets import ALL_PREDICTIONS, FEATURES, MODEL_METRICS, MODELS, PICKS
+from candlemill.sources.datasets import ALL_PREDICTIONS, FEATURES, MODELS, MODEL_METRICS, PICKS
 from candlemill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,8 @@ def run_gold(
         features = lake.read(FEATURES, [run_date]).drop(*UNUSED_INDICATORS)
     history = LabelledHistory(features, settings.model)
     fold = history.fold_for(as_of_date)
-    require_rows(PICKS, [run_date], [run_date] if fold and fold.can_be_fitted else [])
+    if fold is None or not fold.can_be_fitted:
+        fail_as_empty(PICKS, [run_date])
     log.info("%s training on %d rows, %d positive", run_date, fold.train_rows, fold.positives)
 
     models = fit_folds(history, [fold, *history.backtest_folds])

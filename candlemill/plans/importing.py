@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from candlemill.functions.numeric import nan_to_null
+from candlemill.schemas import DOUBLE
 from candlemill.sources.datasets import Dataset
 from candlemill.sources.lake import Lake
-from candlemill.sources.schemas import DOUBLE
 
 
 def import_dataset(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill import schemas
 from candlemill.operators.history import LIST_DAY, current_picks, usable_scores
 from candlemill.operators.picks import leaders_with_cutoff
 from candlemill.plans.running import side_by_side
@@ -16,7 +17,7 @@ from candlemill.reports import metrics as metric_reports
 from candlemill.reports import picks as pick_reports
 from candlemill.reports import scores as score_reports
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources import datasets, schemas
+from candlemill.sources import datasets
 from candlemill.sources.datasets import Dataset
 from candlemill.sources.lake import Lake
 from candlemill.sources.published import read_as_history

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import groupby
 from operator import attrgetter
+from typing import NoReturn
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,12 +23,17 @@ class EmptyRun(RuntimeError):
     """A step had no rows to write, so the run failed and the step left the lake as it was."""
 
 
+def fail_as_empty(dataset: Dataset, run_dates: Iterable[date]) -> NoReturn:
+    """Report that runs had no rows for a dataset, and raise :class:`EmptyRun`."""
+    message = f"no rows for {dataset.key} on {', '.join(map(str, sorted(run_dates)))}"
+    log.error("run failed: %s", message)
+    raise EmptyRun(message)
+
+
 def require_rows(dataset: Dataset, run_dates: Iterable[date], written: Iterable[date]) -> None:
-    """Report and raise :class:`EmptyRun` unless every run date was written."""
-    if empty := sorted(set(run_dates) - set(written)):
-        message = f"no rows for {dataset.key} on {', '.join(map(str, empty))}"
-        log.error("run failed: %s", message)
-        raise EmptyRun(message)
+    """Fail unless every run date was written."""
+    if empty := set(run_dates) - set(written):
+        fail_as_empty(dataset, empty)
 
 
 def log_checks(dataset: Dataset, report: DataFrame) -> list[Row]:

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 
+from candlemill.frames import materialize
 from candlemill.operators import silver
 from candlemill.operators.bars import bars_as_of_runs
 from candlemill.operators.quality import check_features, short_histories
@@ -16,7 +17,6 @@ from candlemill.plans.running import log_checks, require_rows, side_by_side
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import FEATURES, PRICES, SHORT_HISTORIES, TICKERS
 from candlemill.sources.lake import Lake
-from candlemill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,9 @@ def _publish(
     bars = silver.bars_in_universe(bars, universe, run_dates)
     census = Observation()
     written = lake.write(FEATURES, silver.silver_rows(bars, universe, settings, census))
+    # Spark discards the observations of a plan that turns out to be empty.
+    counts = census.get if written else silver.ticker_census(bars, settings).first().asDict()
+    log.info("%(too_short)d of %(tickers)d tickers skipped as too short", counts)
     if written:
-        log.info("%(too_short)d of %(tickers)d tickers skipped as too short", census.get)
         check_silver(lake, written, settings)
     require_rows(FEATURES, run_dates, written)

@@ -27,13 +27,15 @@ def run_enrichment(
     profiles: DataFrame,
     run_dates: Sequence[date],
     settings: Settings = DEFAULTS,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Store and return the universe of each run, given the ``dt`` and tickers it has prices for.
 
-    A stored universe with rows is kept as it is, so that a restarted run works on the same
-    tickers even if profiles changed in between.
+    Unless told to ``rebuild``, a stored universe with rows is kept as it is, so that a restarted
+    run works on the same tickers even if profiles changed in between.
     """
-    missing = sorted(set(run_dates) - set(run_dates_of(lake.read(TICKERS, run_dates))))
+    stored = [] if rebuild else run_dates_of(lake.read(TICKERS, run_dates))
+    missing = sorted(set(run_dates) - set(stored))
     if missing:
         looked_up = universe.profiles_of_runs(priced.where(F.col("dt").isin(missing)), profiles)
         lake.replace(RAW_TICKERS, looked_up, missing)
@@ -49,7 +51,7 @@ def run_enrichment(
 
 
 def _store_members(lake: Lake, members: DataFrame, run_dates: Sequence[date]) -> None:
-    for run_date in sorted(set(run_dates) - set(lake.write(TICKERS, members))):
+    for run_date in sorted(set(run_dates) - set(lake.replace(TICKERS, members, run_dates))):
         log.warning("%s the universe is empty, so all priced tickers will be used", run_date)
 
 

@@ -1,5 +1,6 @@
 """The results of :mod:`candlemill.queries.features` in DuckDB SQL."""
 
+from candlemill.queries.ingest_sql import DOWNLOADED_BARS
 from candlemill.queries.shared_sql import (
     BARS,
     IN_LOOKBACK,
@@ -8,7 +9,7 @@ from candlemill.queries.shared_sql import (
     PROFILES,
     indicators_of,
 )
-from candlemill.sources.schemas import INDICATORS
+from candlemill.schemas import INDICATORS
 
 _ALL_BARS = f"WITH {BARS}, {indicators_of('bars')}"
 
@@ -82,6 +83,22 @@ SELECT ticker, date, open, high, low, close, volume, {", ".join(INDICATORS)}, ta
 FROM ({SILVER_WITH_NEXT_BAR})
 """
 
+SILVER_OF_DOWNLOADS = f"""
+WITH {PROFILES},
+downloaded AS ({DOWNLOADED_BARS}),
+members AS (
+    SELECT DISTINCT d.dt, ticker, name, sector, industry
+    FROM downloaded d JOIN profiles USING (ticker) WHERE in_universe
+),
+recent AS (
+    SELECT * FROM downloaded WHERE date BETWEEN dt - 180 AND dt - 1
+    QUALIFY row_number() OVER (PARTITION BY dt, ticker, date ORDER BY row_no DESC) = 1
+),
+{indicators_of("recent", series="dt, ticker")}
+SELECT i.*, name, sector, industry FROM indicators i LEFT JOIN members m USING (dt, ticker)
+WHERE bar_count >= 60 AND usable AND (m.ticker IS NOT NULL OR i.dt NOT IN (SELECT dt FROM members))
+"""
+
 SILVER_BACKFILL = f"""
 WITH {PROFILES},
 runs AS (SELECT DISTINCT dt AS run FROM price_bars ORDER BY run DESC LIMIT 5),

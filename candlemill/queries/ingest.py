@@ -6,16 +6,16 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.bars import revised_bars
+from candlemill.operators.bars import gaps_in_history, revised_bars
 from candlemill.operators.versions import run_dates_of
-from candlemill.operators.watchlists import download_plan
+from candlemill.operators.watchlists import download_plan, retry_plan
 from candlemill.plans.bronze import run_bronze
 from candlemill.plans.running import EmptyRun
 from candlemill.reports import coverage
+from candlemill.schemas import OHLCV
 from candlemill.sources.datasets import PRICES
 from candlemill.sources.lake import Lake
 from candlemill.sources.quotes import download_outcomes
-from candlemill.sources.schemas import OHLCV
 from candlemill.sources.tables import read_table
 
 
@@ -33,6 +33,11 @@ def download_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return download_outcomes(read_table(spark, tables, "quote_responses"))
 
 
+def download_retry_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The tickers that each run still lacks, cut into requests for another try."""
+    return retry_plan(download_coverage(spark, tables))
+
+
 def watchlist_first_seen(spark: SparkSession, tables: str) -> DataFrame:
     """Each watch list as a download plan: first mentions in order, cut into requests."""
     return download_plan(read_table(spark, tables, "watchlist_entries"))
@@ -43,6 +48,11 @@ def bar_revision_audit(spark: SparkSession, tables: str) -> DataFrame:
     return revised_bars(read_table(spark, tables, "price_bars"))
 
 
+def missing_trading_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The holes in each ticker's history, measured in the market's trading days."""
+    return gaps_in_history(read_table(spark, tables, "price_bars"))
+
+
 def run_trading_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Deliveries per trading date, with weekend runs booked to Friday."""
     return coverage.deliveries_by_trading_date(read_table(spark, tables, "price_bars"))

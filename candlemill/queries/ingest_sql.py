@@ -29,22 +29,25 @@ layouts AS (
     GROUP BY ALL
 )"""
 
-BRONZE_INGEST_JOB = f"""
+DOWNLOADED_BARS = f"""
 WITH {_ANSWERS},
 days AS (
-    SELECT response_id, unnest(day_rows).stamp AS stamp, unnest(day_rows).cells AS cells
+    SELECT response_id, unnest(day_rows).stamp AS stamp, unnest(day_rows).cells AS cells,
+        generate_subscripts(day_rows, 1) AS row_no
     FROM responses
 ),
 cells AS (
-    SELECT dt, ticker, single, try_cast(left(stamp, 10) AS DATE) AS date, cells[o] AS open,
-        cells[h] AS high, cells[l] AS low, cells[c] AS close, cells[v] AS volume
+    SELECT dt, ticker, single, row_no, try_cast(left(stamp, 10) AS DATE) AS date,
+        cells[o] AS open, cells[h] AS high, cells[l] AS low, cells[c] AS close, cells[v] AS volume
     FROM layouts JOIN days USING (response_id)
     WHERE o + h + l + c + v IS NOT NULL AND regexp_matches(stamp, '^\\d{{4}}-\\d\\d-\\d\\d')
 )
-SELECT * EXCLUDE (single) FROM (SELECT dt, ticker, date, single, {PRICES} FROM cells)
+SELECT * EXCLUDE (single) FROM (SELECT dt, ticker, date, single, row_no, {PRICES} FROM cells)
 WHERE date IS NOT NULL AND (single OR coalesce(open, high, low, close, volume) IS NOT NULL)
 """
 
+BRONZE_INGEST_JOB = f"SELECT * EXCLUDE (row_no) FROM ({DOWNLOADED_BARS})"
+
 DOWNLOAD_COVERAGE = f"""
 WITH {_ANSWERS}
 SELECT r.dt, r.ticker, attempts, failed_attempts,
@@ -58,6 +61,13 @@ LEFT JOIN responses ON responses.response_id = r.response_id
 LEFT JOIN layouts ON layouts.dt = r.dt AND layouts.ticker = r.ticker
 """
 
+DOWNLOAD_RETRY_PLAN = f"""
+SELECT dt, ticker, outcome, attempts, row_number() OVER w AS position,
+    (row_number() OVER w + 49) // 50 AS batch_no
+FROM ({DOWNLOAD_COVERAGE}) WHERE outcome <> 'delivered'
+WINDOW w AS (PARTITION BY dt ORDER BY attempts, ticker)
+"""
+
 WATCHLIST_FIRST_SEEN = f"""
 WITH mentions AS (
     SELECT *, count(*) OVER (PARTITION BY list_id, ticker) AS occurrences
@@ -79,6 +89,16 @@ FROM versions GROUP BY ticker, date
 HAVING count(DISTINCT [open, high, low, close, volume]) > 1
 """
 
+MISSING_TRADING_DAYS = """
+WITH market AS (SELECT DISTINCT date FROM price_bars),
+steps AS (
+    SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS last_seen, date AS resumed
+    FROM price_bars GROUP BY ticker, date
+)
+SELECT ticker, last_seen, resumed, count(*) AS missing_days
+FROM steps JOIN market ON last_seen < date AND date < resumed GROUP BY ALL
+"""
+
 RUN_TRADING_DATES = """
 SELECT strftime(dt - CASE isodow(dt) WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END, '%Y-%m-%d')
         AS trading_date,

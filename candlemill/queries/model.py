@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.frames import materialize
 from candlemill.model import backtest, folds, inspection, scoring
 from candlemill.model.fitted import Model, Term
 from candlemill.model.folds import LabelledHistory
@@ -18,7 +19,6 @@ from candlemill.operators.watchlists import list_members
 from candlemill.plans.gold import log_backtest
 from candlemill.queries.features import newest_silver_rows
 from candlemill.sources.tables import read_table
-from candlemill.sources.workspace import materialize
 
 REQUESTED_DATE = date(2022, 7, 29)
 

@@ -1,7 +1,7 @@
 """The results of :mod:`candlemill.queries.model` that need no fitting, in DuckDB SQL."""
 
 from candlemill.queries.shared_sql import finite, finite_columns
-from candlemill.sources.schemas import MODEL_INPUTS
+from candlemill.schemas import MODEL_INPUTS
 
 _INPUTS = ", ".join(MODEL_INPUTS)
 

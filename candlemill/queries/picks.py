@@ -50,12 +50,12 @@ def dash_top_scores_with_cutoff(spark: SparkSession, tables: str) -> DataFrame:
 
 def precision_hit_by_date(spark: SparkSession, tables: str) -> DataFrame:
     """Per list and day, the share of picks that rose a dollar next day, and whether any did."""
-    return _daily_precision(spark, tables).drop("random_precision")
+    return outcomes.daily_precision(_scores(spark, tables), _bars_after_scores(spark, tables))
 
 
 def picks_vs_random_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Each list's precision against what picking at random would be expected to give."""
-    return outcomes.lift_over_random(_daily_precision(spark, tables))
+    return outcomes.lift_over_random(_scores(spark, tables), _bars_after_scores(spark, tables))
 
 
 def picks_net_return(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +78,3 @@ def _scores(spark: SparkSession, tables: str) -> DataFrame:
 def _bars_after_scores(spark: SparkSession, tables: str) -> DataFrame:
     deliveries = read_table(spark, tables, "price_bars")
     return outcomes.bars_after(deliveries, read_table(spark, tables, "score_history"))
-
-
-def _daily_precision(spark: SparkSession, tables: str) -> DataFrame:
-    return outcomes.daily_precision(_scores(spark, tables), _bars_after_scores(spark, tables))

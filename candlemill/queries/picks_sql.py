@@ -5,9 +5,9 @@ from candlemill.queries.shared_sql import BARS, BEST_FIRST, PUBLISHED_PICKS, SCO
 _FLAGGED = f"WITH {SCORES}, {picks_of('flagged')}"
 _PLACE = f"row_number() OVER (PARTITION BY list_id, as_of_date {BEST_FIRST})"
 
-_JUDGED = f"""
+_LABELLED = f"""
 {_FLAGGED}, {BARS},
-judged AS (
+labelled AS (
     SELECT s.*,
         CASE WHEN date IS NULL THEN NULL WHEN high - open >= 1 THEN 1 ELSE 0 END::DOUBLE AS target
     FROM flagged s ASOF LEFT JOIN bars b ON b.ticker = s.ticker AND s.as_of_date < b.date
@@ -16,7 +16,7 @@ days AS (
     SELECT list_id, as_of_date, count(*) AS num_tickers_scored,
         avg(target) FILTER (is_pick) AS precision_at_5, max(target) FILTER (is_pick) AS hit_rate,
         avg(target) AS random_precision
-    FROM judged GROUP BY ALL
+    FROM labelled GROUP BY ALL
 )"""
 
 RANK_SCORES = f"""
@@ -60,10 +60,10 @@ SELECT list_id, as_of_date, ticker, {_PLACE} AS position, predicted_probability,
 FROM flagged QUALIFY position <= 20
 """
 
-PRECISION_HIT_BY_DATE = f"{_JUDGED} SELECT * EXCLUDE (random_precision) FROM days"
+PRECISION_HIT_BY_DATE = f"{_LABELLED} SELECT * EXCLUDE (random_precision) FROM days"
 
 PICKS_VS_RANDOM_BASELINE = f"""
-{_JUDGED}
+{_LABELLED}
 SELECT list_id, count(*) AS days, avg(precision_at_5) AS avg_precision,
     avg(random_precision) AS avg_random_precision,
     avg_precision / nullif(avg_random_precision, 0) AS lift,
@@ -84,9 +84,9 @@ FROM days
 """
 
 SCORE_CALIBRATION = f"""
-{_JUDGED}
+{_LABELLED}
 SELECT least(floor(predicted_probability * 10), 9)::INT AS bin_no, count(*) AS scores,
     avg(predicted_probability) AS avg_probability, avg(target) AS observed_rate,
     avg(pow(predicted_probability - target, 2)) AS brier
-FROM judged WHERE target IS NOT NULL AND predicted_probability BETWEEN 0 AND 1 GROUP BY ALL
+FROM labelled WHERE target IS NOT NULL AND predicted_probability BETWEEN 0 AND 1 GROUP BY ALL
 """

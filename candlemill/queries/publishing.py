@@ -13,9 +13,9 @@ from candlemill.plans.daily import run_day, run_summary
 from candlemill.plans.gold import run_gold
 from candlemill.plans.publishing import export_csv
 from candlemill.plans.running import EmptyRun
+from candlemill.schemas import COMPANY
 from candlemill.sources import datasets
 from candlemill.sources.lake import Lake
-from candlemill.sources.schemas import COMPANY
 from candlemill.sources.tables import read_table
 
 

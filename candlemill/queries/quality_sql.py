@@ -1,7 +1,7 @@
 """The results of :mod:`candlemill.queries.quality` in DuckDB SQL."""
 
 from candlemill.queries.shared_sql import not_nan
-from candlemill.sources.schemas import OHLC
+from candlemill.schemas import OHLC
 
 _BAR_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 _PICK_COLUMNS = ["ticker", "predicted_probability", "rank", "as_of_date"]

@@ -95,8 +95,11 @@ def dash_pick_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def dash_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """The headline figures of each list and day."""
-    histories = (read_table(spark, tables, f"{name}_history") for name in ("pick", "score", "metric"))
-    return scores.headline_figures(*histories)
+    return scores.headline_figures(
+        read_table(spark, tables, "pick_history"),
+        read_table(spark, tables, "score_history"),
+        read_table(spark, tables, "metric_history"),
+    )
 
 
 def dash_probability_histogram(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.functions.numeric import parse_number
 from candlemill.operators import universe
 from candlemill.operators.bars import current_bars, history_in_lookback
@@ -15,7 +16,6 @@ from candlemill.operators.watchlists import list_funnel
 from candlemill.plans.tickers import run_enrichment
 from candlemill.sources.lake import Lake
 from candlemill.sources.tables import read_table
-from candlemill.sources.workspace import materialize
 
 
 def ticker_enrich_job(spark: SparkSession, tables: str) -> DataFrame:

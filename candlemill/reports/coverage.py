@@ -19,16 +19,16 @@ HLL_BITS = 14
 def partition_inventory(bars: DataFrame) -> DataFrame:
     """Per run date with rows: its number, its size, and the tickers and days it covers."""
     runs = Window.orderBy("dt")
+    days = bars.groupBy("dt").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("date").alias("dates"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    # Two scans of one column each; two distinct counts in one aggregation would triple the rows.
+    tickers = bars.groupBy("dt").agg(F.count_distinct("ticker").alias("tickers"))
     return (
-        bars.groupBy("dt")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("ticker").alias("tickers"),
-            # The calendar bounds this set; a second distinct count would triple the input.
-            F.size(F.collect_set("date")).cast("long").alias("dates"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
+        days.join(tickers, "dt")
         .withColumn("partition_no", F.row_number().over(runs).cast("long"))
         .withColumn("is_latest", F.lead("dt").over(runs).isNull())
     )
@@ -56,13 +56,14 @@ def dataset_sizes(lake: Lake, datasets: Iterable[Dataset]) -> DataFrame:
 
 def deliveries_by_trading_date(deliveries: DataFrame) -> DataFrame:
     """Runs, rows and tickers per trading date, with weekend runs booked to Friday."""
-    runs = F.collect_set("dt")
-    weekend_runs = F.filter(runs, lambda run_date: run_date != trading_date(run_date))
+    # Bits 0, 1 and 2 stand for a run on the trading date itself, on Saturday and on Sunday.
+    runs = F.expr("bit_or(1 << datediff(dt, trading_date))")
     return (
-        deliveries.groupBy(trading_date("dt").alias("trading_date"))
+        deliveries.withColumn("trading_date", trading_date("dt"))
+        .groupBy("trading_date")
         .agg(
-            F.size(runs).cast("long").alias("runs"),
-            F.size(weekend_runs).cast("long").alias("weekend_runs"),
+            F.bit_count(runs).cast("long").alias("runs"),
+            F.bit_count(F.shiftright(runs, 1)).cast("long").alias("weekend_runs"),
             F.count("*").alias("row_count"),
             F.count_distinct("ticker").alias("tickers"),
         )

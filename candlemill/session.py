@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per date; keep them in a hash map rather than sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A run generates some hundred classes, and training and streams use theirs over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.numeric import with_finite
 from candlemill.operators.bars import BAR_KEY
+from candlemill.schemas import OHLCV, PRICE_BARS
 from candlemill.sources.keyed_table import KeyedTable, by_month
-from candlemill.sources.schemas import OHLCV, PRICE_BARS
 
 
 class BarStore(KeyedTable):

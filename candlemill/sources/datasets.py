@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
-from candlemill.sources import schemas
+from candlemill import schemas
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Dataset:
 # A partition of PRICES is one run's whole download; one of DELIVERIES is one day of a feed.
 PRICES = Dataset("bronze", "prices", schemas.PRICES)
 DELIVERIES = Dataset("bronze", "deliveries", schemas.PRICE_BARS)
+RESPONSES = Dataset("bronze", "responses", schemas.QUOTE_RESPONSES)
 RAW_TICKERS = Dataset("bronze", "raw_tickers", schemas.TICKERS)
 TICKERS = Dataset("bronze", "tickers", schemas.TICKERS)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+from candlemill.frames import shared_folder
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Paths are plain URIs."""
@@ -56,3 +60,10 @@ class Files:
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Files(spark, path).make_temporary_folder(path)
+    return path

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.frames import literal_frame
 from candlemill.operators.versions import latest
 from candlemill.sources.files import Files
-from candlemill.sources.tables import literal_frame
 
 SEGMENT = "segment"
 
@@ -49,18 +49,20 @@ class KeyedTable:
 
         The greatest version wins whenever it comes, so loads can be reordered or repeated.
         """
-        touched, stored = self._touched_by(rows)
-        merged = stored.unionByName(rows.select(self.schema.names))
-        self._publish(touched, latest(merged, keys, version))
+        rows = rows.select(self.schema.names)
+        self._rewrite(rows, lambda stored: latest(stored.unionByName(rows), keys, version))
 
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that agree with a row of ``outdated``, then add ``rows``.
 
         ``outdated`` holds key columns only, and must cover the keys of ``rows``.
         """
-        touched, stored = self._touched_by(outdated)
-        kept = stored.join(outdated, outdated.columns, "left_anti")
-        self._publish(touched, kept.unionByName(rows.select(self.schema.names)))
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = stored.join(outdated, outdated.columns, "left_anti")
+            return kept.unionByName(rows.select(self.schema.names))
+
+        self._rewrite(outdated, change)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished loads, which a retention job may remove.
@@ -86,19 +88,16 @@ class KeyedTable:
             return literal_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _touched_by(self, rows: DataFrame) -> tuple[set[str], DataFrame]:
-        touched = {row[0] for row in rows.select(self._segment).distinct().collect()}
-        folders = self._index()[1]
-        return touched, self._read_folders(folders[name] for name in touched & folders.keys())
-
-    def _publish(self, touched: set[str], rows: DataFrame) -> None:
+    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the segments that ``keys`` fall in, and publish the result."""
+        touched = {row[0] for row in keys.select(self._segment).distinct().collect()}
         if not touched:
             return
         number, folders = self._index()
+        rows = change(self._read_folders(folders[name] for name in touched & folders.keys()))
         load = uuid.uuid4().hex
         target = f"{self.path}/loads/{load}"
-        segmented = rows.withColumn(SEGMENT, self._segment).hint("rebalance", SEGMENT)
-        segmented.write.partitionBy(SEGMENT).parquet(target)
+        rows.withColumn(SEGMENT, self._segment).write.partitionBy(SEGMENT).parquet(target)
 
         folders = {name: folder for name, folder in folders.items() if name not in touched}
         for name in self._files.names(target):

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from candlemill.frames import literal_frame
 from candlemill.functions.numeric import nan_to_null
 from candlemill.operators.versions import run_dates_of
+from candlemill.schemas import DOUBLE, TEXT
 from candlemill.sources.datasets import Dataset
-from candlemill.sources.files import Files
-from candlemill.sources.schemas import DOUBLE, TEXT
-from candlemill.sources.tables import literal_frame
-from candlemill.sources.workspace import scratch_folder
+from candlemill.sources.files import Files, scratch_folder
 
 COMPLETE_MARKER = "_SUCCESS"
 PARTITION_FOLDER = re.compile(r"dt=(\d{4}-\d{2}-\d{2})")
@@ -114,8 +113,8 @@ class Lake:
         """
         return self._save(dataset, rows, "overwrite", regroup)
 
-    def append_unseen(self, dataset: Dataset, rows: DataFrame, identifier: str) -> None:
-        """Add each row whose ``identifier`` its partition does not hold yet, once.
+    def append_unseen(self, dataset: Dataset, rows: DataFrame, identifier: str) -> list[date]:
+        """Add, once, each row whose ``identifier`` its partition lacks; return all the rows' dates.
 
         Only that column of the partitions concerned is read. Files left by an append that
         stopped halfway count as well, so repeating the call completes it.
@@ -125,6 +124,7 @@ class Lake:
         unseen = rows.dropDuplicates([identifier]).join(stored, identifier, "left_anti")
         written = self._save(dataset, unseen, "append", regroup=True)
         self.mark_complete(dataset, set(run_dates) - set(written))
+        return run_dates
 
     def replace(self, dataset: Dataset, rows: DataFrame, run_dates: Iterable[date]) -> list[date]:
         """Like :meth:`write`, where having no rows is a valid result of a run.

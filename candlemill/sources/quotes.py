@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import stamp_date
 from candlemill.functions.numeric import finite
-from candlemill.sources.schemas import OHLCV
+from candlemill.schemas import OHLCV
 
 
 def flatten_quotes(responses: DataFrame) -> DataFrame:

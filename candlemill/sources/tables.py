@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from candlemill.sources import schemas
+from candlemill import schemas
 
 TABLE_SCHEMAS = {
     "price_bars": schemas.PRICE_BARS,
@@ -32,10 +26,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with the columns its files really have, for checks on the schema."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def literal_frame(
-    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
-) -> DataFrame:
-    """A few rows, such as model parameters, as a frame whose exact size the planner knows."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

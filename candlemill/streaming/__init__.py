@@ -1,11 +1,13 @@
 """Structured Streaming jobs that keep results current between the daily runs."""
 
 from candlemill.streaming.bars import BronzeLanding, FaultMonitor, LatestIndicators, SilverRefresh
+from candlemill.streaming.downloads import DownloadRuns
 from candlemill.streaming.results import LivePicks, MetricsUpsert, PickOutcomes
 
 STREAM_JOBS = {
     job.name: job
     for job in (
+        DownloadRuns,
         BronzeLanding,
         FaultMonitor,
         SilverRefresh,

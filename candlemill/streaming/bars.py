@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.operators import indicators
 from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.quality import fault_counts
+from candlemill.schemas import DATE, INDICATORS, LONG, OHLCV, TEXT, doubles, schema
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import DELIVERIES
 from candlemill.sources.keyed_table import by_hash, by_month
 from candlemill.sources.lake import Lake
-from candlemill.sources.schemas import DATE, INDICATORS, LONG, OHLCV, TEXT, doubles, schema
-from candlemill.sources.workspace import materialize
 from candlemill.streaming.job import StreamJob
 
 LIVE_FEATURES = schema(ticker=TEXT, date=DATE, **doubles(*OHLCV, *INDICATORS, "target"))
@@ -57,8 +57,8 @@ class FaultMonitor(StreamJob):
     feeds = ("price_bars",)
     output_mode = "update"
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.counts = self.table("counts", FAULT_COUNTS, F.year("date"))
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ class SilverRefresh(StreamJob):
     name = "silver_refresh"
     feeds = ("price_bars",)
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.store = BarStore(lake.spark, f"{self.home}/bars")
         self.features = self.table("features", LIVE_FEATURES, by_month("date"))
 
@@ -114,8 +114,8 @@ class LatestIndicators(StreamJob):
     name = "latest_indicators"
     feeds = ("price_bars",)
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.store = BarStore(lake.spark, f"{self.home}/bars")
         self.latest = self.table("latest", LATEST_INDICATORS, by_hash("ticker"))
 

@@ -24,15 +24,16 @@ from candlemill.sources.tables import TABLE_SCHEMAS
 class StreamJob(ABC):
     """A job that follows folders of Parquet files and keeps a stored result up to date.
 
-    Its tables and its progress live under ``streams/<name>`` in the lake.
+    ``feeds`` names the input tables in the folder ``tables`` that it follows. Its own tables and
+    its progress live under ``streams/<name>`` in the lake.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        self.lake, self.settings = lake, settings
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        self.lake, self.tables, self.settings = lake, tables, settings
         self.home = f"{lake.root}/streams/{self.name}"
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -48,10 +49,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result after the batches applied so far."""
 
-    def start(
-        self, folder: str, every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """Follow the input tables in ``folder``, from where the last start left off.
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Follow the feeds from where the last start left off.
 
         With ``every``, such as '5 minutes', the job keeps running. Without, it takes the files
         it has not seen and then ends, which suits a scheduler.
@@ -59,7 +58,7 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         feeds = (
             self.lake.spark.readStream.load(
-                f"{folder}/{table}.parquet", "parquet", TABLE_SCHEMAS[table], **options
+                f"{self.tables}/{table}.parquet", "parquet", TABLE_SCHEMAS[table], **options
             )
             for table in self.feeds
         )
@@ -73,9 +72,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, folder: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process all unseen input and wait for the end."""
-        self.start(folder, files_per_batch=files_per_batch).awaitTermination()
+        self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def table(self, name: str, schema: StructType, segment: Column) -> KeyedTable:
         """One of the job's own stored tables."""

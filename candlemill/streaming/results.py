@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.history import LIST_DAY, LIST_DAY_TICKER, with_as_of_date, with_probability
+from candlemill import schemas
+from candlemill.frames import materialize
+from candlemill.operators.history import (
+    LIST_DAY,
+    LIST_DAY_TICKER,
+    with_as_of_date,
+    with_probability,
+)
 from candlemill.operators.indicators import label_next_bar
 from candlemill.operators.next_bar import with_next_bar
 from candlemill.operators.picks import choose_picks
 from candlemill.plans.running import side_by_side
+from candlemill.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources import schemas
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.keyed_table import by_month
 from candlemill.sources.lake import Lake
-from candlemill.sources.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
-from candlemill.sources.workspace import materialize
 from candlemill.streaming.job import StreamJob
 
-# A pick has no outcome if its ticker does not trade within this many calendar days.
-OUTCOME_DAYS = 7
+# A pick has no outcome if its ticker does not trade within a week.
+WEEK = 7
 
 LIVE_PICKS = schema(
     list_id=LONG, as_of_date=DATE, ticker=TEXT, sector=TEXT, predicted_probability=DOUBLE, rank=LONG
@@ -36,8 +43,8 @@ class MetricsUpsert(StreamJob):
     name = "metrics_upsert"
     feeds = ("metric_history",)
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.metrics = self.table("metrics", schemas.METRIC_HISTORY, by_month("as_of_date"))
 
     def apply(self, batch: DataFrame) -> None:
@@ -56,8 +63,8 @@ class LivePicks(StreamJob):
     name = "live_picks"
     feeds = ("score_history",)
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.scores = self.table("scores", schemas.SCORE_HISTORY, by_month("as_of_date"))
         self.picks = self.table("picks", LIVE_PICKS, by_month("as_of_date"))
 
@@ -87,8 +94,8 @@ class PickOutcomes(StreamJob):
     name = "pick_outcomes"
     feeds = ("pick_history", "price_bars")
 
-    def __init__(self, lake: Lake, settings: Settings = DEFAULTS) -> None:
-        super().__init__(lake, settings)
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
         self.store = BarStore(lake.spark, f"{self.home}/bars")
         self.picks = self.table("picks", TRACKED_PICKS, by_month("as_of_date"))
         self.outcomes = self.table("outcomes", OUTCOMES, by_month("as_of_date"))
@@ -105,22 +112,31 @@ class PickOutcomes(StreamJob):
             lambda: self.store.load(bars),
             lambda: self.picks.upsert(picks, ["pick_id"], ["as_of_date"]),
         )
-        days_before = F.sequence(F.date_sub("date", OUTCOME_DAYS), F.date_sub("date", 1))
-        answerable = bars.select("ticker", "date").distinct().select("ticker", F.explode(days_before))
-        changed = picks.select("ticker", "as_of_date").distinct().union(answerable)
-        affected = self.picks.read().join(changed, changed.columns, "left_semi")
-        outcomes = materialize(self._match(materialize(affected)))
+        first_week = F.trunc(F.min(F.coalesce("date", "as_of_date")), "week")
+        since = batch.select(F.date_sub(first_week, WEEK)).first()[0]
+        outcomes = materialize(self._match(self._affected_by(picks, bars), since))
         self.outcomes.replace(outcomes.select("pick_id", "as_of_date"), outcomes)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _match(self, picks: DataFrame) -> DataFrame:
-        later = F.col("date") > picks.select(F.min("as_of_date")).scalar()
-        matched = with_next_bar(picks, self.store.bars().where(later), spread_by="pick_id")
+    def _affected_by(self, picks: DataFrame, bars: DataFrame) -> DataFrame:
+        """The stored picks of the batch's tickers, from its weeks and the week before each."""
+        days = bars.select("ticker", "date").union(picks.select("ticker", "as_of_date"))
+        weeks = (
+            days.select("ticker", F.trunc("date", "week").alias("week"))
+            .distinct()
+            .withColumn("week", F.explode(F.array("week", F.date_sub("week", WEEK))))
+        )
+        stored = self.picks.read().withColumn("week", F.trunc("as_of_date", "week"))
+        return stored.join(weeks, weeks.columns, "left_semi")
+
+    def _match(self, picks: DataFrame, since: date | None) -> DataFrame:
+        recent_bars = self.store.bars().where(F.col("date") > since)
+        matched = with_next_bar(picks, recent_bars, spread_by="pick_id")
         return (
             label_next_bar(matched, self.settings.features)
-            .where(F.datediff("next_date", "as_of_date") <= OUTCOME_DAYS)
+            .where(F.datediff("next_date", "as_of_date") <= WEEK)
             .withColumns({"bar_date": F.col("next_date"), "hit": F.col("target") == 1})
             .select(OUTCOMES.names)
         )

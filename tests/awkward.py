@@ -11,7 +11,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from candlemill.sources.schemas import MODEL_INPUTS, OHLCV
+from candlemill.schemas import MODEL_INPUTS, OHLCV
 from candlemill.sources.tables import TABLE_SCHEMAS
 from tests.building import INF, NAN, write_table
 
@@ -29,6 +29,7 @@ MARKET_CAPS = [
     *["12", " 1.5 ", "-3", "+.5e3", "7.", "0", "1e999", "1e-999", "1,000", "2.5B", "12d", "0x1p3"],
     *["NaN", "Infinity", "N/A", ".", "e5", "1\n", "\t1", "١٢", "", None],
 ]
+BAD_STAMPS = [None, "", "NaT", "2024-02-30", "2024-3-1", "03/11/2024"]
 LAST_RUN = date(2024, 6, 30)
 
 
@@ -74,13 +75,14 @@ class _Maker(random.Random):
                     rows.append({"ticker": ticker, **when, **self.prices(level, chance)})
         for ticker, slope in [("STILL", 0.0), ("RISING", 0.1)]:
             for age in range(1, 80):
-                flat = dict.fromkeys(OHLCV, 20.1 - slope * age)
-                rows.append({"ticker": ticker, "date": _ago(age), "dt": LAST_RUN, **flat, "volume": 0})
+                flat = dict.fromkeys(OHLCV, 20.1 - slope * age) | {"volume": 0}
+                rows.append({"ticker": ticker, "date": _ago(age), "dt": LAST_RUN, **flat})
         return rows
 
     def quote_responses(self) -> list[dict]:
         batches = [COMMON[:5], COMMON[3:], ["tax", "TBX", None, "TBX"], [None], [], ["snow", "ÉÉ"]]
-        batches += [[ticker] for ticker in TICKERS[10:]] + [self.sample(TICKERS, 4) for _ in range(6)]
+        batches += [[ticker] for ticker in TICKERS[10:]]
+        batches += [self.sample(TICKERS, 4) for _ in range(6)]
         return [
             self.response(requested, run_date, failed, careful=place < 2)
             for run_date in (_ago(1), LAST_RUN)
@@ -93,7 +95,8 @@ class _Maker(random.Random):
         row = {**known, "requested": requested, "dt": run_date}
         if failed:
             return {**row, "error_text": self.choice(["timeout", ""])}
-        symbols = [ticker.upper() for ticker in requested if ticker] if len(requested) > 1 else [None]
+        named = [ticker.upper() for ticker in requested if ticker]
+        symbols = named if len(requested) > 1 else [None]
         spell = self.choice([str.upper, str.title, str.lower])
         heads = [
             {"symbol": symbol, "field": spell(field)}
@@ -109,7 +112,7 @@ class _Maker(random.Random):
     def day_row(self, heads: list, when: date) -> dict | None:
         stamp = when.isoformat() + self.choice(["", " 00:00:00", "T23:30:00-05:00"])
         if self.random() < 0.04:
-            stamp = self.choice([None, "", "NaT", "2024-02-30", "2024-3-1", "03/11/2024", " " + stamp])
+            stamp = self.choice([*BAD_STAMPS, " " + stamp])
         quoted = {head["symbol"]: self.prices(45.0, 0.001) for head in heads if head}
         cells = [quoted[h["symbol"]].get(str(h["field"]).lower()) if h else None for h in heads]
         if self.random() < 0.02:
@@ -136,7 +139,8 @@ class _Maker(random.Random):
 
     def watchlist_entries(self) -> list[dict]:
         mentioned = [*TICKERS, None, "UNKNOWN"]
-        lists = [mentioned * 2, [None, ""], *(self.choices(mentioned, k=k) for k in range(2, 20, 2))]
+        lists = [mentioned * 2, [None, ""]]
+        lists += [self.choices(mentioned, k=size) for size in range(2, 20, 2)]
         return [
             {"list_id": number, "ticker": ticker, "theme": self.choice(["a", "b", None])}
             for number, tickers in enumerate(lists)

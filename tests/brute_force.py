@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from candlemill.sources.schemas import MODEL_INPUTS
+from candlemill.schemas import MODEL_INPUTS
 
 INPUTS = list(MODEL_INPUTS)
 QUOTAS = {"Technology": 2, "Healthcare": 2, "Communication Services": 1}
@@ -67,13 +67,14 @@ def fit_before(rows: pd.DataFrame, cutoff) -> PlainModel | None:
         if np.abs(step).max() < 1e-12:
             break
     loss = weight @ np.logaddexp(0, (1 - 2 * target) * (matrix @ point)) + penalty @ point**2 / 2
-    terms = pd.Series(point, design.columns)
-    return PlainModel(medians, center, spread, terms, loss / len(target), len(target), target.mean())
+    terms, count = pd.Series(point, design.columns), len(target)
+    return PlainModel(medians, center, spread, terms, loss / count, count, target.mean())
 
 
 def backtest_models(rows: pd.DataFrame) -> dict:
     dates = sorted(set(rows["date"]))
-    models = {day: fit_before(rows, day) for day in (dates[-30:] if len(dates) > 30 else dates[10:])}
+    tested = dates[-30:] if len(dates) > 30 else dates[10:]
+    models = {day: fit_before(rows, day) for day in tested}
     return {day: model for day, model in models.items() if model and model.train_rows >= 50}
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.sources.tables import TABLE_SCHEMAS, literal_frame
+from candlemill.frames import literal_frame
+from candlemill.sources.tables import TABLE_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 

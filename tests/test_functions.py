@@ -33,8 +33,8 @@ def test_missing_numbers_become_null(check):
 
 
 def test_halves_round_away_from_zero(check):
-    cases = [(0.1235, 0.124), (-0.1235, -0.124), (0.12349999995, 0.124), (0.123499, 0.123), (0.0, 0)]
-    check("double", numeric.round_half_away("x", 3), cases)
+    cases = [(0.1235, 0.124), (-0.1235, -0.124), (0.12349999995, 0.124), (0.123499, 0.123)]
+    check("double", numeric.round_half_away("x", 3), [*cases, (0.0, 0)])
 
 
 def test_probability_bins_include_both_ends(check):
@@ -47,7 +47,8 @@ def test_extreme_log_odds_give_probabilities(check):
 
 
 def test_weekends_roll_back_to_friday(check):
-    check("date", dates.trading_date("x"), [(day(n), day(m)) for n, m in enumerate([0, 1, 2, 3, 4, 4, 4, 7])])
+    cases = [(day(n), day(booked)) for n, booked in enumerate([0, 1, 2, 3, 4, 4, 4, 7])]
+    check("date", dates.trading_date("x"), cases)
 
 
 def test_stamps_keep_their_own_calendar_day(check):

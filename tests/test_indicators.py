@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from candlemill.operators import indicators
 from candlemill.operators.bars import bars_as_of_runs, current_bars
 from candlemill.operators.silver import bars_of_run
+from candlemill.schemas import INDICATORS, PRICE_BARS
 from candlemill.settings import FeatureSettings
-from candlemill.sources.schemas import INDICATORS, PRICE_BARS
 from candlemill.sources.tables import read_table
 from tests.building import INF, NAN, bar, column, day, frame
 from tests.comparing import assert_same_rows
@@ -63,7 +63,8 @@ def test_a_missing_close_is_never_filled(series):
 def test_zero_divisors_give_null(bars_of):
     zeros = [bar(number, 0.0, volume=0.0) for number in range(55)]
     last = indicators.with_indicators(bars_of(zeros)).orderBy("date").tail(1)[0]
-    ratios = ["vol_spike_ratio", "atr_pct", "return_5d", "gap", "price_vs_sma50", "intraday_range_pct"]
+    ratios = ["vol_spike_ratio", "atr_pct", "return_5d", "gap"]
+    ratios += ["price_vs_sma50", "intraday_range_pct"]
     assert [last[name] for name in ratios] == [None] * len(ratios)
 
 

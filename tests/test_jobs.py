@@ -6,7 +6,6 @@ import uuid
 from datetime import timedelta
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,14 +67,17 @@ def over_bronze(finished, awkward_tables):
     """DuckDB with the run's bronze bars in the place of the feed."""
     connection = duck(awkward_tables)
     files = f"{local(finished.path(datasets.PRICES))}/*/*.parquet"
-    connection.execute(f"CREATE OR REPLACE VIEW price_bars AS SELECT row_no AS bar_id, * FROM '{files}'")
+    bars = f"SELECT row_no AS bar_id, * FROM '{files}'"
+    connection.execute(f"CREATE OR REPLACE VIEW price_bars AS {bars}")
     return connection
 
 
 def test_each_layer_follows_from_the_one_before(finished, awkward_tables, over_bronze):
-    bronze = duck(awkward_tables).sql(f"FROM ({ingest_sql.BRONZE_INGEST_JOB}) WHERE dt = '{LAST_RUN}'")
+    of_run = f"FROM ({ingest_sql.BRONZE_INGEST_JOB}) WHERE dt = '{LAST_RUN}'"
+    bronze = duck(awkward_tables).sql(of_run)
     assert_same_rows(finished.read(datasets.PRICES).select(list(bronze.columns)), bronze)
-    assert_same_rows(finished.read(datasets.TICKERS), over_bronze.sql(universe_sql.TICKER_ENRICH_JOB))
+    universe = over_bronze.sql(universe_sql.TICKER_ENRICH_JOB)
+    assert_same_rows(finished.read(datasets.TICKERS), universe)
     silver = as_pandas(over_bronze.sql(features_sql.SILVER_FEATURES_JOB))
     assert_same_rows(finished.read(datasets.FEATURES), silver)
     assert_same_rows(finished.read(datasets.MODEL_METRICS).drop("dt"), brute_force.backtest(silver))
@@ -105,13 +107,13 @@ def test_the_summary_agrees_with_a_plain_run(finished):
 
 def test_gold_has_csv_copies_and_audits_are_listed(finished, awkward_tables):
     for dataset in GOLD_DATASETS:
-        texts = ("name", "sector", "industry")
-        assert_same_rows(finished.read(dataset.csv_copy).drop(*texts), finished.read(dataset).drop(*texts))
+        assert_same_rows(finished.read(dataset.csv_copy), finished.read(dataset).replace("", None))
     undelivered = duck(awkward_tables).sql(
         f"""SELECT ticker, outcome FROM ({ingest_sql.DOWNLOAD_COVERAGE})
         WHERE dt = '{LAST_RUN}' AND outcome <> 'delivered'"""
     )
-    assert_same_rows(finished.read(datasets.FAILED_DOWNLOADS).select("ticker", "outcome"), undelivered)
+    listed = finished.read(datasets.FAILED_DOWNLOADS)
+    assert_same_rows(listed.select("ticker", "outcome"), undelivered)
     assert not finished.read(datasets.SHORT_HISTORIES).isEmpty()
     assert finished.read(datasets.RAW_TICKERS).count() > finished.read(datasets.TICKERS).count()
 
@@ -147,16 +149,15 @@ def test_a_second_day_adds_to_the_lake_and_to_its_reports(spark, copy, awkward_t
     assert run(copy, "silver", run_date=DAY_BEFORE) == 0
     assert run(copy, "gold", run_date=DAY_BEFORE) == 0
     assert before < files_under(copy.root)
-    for expected in ("remain after step 'exchange'", "in sector", "skipped as too short", "undelivered"):
-        assert expected in caplog.text
+    reported = ("remain after step 'exchange'", "in sector", "skipped as too short", "undelivered")
+    assert all(phrase in caplog.text for phrase in reported)
 
     database = f"lake_{uuid.uuid4().hex}"
     assert run(copy, "register", database=database) == 0
     assert run(copy, "reports", run_date=LAST_RUN) == 0
     assert run(copy, "export") == 0
-    stored = {
-        name: spark.read.parquet(f"{copy.root}/reports/{name}") for name in lake_reports(copy, LAST_RUN)
-    }
+    names = lake_reports(copy, LAST_RUN)
+    stored = {name: spark.read.parquet(f"{copy.root}/reports/{name}") for name in names}
     assert not any(report.isEmpty() for report in stored.values())
     table = f"{database}.gold_predictions"
     latest = spark.sql(f"SELECT rank, ticker FROM {table} WHERE dt = (SELECT max(dt) FROM {table})")
@@ -180,10 +181,21 @@ def test_settings_and_the_day_to_score_reach_the_gold_job(copy, tmp_path, caplog
 def test_a_run_without_rows_fails_and_writes_nothing(lake, awkward_tables, job, caplog):
     source = {"tables": awkward_tables} if job in ("daily", "bronze") else {}
     assert run(lake, job, run_date="2020-01-01", **source) == 1
-    assert [r.message for r in caplog.records if r.levelno == logging.ERROR and "no rows" in r.message]
+    (error,) = (record for record in caplog.records if record.levelno == logging.ERROR)
+    assert "no rows" in error.message
     assert not list(local(lake.root).rglob("dt=*"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_run_with_only_short_histories_says_so(copy, tmp_path, caplog):
+    settings = tmp_path / "settings.toml"
+    settings.write_text("[features]\nmin_bars = 999\n")
+    before, tickers = files_under(copy.root), copy.read(datasets.TICKERS).count()
+    assert run(copy, "silver", run_date=LAST_RUN, settings=settings) == 1
+    assert f"{tickers} of {tickers} tickers skipped as too short" in caplog.text
+    assert files_under(copy.root) == before
+
+
 def test_errors_and_wrong_arguments_have_their_own_status(lake, tmp_path):
     assert run(lake, "bronze", tables=tmp_path / "nowhere") == 1
     with pytest.raises(SystemExit) as stop:

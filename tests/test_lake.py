@@ -8,12 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill import Lake
+from candlemill import Lake, schemas
 from candlemill.plans.importing import import_dataset
 from candlemill.plans.publishing import export_csv, register_tables
-from candlemill.sources import datasets, published, schemas
+from candlemill.sources import datasets, published
 from candlemill.sources.bar_store import BarStore
-from candlemill.sources.datasets import DELIVERIES, PICK_HISTORY, SCORE_HISTORY
+from candlemill.sources.datasets import DELIVERIES, PICK_HISTORY
 from candlemill.sources.files import Files
 from candlemill.sources.lake import MissingPartition
 from tests.building import INF, NAN, bar, column, day, frame
@@ -45,7 +45,8 @@ def test_a_rerun_replaces_its_partition_and_no_other(lake, bars):
 
 def test_only_the_requested_partition_is_opened(lake, bars):
     lake.write(DELIVERIES, bars(*map(bar, range(12))), regroup=True)
-    for rows, when in [(lake.read_partition(DELIVERIES, day(3)), 3), (lake.read_latest(DELIVERIES), 12)]:
+    answers = {3: lake.read_partition(DELIVERIES, day(3)), 12: lake.read_latest(DELIVERIES)}
+    for when, rows in answers.items():
         assert column(rows, "dt") == [day(when)]
         assert all(f"dt={day(when)}" in path for path in rows.inputFiles())
 
@@ -117,8 +118,9 @@ def test_csv_files_suit_other_tools(spark, lake, tmp_path):
     assert list(read.loc[0, list(row)[:-1]]) == ['A, "B"', "", "", "2024-01-01"]
 
 
-@pytest.mark.parametrize("dataset", [SCORE_HISTORY, datasets.PICKS.with_schema(SCORE_HISTORY.schema)])
+@pytest.mark.parametrize("dataset", [datasets.ALL_PREDICTIONS, datasets.PICKS])
 def test_scores_load_from_either_folder_in_either_layout(spark, lake, dataset):
+    dataset = dataset.with_schema(schemas.SCORE_HISTORY)
     score = {"score_id": 1, "list_id": 1, "ticker": "AAA", "as_of_date": day(4)}
     old = frame(spark, dataset.schema, [{**score, "dt": day(1)}]).drop("as_of_date")
     new = frame(spark, dataset.schema, [{**score, "dt": day(5)}])
@@ -197,7 +199,8 @@ def test_a_lake_written_by_pandas_can_be_imported(spark, lake, tmp_path):
     for run_date, volume in [(day(1), 7), (day(2), 7.5)]:
         folder = tmp_path / "other" / datasets.PRICES.key / f"dt={run_date}"
         folder.mkdir(parents=True)
-        rows = pd.DataFrame([{"Ticker": "AAA", "date": "2024-01-01", "volume": volume, "note": "x"}])
+        row = {"Ticker": "AAA", "date": "2024-01-01", "volume": volume, "note": "x"}
+        rows = pd.DataFrame([row])
         rows.to_parquet(folder / "rows.parquet")
         rows.to_csv(folder / "rows.csv")
     source = Lake(spark, str(tmp_path / "other"))

@@ -113,8 +113,8 @@ def test_the_gold_job_ranks_picks_first(spark, awkward_tables, rows):
 
 
 def _list_scores(tables: str, silver: pd.DataFrame) -> pd.DataFrame:
-    parts = []
-    for list_id, entries in pd.read_parquet(f"{tables}/watchlist_entries.parquet").groupby("list_id"):
+    parts, lists = [], pd.read_parquet(f"{tables}/watchlist_entries.parquet")
+    for list_id, entries in lists.groupby("list_id"):
         own = silver[silver["ticker"].isin(entries["ticker"])]
         if len(own) and (model := brute_force.fit_before(own, own["date"].max())):
             scored = brute_force.score_day(own, model, own["date"].max())

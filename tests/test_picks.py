@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from candlemill.operators import picks
 from candlemill.operators.next_bar import with_next_bar
 from candlemill.operators.ordering import number_rows, running_totals
+from candlemill.schemas import PRICE_BARS
 from candlemill.settings import PickSettings
-from candlemill.sources.schemas import PRICE_BARS
 from tests import brute_force
 from tests.building import bar, column, day, frame
 
@@ -66,6 +66,13 @@ def test_the_cutoff_can_lie_below_the_leaders(spark):
     assert column(leaders, "cutoff") == [0.1] * 20
 
 
+def test_without_sectors_the_best_are_picked(spark):
+    scores = _scores(spark, {1: [(f"T{n}", "Healthcare", n / 10) for n in range(7)]})
+    ranked = picks.rank_picks_first(scores.drop("sector"), ["day"])
+    assert column(ranked.where("is_pick"), "ticker", "rank") == ["T6", "T5", "T4", "T3", "T2"]
+    assert column(ranked, "sector_rank", "rank") == list(range(1, 8))
+
+
 def test_no_scores_give_no_picks(spark):
     assert picks.rank_picks_first(_scores(spark, {}), ["day"]).count() == 0
 
@@ -103,8 +110,10 @@ def test_running_totals_carry_over_between_slices(spark):
 
 def test_the_next_bar_is_strictly_later(spark):
     bars = frame(spark, PRICE_BARS, [bar(2), bar(3, None, open=None), bar(30), bar(4, ticker="B")])
-    asked = [(n, "AAA", day(when)) for n, when in enumerate([0, 2, 2, 3, 29, 30])] + [(9, "C", day(0))]
-    matched = with_next_bar(frame(spark, "list_id long, ticker string, as_of_date date", asked), bars)
+    asked = [(n, "AAA", day(when)) for n, when in enumerate([0, 2, 2, 3, 29, 30])]
+    asked.append((9, "C", day(0)))
+    events = frame(spark, "list_id long, ticker string, as_of_date date", asked)
+    matched = with_next_bar(events, bars)
     expected = [day(2), day(3), day(3), day(30), day(30), None, None]
     assert column(matched, "next_date", "list_id") == expected
     assert column(matched, "next_open", "list_id")[:3] == [10.0, None, None]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators import quality
-from candlemill.sources.schemas import PRICE_BARS
+from candlemill.schemas import PRICE_BARS
 from tests.building import INF, NAN, bar, day, frame
 
 PICKS = "ticker string, predicted_probability double, rank long, as_of_date date"
@@ -47,7 +47,9 @@ def test_high_and_low_are_only_compared_without_missing_prices(spark):
     assert report.dropna(subset="null_counts").first().null_counts == [0, 0, 0, 1]
 
 
-@pytest.mark.parametrize(("rows", "expected"), [(0, {"minimum_rows": 0}), (9, {"minimum_rows": 9}), (10, {})])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [(0, {"minimum_rows": 0}), (9, {"minimum_rows": 9}), (10, {})]
+)
 def test_too_few_prices(spark, rows, expected):
     assert failures(quality.check_prices(frame(spark, PRICE_BARS, GOOD_BARS[:rows]))) == expected
 

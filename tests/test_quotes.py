@@ -2,8 +2,8 @@
 
 import pytest
 
+from candlemill.schemas import OHLCV, QUOTE_RESPONSES
 from candlemill.sources.quotes import download_outcomes, flatten_quotes
-from candlemill.sources.schemas import OHLCV, QUOTE_RESPONSES
 from tests.building import NAN, column, day, frame
 
 

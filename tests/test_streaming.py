@@ -1,15 +1,17 @@
 """Streaming jobs end with the batch result, whatever the order of arrival, repeats and stops."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlemill import schemas
+from candlemill.queries.features_sql import SILVER_OF_DOWNLOADS
 from candlemill.queries.picks_sql import TOPK_SECTOR_QUOTA
 from candlemill.queries.quality_sql import HIGH_BELOW_LOW, NEGATIVE_VOLUME, NULL_PRICE
 from candlemill.queries.shared_sql import BARS, indicators_of
-from candlemill.sources import schemas
 from candlemill.streaming import STREAM_JOBS
 from candlemill.streaming.bars import SilverRefresh
 from candlemill.streaming.results import LivePicks, MetricsUpsert, PickOutcomes
@@ -19,6 +21,7 @@ from tests.comparing import assert_same_rows, duck
 INDICATORS = f"WITH {BARS}, {indicators_of('bars')} SELECT *, bar_count AS bars FROM indicators"
 
 BATCH_RESULTS = {
+    "download_runs": SILVER_OF_DOWNLOADS,
     "bronze_landing": "SELECT DISTINCT * FROM price_bars",
     "fault_monitor": f"""
         SELECT date, count(*) AS row_count, count_if({NEGATIVE_VOLUME}) AS negative_volume,
@@ -43,9 +46,10 @@ BATCH_RESULTS = {
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_shuffled_input_and_a_crash_give_the_batch_result(lake, awkward_tables, tmp_path, name):
     job, inbox = STREAM_JOBS[name], tmp_path / "inbox"
-    rows = {table: pq.read_table(f"{awkward_tables}/{table}.parquet").to_pylist() for table in job.feeds}
-    for feed in rows.values():
-        random.Random(6).shuffle(feed)
+    rows = {}
+    for table in job.feeds:
+        rows[table] = pq.read_table(f"{awkward_tables}/{table}.parquet").to_pylist()
+        random.Random(6).shuffle(rows[table])
 
     def deliver(part: int) -> None:
         for table, feed in rows.items():
@@ -61,17 +65,19 @@ def test_shuffled_input_and_a_crash_give_the_batch_result(lake, awkward_tables,
                 raise RuntimeError("crashed")
 
     deliver(0)
+    shutil.copy(f"{awkward_tables}/ticker_profiles.parquet", inbox)
     deliver(1)
     with pytest.raises(StreamingQueryException, match="crashed"):
-        CrashesBeforeSavingProgress(lake).catch_up(str(inbox), files_per_batch=1)
+        CrashesBeforeSavingProgress(lake, str(inbox)).catch_up(files_per_batch=1)
     deliver(2)
-    job(lake).catch_up(str(inbox), files_per_batch=1)
+    job(lake, str(inbox)).catch_up(files_per_batch=1)
 
-    result = job(lake).result()
+    result = job(lake, str(inbox)).result()
     expected = f"SELECT {', '.join(result.columns)} FROM ({BATCH_RESULTS[name]})"
     assert_same_rows(result, duck(awkward_tables).sql(expected))
-    job(lake).catch_up(str(inbox))
-    assert set(job(lake).result().inputFiles()) == set(result.inputFiles()), "nothing new to do"
+    job(lake, str(inbox)).catch_up()
+    files = job(lake, str(inbox)).result().inputFiles()
+    assert set(files) == set(result.inputFiles()), "a start without new input writes nothing"
 
 
 def test_a_job_can_keep_running(lake, tmp_path):
@@ -82,8 +88,8 @@ def test_a_job_can_keep_running(lake, tmp_path):
 
     feed = tmp_path / "metric_history.parquet"
     feed.mkdir()
-    job = MetricsUpsert(lake)
-    query = job.start(str(tmp_path), every="100 milliseconds")
+    job = MetricsUpsert(lake, str(tmp_path))
+    query = job.start(every="100 milliseconds")
     try:
         for number in (1, 2):
             deliver(number)
@@ -93,8 +99,8 @@ def test_a_job_can_keep_running(lake, tmp_path):
         query.stop()
 
 
-def test_late_bars_add_revise_and_remove_feature_rows(spark, lake):
-    job = SilverRefresh(lake)
+def test_late_bars_add_revise_and_remove_feature_rows(spark, lake, tmp_path):
+    job = SilverRefresh(lake, str(tmp_path))
 
     def after(*bars):
         job.apply(frame(spark, schemas.PRICE_BARS, bars))
@@ -106,12 +112,12 @@ def test_late_bars_add_revise_and_remove_feature_rows(spark, lake):
     assert sorted(after(bar(45, None, bar_id=101))) == [day(n) for n in range(19, 45)]
 
 
-def test_a_withdrawn_score_brings_back_a_displaced_ticker(spark, lake):
-    job = LivePicks(lake)
+def test_a_withdrawn_score_brings_back_a_displaced_ticker(spark, lake, tmp_path):
+    job = LivePicks(lake, str(tmp_path))
 
-    def after(run: int, **probabilities):
+    def after(run: int, **scores):
         shared = {"score_id": run, "list_id": 1, "as_of_date": day(0), "dt": day(run)}
-        rows = [{**shared, "ticker": t, "predicted_probability": p} for t, p in probabilities.items()]
+        rows = [{**shared, "ticker": t, "predicted_probability": p} for t, p in scores.items()]
         job.apply(frame(spark, schemas.SCORE_HISTORY, rows))
         return "".join(column(job.result(), "ticker", "rank"))
 
@@ -121,8 +127,8 @@ def test_a_withdrawn_score_brings_back_a_displaced_ticker(spark, lake):
     assert after(4, **dict.fromkeys("ACDEF")) == ""
 
 
-def test_an_earlier_or_corrected_bar_revises_an_outcome(spark, lake):
-    job = PickOutcomes(lake)
+def test_an_earlier_or_corrected_bar_revises_an_outcome(spark, lake, tmp_path):
+    job = PickOutcomes(lake, str(tmp_path))
 
     def after(picks=(), bars=()):
         feeds = frame(spark, schemas.PICK_HISTORY, picks), frame(spark, schemas.PRICE_BARS, bars)

@@ -96,7 +96,8 @@ def _assert_exact_medians(history, rank_margin):
         earlier = rows.loc[(rows["date"] < folds[row.model].as_of_date) & rows["target"].notna()]
         filled = earlier[row.feature].fillna(earlier[row.feature].median())
         assert row.fill_value == pytest.approx(earlier[row.feature].median(), abs=1e-12)
-        assert (row.center, row.spread) == pytest.approx((filled.mean(), filled.std(ddof=0)), rel=1e-9)
+        assert row.center == pytest.approx(filled.mean(), rel=1e-9)
+        assert row.spread == pytest.approx(filled.std(ddof=0), rel=1e-9)
 
 
 def test_huge_offsets_and_unlabelled_days_do_not_disturb_the_statistics(history):
@@ -123,7 +124,11 @@ def test_the_fit_agrees_with_spark_ml(history):
 
 def test_no_model_learns_from_its_own_day_or_later(history):
     later = F.col("date") >= day(12)
-    changed = {name: F.when(later, 1 - F.col(name)).otherwise(F.col(name)) for name in ("target", "gap")}
+
+    def flipped(name: str):
+        return F.when(later, 1 - F.col(name)).otherwise(F.col(name))
+
+    changed = {name: flipped(name) for name in ("target", "gap")}
     altered = LabelledHistory(history.rows.withColumns(changed))
     before, after = (fit_folds(rows, rows.folds[12:14]) for rows in (history, altered))
     assert after[0].intercept == pytest.approx(before[0].intercept, abs=1e-12)
