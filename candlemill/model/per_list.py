@@ -2,6 +2,7 @@
 
 Every list's size is counted first. A small list is fitted inside one task, thousands of them side
 by side. A large list never meets in one place and is fitted by distributed passes instead.
+Both sides of each join come from storage, which lets Spark split a hot list or ticker.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def _fittable_lists(rows: DataFrame, members: DataFrame) -> DataFrame:
         F.count_if(F.col("target") == 1).alias("hits"),
     )
     by_last_date = (
-        members.join(tickers, "ticker")
+        members.join(materialize(tickers), "ticker")
         .groupBy("list_id", "last_date")
         .agg(
             F.count("*").alias("tickers"),

@@ -18,6 +18,7 @@ from candlemill.operators.ordering import number_rows
 from candlemill.settings import DEFAULTS, PickSettings
 
 BOTH_RANKS = {"rank": [], "sector_rank": ["sector"]}
+EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def best_first() -> list[Column]:
@@ -99,7 +100,7 @@ def _with_sector(scores: DataFrame) -> DataFrame:
     return scores.withColumn("sector", F.lit(None).cast("string"))
 
 
-def _place(by: Sequence[Column | str], *first: Column) -> Column:
+def _place(by: Sequence[str], *first: Column) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*first, *best_first()))
 
 
@@ -113,11 +114,16 @@ def _shortlist(
     """The best ``depth`` scores of each named sector, and of all other sectors together.
 
     Spark applies a limit on a row number in every task before it shuffles (WindowGroupLimit),
-    so a group of any size arrives as a few rows per task, and leaves as a few rows in all.
+    so a group of any size arrives as a few rows per task, and leaves as a few rows in all. For a
+    depth beyond which Spark no longer does that, the scores are ranked in slices instead.
     """
     lane = F.when(F.col("sector").isin(sorted(sectors)), F.col("sector"))
-    placed = _with_sector(scores).withColumn("_lane_place", _place([*by, lane]))
-    return placed.where(F.col("_lane_place") <= depth)
+    laned, keys = _with_sector(scores).withColumn("_lane", lane), [*by, "_lane"]
+    if depth <= int(scores.sparkSession.conf.get(EARLY_LIMIT_SETTING)):
+        placed = laned.withColumn("_lane_place", _place(keys))
+    else:
+        placed = number_rows(laned, keys, best_first(), {"_lane_place": []})
+    return placed.where(F.col("_lane_place") <= depth).drop("_lane")
 
 
 def _contenders(

@@ -235,7 +235,7 @@ def _check(
     null_counts: Column | None = None,
 ) -> Column:
     """A finding that passes if ``observed`` is zero or, where given, ``at_least``."""
-    passed = observed == 0 if at_least is None else observed >= at_least
+    passed = observed < 1 if at_least is None else observed >= at_least
     need = "" if at_least is None else f", {at_least} needed"
     return F.struct(
         F.lit(name).alias("check_name"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.quality import check_prices
-from candlemill.plans.running import log_checks, require_rows, side_by_side
+from candlemill.plans.running import fail_as_empty, log_checks, log_tickers, side_by_side
 from candlemill.plans.tickers import run_enrichment
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import FAILED_DOWNLOADS, PRICES
@@ -53,11 +53,17 @@ def run_bronze(
             lambda: log_checks(PRICES, check_prices(prices, ["dt"])),
             lambda: _list_failed_downloads(lake, responses, written),
         )
-    require_rows(PRICES, run_dates, written)
+    if empty := sorted(set(run_dates) - set(written)):
+        log_tickers(_undelivered(responses, empty), "undelivered tickers")
+        fail_as_empty(PRICES, empty)
 
 
-def _list_failed_downloads(lake: Lake, responses: DataFrame, run_dates: list[date]) -> None:
+def _undelivered(responses: DataFrame, run_dates: list[date]) -> DataFrame:
     outcomes = download_outcomes(responses.where(F.col("dt").isin(run_dates)))
-    failed = outcomes.where(F.col("outcome") != "delivered")
-    for run_date in lake.replace(FAILED_DOWNLOADS, failed, run_dates):
-        log.warning("%s undelivered tickers: %s", run_date, lake.path(FAILED_DOWNLOADS, run_date))
+    return outcomes.where(F.col("outcome") != "delivered")
+
+
+def _list_failed_downloads(lake: Lake, responses: DataFrame, run_dates: list[date]) -> None:
+    listed = lake.replace(FAILED_DOWNLOADS, _undelivered(responses, run_dates), run_dates)
+    finding = f"undelivered tickers, all listed in {lake.path(FAILED_DOWNLOADS)}"
+    log_tickers(lake.read(FAILED_DOWNLOADS, listed), finding)

@@ -18,6 +18,8 @@ from candlemill.sources.datasets import Dataset
 
 log = logging.getLogger(__name__)
 
+NAMES_IN_LOG = 20
+
 
 class EmptyRun(RuntimeError):
     """A step had no rows to write, so the run failed and the step left the lake as it was."""
@@ -48,6 +50,14 @@ def log_checks(dataset: Dataset, report: DataFrame) -> list[Row]:
     return findings
 
 
+def log_tickers(rows: DataFrame, finding: str) -> None:
+    """Warn about the tickers of a listing, if it has any, naming as many as suit a log line."""
+    first = rows.select("dt", "ticker").orderBy("dt", "ticker").take(NAMES_IN_LOG + 1)
+    if first:
+        names = ", ".join(f"{row.ticker} ({row.dt})" for row in first[:NAMES_IN_LOG])
+        log.warning("%s: %s%s", finding, names, " and more" if len(first) > NAMES_IN_LOG else "")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps as concurrent Spark jobs, so small ones don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -13,7 +13,7 @@ from candlemill.operators import silver
 from candlemill.operators.bars import bars_as_of_runs
 from candlemill.operators.quality import check_features, short_histories
 from candlemill.operators.universe import members, profiles_as_of_runs
-from candlemill.plans.running import log_checks, require_rows, side_by_side
+from candlemill.plans.running import log_checks, log_tickers, require_rows, side_by_side
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import FEATURES, PRICES, SHORT_HISTORIES, TICKERS
 from candlemill.sources.lake import Lake
@@ -69,8 +69,9 @@ def list_short_histories(
 ) -> None:
     """Write the tickers with too few feature rows to ``audit/short_histories``."""
     offenders = short_histories(features, settings.features.min_bars)
-    for run_date in lake.replace(SHORT_HISTORIES, offenders, run_dates):
-        log.warning("%s short histories: %s", run_date, lake.path(SHORT_HISTORIES, run_date))
+    listed = lake.replace(SHORT_HISTORIES, offenders, run_dates)
+    finding = f"short histories, all listed in {lake.path(SHORT_HISTORIES)}"
+    log_tickers(lake.read(SHORT_HISTORIES, listed), finding)
 
 
 def _publish(

@@ -56,6 +56,7 @@ class FaultMonitor(StreamJob):
     name = "fault_monitor"
     feeds = ("price_bars",)
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)

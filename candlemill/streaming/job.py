@@ -9,9 +9,11 @@ into exactly-once results.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,8 @@ from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.lake import Lake
 from candlemill.sources.tables import TABLE_SCHEMAS
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that follows folders of Parquet files and keeps a stored result up to date.
@@ -31,6 +35,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # A stream keeps one state store per shuffle partition; a small state needs only a few.
+    state_partitions: ClassVar[int | None] = None
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         self.lake, self.tables, self.settings = lake, tables, settings
@@ -63,14 +69,15 @@ class StreamJob(ABC):
             for table in self.feeds
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.home}/progress")
             .trigger(**trigger)
             .foreachBatch(lambda batch, _number: self.apply(batch))
-            .start()
         )
+        with _shuffle_partitions(self.lake.spark, self.state_partitions):
+            return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process all unseen input and wait for the end."""
@@ -79,3 +86,17 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType, segment: Column) -> KeyedTable:
         """One of the job's own stored tables."""
         return KeyedTable(self.lake.spark, f"{self.home}/{name}", schema, segment)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting while a stream starts, which is when the stream takes its own copy."""
+    if partitions is None:
+        yield
+        return
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

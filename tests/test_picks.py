@@ -53,6 +53,13 @@ def test_picks_under_any_rules(spark, seed, top_k, quotas):
     assert _tickers_by_day(chosen) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_very_many_picks(spark):
+    scores = [(f"T{n}", SECTORS[n % len(SECTORS)], n % 97 / 97) for n in range(3000)]
+    chosen = picks.choose_picks(_scores(spark, {1: scores}), ["day"], PickSettings(top_k=1200))
+    assert _tickers_by_day(chosen) == {1: brute_force.pick(scores, top_k=1200)}
+
+
 def test_a_quota_pick_beats_a_better_outsider(spark):
     scores = [(f"E{n}", "Energy", 0.9) for n in range(6)] + [("H", "Healthcare", 0.1)]
     chosen = picks.choose_picks(_scores(spark, {1: scores}), ["day"])
