@@ -96,12 +96,14 @@ class LabelledHistory:
     """One silver partition, cleaned and stored once for the many passes that training needs.
 
     ``features`` has a single ``dt`` and one row per ticker and date. Only the list of its
-    dates leaves the cluster.
+    dates leaves the cluster. Features that are ``stored`` already are scanned where they lie.
     """
 
-    def __init__(self, features: DataFrame, settings: ModelSettings = DEFAULTS.model) -> None:
+    def __init__(
+        self, features: DataFrame, settings: ModelSettings = DEFAULTS.model, stored: bool = False
+    ) -> None:
         self.settings = settings
-        self.rows = materialize(clean_inputs(features))
+        self.rows = clean_inputs(features) if stored else materialize(clean_inputs(features))
         self.inputs = available_inputs(self.rows)
         days = sorted(training_windows(self.rows, settings).collect(), key=lambda day: day.date)
         if len({day.dt for day in days}) > 1:

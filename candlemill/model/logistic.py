@@ -72,6 +72,7 @@ class NewtonSearch:
         self.objective = np.inf
         self.iterations = 0
         self.converged = False
+        self._overflowed = False
         self._best = self.point
         self._penalty = np.append(np.ones(inputs), 0.0)
         self._max_iterations = max_iterations
@@ -79,14 +80,16 @@ class NewtonSearch:
     @property
     def finished(self) -> bool:
         """Whether ``point`` is final: the optimum, or the best found within the limit."""
-        return self.converged or self.iterations >= self._max_iterations
+        return self.converged or self._overflowed or self.iterations >= self._max_iterations
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or go halfway back if the last one overshot."""
         self.iterations += 1
         width = len(self.point)
         objective = sums[0] + self._penalty @ self.point**2 / 2
-        if objective <= self.objective * (1 + SUMMATION_NOISE):
+        if not np.isfinite(sums).all():
+            self._overflowed = True
+        elif objective <= self.objective * (1 + SUMMATION_NOISE):
             gradient = sums[1 : width + 1] + self._penalty * self.point
             hessian = sums[width + 1 :].reshape(width, width) + np.diag(self._penalty)
             step = np.linalg.solve(hessian, gradient)

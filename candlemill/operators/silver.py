@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import in_lookback
 from candlemill.operators.bars import current_bars
 from candlemill.operators.indicators import usable_rows, with_features, with_history_length
-from candlemill.operators.universe import with_company
 from candlemill.operators.versions import run_dates_of
+from candlemill.schemas import COMPANY
 from candlemill.settings import DEFAULTS, Settings
 
 RUN_TICKER = ("dt", "ticker")
@@ -29,7 +29,7 @@ def bars_of_run(
 
 def bars_in_universe(bars: DataFrame, universe: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Each run's bars of its own universe. A run whose universe is empty keeps all its bars."""
-    kept = bars.join(universe, list(RUN_TICKER), "left_semi")
+    kept = _join_own_run(bars, universe, "left_semi")
     if unscreened := sorted(set(run_dates) - set(run_dates_of(universe))):
         return kept.unionByName(bars.where(F.col("dt").isin(unscreened)))
     return kept
@@ -48,7 +48,7 @@ def silver_rows(
     features = with_features(bars, settings.features, RUN_TICKER)
     if census:
         features = features.observe(census, *_census_counts(settings))
-    return with_company(usable_rows(features, settings.features), universe, RUN_TICKER)
+    return _join_own_run(usable_rows(features, settings.features), universe, "left")
 
 
 def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,6 +56,13 @@ def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_history_length(bars, RUN_TICKER).select(_census_counts(settings))
 
 
+def _join_own_run(rows: DataFrame, universe: DataFrame, how: str) -> DataFrame:
+    """Match on run and ticker with only the ticker as join key, by which rows are partitioned."""
+    members = universe.select(*RUN_TICKER, *COMPANY).toDF("_run", "_member", *COMPANY)
+    same = (F.col("ticker") == F.col("_member")) & (F.datediff("dt", "_run") == 0)
+    return rows.join(members, same, how).drop("_run", "_member")
+
+
 def _census_counts(settings: Settings) -> list[Column]:
     length = F.when(F.col("bar_no") == 1, F.col("bars"))
     too_short = length < settings.features.min_bars

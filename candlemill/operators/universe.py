@@ -124,16 +124,11 @@ def membership_changes(
     )
 
 
-def with_company(rows: DataFrame, universe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach name, sector and industry from a universe with one row per key."""
-    return rows.join(universe.select(*keys, *COMPANY), list(keys), "left")
-
-
 def bars_of_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """The members' bars with their company. An empty universe restricts nothing."""
     if not universe.isEmpty():
         bars = bars.join(universe, "ticker", "left_semi")
-    return with_company(bars, universe, ["ticker"])
+    return bars.join(universe.select("ticker", *COMPANY), "ticker", "left")
 
 
 def unprofiled_tickers(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -40,9 +40,10 @@ def run_day(
     others, so a run that stopped anywhere is repaired by starting it again. With ``resume``, the
     prices and features that it had completed are only checked, not computed a second time.
     """
-    reuse = Reuse.PRICES_AND_UNIVERSE if resume else Reuse.UNIVERSE
+    resumed = resume and lake.partitions(datasets.PRICES, [run_date])
+    reuse = Reuse.PRICES_AND_UNIVERSE if resumed else Reuse.UNIVERSE
     run_bronze(lake, responses, profiles, [run_date], settings, reuse)
-    if resume and lake.partitions(datasets.FEATURES, [run_date]):
+    if resumed and lake.partitions(datasets.FEATURES, [run_date]):
         check_silver(lake, [run_date], settings)
     else:
         run_silver(lake, run_date, settings)

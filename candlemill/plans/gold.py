@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill import schemas
 from candlemill.model.backtest import backtest_metrics, backtest_totals
 from candlemill.model.fitted import Model
 from candlemill.model.folds import LabelledHistory
@@ -22,8 +21,6 @@ from candlemill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-UNUSED_INDICATORS = sorted(set(schemas.INDICATORS) - set(schemas.MODEL_INPUTS))
-
 
 def run_gold(
     lake: Lake,
@@ -39,8 +36,9 @@ def run_gold(
     backtest. If there is no model, nothing is written and ``EmptyRun`` is raised.
     """
     if features is None:
-        features = lake.read(FEATURES, [run_date]).drop(*UNUSED_INDICATORS)
-    history = LabelledHistory(features, settings.model)
+        history = LabelledHistory(lake.read(FEATURES, [run_date]), settings.model, stored=True)
+    else:
+        history = LabelledHistory(features, settings.model)
     fold = history.fold_for(as_of_date)
     if fold is None or not fold.can_be_fitted:
         fail_as_empty(PICKS, [run_date])

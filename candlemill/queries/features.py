@@ -50,44 +50,44 @@ NEUTRAL_NAMES = {
 
 
 def feat_volume(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean volume over 5 and 20 bars, and each bar's volume relative to the latter."""
+    """Unusual trading activity: volume against its own weekly and monthly mean."""
     return _indicators(spark, tables, "vol_avg_5d", "vol_avg_20d", "vol_spike_ratio")
 
 
 def feat_atr(spark: SparkSession, tables: str) -> DataFrame:
-    """True range, its mean over 14 bars, and that mean relative to the close."""
+    """How far a ticker typically travels in a day, overnight jumps included (ATR)."""
     return _indicators(spark, tables, "true_range", "atr_14d", "atr_pct")
 
 
 def feat_returns(spark: SparkSession, tables: str) -> DataFrame:
-    """Returns over one, three and five bars."""
+    """Short-term momentum: the change of the close since 1, 3 and 5 bars ago."""
     return _indicators(spark, tables, "daily_return", "return_1d", "return_3d", "return_5d")
 
 
 def feat_volatility(spark: SparkSession, tables: str) -> DataFrame:
-    """The sample deviation of daily returns over 20 bars."""
+    """How unsteady a ticker has been: the sample deviation of its last 20 returns."""
     return _indicators(spark, tables, "volatility_20d")
 
 
 def feat_rsi(spark: SparkSession, tables: str) -> DataFrame:
-    """The relative strength index over 14 bars."""
+    """Whether recent gains or losses dominate, on a scale of 0 to 100 (RSI)."""
     return _indicators(spark, tables, "rsi_14d")
 
 
 def feat_sma(spark: SparkSession, tables: str) -> DataFrame:
-    """Moving averages of the close, and the price's distance from them."""
+    """The trend over four horizons, and how far the close has strayed from it."""
     averages = ("sma_5d", "sma_10d", "sma_20d", "sma_50d")
     distances = ("price_vs_sma5", "price_vs_sma20", "price_vs_sma50")
     return _indicators(spark, tables, *averages, *distances)
 
 
 def feat_gap_range(spark: SparkSession, tables: str) -> DataFrame:
-    """The overnight gap and the range within the day."""
+    """What happened while the market was shut, and how wide the day itself was."""
     return _indicators(spark, tables, "gap", "intraday_range", "intraday_range_pct")
 
 
 def label_next_day_move(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the bar after each bar rose at least a dollar from open to high."""
+    """What the classifier learns to predict, next to the move that decided it."""
     labelled = indicators.with_label(_bars(spark, tables))
     return labelled.select(*BAR_KEY, "next_date", "next_move", "target")
 
@@ -105,7 +105,7 @@ def core_feature_dropout(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_rate_by_price_band(spark: SparkSession, tables: str) -> DataFrame:
-    """How strongly the one-dollar label favours expensive stocks, beside a two-percent label."""
+    """Evidence for the label's bias: a dollar is easy at $200 and rare at $5, unlike 2%."""
     return label_rates_by_price(_bars(spark, tables))
 
 

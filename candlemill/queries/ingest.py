@@ -29,7 +29,7 @@ def bronze_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def download_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each run's download delivered each requested ticker, and if not, why."""
+    """Account for every ticker that a run asked for, so that silent losses show up."""
     return download_outcomes(read_table(spark, tables, "quote_responses"))
 
 
@@ -39,12 +39,12 @@ def download_retry_plan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def watchlist_first_seen(spark: SparkSession, tables: str) -> DataFrame:
-    """Each watch list as a download plan: first mentions in order, cut into requests."""
+    """The requests to send for each watch list, asking for no ticker twice."""
     return download_plan(read_table(spark, tables, "watchlist_entries"))
 
 
 def bar_revision_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Bars whose values changed between deliveries, by corrections or splits."""
+    """Where history was rewritten after the fact, which makes older features outdated."""
     return revised_bars(read_table(spark, tables, "price_bars"))
 
 
@@ -54,10 +54,10 @@ def missing_trading_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_trading_dates(spark: SparkSession, tables: str) -> DataFrame:
-    """Deliveries per trading date, with weekend runs booked to Friday."""
+    """Delivery volumes by business day: what arrives on a weekend belongs to Friday's session."""
     return coverage.deliveries_by_trading_date(read_table(spark, tables, "price_bars"))
 
 
 def approx_distinct_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct tickers and bars per run, per month and in all."""
+    """How much of the market each run and month reached, without an exact distinct count."""
     return coverage.estimated_coverage(read_table(spark, tables, "price_bars"))

@@ -41,7 +41,7 @@ SAVED_MODEL = Model(
 def train_predict_split(
     spark: SparkSession, tables: str, requested: date = REQUESTED_DATE
 ) -> DataFrame:
-    """Each silver partition's training and scoring rows for a date, with the class balance."""
+    """How much each stored run had to learn from, and the weights that balance its classes."""
     return folds.split_summary(_labels(spark, tables), requested)
 
 
@@ -63,7 +63,7 @@ def backtest_fold_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_fold_medians(spark: SparkSession, tables: str) -> DataFrame:
-    """The estimated median of each input in each backtest fold."""
+    """The folds' fill values from one scan instead of two, where near-exact will do."""
     history = _newest_history(spark, tables)
     return inspection.approximate_fold_medians(history, history.backtest_folds)
 
@@ -98,7 +98,7 @@ def walk_forward_backtest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def backtest_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every out-of-sample probability and pick of the backtest."""
+    """The backtest before it is summed up, for studying more than its five picks a day."""
     return backtest.out_of_sample_scores(_newest_history(spark, tables))
 
 

@@ -19,7 +19,7 @@ ALTERNATIVE_RULES = {
 
 
 def rank_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every score's rank within its list and day, and within its sector there."""
+    """League tables of all scored tickers, overall and among sector peers."""
     ranked = picks.rank_all(_scores(spark, tables), LIST_DAY)
     return ranked.select(*LIST_DAY_TICKER, "sector", PROBABILITY, "rank", "sector_rank")
 
@@ -43,7 +43,7 @@ def picks_first_order(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dash_top_scores_with_cutoff(spark: SparkSession, tables: str) -> DataFrame:
-    """The 20 best scores of each list and day, with the line below which no pick lies."""
+    """A leaderboard of 20 with the weakest pick's score, which shows what the quotas cost."""
     leaders = picks.leaders_with_cutoff(_scores(spark, tables), LIST_DAY, leaders=20)
     return leaders.select(*LIST_DAY_TICKER, "position", PROBABILITY, "cutoff")
 
@@ -59,7 +59,7 @@ def picks_vs_random_baseline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def picks_net_return(spark: SparkSession, tables: str) -> DataFrame:
-    """What each list's published picks returned on the next trading day, after costs."""
+    """Whether buying the picks would have paid: daily and cumulative returns net of costs."""
     published = read_table(spark, tables, "pick_history")
     bars = outcomes.bars_after(read_table(spark, tables, "price_bars"), published)
     current = current_picks(published.select(*LIST_DAY_TICKER, "rank", "dt", "pick_id"))
@@ -67,7 +67,7 @@ def picks_net_return(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, tables: str) -> DataFrame:
-    """Predicted probabilities against how often the move came, in ten bands."""
+    """Whether a score of 0.7 means seven times in ten: a reliability table in ten bands."""
     return outcomes.calibration(_scores(spark, tables), _bars_after_scores(spark, tables))
 
 

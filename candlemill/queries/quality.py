@@ -29,7 +29,7 @@ def dq_silver_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dq_short_histories(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's tickers with too few feature rows, and how many they have."""
+    """The offenders behind a failed ``sufficient_lookback``, with their number of rows."""
     return quality.short_histories(read_table(spark, tables, "feature_archive"))
 
 
@@ -46,7 +46,7 @@ def dq_gold_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dq_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """One line per dataset and run, with the names of the checks that failed."""
+    """The state of the whole lake at a glance: a verdict for every stored partition."""
     features = read_table_as_stored(spark, tables, "feature_archive")
     reports = {
         datasets.PRICES.key: dq_bronze_prices(spark, tables),
@@ -58,5 +58,5 @@ def dq_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dq_bad_bars(spark: SparkSession, tables: str) -> DataFrame:
-    """The deliveries behind failed bronze checks, with every reason."""
+    """A repair list: each faulty delivery, flagged with all that is wrong with it."""
     return quality.faulty_bars(read_table(spark, tables, "price_bars"))

@@ -19,29 +19,29 @@ PICK_DETAILS = ("sector", "industry", "predicted_probability", "last_close")
 def report_picks_on_date(
     spark: SparkSession, tables: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """The top five picks that the runs of one date published."""
+    """What was recommended on a given run date, exactly as it was published."""
     top = picks.picks_of_run(read_table(spark, tables, "pick_history"), run_date)
     return top.select("list_id", "rank", "ticker", *PICK_DETAILS, "top_features", "as_of_date")
 
 
 def report_latest_picks(spark: SparkSession, tables: str) -> DataFrame:
-    """The top five picks of each list's most recent run."""
+    """What each list currently recommends."""
     top = picks.picks_of_last_run(read_table(spark, tables, "pick_history"))
     return top.select("list_id", "rank", "ticker", *PICK_DETAILS, "as_of_date", "dt")
 
 
 def report_sector_performance(spark: SparkSession, tables: str) -> DataFrame:
-    """How often each sector reached the top five, and with what probabilities."""
+    """Which sectors the recommendations come from, and how confident they are."""
     return picks.sector_performance(read_table(spark, tables, "pick_history"))
 
 
 def report_most_picked(spark: SparkSession, tables: str) -> DataFrame:
-    """The 20 tickers picked most often."""
+    """The model's 20 favourites. A short, unchanging list suggests it only tracks price level."""
     return picks.most_picked(read_table(spark, tables, "pick_history"))
 
 
 def report_daily_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts and probabilities on the last 30 days, for 'picks' and for all 'scores'."""
+    """The size and confidence of recent output, to spot a day on which something broke."""
     of_picks, of_scores = (
         picks.daily_statistics(read_table(spark, tables, table)).select(
             F.lit(dataset).alias("dataset"), "*"
@@ -52,12 +52,12 @@ def report_daily_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_metrics_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Each list's backtest figures on its last 30 tested days."""
+    """The recent track record of each list, day by day, with reruns resolved."""
     return metrics.recent_history(read_table(spark, tables, "metric_history"))
 
 
 def report_metrics_average(spark: SparkSession, tables: str) -> DataFrame:
-    """Each list's backtest figures averaged over all tested days."""
+    """The long-run track record of each list in one row."""
     return metrics.averages(read_table(spark, tables, "metric_history"))
 
 
@@ -73,7 +73,7 @@ def report_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The estimated median and tails of every model input, per silver partition."""
+    """Whether the inputs' distributions shift from one stored run to the next."""
     return features.input_quantiles(read_table(spark, tables, "feature_archive"))
 
 
@@ -113,10 +113,10 @@ def dash_pick_sectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dash_sector_probabilities(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean and top probability per sector, for each list and day."""
+    """Which sectors the model favours on a day, going by all scores rather than the picks."""
     return scores.sector_probabilities(read_table(spark, tables, "score_history"))
 
 
 def dash_metrics_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Each list's daily precision and hit rate with their five-day means."""
+    """The series for a performance chart, smoothed because five picks a day are noisy."""
     return metrics.trend(read_table(spark, tables, "metric_history"))

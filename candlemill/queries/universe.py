@@ -39,25 +39,25 @@ def market_cap_parse(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def universe_screen(spark: SparkSession, tables: str) -> DataFrame:
-    """Which of the four universe tests each ticker's current profile passes."""
+    """The verdict of every screening rule on every ticker, to explain why one is in or out."""
     profiles = universe.current_profiles(read_table(spark, tables, "ticker_profiles"))
     flags = (f"{test}_ok" for test in universe.TESTS)
     return universe.screen(profiles).select("ticker", *flags, "in_universe")
 
 
 def universe_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """How many tickers of each snapshot survive each universe test in turn."""
+    """What each screening rule costs, per snapshot. A sudden drop points to changed codes."""
     return universe.funnel(universe.snapshot_profiles(read_table(spark, tables, "ticker_profiles")))
 
 
 def universe_sector_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each snapshot's universe by sector."""
+    """The sector mix of each snapshot's universe, which the pick quotas draw on."""
     snapshots = universe.snapshot_profiles(read_table(spark, tables, "ticker_profiles"))
     return universe.sector_counts(universe.members(snapshots))
 
 
 def universe_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Tickers that entered or left the universe, or changed sector, between snapshots."""
+    """The universe's turnover from one snapshot to the next, sector moves included."""
     return universe.membership_changes(read_table(spark, tables, "ticker_profiles"))
 
 
@@ -68,7 +68,7 @@ def universe_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tickers_without_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Priced tickers that are missing from the newest snapshot of profiles."""
+    """Tickers that trade but whose last metadata lookup failed, and so need another."""
     return universe.unprofiled_tickers(
         read_table(spark, tables, "price_bars"), read_table(spark, tables, "ticker_profiles")
     )
@@ -81,7 +81,7 @@ def lookback_eligibility(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def watchlist_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """How many of each list's tickers are priced, in the universe and long enough."""
+    """Where each list loses its tickers: at download, at screening or for lack of history."""
     profiles = universe.current_profiles(read_table(spark, tables, "ticker_profiles"))
     entries = read_table(spark, tables, "watchlist_entries")
     return list_funnel(entries, lookback_eligibility(spark, tables), universe.members(profiles))

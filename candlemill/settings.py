@@ -104,6 +104,19 @@ class PickSettings:
             raise ValueError(f"quotas must be whole numbers of at least 0, not {self.quotas!r}")
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Into how many buckets each month of a streaming job's tables is cut, for the job's life.
+
+    Aim for a few gigabytes per bucket and month, the least that a change rewrites.
+    """
+
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "buckets")
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of a run. Sections and keys left out of a file keep their defaults."""
@@ -113,6 +126,7 @@ class Settings:
     features: FeatureSettings = field(default_factory=FeatureSettings)
     model: ModelSettings = field(default_factory=ModelSettings)
     picks: PickSettings = field(default_factory=PickSettings)
+    streams: StreamSettings = field(default_factory=StreamSettings)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Mapping[str, Any]]) -> Settings:

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.numeric import with_finite
 from candlemill.operators.bars import BAR_KEY
 from candlemill.schemas import OHLCV, PRICE_BARS
-from candlemill.sources.keyed_table import KeyedTable, by_month
+from candlemill.sources.keyed_table import KeyedTable, Layout
 
 
 class BarStore(KeyedTable):
     """One row per ticker and date: the delivery with the greatest ``bar_id``, unchanged."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, PRICE_BARS, by_month("date"))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
+        super().__init__(spark, path, PRICE_BARS, Layout("date", "ticker", buckets))
 
     def load(self, deliveries: DataFrame) -> None:
-        """Merge deliveries in, rewriting only the months that they have bars for."""
+        """Merge deliveries in, rewriting only the segments that they have bars for."""
         self.upsert(deliveries, BAR_KEY, ["bar_id"])
 
-    def bars(self) -> DataFrame:
-        """The stored bars as indicators expect them, with NaN and infinities as null."""
-        return with_finite(self.read().select(*BAR_KEY, *OHLCV), *OHLCV)
+    def bars(self, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, in the form that indicators expect: NaN and infinities are null."""
+        return with_finite(self.read(near).select(*BAR_KEY, *OHLCV), *OHLCV)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,8 +35,7 @@ class Catalog:
         database = _identifier(self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would lose data")
+            self._require_external(name)
             self.spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(
             f"{_identifier(field.name)} {field.dataType.simpleString()}"
@@ -49,14 +49,17 @@ class Catalog:
         self.discover_partitions(dataset)
 
     def discover_partitions(self, dataset: Dataset) -> None:
-        """Make partitions written since the last call visible to SQL.
+        """Make SQL see exactly the partitions that the lake's own readers see.
 
         ``MSCK REPAIR TABLE`` works as well, but would also add a half-written partition.
         """
         name = self.qualified_name(dataset)
-        specs = " ".join(f"PARTITION (dt = '{day}')" for day in self.lake.partitions(dataset))
-        if specs:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        valid = self.lake.partitions(dataset)
+        if valid:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_partitions(valid, ' ')}")
+        if hidden := self.lake.folder_dates(dataset).difference(valid):
+            self._require_external(name)
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partitions(hidden, ', ')}")
         self.spark.catalog.refreshTable(name)
 
     def row_counts(self, datasets: Iterable[Dataset]) -> DataFrame:
@@ -72,6 +75,15 @@ class Catalog:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    def _require_external(self, name: str) -> None:
+        """Dropping from an external table changes the catalog alone and removes no file."""
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; changing it could lose data")
+
+
+def _partitions(run_dates: Iterable[date], separator: str) -> str:
+    return separator.join(f"PARTITION (dt = '{run_date}')" for run_date in run_dates)
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +18,47 @@ from candlemill.sources.files import Files
 SEGMENT = "segment"
 
 
-def by_month(day: str) -> Column:
-    """Segments of one calendar month, for loads that mostly touch recent days."""
-    return F.trunc(day, "month")
+@dataclass(frozen=True)
+class Layout:
+    """How a table is cut into segments: by the month of one key column and the hash of another.
 
+    A day's load then touches one month, and a ticker's restated history one bucket.
+    """
+
+    month_of: str | None = None
+    hash_of: str | None = None
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        """A row's bucket number, as text."""
+        hashed = F.xxhash64(self.hash_of) if self.buckets > 1 else F.lit(0)
+        return F.pmod(hashed, F.lit(self.buckets)).cast("string")
 
-def by_hash(key: str, segments: int = 8) -> Column:
-    """A fixed number of segments, for tables without a date in their key."""
-    return F.pmod(F.xxhash64(key), F.lit(segments))
+    def segment(self) -> Column:
+        """The name of a row's segment, which starts with its bucket and an underscore."""
+        month = F.trunc(self.month_of, "month").cast("string") if self.month_of else F.lit("all")
+        return F.concat_ws("_", self.bucket(), month)
 
 
 class KeyedTable:
-    """Rows split into segments by an expression over their key.
+    """Rows stored in segments, of which a load rewrites only those it has keys for.
 
-    A load writes the segments it touches to a new folder and then publishes a numbered index
-    that names the current folder of every segment. Nothing is changed in place, so a load that
-    stops leaves the previous table readable. One writer at a time is supported.
+    A load writes to a new folder and then publishes a numbered index that names the current
+    folder of every segment. Nothing is changed in place, so a load that stops leaves the previous
+    table readable. One writer at a time is supported.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, segment: Column) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._segment = segment.cast("string")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout) -> None:
+        self.spark, self.path, self.schema, self.layout = spark, path, schema, layout
         self._files = Files(spark, path)
 
-    def read(self) -> DataFrame:
-        """The table as the last finished load left it."""
-        return self._read_folders(self._index()[1].values())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as the last finished load left it, or only the buckets of some keys."""
+        folders = self._index()[1]
+        if near is not None and self.layout.buckets > 1:
+            buckets = _distinct(near, self.layout.bucket())
+            folders = {name: at for name, at in folders.items() if name.split("_")[0] in buckets}
+        return self._read_folders(folders.values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Insert new keys, and replace a stored row by one with a greater ``version``.
@@ -55,7 +71,8 @@ class KeyedTable:
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that agree with a row of ``outdated``, then add ``rows``.
 
-        ``outdated`` holds key columns only, and must cover the keys of ``rows``.
+        ``outdated`` holds key columns only, those of the layout among them, and must cover the
+        keys of ``rows``.
         """
 
         def change(stored: DataFrame) -> DataFrame:
@@ -65,22 +82,29 @@ class KeyedTable:
         self._rewrite(outdated, change)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished loads, which a retention job may remove.
+        """Segment folders of superseded or unfinished loads, which a retention job may remove.
 
-        Call it between loads: the folder of a running load is not in use yet either.
+        Call it between loads: the folders of a running load are not in use yet either.
         """
-        used = {folder.partition("/")[0] for folder in self._index()[1].values()}
-        loads = self._files.names(f"{self.path}/loads")
-        return [f"{self.path}/loads/{load}" for load in loads if load not in used]
+        loads, used = f"{self.path}/loads", set(self._index()[1].values())
+        written = (self._segments_of(load).values() for load in self._files.names(loads))
+        return [f"{loads}/{at}" for folders in written for at in folders if at not in used]
 
     def _index(self) -> tuple[int, dict[str, str]]:
-        published = self._files.names(f"{self.path}/index")
-        published = [name for name in published if name.endswith(".json")]
-        if not published:
+        """The number of the last finished load, and the folder of each segment after it."""
+        names = self._files.names(f"{self.path}/index")
+        newest = max((name for name in names if name.endswith(".json")), default=None)
+        if newest is None:
             return 0, {}
-        newest = published[-1]
-        folders = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
-        return int(newest.removesuffix(".json")), folders
+        index = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
+        if Layout(**index["layout"]) != self.layout:
+            raise ValueError(f"{self.path} was written with the layout {index['layout']}")
+        return int(newest.removesuffix(".json")), index["segments"]
+
+    def _segments_of(self, load: str) -> dict[str, str]:
+        names = self._files.names(f"{self.path}/loads/{load}")
+        folders = (name for name in names if name.startswith(f"{SEGMENT}="))
+        return {name.partition("=")[2]: f"{load}/{name}" for name in folders}
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/loads/{folder}" for folder in folders]
@@ -90,21 +114,25 @@ class KeyedTable:
 
     def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the segments that ``keys`` fall in, and publish the result."""
-        touched = {row[0] for row in keys.select(self._segment).distinct().collect()}
+        touched = _distinct(keys, self.layout.segment())
         if not touched:
             return
         number, folders = self._index()
-        rows = change(self._read_folders(folders[name] for name in touched & folders.keys()))
-        load = uuid.uuid4().hex
-        target = f"{self.path}/loads/{load}"
-        rows.withColumn(SEGMENT, self._segment).write.partitionBy(SEGMENT).parquet(target)
-
-        folders = {name: folder for name, folder in folders.items() if name not in touched}
-        for name in self._files.names(target):
-            if name.startswith(f"{SEGMENT}="):
-                folders[name.partition("=")[2]] = f"{load}/{name}"
+        stored = self._read_folders(folders[name] for name in touched & folders.keys())
+        rows, load = change(stored).withColumn(SEGMENT, self.layout.segment()), uuid.uuid4().hex
+        if self.layout.buckets > 1:
+            # Otherwise every task would write a small file for every bucket.
+            rows = rows.hint("rebalance", SEGMENT)
+        rows.write.partitionBy(SEGMENT).parquet(f"{self.path}/loads/{load}")
+
+        kept = {name: folder for name, folder in folders.items() if name not in touched}
         self._files.publish_text(
             f"{self.path}/index/{number + 1:012d}.json",
-            json.dumps(folders, sort_keys=True),
+            json.dumps({"layout": asdict(self.layout), "segments": kept | self._segments_of(load)}),
             draft=f"{self.path}/index/{load}.draft",
         )
+
+
+def _distinct(rows: DataFrame, name: Column) -> set[str]:
+    """Names of buckets or segments; the layout and the calendar bound their number."""
+    return {row[0] for row in rows.select(name).distinct().collect()}

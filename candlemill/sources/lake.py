@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import fnmatch
+import logging
 import re
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,12 +18,13 @@ from pyspark.sql.types import StructField
 
 from candlemill.frames import literal_frame
 from candlemill.functions.numeric import nan_to_null
-from candlemill.operators.versions import run_dates_of
 from candlemill.schemas import DOUBLE, TEXT
 from candlemill.sources.datasets import Dataset
 from candlemill.sources.files import Files, scratch_folder
 
-COMPLETE_MARKER = "_SUCCESS"
+log = logging.getLogger(__name__)
+
+COMPLETE_MARKER, WITHDRAWN_MARKER = "_SUCCESS", "_WITHDRAWN"
 PARTITION_FOLDER = re.compile(r"dt=(\d{4}-\d{2}-\d{2})")
 METADATA_THREADS = 8
 
@@ -81,8 +85,8 @@ class Lake:
     def partitions(self, dataset: Dataset, among: Iterable[date] | None = None) -> list[date]:
         """The run dates with a complete partition, ascending. No data file is opened."""
         run_dates = sorted(self.folder_dates(dataset) if among is None else set(among))
-        marked = self._for_markers(self._files.exists, dataset, run_dates)
-        return [run_date for run_date, complete in zip(run_dates, marked) if complete]
+        valid = _for_each(partial(self._is_valid, dataset), run_dates)
+        return list(compress(run_dates, valid))
 
     def read(self, dataset: Dataset, run_dates: Iterable[date] | None = None) -> DataFrame:
         """All complete partitions, or those among ``run_dates``; no rows if there are none.
@@ -116,36 +120,38 @@ class Lake:
     def append_unseen(self, dataset: Dataset, rows: DataFrame, identifier: str) -> list[date]:
         """Add, once, each row whose ``identifier`` its partition lacks; return all the rows' dates.
 
-        Only that column of the partitions concerned is read. Files left by an append that
-        stopped halfway count as well, so repeating the call completes it.
+        Only that column of the partitions concerned is read, within the range that the rows span.
+        Files left by an append that stopped halfway count too, so repeating the call completes it.
         """
-        run_dates = run_dates_of(rows)
+        extent = rows.select(F.collect_set("dt"), F.min(identifier), F.max(identifier))
+        run_dates, first, last = extent.first()
         stored = self._load(dataset, self.folder_dates(dataset).intersection(run_dates))
-        unseen = rows.dropDuplicates([identifier]).join(stored, identifier, "left_anti")
+        seen = stored.where(F.col(identifier).between(first, last))
+        unseen = rows.dropDuplicates([identifier]).join(seen, identifier, "left_anti")
         written = self._save(dataset, unseen, "append", regroup=True)
         self.mark_complete(dataset, set(run_dates) - set(written))
-        return run_dates
+        return sorted(run_dates)
 
     def replace(self, dataset: Dataset, rows: DataFrame, run_dates: Iterable[date]) -> list[date]:
         """Like :meth:`write`, where having no rows is a valid result of a run.
 
-        A rerun that yields nothing for one of ``run_dates`` stores an empty partition over
-        the earlier one, which would otherwise pass for its result.
+        If a rerun yields nothing for one of ``run_dates``, the earlier partition would pass for
+        its result. It is marked as withdrawn, which hides it but leaves its files where they are.
         """
         written = self.write(dataset, rows)
         for run_date in self.partitions(dataset, set(run_dates) - set(written)):
-            literal_frame(self.spark, [], dataset.schema).drop("dt").write.save(
-                self.path(dataset, run_date),
-                format=dataset.format,
-                mode="overwrite",
-                **FORMAT_OPTIONS[dataset.format],
-            )
-            self.mark_complete(dataset, [run_date])
+            log.warning("%s is outdated and was withdrawn", self.path(dataset, run_date))
+            self._files.touch(f"{self.path(dataset, run_date)}/{WITHDRAWN_MARKER}")
         return written
 
     def mark_complete(self, dataset: Dataset, run_dates: Iterable[date]) -> None:
         """Make partitions visible to readers, for instance after another tool wrote them."""
-        self._for_markers(self._files.touch, dataset, list(run_dates))
+        markers = [f"{self.path(dataset, day)}/{COMPLETE_MARKER}" for day in run_dates]
+        _for_each(self._files.touch, markers)
+
+    def _is_valid(self, dataset: Dataset, run_date: date) -> bool:
+        folder, exists = self.path(dataset, run_date), self._files.exists
+        return exists(f"{folder}/{COMPLETE_MARKER}") and not exists(f"{folder}/{WITHDRAWN_MARKER}")
 
     def _load(self, dataset: Dataset, run_dates: Collection[date]) -> DataFrame:
         if not run_dates:
@@ -178,14 +184,13 @@ class Lake:
         self.mark_complete(dataset, run_dates)
         return run_dates
 
-    def _for_markers(
-        self, action: Callable[[str], Any], dataset: Dataset, run_dates: list[date]
-    ) -> list[Any]:
-        markers = [f"{self.path(dataset, day)}/{COMPLETE_MARKER}" for day in run_dates]
-        if len(markers) <= METADATA_THREADS:
-            return [action(marker) for marker in markers]
-        with ThreadPoolExecutor(METADATA_THREADS) as pool:
-            return list(pool.map(action, markers))
+
+def _for_each(action: Callable[[Any], Any], items: list) -> list:
+    """Many small file operations wait on latency, so they are overlapped."""
+    if len(items) <= METADATA_THREADS:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(METADATA_THREADS) as pool:
+        return list(pool.map(action, items))
 
 
 def _csv_cell(field: StructField) -> Column:

@@ -11,9 +11,7 @@ from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.quality import fault_counts
 from candlemill.schemas import DATE, INDICATORS, LONG, OHLCV, TEXT, doubles, schema
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import DELIVERIES
-from candlemill.sources.keyed_table import by_hash, by_month
 from candlemill.sources.lake import Lake
 from candlemill.streaming.job import StreamJob
 
@@ -60,7 +58,7 @@ class FaultMonitor(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.counts = self.table("counts", FAULT_COUNTS, F.year("date"))
+        self.counts = self.table("counts", FAULT_COUNTS, month_of="date")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return fault_counts(*feeds)
@@ -84,8 +82,8 @@ class SilverRefresh(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.store = BarStore(lake.spark, f"{self.home}/bars")
-        self.features = self.table("features", LIVE_FEATURES, by_month("date"))
+        self.store = self.bar_store()
+        self.features = self.table("features", LIVE_FEATURES, month_of="date", hash_of="ticker")
 
     def apply(self, batch: DataFrame) -> None:
         rules = self.settings.features
@@ -96,7 +94,7 @@ class SilverRefresh(StreamJob):
         maybe_new = F.col("bars") - F.col("changed_bars") < rules.min_bars
         affected = maybe_new | (F.coalesce("next_date", "date") >= F.col("changed_from"))
         # The windows need the bars shuffled by ticker anyway, so the join shares that shuffle.
-        bars = self.store.bars().join(changes.hint("shuffle_hash"), "ticker")
+        bars = self.store.bars(near=batch).join(changes.hint("shuffle_hash"), "ticker")
         revised = materialize(
             indicators.with_features(bars, rules)
             .where(affected & (F.col("bars") >= rules.min_bars))
@@ -117,13 +115,13 @@ class LatestIndicators(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.store = BarStore(lake.spark, f"{self.home}/bars")
-        self.latest = self.table("latest", LATEST_INDICATORS, by_hash("ticker"))
+        self.store = self.bar_store()
+        self.latest = self.table("latest", LATEST_INDICATORS, hash_of="ticker")
 
     def apply(self, batch: DataFrame) -> None:
         self.store.load(batch)
         changed = batch.select("ticker").distinct()
-        bars = self.store.bars().join(changed, "ticker", "left_semi")
+        bars = self.store.bars(near=batch).join(changed, "ticker", "left_semi")
         self.latest.replace(changed, indicators.newest_indicators(bars, self.settings.features))
 
     def result(self) -> DataFrame:

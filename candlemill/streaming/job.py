@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.bar_store import BarStore
+from candlemill.sources.keyed_table import KeyedTable, Layout
 from candlemill.sources.lake import Lake
 from candlemill.sources.tables import TABLE_SCHEMAS
 
@@ -83,9 +84,16 @@ class StreamJob(ABC):
         """Process all unseen input and wait for the end."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
-    def table(self, name: str, schema: StructType, segment: Column) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, month_of: str | None = None, hash_of: str | None = None
+    ) -> KeyedTable:
         """One of the job's own stored tables."""
-        return KeyedTable(self.lake.spark, f"{self.home}/{name}", schema, segment)
+        layout = Layout(month_of, hash_of, self.settings.streams.buckets if hash_of else 1)
+        return KeyedTable(self.lake.spark, f"{self.home}/{name}", schema, layout)
+
+    def bar_store(self) -> BarStore:
+        """The job's own table of current bars."""
+        return BarStore(self.lake.spark, f"{self.home}/bars", self.settings.streams.buckets)
 
 
 @contextmanager

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from candlemill.operators.picks import choose_picks
 from candlemill.plans.running import side_by_side
 from candlemill.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, schema
 from candlemill.settings import DEFAULTS, Settings
-from candlemill.sources.bar_store import BarStore
-from candlemill.sources.keyed_table import by_month
 from candlemill.sources.lake import Lake
 from candlemill.streaming.job import StreamJob
 
@@ -45,7 +41,7 @@ class MetricsUpsert(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.metrics = self.table("metrics", schemas.METRIC_HISTORY, by_month("as_of_date"))
+        self.metrics = self.table("metrics", schemas.METRIC_HISTORY, "as_of_date", "list_id")
 
     def apply(self, batch: DataFrame) -> None:
         self.metrics.upsert(batch, LIST_DAY, ["dt", "metric_id"])
@@ -65,8 +61,8 @@ class LivePicks(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.scores = self.table("scores", schemas.SCORE_HISTORY, by_month("as_of_date"))
-        self.picks = self.table("picks", LIVE_PICKS, by_month("as_of_date"))
+        self.scores = self.table("scores", schemas.SCORE_HISTORY, "as_of_date", "list_id")
+        self.picks = self.table("picks", LIVE_PICKS, "as_of_date", "list_id")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return with_as_of_date(*feeds)
@@ -74,7 +70,8 @@ class LivePicks(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         self.scores.upsert(batch, LIST_DAY_TICKER, ["dt", "score_id"])
         days = [row.as_of_date for row in batch.select("as_of_date").distinct().collect()]
-        scores = with_probability(self.scores.read().where(F.col("as_of_date").isin(days)))
+        scores = with_probability(self.scores.read(near=batch))
+        scores = scores.where(F.col("as_of_date").isin(days))
         # Lists are matched only after the choice, when even the largest is down to a few rows.
         changed = batch.select(*LIST_DAY).distinct()
         picks = choose_picks(scores, LIST_DAY, self.settings.picks).join(changed, list(LIST_DAY))
@@ -96,14 +93,15 @@ class PickOutcomes(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.store = BarStore(lake.spark, f"{self.home}/bars")
-        self.picks = self.table("picks", TRACKED_PICKS, by_month("as_of_date"))
-        self.outcomes = self.table("outcomes", OUTCOMES, by_month("as_of_date"))
+        self.store = self.bar_store()
+        self.picks = self.table("picks", TRACKED_PICKS, "as_of_date", "ticker")
+        self.outcomes = self.table("outcomes", OUTCOMES, "as_of_date", "ticker")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         picks, bars = feeds
         top = with_as_of_date(picks).where(F.col("rank") <= self.settings.picks.top_k)
-        return top.select(TRACKED_PICKS.names).unionByName(bars, allowMissingColumns=True)
+        both = top.select(TRACKED_PICKS.names).unionByName(bars, allowMissingColumns=True)
+        return both.withColumn("week", F.trunc(F.coalesce("as_of_date", "date"), "week"))
 
     def apply(self, batch: DataFrame) -> None:
         picks, bars = batch.where(F.isnotnull("pick_id")), batch.where(F.isnotnull("bar_id"))
@@ -112,28 +110,26 @@ class PickOutcomes(StreamJob):
             lambda: self.store.load(bars),
             lambda: self.picks.upsert(picks, ["pick_id"], ["as_of_date"]),
         )
-        first_week = F.trunc(F.min(F.coalesce("date", "as_of_date")), "week")
-        since = batch.select(F.date_sub(first_week, WEEK)).first()[0]
-        outcomes = materialize(self._match(self._affected_by(picks, bars), since))
-        self.outcomes.replace(outcomes.select("pick_id", "as_of_date"), outcomes)
+        since = batch.select(F.date_sub(F.min("week"), WEEK)).first()[0]
+        recent_bars = self.store.bars(near=batch).where(F.col("date") > since)
+        outcomes = materialize(self._match(self._affected_by(batch), recent_bars))
+        self.outcomes.replace(outcomes.select("pick_id", "ticker", "as_of_date"), outcomes)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _affected_by(self, picks: DataFrame, bars: DataFrame) -> DataFrame:
+    def _affected_by(self, batch: DataFrame) -> DataFrame:
         """The stored picks of the batch's tickers, from its weeks and the week before each."""
-        days = bars.select("ticker", "date").union(picks.select("ticker", "as_of_date"))
         weeks = (
-            days.select("ticker", F.trunc("date", "week").alias("week"))
+            batch.select("ticker", "week")
             .distinct()
             .withColumn("week", F.explode(F.array("week", F.date_sub("week", WEEK))))
         )
-        stored = self.picks.read().withColumn("week", F.trunc("as_of_date", "week"))
+        stored = self.picks.read(near=batch).withColumn("week", F.trunc("as_of_date", "week"))
         return stored.join(weeks, weeks.columns, "left_semi")
 
-    def _match(self, picks: DataFrame, since: date | None) -> DataFrame:
-        recent_bars = self.store.bars().where(F.col("date") > since)
-        matched = with_next_bar(picks, recent_bars, spread_by="pick_id")
+    def _match(self, picks: DataFrame, bars: DataFrame) -> DataFrame:
+        matched = with_next_bar(picks, bars, spread_by="pick_id")
         return (
             label_next_bar(matched, self.settings.features)
             .where(F.datediff("next_date", "as_of_date") <= WEEK)

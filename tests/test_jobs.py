@@ -22,7 +22,7 @@ from candlemill.queries.universe import universe_bars
 from candlemill.sources import datasets
 from tests import brute_force
 from tests.awkward import LAST_RUN
-from tests.building import column, write_table
+from tests.building import bar, column, write_table
 from tests.comparing import as_pandas, assert_same_rows, duck
 
 DAY_BEFORE = LAST_RUN - timedelta(days=1)
@@ -203,6 +203,18 @@ def test_errors_and_wrong_arguments_have_their_own_status(lake, tmp_path):
     assert stop.value.code == 2
 
 
+def test_a_lake_can_be_imported_whole(finished, lake):
+    assert run(lake, "import-lake", source=finished.root) == 0
+    for dataset in RUN_DATASETS:
+        assert_same_rows(lake.read(dataset), finished.read(dataset))
+
+
+def test_a_stream_can_be_started_by_name(lake, tmp_path):
+    write_table(tmp_path / "price_bars.parquet" / "1.parquet", "price_bars", [bar(0), bar(0)])
+    assert run(lake, "stream", "bronze_landing", tables=tmp_path) == 0
+    assert lake.read(datasets.DELIVERIES).count() == 1
+
+
 def test_a_backfill_leaves_other_partitions_and_can_be_repeated(lake, awkward_tables):
     assert run(lake, "silver-from-feed", tables=awkward_tables, run_date=LAST_RUN) == 0
     expected = duck(awkward_tables).sql(features_sql.SILVER_FEATURES_JOB)

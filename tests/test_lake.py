@@ -80,9 +80,13 @@ def test_no_rows_only_replace_a_partition_when_asked_to(lake, bars):
     lake.write(DELIVERIES, bars(bar(0), bar(1)))
     assert lake.write(DELIVERIES, bars()) == []
     assert lake.read(DELIVERIES).count() == 2
+    before = files_under(lake.root)
     lake.replace(DELIVERIES, bars(), [day(2), day(3)])
     assert column(lake.read(DELIVERIES), "dt") == [day(1)]
     assert lake.folder_dates(DELIVERIES) == {day(1), day(2)}
+    assert before < files_under(lake.root), "withdrawing removes no file"
+    lake.replace(DELIVERIES, bars(bar(1, 99.0)), [day(2)])
+    assert column(lake.read(DELIVERIES), "close") == [10.0, 99.0]
 
 
 def test_repeating_a_half_finished_append_completes_it(lake, bars, tmp_path):
@@ -145,10 +149,24 @@ def test_a_load_rewrites_only_the_segments_it_touches(spark, bars, tmp_path):
     before = set(store.read().inputFiles())
     store.load(bars(bar(41)))
     assert len(before & set(store.read().inputFiles())) == 1
-    assert store.unused_folders() == []
-    store.load(bars(bar(1)))
     (superseded,) = store.unused_folders()
-    assert all(superseded in path for path in before)
+    assert all(superseded in path for path in before - set(store.read().inputFiles()))
+    store.load(bars(bar(1)))
+    assert len(store.unused_folders()) == 2
+
+
+def test_a_restated_history_rewrites_and_reads_one_bucket(spark, bars, tmp_path):
+    store = BarStore(spark, str(tmp_path), buckets=4)
+    store.load(bars(*(bar(when, ticker=f"T{n}") for n in range(30) for when in (0, 40))))
+    before = set(store.read().inputFiles())
+    restated = bars(*(bar(when, 5.0, "T7", bar_id=99 + when) for when in (0, 40)))
+    store.load(restated)
+    rewritten = set(store.read().inputFiles()) - before
+    assert (len(before), len(rewritten)) == (8, 2)
+    assert set(store.read(near=restated).inputFiles()) == rewritten
+    assert column(store.read(), "close") == [5.0] * 2 + [10.0] * 58
+    with pytest.raises(ValueError, match="was written with the layout"):
+        BarStore(spark, str(tmp_path), buckets=8).read()
 
 
 def test_a_stop_during_a_load_leaves_the_previous_table(spark, bars, tmp_path, monkeypatch):
@@ -184,6 +202,11 @@ def test_sql_sees_new_partitions_once_they_are_discovered(spark, lake, bars, tmp
     assert column(spark.sql(query), "dt") == ["2024-01-02", "2024-01-03"]
     again = register_tables(lake, database, [DELIVERIES])
     assert column(again.row_counts([DELIVERIES]), "row_count") == [1, 1]
+    lake.replace(DELIVERIES, bars(), [day(1)])
+    before = files_under(lake.root)
+    again.discover_partitions(DELIVERIES)
+    assert column(spark.sql(query), "dt") == ["2024-01-03"]
+    assert files_under(lake.root) == before
 
 
 def test_a_managed_table_is_never_replaced(spark, lake, bars):

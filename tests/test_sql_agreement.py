@@ -22,7 +22,7 @@ CASES = list(_queries_with_sql())
 
 
 def test_the_statements_are_found():
-    assert len(CASES) >= 67
+    assert len(CASES) >= 69
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)

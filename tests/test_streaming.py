@@ -12,6 +12,7 @@ from candlemill.queries.features_sql import SILVER_OF_DOWNLOADS
 from candlemill.queries.picks_sql import TOPK_SECTOR_QUOTA
 from candlemill.queries.quality_sql import HIGH_BELOW_LOW, NEGATIVE_VOLUME, NULL_PRICE
 from candlemill.queries.shared_sql import BARS, indicators_of
+from candlemill.settings import Settings, StreamSettings
 from candlemill.streaming import STREAM_JOBS
 from candlemill.streaming.bars import SilverRefresh
 from candlemill.streaming.results import LivePicks, MetricsUpsert, PickOutcomes
@@ -20,6 +21,8 @@ from tests.comparing import assert_same_rows, duck
 
 INDICATORS = f"WITH {BARS}, {indicators_of('bars')} SELECT *, bar_count AS bars FROM indicators"
 
+BUCKETED = Settings(streams=StreamSettings(buckets=3))
+
 BATCH_RESULTS = {
     "download_runs": SILVER_OF_DOWNLOADS,
     "bronze_landing": "SELECT DISTINCT * FROM price_bars",
@@ -68,15 +71,15 @@ def test_shuffled_input_and_a_crash_give_the_batch_result(lake, awkward_tables,
     shutil.copy(f"{awkward_tables}/ticker_profiles.parquet", inbox)
     deliver(1)
     with pytest.raises(StreamingQueryException, match="crashed"):
-        CrashesBeforeSavingProgress(lake, str(inbox)).catch_up(files_per_batch=1)
+        CrashesBeforeSavingProgress(lake, str(inbox), BUCKETED).catch_up(files_per_batch=1)
     deliver(2)
-    job(lake, str(inbox)).catch_up(files_per_batch=1)
+    job(lake, str(inbox), BUCKETED).catch_up(files_per_batch=1)
 
-    result = job(lake, str(inbox)).result()
+    result = job(lake, str(inbox), BUCKETED).result()
     expected = f"SELECT {', '.join(result.columns)} FROM ({BATCH_RESULTS[name]})"
     assert_same_rows(result, duck(awkward_tables).sql(expected))
-    job(lake, str(inbox)).catch_up()
-    files = job(lake, str(inbox)).result().inputFiles()
+    job(lake, str(inbox), BUCKETED).catch_up()
+    files = job(lake, str(inbox), BUCKETED).result().inputFiles()
     assert set(files) == set(result.inputFiles()), "a start without new input writes nothing"
 
 

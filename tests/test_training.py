@@ -156,6 +156,13 @@ def test_the_search_recovers_from_overshooting():
     assert optima[1] == pytest.approx(optima[0], abs=1e-8)
 
 
+def test_the_search_ends_at_once_if_the_sums_overflow():
+    search = NewtonSearch(inputs=1, max_iterations=1000)
+    search.advance(np.array([1.0, 1, 1, np.inf, 0, 0, 1]))
+    assert search.finished and not search.converged
+    assert list(search.point) == [0, 0]
+
+
 def test_tied_scores_count_half_in_the_auc(spark):
     rows = [(1, 0.2, 0.0), (1, 0.5, 0.0), (1, 0.5, 1.0), (1, 0.9, 1.0), (2, 0.5, 1.0)]
     scored = frame(spark, "group int, predicted_probability double, target double", rows)
