@@ -6,9 +6,11 @@ an executor alone, so losing one only costs a task retry.
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    in_use, configured = context.getCheckpointDir(), spark.conf.get("spark.checkpoint.dir", None)
+    if configured and posixpath.normpath(urlsplit(configured).path) not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="candlemill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
     return context.getCheckpointDir()
 
 

@@ -2,7 +2,7 @@
 
 Every list's size is counted first. A small list is fitted inside one task, thousands of them side
 by side. A large list never meets in one place and is fitted by distributed passes instead.
-Both sides of each join come from storage, which lets Spark split a hot list or ticker.
+Both sides of each join come from storage, which lets Spark split a hot key.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from candlemill.settings import DEFAULTS, Settings
 # The largest training set that one task fits on its own: a matrix of about 11 MB.
 ROWS_PER_TASK = 100_000
 
+# A ticker's rows are handed out to about this many lists by one task.
+LISTS_PER_SALT = 1000
+
 NUMBERED_LIST = schema(list_id=LONG, as_of_date=DATE, **{FIRST_MODEL: INT, LAST_MODEL: INT})
 
 
@@ -47,8 +50,8 @@ def score_lists(
     """
     cleaned = clean_inputs(features)
     inputs = available_inputs(cleaned)
-    rows = materialize(cleaned.select("ticker", "date", "sector", label().alias("target"), *inputs))
-    members = materialize(members)
+    narrow = cleaned.select("ticker", "date", "sector", label().alias("target"), *inputs)
+    rows, members = _salted(narrow, members)
     lists = materialize(_fittable_lists(rows, members))
     is_small = F.col("train_rows") <= rows_per_task
     limit = settings.model.max_iterations
@@ -63,6 +66,18 @@ def score_lists(
     return flag_picks(scores, ["list_id"], settings.picks)
 
 
+def _salted(rows: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store both sides of the join by ticker, with as many salts as a ticker's popularity needs.
+
+    That join multiplies rows, which Spark's skew detection, going by input sizes, would miss.
+    """
+    salts = F.ceil(F.count("*") / LISTS_PER_SALT).alias("salts")
+    popularity = materialize(members.groupBy("ticker").agg(salts))
+    salt = F.pmod(F.xxhash64("list_id"), "salts").alias("salt")
+    members = members.join(popularity, "ticker").select("list_id", "ticker", salt)
+    return materialize(rows.join(popularity, "ticker")), materialize(members)
+
+
 def _fittable_lists(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Each list's last day and class counts, from per-ticker totals rather than its rows."""
     tickers = rows.groupBy("ticker").agg(
@@ -93,7 +108,8 @@ def _fittable_lists(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def _rows_of(lists: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
     listed = members.join(lists.drop("test_rows", "train_rows", "positives"), "list_id")
-    return rows.join(listed, "ticker")
+    copies = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return copies.join(listed, ["ticker", "salt"]).drop("salt", "salts")
 
 
 def _training(list_rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ ticker has at most one row per calendar day, which is what makes windows by tick
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -81,10 +82,9 @@ def revised_bars(deliveries: DataFrame) -> DataFrame:
     A ``close_ratio`` near 1 points to a correction, one like 0.5 to a split.
     """
     versions = with_finite(deliveries.select("bar_id", *BAR_KEY, *OHLCV, "dt"), *OHLCV)
-    field_varies = [
-        (F.min(field) < F.max(field)) | F.count(field).between(1, F.count("*") - 1)
-        for field in OHLCV
-    ]
+    # NaN stands in for null here, because it equals itself and counts in a maximum.
+    fields = (F.coalesce(field, F.lit(math.nan)) for field in OHLCV)
+    field_varies = [F.min(field) < F.max(field) for field in fields]
     return (
         versions.dropDuplicates([*BAR_KEY, "bar_id"])
         .groupBy(*BAR_KEY)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from enum import Enum, auto
@@ -18,8 +17,6 @@ from candlemill.sources.datasets import FAILED_DOWNLOADS, PRICES
 from candlemill.sources.lake import Lake
 from candlemill.sources.quotes import download_outcomes, flatten_quotes
 
-log = logging.getLogger(__name__)
-
 
 class Reuse(Enum):
     """What a rerun keeps of the partitions that its run dates already have."""

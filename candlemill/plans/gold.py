@@ -80,9 +80,16 @@ def _publish_scores(lake: Lake, predictions: DataFrame, settings: Settings) -> N
         lambda: lake.write(PICKS, picks),
         lambda: lake.write(PICKS.csv_copy, picks),
         lambda: log_checks(PICKS, check_picks(picks, ["dt"], settings.picks.top_k)),
+        lambda: _log_picks(picks),
     )
 
 
+def _log_picks(picks: DataFrame) -> None:
+    lines = picks.select("dt", "rank", "ticker", "predicted_probability", "last_close", "sector")
+    for pick in sorted(lines.collect()):
+        log.info("%s pick %d: %s, probability %.3f, last close %s, %s", *pick)
+
+
 def _publish_metrics(lake: Lake, metrics: DataFrame, run_date: date) -> None:
     has_rows = lake.replace(MODEL_METRICS, metrics, [run_date])
     stored = lake.read(MODEL_METRICS, [run_date])

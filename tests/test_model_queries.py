@@ -132,6 +132,7 @@ def test_large_lists_get_the_same_models_in_groups(spark, awkward_tables, silver
     smallest = expected["train_rows"].min()
     assert expected.loc[expected["train_rows"] > smallest, "list_id"].nunique() > 2
     monkeypatch.setattr("candlemill.model.per_list.MODELS_AT_ONCE", 2)
+    monkeypatch.setattr("candlemill.model.per_list.LISTS_PER_SALT", 2)
     members = list_members(read_table(spark, awkward_tables, "watchlist_entries"))
     features = newest_silver_rows(spark, awkward_tables)
     scores = score_lists(features, members, rows_per_task=int(smallest))

@@ -105,5 +105,7 @@ def _session_without_folder(master: str, settings: dict) -> SimpleNamespace:
 def test_a_cluster_must_name_its_shared_folder():
     named = _session_without_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
+    named.conf["spark.checkpoint.dir"] = "hdfs:///other"
+    assert shared_folder(named) == "hdfs:///other"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_session_without_folder("yarn", {}))
