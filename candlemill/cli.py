@@ -10,6 +10,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,22 @@ def stream(lake: Lake, args: Arguments) -> None:
     job.start(args.every, args.files_per_batch).awaitTermination()
 
 
+def query(lake: Lake, args: Arguments) -> None:
+    """Store the result of a ready-made query under results/ in the lake."""
+    folder = f"{lake.root}/results/{args.query.__name__}"
+    rows = args.query(lake.spark, args.tables).withColumn("run", F.lit(args.run_date))
+    rows.write.save(folder, "parquet", "overwrite", "run", partitionOverwriteMode="dynamic")
+    log.info("result written to %s", folder)
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"candlemill.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no query {name} in candlemill.queries") from error
+
+
 def _tables(lake: Lake, args: Arguments, *names: str) -> list[DataFrame]:
     return [read_table(lake.spark, args.tables, name) for name in names]
 
@@ -143,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(STREAM_JOBS)},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int},
+        "query": {"type": _query, "help": "module and name, such as picks.rank_scores"},
     }
     jobs: dict[Callable[[Lake, Arguments], None], list[str]] = {
         daily: ["--tables", "--run-date", "--resume"],
@@ -156,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         export: [],
         import_lake: ["--source", "--files"],
         stream: ["name", "--tables", "--every", "--files-per-batch"],
+        query: ["query", "--tables", "--run-date"],
     }
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")

@@ -16,6 +16,7 @@ from candlemill.operators.versions import latest
 from candlemill.sources.files import Files
 
 SEGMENT = "segment"
+PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,14 @@ class Layout:
     buckets: int = 1
 
     def bucket(self) -> Column:
-        """A row's bucket number, as text."""
+        """A row's bucket number."""
         hashed = F.xxhash64(self.hash_of) if self.buckets > 1 else F.lit(0)
-        return F.pmod(hashed, F.lit(self.buckets)).cast("string")
+        return F.pmod(hashed, F.lit(self.buckets)).cast("long")
 
     def segment(self) -> Column:
-        """The name of a row's segment, which starts with its bucket and an underscore."""
-        month = F.trunc(self.month_of, "month").cast("string") if self.month_of else F.lit("all")
-        return F.concat_ws("_", self.bucket(), month)
+        """A row's segment number: the digits of its bucket, followed by its month as YYYYMM."""
+        month = F.year(self.month_of) * 100 + F.month(self.month_of) if self.month_of else 0
+        return self.bucket() * PER_BUCKET + month
 
 
 class KeyedTable:
@@ -57,7 +58,7 @@ class KeyedTable:
         folders = self._index()[1]
         if near is not None and self.layout.buckets > 1:
             buckets = _distinct(near, self.layout.bucket())
-            folders = {name: at for name, at in folders.items() if name.split("_")[0] in buckets}
+            folders = {n: folder for n, folder in folders.items() if n // PER_BUCKET in buckets}
         return self._read_folders(folders.values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
@@ -84,13 +85,14 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Segment folders of superseded or unfinished loads, which a retention job may remove.
 
-        Call it between loads: the folders of a running load are not in use yet either.
+        Call it between loads: the folders of a running load are not in use yet either. Of the
+        files under ``index``, only the newest is needed.
         """
         loads, used = f"{self.path}/loads", set(self._index()[1].values())
         written = (self._segments_of(load).values() for load in self._files.names(loads))
         return [f"{loads}/{at}" for folders in written for at in folders if at not in used]
 
-    def _index(self) -> tuple[int, dict[str, str]]:
+    def _index(self) -> tuple[int, dict[int, str]]:
         """The number of the last finished load, and the folder of each segment after it."""
         names = self._files.names(f"{self.path}/index")
         newest = max((name for name in names if name.endswith(".json")), default=None)
@@ -99,12 +101,13 @@ class KeyedTable:
         index = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
         if Layout(**index["layout"]) != self.layout:
             raise ValueError(f"{self.path} was written with the layout {index['layout']}")
-        return int(newest.removesuffix(".json")), index["segments"]
+        folders = {int(segment): folder for segment, folder in index["segments"].items()}
+        return int(newest.removesuffix(".json")), folders
 
-    def _segments_of(self, load: str) -> dict[str, str]:
+    def _segments_of(self, load: str) -> dict[int, str]:
         names = self._files.names(f"{self.path}/loads/{load}")
         folders = (name for name in names if name.startswith(f"{SEGMENT}="))
-        return {name.partition("=")[2]: f"{load}/{name}" for name in folders}
+        return {int(name.partition("=")[2]): f"{load}/{name}" for name in folders}
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/loads/{folder}" for folder in folders]
@@ -118,14 +121,14 @@ class KeyedTable:
         if not touched:
             return
         number, folders = self._index()
-        stored = self._read_folders(folders[name] for name in touched & folders.keys())
+        stored = self._read_folders(folders[segment] for segment in touched & folders.keys())
         rows, load = change(stored).withColumn(SEGMENT, self.layout.segment()), uuid.uuid4().hex
         if self.layout.buckets > 1:
             # Otherwise every task would write a small file for every bucket.
             rows = rows.hint("rebalance", SEGMENT)
         rows.write.partitionBy(SEGMENT).parquet(f"{self.path}/loads/{load}")
 
-        kept = {name: folder for name, folder in folders.items() if name not in touched}
+        kept = {segment: folder for segment, folder in folders.items() if segment not in touched}
         self._files.publish_text(
             f"{self.path}/index/{number + 1:012d}.json",
             json.dumps({"layout": asdict(self.layout), "segments": kept | self._segments_of(load)}),
@@ -133,6 +136,6 @@ class KeyedTable:
         )
 
 
-def _distinct(rows: DataFrame, name: Column) -> set[str]:
-    """Names of buckets or segments; the layout and the calendar bound their number."""
-    return {row[0] for row in rows.select(name).distinct().collect()}
+def _distinct(rows: DataFrame, number: Column) -> set[int]:
+    """The buckets or segments of some rows. The layout and the calendar bound how many exist."""
+    return {row[0] for row in rows.select(number).distinct().collect()}

@@ -215,6 +215,14 @@ def test_a_stream_can_be_started_by_name(lake, tmp_path):
     assert lake.read(datasets.DELIVERIES).count() == 1
 
 
+def test_a_query_can_be_stored_by_name(spark, lake, awkward_tables):
+    assert run(lake, "query", "ingest.download_coverage", tables=awkward_tables) == 0
+    stored = spark.read.parquet(f"{lake.root}/results/download_coverage").drop("run")
+    assert_same_rows(stored, duck(awkward_tables).sql(ingest_sql.DOWNLOAD_COVERAGE))
+    with pytest.raises(SystemExit):
+        run(lake, "query", "ingest.unknown", tables=awkward_tables)
+
+
 def test_a_backfill_leaves_other_partitions_and_can_be_repeated(lake, awkward_tables):
     assert run(lake, "silver-from-feed", tables=awkward_tables, run_date=LAST_RUN) == 0
     expected = duck(awkward_tables).sql(features_sql.SILVER_FEATURES_JOB)
