@@ -166,6 +166,8 @@ class Lake:
         )
 
     def _save(self, dataset: Dataset, rows: DataFrame, mode: str, regroup: bool) -> list[date]:
+        if missing := sorted(set(dataset.schema.names) - set(rows.columns)):
+            raise ValueError(f"the rows for {dataset.key} lack the columns {missing}")
         rows = rows.to(dataset.schema)
         if dataset.format == "csv":
             rows = rows.select([_csv_cell(field) for field in dataset.schema])

@@ -64,6 +64,7 @@ class FaultMonitor(StreamJob):
         return fault_counts(*feeds)
 
     def apply(self, batch: DataFrame) -> None:
+        # Totals only grow, so the greater one is the newer.
         self.counts.upsert(materialize(batch), ["date"], version=["row_count"])
 
     def result(self) -> DataFrame:

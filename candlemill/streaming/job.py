@@ -62,7 +62,10 @@ class StreamJob(ABC):
         With ``every``, such as '5 minutes', the job keeps running. Without, it takes the files
         it has not seen and then ends, which suits a scheduler.
         """
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default Spark skips a file whose timestamp is a week older than the newest one's.
+        options = {"maxFileAge": "36500d"}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
         feeds = (
             self.lake.spark.readStream.load(
                 f"{self.tables}/{table}.parquet", "parquet", TABLE_SCHEMAS[table], **options

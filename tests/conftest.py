@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -62,3 +63,27 @@ def as_if_large(spark):
     yield
     for name in options:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def _finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def with_siblings(request, _finished_cases):
+    """Run ``check(name)`` for this test's case, and at once for its other selected cases too.
+
+    Small Spark jobs mostly wait, so running a few side by side saves minutes. Each case still
+    passes or fails as a test of its own.
+    """
+
+    def run(check) -> None:
+        if request.node.nodeid not in _finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    _finished_cases[case.nodeid] = pool.submit(check, case.callspec.params["name"])
+        _finished_cases[request.node.nodeid].result()
+
+    return run

@@ -18,6 +18,7 @@ from candlemill.plans.publishing import GOLD_DATASETS
 from candlemill.plans.reporting import lake_reports
 from candlemill.queries import features_sql, ingest_sql, universe_sql
 from candlemill.queries.features import silver_backfill, silver_features_job
+from candlemill.queries.publishing import daily_run
 from candlemill.queries.universe import universe_bars
 from candlemill.sources import datasets
 from tests import brute_force
@@ -105,6 +106,10 @@ def test_the_summary_agrees_with_a_plain_run(finished):
     }
 
 
+def test_the_daily_query_returns_the_same_summary(spark, finished, awkward_tables):
+    assert_same_rows(daily_run(spark, awkward_tables), run_summary(finished, LAST_RUN))
+
+
 def test_gold_has_csv_copies_and_audits_are_listed(finished, awkward_tables):
     for dataset in GOLD_DATASETS:
         assert_same_rows(finished.read(dataset.csv_copy), finished.read(dataset).replace("", None))

@@ -43,6 +43,11 @@ def test_a_rerun_replaces_its_partition_and_no_other(lake, bars):
     assert lake.path(DELIVERIES, day(1)).endswith("/lake/bronze/deliveries/dt=2024-01-02")
 
 
+def test_rows_that_lack_a_declared_column_are_refused(lake, bars):
+    with pytest.raises(ValueError, match="close"):
+        lake.write(DELIVERIES, bars(bar(0)).drop("close"))
+
+
 def test_only_the_requested_partition_is_opened(lake, bars):
     lake.write(DELIVERIES, bars(*map(bar, range(12))), regroup=True)
     answers = {3: lake.read_partition(DELIVERIES, day(3)), 12: lake.read_latest(DELIVERIES)}

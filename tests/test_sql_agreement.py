@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
 import pkgutil
+from functools import partial
 from importlib import import_module
 
 import pytest
@@ -15,22 +16,27 @@ def _queries_with_sql():
             statements = vars(import_module(f"{module.name}_sql"))
             for name, query in vars(import_module(module.name)).items():
                 if callable(query) and not name.startswith("_") and name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+                    yield name, (query, statements[name.upper()])
 
 
-CASES = list(_queries_with_sql())
+CASES = dict(_queries_with_sql())
+
+
+def _assert_agreement(spark, tables: str, name: str) -> None:
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, tables), duck(tables).sql(sql))
 
 
 def test_the_statements_are_found():
     assert len(CASES) >= 69
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_agrees_on_the_sample(spark, sample_tables, query, sql):
-    assert_same_rows(query(spark, sample_tables), duck(sample_tables).sql(sql))
+@pytest.mark.parametrize("name", CASES)
+def test_agrees_on_the_sample(spark, sample_tables, with_siblings, name):
+    with_siblings(partial(_assert_agreement, spark, sample_tables))
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_agrees_on_awkward_rows_under_large_scale_plans(spark, awkward_tables, query, sql):
-    assert_same_rows(query(spark, awkward_tables), duck(awkward_tables).sql(sql))
+@pytest.mark.parametrize("name", CASES)
+def test_agrees_on_awkward_rows_under_large_scale_plans(spark, awkward_tables, with_siblings, name):
+    with_siblings(partial(_assert_agreement, spark, awkward_tables))

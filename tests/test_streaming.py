@@ -1,7 +1,9 @@
 """Streaming jobs end with the batch result, whatever the order of arrival, repeats and stops."""
 
+import os
 import random
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from candlemill.queries.quality_sql import HIGH_BELOW_LOW, NEGATIVE_VOLUME, NULL
 from candlemill.queries.shared_sql import BARS, indicators_of
 from candlemill.settings import Settings, StreamSettings
 from candlemill.streaming import STREAM_JOBS
-from candlemill.streaming.bars import SilverRefresh
+from candlemill.streaming.bars import FaultMonitor, SilverRefresh
 from candlemill.streaming.results import LivePicks, MetricsUpsert, PickOutcomes
 from tests.building import bar, column, day, frame, write_table
 from tests.comparing import assert_same_rows, duck
@@ -47,8 +49,14 @@ BATCH_RESULTS = {
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_shuffled_input_and_a_crash_give_the_batch_result(lake, awkward_tables, tmp_path, name):
-    job, inbox = STREAM_JOBS[name], tmp_path / "inbox"
+def test_shuffled_input_and_a_crash_give_the_batch_result(
+    lake, awkward_tables, tmp_path, with_siblings, name
+):
+    with_siblings(partial(_assert_batch_result, lake, awkward_tables, tmp_path))
+
+
+def _assert_batch_result(lake, awkward_tables, inboxes, name: str) -> None:
+    job, inbox = STREAM_JOBS[name], inboxes / name
     rows = {}
     for table in job.feeds:
         rows[table] = pq.read_table(f"{awkward_tables}/{table}.parquet").to_pylist()
@@ -102,6 +110,17 @@ def test_a_job_can_keep_running(lake, tmp_path):
         query.stop()
 
 
+def test_a_file_with_an_old_timestamp_still_counts(lake, tmp_path):
+    job, feed = FaultMonitor(lake, str(tmp_path)), tmp_path / "price_bars.parquet"
+    write_table(feed / "prompt.parquet", "price_bars", [bar(0)])
+    job.catch_up()
+    write_table(feed / "late.parquet", "price_bars", [bar(0)])
+    os.utime(feed / "late.parquet", (1e9, 1e9))
+    job.catch_up()
+    assert column(job.result(), "row_count") == [2]
+    assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_late_bars_add_revise_and_remove_feature_rows(spark, lake, tmp_path):
     job = SilverRefresh(lake, str(tmp_path))
 
