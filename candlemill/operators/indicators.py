@@ -128,6 +128,34 @@ def labelled_features(bars: DataFrame, settings: FeatureSettings = DEFAULTS.feat
     return usable_rows(with_features(bars, settings), settings)
 
 
+def revised_features(
+    bars: DataFrame, changed: DataFrame, settings: FeatureSettings = DEFAULTS.features
+) -> DataFrame:
+    """The rows of :func:`with_features` that depend on the ``changed`` tickers and dates.
+
+    These run from the bar before a ticker's earliest change, whose label looks ahead, to its last
+    bar. A ticker that may just have reached the minimum history is revised whole, and one that
+    has not is left out. Indicators are only computed as far back as those rows reach.
+    """
+    changes = changed.groupBy("ticker").agg(
+        F.min("date").alias("_changed_from"), F.count_distinct("date").alias("_changed_bars")
+    )
+    is_earlier = F.col("date") < F.col("_changed_from")
+    unchanged = F.count_if(is_earlier).over(Window.partitionBy("ticker"))
+    maybe_new = F.col("bars") - F.col("_changed_bars") < settings.min_bars
+    ahead = F.col("bar_no") - F.col("_first_revised")
+    # The windows need the bars shuffled by ticker anyway, so the join shares that shuffle.
+    return (
+        with_history_length(bars.join(changes.hint("shuffle_hash"), "ticker"))
+        .withColumn("_first_revised", F.when(maybe_new, 1).otherwise(unchanged))
+        .where((F.col("bars") >= settings.min_bars) & (ahead >= -settings.longest_window))
+        .transform(with_label, settings)
+        .transform(with_indicators, settings)
+        .where(ahead >= 0)
+        .drop("_changed_from", "_changed_bars", "_first_revised")
+    )
+
+
 def newest_indicators(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
     """Each ticker's last bar with its indicators, computed from the bars within their reach."""
     bars_back = F.col("bars") - F.col("bar_no")

@@ -87,9 +87,10 @@ def calibration(
 ) -> DataFrame:
     """Per band of predicted probability, how often the move really came."""
     probability = F.col("predicted_probability")
+    binned = scores.select(*LIST_DAY_TICKER, probability)
+    binned = binned.withColumn("bin_no", probability_bin(probability, bins))
     return (
-        label_next_bar(with_next_bar(scores, bars), settings.features)
-        .withColumn("bin_no", probability_bin(probability, bins))
+        label_next_bar(with_next_bar(binned, bars), settings.features)
         .dropna(subset=["bin_no", "target"])
         .groupBy("bin_no")
         .agg(

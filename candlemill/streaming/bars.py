@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.frames import materialize
 from candlemill.operators import indicators
@@ -74,8 +73,7 @@ class FaultMonitor(StreamJob):
 class SilverRefresh(StreamJob):
     """Keeps the features and labels of all tickers current as bars arrive, late or corrected.
 
-    Only the tickers in a batch are recomputed. Of those, only the rows from the bar before the
-    earliest change onward are replaced, unless the ticker has just reached its minimum history.
+    Only the rows that a batch can have changed are recomputed and replaced.
     """
 
     name = "silver_refresh"
@@ -87,20 +85,12 @@ class SilverRefresh(StreamJob):
         self.features = self.table("features", LIVE_FEATURES, month_of="date", hash_of="ticker")
 
     def apply(self, batch: DataFrame) -> None:
-        rules = self.settings.features
         self.store.load(batch)
-        changes = batch.groupBy("ticker").agg(
-            F.min("date").alias("changed_from"), F.count_distinct("date").alias("changed_bars")
-        )
-        maybe_new = F.col("bars") - F.col("changed_bars") < rules.min_bars
-        affected = maybe_new | (F.coalesce("next_date", "date") >= F.col("changed_from"))
-        # The windows need the bars shuffled by ticker anyway, so the join shares that shuffle.
-        bars = self.store.bars(near=batch).join(changes.hint("shuffle_hash"), "ticker")
-        revised = materialize(
-            indicators.with_features(bars, rules)
-            .where(affected & (F.col("bars") >= rules.min_bars))
-            .select(LIVE_FEATURES.names)
+        changed = batch.select(*BAR_KEY)
+        revised = indicators.revised_features(
+            self.store.bars(near=changed), changed, self.settings.features
         )
+        revised = materialize(revised.select(LIVE_FEATURES.names))
         usable = revised.dropna(subset=indicators.CORE_INDICATORS)
         self.features.replace(revised.select(*BAR_KEY), usable)
 

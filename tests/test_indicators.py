@@ -106,6 +106,15 @@ def test_recent_bars_suffice_for_the_newest_indicators(spark, awkward_tables, se
     assert_same_rows(newest.select("ticker", *INDICATORS), expected.select("ticker", *INDICATORS))
 
 
+def test_a_change_revises_the_bar_before_it_and_all_later_ones(bars_of):
+    lengths = {"LONG": 200, "NEW": 60, "SHORT": 59, "QUIET": 200}
+    bars = bars_of([bar(n, 10.0 + n % 7, t) for t, days in lengths.items() for n in range(days)])
+    changed = bars_of([bar(150, ticker="LONG"), bar(59, ticker="NEW"), bar(58, ticker="SHORT")])
+    due = (F.col("ticker") == "NEW") | ((F.col("ticker") == "LONG") & (F.col("date") >= day(149)))
+    revised = indicators.revised_features(bars, changed)
+    assert_same_rows(revised, indicators.with_features(bars).where(due))
+
+
 def test_many_runs_at_once_see_what_each_would_see_alone(spark, awkward_tables):
     deliveries = read_table(spark, awkward_tables, "price_bars")
     run_dates = [day(181), day(60), day(150)]

@@ -107,6 +107,16 @@ def test_one_group_of_tied_scores_is_ranked_by_many_tasks(spark):
     assert sum(per_task) == 40_000 and max(per_task) < 20_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ranks_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(5000).repartition(8).withColumn("group", F.col("id") < 0)
+    ranked = number_rows(rows, ["group"], ["id"], {"rank": []})
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert {row.id: row.rank for row in ranked.collect()} == {n: n + 1 for n in range(5000)}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_carry_over_between_slices(spark):
     rows = spark.range(3000).withColumn("group", (F.col("id") >= 100).cast("int"))
