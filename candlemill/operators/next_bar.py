@@ -22,10 +22,14 @@ def with_next_bar(events: DataFrame, bars: DataFrame, spread_by: str = "list_id"
     """
     keys = ["ticker", "as_of_date", "_salt"]
     events = materialize(events).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    # As a literal, the first day reaches the scan of the bars and skips all older history.
+    first_day = events.select(F.min("as_of_date")).first()[0]
     fields = (F.col(name).alias(f"next_{name}") for name in ("date", "open", "high", "close"))
-    timeline = bars.select(
-        "ticker", F.col("date").alias("as_of_date"), F.struct(*fields).alias("_bar")
-    ).unionByName(events.select(keys).distinct(), allowMissingColumns=True)
+    timeline = (
+        bars.where(F.col("date") > first_day)
+        .select("ticker", F.col("date").alias("as_of_date"), F.struct(*fields).alias("_bar"))
+        .unionByName(events.select(keys).distinct(), allowMissingColumns=True)
+    )
 
     # On the same day a question comes before the bar, which therefore cannot answer it.
     later = (

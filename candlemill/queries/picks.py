@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import outcomes, picks
+from candlemill.operators.bars import current_bars
 from candlemill.operators.history import LIST_DAY, LIST_DAY_TICKER, current_picks, usable_scores
 from candlemill.settings import PickSettings
 from candlemill.sources.tables import read_table
@@ -50,31 +51,29 @@ def dash_top_scores_with_cutoff(spark: SparkSession, tables: str) -> DataFrame:
 
 def precision_hit_by_date(spark: SparkSession, tables: str) -> DataFrame:
     """Per list and day, the share of picks that rose a dollar next day, and whether any did."""
-    return outcomes.daily_precision(_scores(spark, tables), _bars_after_scores(spark, tables))
+    return outcomes.daily_precision(_scores(spark, tables), _bars(spark, tables))
 
 
 def picks_vs_random_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Each list's precision against what picking at random would be expected to give."""
-    return outcomes.lift_over_random(_scores(spark, tables), _bars_after_scores(spark, tables))
+    return outcomes.lift_over_random(_scores(spark, tables), _bars(spark, tables))
 
 
 def picks_net_return(spark: SparkSession, tables: str) -> DataFrame:
     """Whether buying the picks would have paid: daily and cumulative returns net of costs."""
     published = read_table(spark, tables, "pick_history")
-    bars = outcomes.bars_after(read_table(spark, tables, "price_bars"), published)
     current = current_picks(published.select(*LIST_DAY_TICKER, "rank", "dt", "pick_id"))
-    return outcomes.net_returns(current, bars)
+    return outcomes.net_returns(current, _bars(spark, tables))
 
 
 def score_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a score of 0.7 means seven times in ten: a reliability table in ten bands."""
-    return outcomes.calibration(_scores(spark, tables), _bars_after_scores(spark, tables))
+    return outcomes.calibration(_scores(spark, tables), _bars(spark, tables))
 
 
 def _scores(spark: SparkSession, tables: str) -> DataFrame:
     return usable_scores(read_table(spark, tables, "score_history"))
 
 
-def _bars_after_scores(spark: SparkSession, tables: str) -> DataFrame:
-    deliveries = read_table(spark, tables, "price_bars")
-    return outcomes.bars_after(deliveries, read_table(spark, tables, "score_history"))
+def _bars(spark: SparkSession, tables: str) -> DataFrame:
+    return current_bars(read_table(spark, tables, "price_bars"))

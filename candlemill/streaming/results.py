@@ -110,9 +110,7 @@ class PickOutcomes(StreamJob):
             lambda: self.store.load(bars),
             lambda: self.picks.upsert(picks, ["pick_id"], ["as_of_date"]),
         )
-        since = batch.select(F.date_sub(F.min("week"), WEEK)).first()[0]
-        recent_bars = self.store.bars(near=batch).where(F.col("date") > since)
-        outcomes = materialize(self._match(self._affected_by(batch), recent_bars))
+        outcomes = materialize(self._match(self._affected_by(batch), self.store.bars(near=batch)))
         self.outcomes.replace(outcomes.select("pick_id", "ticker", "as_of_date"), outcomes)
 
     def result(self) -> DataFrame:

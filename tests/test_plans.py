@@ -54,6 +54,10 @@ def test_filters_reach_the_scan(spark, sample_tables, plan_of):
     assert "LessThanOrEqual(rank,5)" in plan and "EqualTo(dt,2024-06-13)" in plan
 
 
+def test_bars_from_before_the_first_score_are_not_read(spark, sample_tables, plan_of):
+    assert "GreaterThan(date,2024-" in plan_of(picks.score_calibration(spark, sample_tables))
+
+
 @pytest.mark.parametrize("query", [picks.topk_sector_quota, picks.dash_top_scores_with_cutoff])
 def test_scores_are_cut_to_a_shortlist_before_a_list_meets(spark, sample_tables, plan_of, query):
     steps = nodes(plan_of(query(spark, sample_tables)))
