@@ -197,7 +197,7 @@ def faulty_bars(deliveries: DataFrame) -> DataFrame:
     return (
         deliveries.withColumns(faults)
         .select("bar_id", "ticker", "date", "dt", *faults)
-        .distinct()
+        .dropDuplicates(["bar_id"])
         .join(alone, "bar_id", "left")
         .fillna({"repeated_key": True})
         .where(F.greatest(*faults, "repeated_key"))

@@ -8,6 +8,7 @@ into exactly-once results.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ from candlemill.sources.lake import Lake
 from candlemill.sources.tables import TABLE_SCHEMAS
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -105,9 +107,10 @@ def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator
     if partitions is None:
         yield
         return
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    with _STARTING:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
