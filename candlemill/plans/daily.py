@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,3 +75,14 @@ def run_summary(lake: Lake, run_date: date) -> DataFrame:
         .join(stored(datasets.PICKS).groupBy("dt").agg(by_rank["ticker"].alias("picks")), "dt")
         .fillna(0, ["universe_tickers", "backtest_days"])
     )
+
+
+def dataset_sizes(lake: Lake) -> DataFrame:
+    """Rows per run date in each dataset of the daily run, counted from the stored files."""
+    sizes = (
+        lake.read(dataset)
+        .groupBy(F.lit(dataset.key).alias("dataset"), "dt")
+        .agg(F.count("*").alias("row_count"))
+        for dataset in RUN_DATASETS
+    )
+    return reduce(DataFrame.unionByName, sizes)

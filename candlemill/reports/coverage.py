@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import trading_date
-from candlemill.sources.datasets import Dataset
-from candlemill.sources.lake import Lake
 
 # 2^14 registers: a standard error of 0.8% in at most 16 kB per sketch.
 HLL_BITS = 14
@@ -43,17 +38,6 @@ def redelivery_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def dataset_sizes(lake: Lake, datasets: Iterable[Dataset]) -> DataFrame:
-    """Rows per dataset and run date, counted from the stored files."""
-    sizes = (
-        lake.read(dataset)
-        .groupBy(F.lit(dataset.key).alias("dataset"), "dt")
-        .agg(F.count("*").alias("row_count"))
-        for dataset in datasets
-    )
-    return reduce(DataFrame.unionByName, sizes)
-
-
 def deliveries_by_trading_date(deliveries: DataFrame) -> DataFrame:
     """Runs, rows and tickers per trading date, with weekend runs booked to Friday."""
     # Bits 0, 1 and 2 stand for a run on the trading date itself, on Saturday and on Sunday.

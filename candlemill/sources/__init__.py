@@ -1 +1 @@
-"""Schemas, input tables, the partitioned lake, keyed tables and the SQL catalog."""
+"""Input tables, the partitioned lake, keyed tables and the SQL catalog."""

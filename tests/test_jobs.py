@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from candlemill import Lake
 from candlemill.cli import main
 from candlemill.model.scoring import apply_model
-from candlemill.plans.daily import RUN_DATASETS, run_summary
+from candlemill.plans.daily import RUN_DATASETS, dataset_sizes, run_summary
 from candlemill.plans.gold import load_model
 from candlemill.plans.publishing import GOLD_DATASETS
 from candlemill.plans.reporting import lake_reports
+from candlemill.plans.tickers import run_enrichment
 from candlemill.queries import features_sql, ingest_sql, universe_sql
 from candlemill.queries.features import silver_backfill, silver_features_job
 from candlemill.queries.publishing import daily_run
 from candlemill.queries.universe import universe_bars
+from candlemill.schemas import TICKER_PROFILES
 from candlemill.sources import datasets
 from tests import brute_force
 from tests.awkward import LAST_RUN
-from tests.building import bar, column, write_table
+from tests.building import bar, column, frame, write_table
 from tests.comparing import as_pandas, assert_same_rows, duck
 
 DAY_BEFORE = LAST_RUN - timedelta(days=1)
@@ -106,6 +108,26 @@ def test_the_summary_agrees_with_a_plain_run(finished):
     }
 
 
+def test_dataset_sizes(finished):
+    expected = [(d.key, LAST_RUN, finished.read(d).count()) for d in RUN_DATASETS]
+    assert sorted(dataset_sizes(finished).collect()) == sorted(expected)
+
+
+def test_only_an_empty_universe_is_built_again(spark, lake):
+    priced = frame(spark, "dt date, ticker string", [(LAST_RUN, "AAA"), (LAST_RUN, "BBB")])
+
+    def universe(*tickers: str, **options) -> list[str]:
+        listed = {"profile_id": 1, "sector": "Technology", "quote_type": "EQUITY"}
+        profiles = frame(spark, TICKER_PROFILES, [{**listed, "ticker": t} for t in tickers])
+        return column(run_enrichment(lake, priced, profiles, [LAST_RUN], **options), "ticker")
+
+    assert universe("UNPRICED") == []
+    assert universe("AAA") == ["AAA"]
+    assert universe("AAA", "BBB") == ["AAA"]
+    assert universe(rebuild=True) == []
+    assert universe("BBB") == ["BBB"]
+
+
 def test_the_daily_query_returns_the_same_summary(spark, finished, awkward_tables):
     assert_same_rows(daily_run(spark, awkward_tables), run_summary(finished, LAST_RUN))
 

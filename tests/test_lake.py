@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill import Lake, schemas
 from candlemill.plans.importing import import_dataset
 from candlemill.plans.publishing import export_csv, register_tables
+from candlemill.reports.coverage import partition_inventory, redelivery_counts
 from candlemill.sources import datasets, published
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import DELIVERIES, PICK_HISTORY
@@ -56,6 +57,16 @@ def test_only_the_requested_partition_is_opened(lake, bars):
         assert all(f"dt={day(when)}" in path for path in rows.inputFiles())
 
 
+def test_the_inventory_counts_each_partition(lake, bars):
+    late = [bar(0, dt=day(5)), bar(2, dt=day(5)), bar(2, ticker="BBB", bar_id=7, dt=day(5))]
+    lake.write(DELIVERIES, bars(bar(0), bar(0), *late))
+    stored = lake.read(DELIVERIES)
+    names = ("partition_no", "row_count", "tickers", "dates", "last_date", "is_latest")
+    inventory = sorted(partition_inventory(stored).select(*names).collect())
+    assert inventory == [(1, 2, 1, 1, day(0), False), (2, 3, 2, 2, day(2), True)]
+    assert sorted(redelivery_counts(stored).collect()) == [(day(1), 2, 1, 0), (day(5), 3, 3, 7)]
+
+
 def test_missing_partitions_are_reported(lake, bars, caplog):
     with pytest.raises(MissingPartition):
         lake.read_latest(DELIVERIES)
