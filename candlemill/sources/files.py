@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,14 @@ class Files:
         if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 
+    def publish_folder(self, path: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden folder, which gets the new name ``path`` once it is done."""
+        parent, name = posixpath.split(path)
+        draft = f"{parent}/.{name}.{uuid.uuid4().hex}.open"
+        write(draft)
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that did not exist and have it removed when the application ends."""
         if self.exists(path):
