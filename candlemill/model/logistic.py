@@ -33,11 +33,14 @@ class Scaling(NamedTuple):
         """The scaling of a small matrix that has one row per input and NaN for null."""
         kept = ~np.isnan(values).all(axis=1)
         medians = np.full(len(values), np.nan)
-        medians[kept] = np.nanmedian(values[kept], axis=1)
-        filled = np.where(np.isnan(values), medians[:, None], values)
-        constant = np.ptp(filled, axis=1) == 0
-        center = np.where(constant, medians, filled.mean(axis=1))
-        return cls(medians, center, np.where(constant, 1.0, filled.std(axis=1)))
+        medians[kept] = 2 * np.nanmedian(values[kept] / 2, axis=1)
+        # Halves keep the differences finite, and dividing by the greatest keeps their squares so.
+        offsets = np.nan_to_num(values / 2 - medians[:, None] / 2)
+        unit = np.abs(offsets).max(axis=1)
+        offsets /= np.where(unit > 0, unit, 1.0)[:, None]
+        center = 2 * (medians / 2 + unit * offsets.mean(axis=1))
+        spread = np.where(unit > 0, 2 * (unit * offsets.std(axis=1)), 1.0)
+        return cls(medians, center, np.where(kept, spread, np.nan))
 
     def design(self, values: np.ndarray) -> np.ndarray:
         """Standardised inputs over a row of ones. A dropped input is 0 and so gets no weight."""
@@ -65,22 +68,25 @@ def loss_sums(
 
 
 class NewtonSearch:
-    """The search for one model. The caller supplies the :func:`loss_sums` at ``point``."""
+    """The search for one model. The caller supplies the :func:`loss_sums` at ``point``.
+
+    A search has ``failed`` once those were not finite, and its point is then of no use.
+    """
 
     def __init__(self, inputs: int, max_iterations: int) -> None:
         self.point = np.zeros(inputs + 1)
         self.objective = np.inf
         self.iterations = 0
         self.converged = False
-        self._overflowed = False
+        self.failed = False
         self._best = self.point
         self._penalty = np.append(np.ones(inputs), 0.0)
         self._max_iterations = max_iterations
 
     @property
     def finished(self) -> bool:
-        """Whether ``point`` is final: the optimum, or the best found within the limit."""
-        return self.converged or self._overflowed or self.iterations >= self._max_iterations
+        """Whether the search is over: at the optimum, at the limit of its steps, or failed."""
+        return self.converged or self.failed or self.iterations >= self._max_iterations
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or go halfway back if the last one overshot."""
@@ -88,7 +94,7 @@ class NewtonSearch:
         width = len(self.point)
         objective = sums[0] + self._penalty @ self.point**2 / 2
         if not np.isfinite(sums).all():
-            self._overflowed = True
+            self.failed = True
         elif objective <= self.objective * (1 + SUMMATION_NOISE):
             gradient = sums[1 : width + 1] + self._penalty * self.point
             hessian = sums[width + 1 :].reshape(width, width) + np.diag(self._penalty)

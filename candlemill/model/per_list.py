@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from candlemill.frames import literal_frame, materialize
 from candlemill.model.fitted import Model
@@ -23,9 +24,9 @@ from candlemill.model.folds import FIRST_MODEL, LAST_MODEL, Fold
 from candlemill.model.inputs import available_inputs, clean_inputs, label
 from candlemill.model.logistic import NewtonSearch, Scaling, loss_sums
 from candlemill.model.scoring import apply_joined_models
-from candlemill.model.training import MODELS_AT_ONCE, fit_together
+from candlemill.model.training import MODELS_AT_ONCE, fit_together, log_poor_fits
 from candlemill.operators.picks import flag_picks
-from candlemill.schemas import DATE, INT, LIST_MODEL, LONG, schema
+from candlemill.schemas import DATE, FLAG, INT, LIST_MODEL, LONG, schema
 from candlemill.settings import DEFAULTS, Settings
 
 # The largest training set that one task fits on its own: a matrix of about 11 MB.
@@ -35,6 +36,7 @@ ROWS_PER_TASK = 100_000
 LISTS_PER_SALT = 1000
 
 NUMBERED_LIST = schema(list_id=LONG, as_of_date=DATE, **{FIRST_MODEL: INT, LAST_MODEL: INT})
+JUDGED_MODEL = StructType([*LIST_MODEL, *schema(converged=FLAG, failed=FLAG)])
 
 
 def score_lists(
@@ -46,7 +48,8 @@ def score_lists(
     """Score each list's last day with a model of its own tickers' history, and flag its picks.
 
     ``features`` has one row per ticker and date, ``members`` one per ``list_id`` and ticker.
-    A list without both classes among its training rows gives no rows.
+    A list without both classes among its training rows gives no rows, nor does one whose fit
+    failed, which is logged. ``rows_per_task`` does not affect the result.
     """
     cleaned = clean_inputs(features)
     inputs = available_inputs(cleaned)
@@ -122,7 +125,7 @@ def _last_day(list_rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _fit_in_tasks(training: DataFrame, inputs: Sequence[str], max_iterations: int) -> DataFrame:
-    layout = to_arrow_schema(LIST_MODEL)
+    layout = to_arrow_schema(JUDGED_MODEL)
 
     def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         list_id, as_of_date = (part.as_py() for part in key)
@@ -135,10 +138,15 @@ def _fit_in_tasks(training: DataFrame, inputs: Sequence[str], max_iterations: in
             search.advance(loss_sums(design, target, target.mean(), search.point))
         sizes = {"train_rows": len(target), "positives": int(target.sum())}
         model = Model.found_by(search, scaling, inputs, as_of_date=as_of_date, **sizes)
-        return pa.Table.from_pylist([{"list_id": list_id, **asdict(model)}], layout)
+        verdict = {"converged": search.converged, "failed": search.failed}
+        return pa.Table.from_pylist([{"list_id": list_id, **asdict(model), **verdict}], layout)
 
     narrow = training.select("list_id", "as_of_date", "target", *inputs)
-    return narrow.groupBy("list_id", "as_of_date").applyInArrow(fit, LIST_MODEL)
+    models = materialize(narrow.groupBy("list_id", "as_of_date").applyInArrow(fit, JUDGED_MODEL))
+    failed = F.col("failed")
+    stopped = ~F.col("converged") & ~failed
+    log_poor_fits(*models.select(F.count_if(stopped), F.count_if(failed)).first())
+    return models.where(~failed).select(LIST_MODEL.names)
 
 
 def _fit_large_lists(
@@ -158,7 +166,7 @@ def _fit_large_lists(
         numbers = F.broadcast(literal_frame(spark, numbered, NUMBERED_LIST))
         list_rows = materialize(_rows_of(numbers, rows, members))
         models = fit_together(_training(list_rows), list(map(_fold, group)), inputs, max_iterations)
-        fitted = [{"list_id": entry.list_id, **asdict(m)} for entry, m in zip(group, models)]
+        fitted = [{"list_id": group[n].list_id, **asdict(model)} for n, model in models.items()]
         yield _last_day(list_rows, F.broadcast(literal_frame(spark, fitted, LIST_MODEL)))
 
 

@@ -32,6 +32,11 @@ log = logging.getLogger(__name__)
 # A bracket with more values than this is searched by many tasks instead of one.
 VALUES_PER_TASK = 250_000
 
+# Offsets are summed apart by size, each in a unit in which its square is an ordinary number.
+UNITS = np.array([2.0**-600, 1.0, 2.0**600])
+ORDINARY_SIZES = 2.0**-400, 2.0**400
+OFFSETS, SQUARES = ([f"{name}_{n}" for n in range(len(UNITS))] for name in ("offsets", "squares"))
+
 CHAIN_BRACKET = schema(**{LAST_MODEL: INT}, input=INT, **doubles("low", "high", "origin"))
 MODEL_BRACKET = schema(model=INT, input=INT, **doubles("low", "high"))
 
@@ -113,12 +118,22 @@ def _tallies(training: DataFrame, inputs: Sequence[str], brackets: pd.DataFrame)
     sides = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf)
     collapsed = sides.otherwise(value).alias("value")
     values = F.posexplode(F.array(*inputs)).alias("input", "value")
+    # Halves, because the difference of two finite numbers may be infinite.
+    half = value / 2 - F.col("origin") / 2
+    tiny, plain, huge = UNITS.tolist()
+    unit = F.when(F.abs(half) < ORDINARY_SIZES[0], tiny).when(F.abs(half) > ORDINARY_SIZES[1], huge)
+    sums_by_unit = (
+        F.sum(F.when(F.col("unit") == own, F.col(moment)).otherwise(0.0)).alias(name)
+        for moment, names in (("offsets", OFFSETS), ("squares", SQUARES))
+        for name, own in zip(names, UNITS.tolist())
+    )
     return (
         training.select(FIRST_MODEL, LAST_MODEL, values)
         .where(value.isNotNull())
         .join(of_chain, [LAST_MODEL, "input"])
-        .withColumn("offset", value - F.col("origin"))
-        .groupBy(FIRST_MODEL, LAST_MODEL, "input", collapsed)
+        .withColumn("unit", unit.otherwise(plain))
+        .withColumn("offset", half / F.col("unit"))
+        .groupBy(FIRST_MODEL, LAST_MODEL, "input", "unit", collapsed)
         .agg(
             F.count("*").alias("weight"),
             F.sum(offset).alias("offsets"),
@@ -127,22 +142,27 @@ def _tallies(training: DataFrame, inputs: Sequence[str], brackets: pd.DataFrame)
         .withColumn("model", F.explode(F.sequence(FIRST_MODEL, LAST_MODEL)))
         .join(of_model, ["model", "input"])
         .groupBy("model", "input", collapsed)
-        .agg(F.sum("weight").alias("weight"), *_moments())
+        .agg(F.sum("weight").alias("weight"), *sums_by_unit)
     )
 
 
 def _moments() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("offsets", "squares")]
+    return [F.sum(name).alias(name) for name in (*OFFSETS, *SQUARES)]
 
 
 def _after_filling(known: pd.DataFrame, rows: np.ndarray) -> pd.DataFrame:
     """Add the filled-in medians to the moments of the known values."""
-    null_rows, filled = rows - known["value_count"], known["median"] - known["origin"]
-    mean = (known["offsets"] + null_rows * filled) / rows
-    variance = (known["squares"] + null_rows * filled**2) / rows - mean**2
+    null_rows, filled = rows - known["value_count"], known["median"] / 2 - known["origin"] / 2
+    offsets, squares = known[OFFSETS].to_numpy(float), known[SQUARES].to_numpy(float)
+    # Everything is brought to the greatest unit that the model's own values needed.
+    unit = np.where(squares > 0, UNITS, UNITS[0]).max(axis=1)
+    factors, filled = np.minimum(UNITS, unit[:, None]) / unit[:, None], filled / unit
+    mean = ((offsets * factors).sum(axis=1) + null_rows * filled) / rows
+    mean_square = ((squares * factors * factors).sum(axis=1) + null_rows * filled**2) / rows
+    deviation = np.sqrt((mean_square - mean**2).clip(lower=0))
     return known[["model", "feature"]].assign(
         null_rows=null_rows,
         fill_value=known["median"],
-        center=known["origin"] + mean,
-        spread=np.sqrt(variance.where(variance > 0, 1.0)),
+        center=2 * (known["origin"] / 2 + mean * unit),
+        spread=(2 * (deviation * unit)).where(deviation > 0, 1.0),
     )

@@ -29,21 +29,27 @@ MODELS_AT_ONCE = 512
 
 
 def fit_folds(history: LabelledHistory, folds: Sequence[Fold]) -> list[Model]:
-    """A model for each fold whose training rows have both classes, by ascending date."""
+    """A model for each fold whose training rows have both classes, by ascending date.
+
+    A fit that fails is logged and gives no model.
+    """
     fittable = sorted({fold for fold in folds if fold.can_be_fitted})
     return [
         model
         for group in batched(fittable, MODELS_AT_ONCE)
         for model in fit_together(
             history.training_rows(group), group, history.inputs, history.settings.max_iterations
-        )
+        ).values()
     ]
 
 
 def fit_together(
     training: DataFrame, folds: Sequence[Fold], inputs: Sequence[str], max_iterations: int
-) -> list[Model]:
-    """Fit one model per fold on rows tagged with the places in ``folds`` that they count for."""
+) -> dict[int, Model]:
+    """Fit one model per fold on rows tagged with the places in ``folds`` that they count for.
+
+    The result has the places of all folds whose fit did not fail.
+    """
     scalings = _scalings(training, folds, inputs)
     searches = [NewtonSearch(len(inputs), max_iterations) for _ in folds]
     while trials := {
@@ -53,10 +59,10 @@ def fit_together(
     }:
         for number, sums in _total_loss_sums(training, inputs, trials).items():
             searches[number].advance(sums)
-    if unconverged := sum(not search.converged for search in searches):
-        log.warning("%d models stopped short of their optimum", unconverged)
-    return [
-        Model.found_by(
+    failed = sum(search.failed for search in searches)
+    log_poor_fits(sum(not search.converged for search in searches) - failed, failed)
+    return {
+        number: Model.found_by(
             search,
             scaling,
             inputs,
@@ -64,8 +70,17 @@ def fit_together(
             train_rows=fold.train_rows,
             positives=fold.positives,
         )
-        for fold, scaling, search in zip(folds, scalings, searches)
-    ]
+        for number, (fold, scaling, search) in enumerate(zip(folds, scalings, searches))
+        if not search.failed
+    }
+
+
+def log_poor_fits(stopped: int, failed: int) -> None:
+    """Warn of fits that ran out of steps, and of those that are left out because they failed."""
+    if stopped:
+        log.warning("%d models stopped short of their optimum", stopped)
+    if failed:
+        log.warning("%d models are left out because their sums were not finite", failed)
 
 
 def _scalings(training: DataFrame, folds: Sequence[Fold], inputs: Sequence[str]) -> list[Scaling]:
@@ -86,13 +101,15 @@ def _total_loss_sums(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
+            # In this order a model's rows are the beginning of its chain's, and need no copy.
+            batch = batch.sort_by([(LAST_MODEL, "ascending"), (FIRST_MODEL, "ascending")])
             arrays = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             first, last, target, *columns = arrays
             values = np.stack(columns)
             for number, (scaling, positive_rate, point) in trials.items():
-                own = np.flatnonzero((first <= number) & (number <= last))
-                if len(own):
-                    design = scaling.design(values.take(own, axis=1))
+                own = slice(np.searchsorted(last, number), np.searchsorted(first, number, "right"))
+                if own.start < own.stop:
+                    design = scaling.design(values[:, own])
                     totals[number] += loss_sums(design, target[own], positive_rate, point)
         for number, sums in totals.items():
             places = np.arange(len(sums))

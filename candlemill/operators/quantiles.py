@@ -82,6 +82,6 @@ def medians_by_ranges(tallies: DataFrame, by: Sequence[str], *others: Column) ->
         .join(totals.select(*by, total), list(by))
         .where(touches_middle)
         .groupBy(*by)
-        .agg(F.avg("value").alias("median"))
+        .agg((2 * F.avg(F.col("value") / 2)).alias("median"))
         .join(totals.drop("_total"), list(by))
     )
