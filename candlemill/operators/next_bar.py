@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.frames import materialize
-
-SALTS = 1024
+from candlemill.operators.hot_keys import LANES_IN_USE, join_by_lane, summarize, with_lane
 
 
 def with_next_bar(events: DataFrame, bars: DataFrame, spread_by: str = "list_id") -> DataFrame:
@@ -17,26 +16,26 @@ def with_next_bar(events: DataFrame, bars: DataFrame, spread_by: str = "list_id"
     if there is none. ``bars`` has one row per ticker and date.
 
     Events are never paired with all later bars. Their distinct days are merged into the ticker's
-    timeline, answered by one backward sweep, and joined back. A salt from ``spread_by`` splits
-    that join when very many events ask about the same ticker and day.
+    timeline, each answered once by a backward sweep, and joined back. Lanes from ``spread_by``
+    split that join when very many events ask about the same ticker and day.
     """
-    keys = ["ticker", "as_of_date", "_salt"]
-    events = materialize(events).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    keys = ["ticker", "as_of_date"]
+    events = with_lane(materialize(events), spread_by)
     # As a literal, the first day reaches the scan of the bars and skips all older history.
     first_day = events.select(F.min("as_of_date")).first()[0]
     fields = (F.col(name).alias(f"next_{name}") for name in ("date", "open", "high", "close"))
     timeline = (
         bars.where(F.col("date") > first_day)
         .select("ticker", F.col("date").alias("as_of_date"), F.struct(*fields).alias("_bar"))
-        .unionByName(events.select(keys).distinct(), allowMissingColumns=True)
+        .unionByName(summarize(events, keys, {}), allowMissingColumns=True)
     )
 
     # On the same day a question comes before the bar, which therefore cannot answer it.
     later = (
         Window.partitionBy("ticker")
-        .orderBy(F.desc("as_of_date"), F.asc_nulls_last("_salt"))
+        .orderBy(F.desc("as_of_date"), F.asc_nulls_last(LANES_IN_USE))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     answers = timeline.withColumn("_bar", F.last("_bar", ignorenulls=True).over(later))
-    joined = events.join(answers.where(F.isnotnull("_salt")), keys, "left")
-    return joined.select("*", "_bar.*").drop("_bar", "_salt")
+    joined = join_by_lane(events, answers.where(F.isnotnull(LANES_IN_USE)), keys, "left")
+    return joined.select("*", "_bar.*").drop("_bar")

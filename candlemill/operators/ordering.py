@@ -34,12 +34,11 @@ def running_totals(
         frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
     )
     ledger = sliced.withColumns({OPENING: F.lit(False), **dict.fromkeys(totals, amount)})
+    balances = _opening_balances(sliced, by, amount, totals)
+    ledger = ledger.unionByName(balances, allowMissingColumns=True)
     running = {}
     for name, within in totals.items():
-        keys = [*by, *within]
-        balances = _opening_balances(sliced, keys, amount, name)
-        ledger = ledger.unionByName(balances, allowMissingColumns=True)
-        in_slice = Window.partitionBy(SLICE, *keys).orderBy(F.desc(OPENING), *order)
+        in_slice = Window.partitionBy(SLICE, *by, *within).orderBy(F.desc(OPENING), *order)
         running[name] = F.sum(name).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     summed = ledger.repartition(SLICE, *by).withColumns(running)
     return summed.where(~F.col(OPENING)).drop(SLICE, OPENING)
@@ -55,11 +54,27 @@ def number_rows(
     return running_totals(frame, by, order, F.lit(1).cast("long"), numbers)
 
 
-def _opening_balances(sliced: DataFrame, keys: list[str], amount: Column, name: str) -> DataFrame:
+def _opening_balances(
+    sliced: DataFrame, by: Sequence[str], amount: Column, totals: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The balances of all totals from one aggregation, which blanks the columns a total ignores."""
+    total, balance = F.col("_total_name"), F.col("_balance")
+
+    def if_used(column: str) -> Column:
+        users = [name for name, within in totals.items() if column in within]
+        return F.when(total.isin(users), F.col(column))
+
+    subdivisions = {column: if_used(column) for within in totals.values() for column in within}
+    keys = ["_total_name", *by, *subdivisions]
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(SLICE, *keys)
-        .agg(F.sum(amount).alias(name))
-        .withColumns({name: F.sum(name).over(earlier), OPENING: F.lit(True)})
-        .where(F.col(name).isNotNull())
+        sliced.withColumn("_total_name", F.explode(F.lit(list(totals))))
+        .withColumns({"_balance": amount, **subdivisions})
+        .groupBy(SLICE, *keys)
+        .agg(F.sum(balance).alias("_balance"))
+        .withColumn("_balance", F.sum(balance).over(earlier))
+        .where(balance.isNotNull())
+        .withColumns({name: F.when(total == name, balance) for name in totals})
+        .withColumn(OPENING, F.lit(True))
+        .drop("_total_name", "_balance")
     )
