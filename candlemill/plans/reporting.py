@@ -31,10 +31,11 @@ def lake_reports(lake: Lake, run_date: date, settings: Settings = DEFAULTS) -> d
     scores = read_as_history(lake, datasets.ALL_PREDICTIONS, "score_id").where(so_far)
     scores = scores.select(schemas.SCORE_HISTORY.names)
     features = lake.read(datasets.FEATURES).where(so_far)
+    top = max(settings.picks.top_k, sum(settings.picks.quotas.values()))
     return {
-        "latest_picks": pick_reports.picks_of_last_run(picks),
-        "sector_performance": pick_reports.sector_performance(picks),
-        "most_picked": pick_reports.most_picked(picks),
+        "latest_picks": pick_reports.picks_of_last_run(picks, top),
+        "sector_performance": pick_reports.sector_performance(picks, top),
+        "most_picked": pick_reports.most_picked(picks, top=top),
         "daily_statistics": pick_reports.daily_statistics(scores),
         "feature_statistics": feature_reports.sector_statistics(features),
         "metrics_history": metric_reports.recent_history(metrics),

@@ -1,4 +1,7 @@
-"""Reports on published picks. Unless stated otherwise, reruns and repeated rows all count."""
+"""Reports on published picks. Unless stated otherwise, reruns and repeated rows all count.
+
+Picks count up to the rank ``top``, by default five. Columns keep their names whatever it is.
+"""
 
 from __future__ import annotations
 
@@ -9,25 +12,26 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite
 from candlemill.operators.history import LIST_DAY, current_picks, with_as_of_date
+from candlemill.settings import DEFAULTS
 
-TOP = 5
+TOP = DEFAULTS.picks.top_k
 
 
-def picks_of_run(picks: DataFrame, run_date: date) -> DataFrame:
-    """The top five that each list's run of a date published."""
-    return _top(picks).where(F.col("dt") == run_date)
+def picks_of_run(picks: DataFrame, run_date: date, top: int = TOP) -> DataFrame:
+    """The top ranks that each list's run of a date published."""
+    return _top(picks, top).where(F.col("dt") == run_date)
 
 
-def picks_of_last_run(picks: DataFrame) -> DataFrame:
-    """The top five of each list's most recent run, also for lists that have stopped."""
+def picks_of_last_run(picks: DataFrame, top: int = TOP) -> DataFrame:
+    """The top ranks of each list's most recent run, also for lists that have stopped."""
     last_runs = picks.groupBy("list_id").agg(F.max("dt").alias("dt"))
-    return _top(picks).join(last_runs, ["list_id", "dt"], "left_semi")
+    return _top(picks, top).join(last_runs, ["list_id", "dt"], "left_semi")
 
 
-def sector_performance(picks: DataFrame) -> DataFrame:
-    """How often, on how many days and with what probabilities each sector reached the top five."""
+def sector_performance(picks: DataFrame, top: int = TOP) -> DataFrame:
+    """How often, on how many days and with what probabilities each sector reached the top ranks."""
     return (
-        _top(picks)
+        _top(picks, top)
         .groupBy("sector")
         .agg(
             F.count("*").alias("times_in_top5"),
@@ -37,10 +41,10 @@ def sector_performance(picks: DataFrame) -> DataFrame:
     )
 
 
-def most_picked(picks: DataFrame, count: int = 20) -> DataFrame:
-    """The tickers that reached the top five most often."""
+def most_picked(picks: DataFrame, count: int = 20, top: int = TOP) -> DataFrame:
+    """The tickers that reached the top ranks most often."""
     return (
-        _top(picks)
+        _top(picks, top)
         .groupBy("ticker", "sector")
         .agg(
             F.count("*").alias("times_in_top5"),
@@ -84,8 +88,8 @@ def sector_shares(picks: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("picks") / of_day)
 
 
-def _top(picks: DataFrame) -> DataFrame:
-    return picks.where(F.col("rank") <= TOP)
+def _top(picks: DataFrame, top: int) -> DataFrame:
+    return picks.where(F.col("rank") <= top)
 
 
 def _probability_figures(*statistics: str) -> list[Column]:
