@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import relative_change
+from candlemill.operators.bar_numbers import months_between
 from candlemill.operators.rolling import with_rolling
 from candlemill.settings import DEFAULTS, FeatureSettings
 
@@ -128,38 +129,38 @@ def labelled_features(bars: DataFrame, settings: FeatureSettings = DEFAULTS.feat
     return usable_rows(with_features(bars, settings), settings)
 
 
-def revised_features(
-    bars: DataFrame, changed: DataFrame, settings: FeatureSettings = DEFAULTS.features
-) -> DataFrame:
-    """The rows of :func:`with_features` that depend on the ``changed`` tickers and dates.
+def months_to_revise(months: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+    """Of the months of changed tickers, those whose bars :func:`revised_features` needs.
 
-    These run from the bar before a ticker's earliest change, whose label looks ahead, to its last
-    bar. A ticker that may just have reached the minimum history is revised whole, and one that
-    has not is left out. Indicators are only computed as far back as those rows reach.
+    The revised rows run from the bar before a ticker's earliest change, whose label looks ahead,
+    to the last whose windows reach back to a change. A ticker that may just have reached the
+    minimum history is revised whole, and one that has not is left out.
     """
-    changes = changed.groupBy("ticker").agg(
-        F.min("date").alias("_changed_from"), F.count_distinct("date").alias("_changed_bars")
-    )
-    is_earlier = F.col("date") < F.col("_changed_from")
-    unchanged = F.count_if(is_earlier).over(Window.partitionBy("ticker"))
-    maybe_new = F.col("bars") - F.col("_changed_bars") < settings.min_bars
-    ahead = F.col("bar_no") - F.col("_first_revised")
-    # The windows need the bars shuffled by ticker anyway, so the join shares that shuffle.
-    return (
-        with_history_length(bars.join(changes.hint("shuffle_hash"), "ticker"))
-        .withColumn("_first_revised", F.when(maybe_new, 1).otherwise(unchanged))
-        .where((F.col("bars") >= settings.min_bars) & (ahead >= -settings.longest_window))
-        .transform(with_label, settings)
-        .transform(with_indicators, settings)
-        .where(ahead >= 0)
-        .drop("_changed_from", "_changed_bars", "_first_revised")
-    )
+    reach, bars = settings.longest_window, F.col("bars")
+    maybe_new = bars - F.col("changed_bars") < settings.min_bars
+    revised = {
+        "first_revised": F.when(maybe_new, 1).otherwise(F.col("first_changed") - 1),
+        "last_revised": F.when(maybe_new, bars).otherwise(F.col("last_changed") + reach),
+    }
+    due = months.where(bars >= settings.min_bars).withColumns(revised)
+    return months_between(due, F.col("first_revised") - reach, F.col("last_revised") + 1)
+
+
+def revised_features(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+    """The rows that changes can have altered, from the numbered bars of :func:`months_to_revise`."""
+    features = with_indicators(with_label(bars, settings), settings)
+    return features.where(F.col("bar_no").between(F.col("first_revised"), F.col("last_revised")))
+
+
+def newest_months(months: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+    """Of the months of some tickers, those whose bars :func:`newest_indicators` needs."""
+    return months_between(months, F.col("bars") - settings.longest_window, F.col("bars"))
 
 
 def newest_indicators(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
-    """Each ticker's last bar with its indicators, computed from the bars within their reach."""
+    """Each ticker's last bar with its indicators, from bars that have ``bar_no`` and ``bars``."""
     bars_back = F.col("bars") - F.col("bar_no")
-    recent = with_history_length(bars).where(bars_back <= settings.longest_window)
+    recent = bars.where(bars_back <= settings.longest_window)
     return with_indicators(recent, settings).where(bars_back == 0)
 
 

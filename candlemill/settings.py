@@ -10,7 +10,7 @@ from pathlib import Path
 from typing import Any
 
 # What a file may give for a setting, by the type of its default.
-_ACCEPTED_TYPES = {int: int, float: (int, float), tuple: (list, tuple), dict: Mapping}
+_ACCEPTED_TYPES = {bool: bool, int: int, float: (int, float), tuple: (list, tuple), dict: Mapping}
 
 
 def _require_positive(section: object, *names: str) -> None:
@@ -22,13 +22,14 @@ def _require_positive(section: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class DownloadSettings:
-    """How much history a run covers and how many tickers go into one request."""
+    """How much history a run covers, the tickers per request, and the tries that each gets."""
 
     lookback_days: int = 180
     batch_size: int = 50
+    max_attempts: int = 3
 
     def __post_init__(self) -> None:
-        _require_positive(self, "lookback_days", "batch_size")
+        _require_positive(self, "lookback_days", "batch_size", "max_attempts")
 
 
 @dataclass(frozen=True)
@@ -106,12 +107,15 @@ class PickSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Into how many buckets each month of a streaming job's tables is cut, for the job's life.
+    """How a streaming job keeps its tables.
 
-    Aim for a few gigabytes per bucket and month, the least that a change rewrites.
+    Each month is cut into ``buckets``, for the job's life; a batch with few tickers reads only
+    theirs. With ``remove_superseded``, a running job removes the folders that it has itself written
+    and since merged into others.
     """
 
     buckets: int = 1
+    remove_superseded: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "buckets")

@@ -13,12 +13,15 @@ from candlemill.sources.keyed_table import KeyedTable, Layout
 class BarStore(KeyedTable):
     """One row per ticker and date: the delivery with the greatest ``bar_id``, unchanged."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1) -> None:
-        super().__init__(spark, path, PRICE_BARS, Layout("date", "ticker", buckets))
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = 1, remove_superseded: bool = False
+    ) -> None:
+        layout = Layout("date", "ticker", buckets)
+        super().__init__(spark, path, PRICE_BARS, BAR_KEY, layout, remove_superseded)
 
     def load(self, deliveries: DataFrame) -> None:
-        """Merge deliveries in, rewriting only the segments that they have bars for."""
-        self.upsert(deliveries, BAR_KEY, ["bar_id"])
+        """Merge deliveries in, writing only those that are newer than the stored bar."""
+        self.upsert(deliveries, ["bar_id"])
 
     def bars(self, near: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, in the form that indicators expect: NaN and infinities are null."""

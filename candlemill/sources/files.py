@@ -5,11 +5,23 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from candlemill.frames import shared_folder
 
+METADATA_THREADS = 8
+
+
+class Entry(NamedTuple):
+    """A file or folder, with the time of its last change in milliseconds."""
+
+    name: str
+    is_folder: bool
+    modified: int
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Paths are plain URIs."""
@@ -25,10 +37,23 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return list(self._listing(folder))
+
+    def data_entries(self, folder: str) -> list[Entry]:
+        """What a folder holds, without the markers and hidden files that readers skip."""
+        return [
+            Entry(name, status.isDirectory(), status.getModificationTime())
+            for name, status in self._listing(folder).items()
+            if not name.startswith(("_", "."))
+        ]
+
+    def modified(self, path: str) -> int:
+        """When a file was last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, independent of any working directory."""
@@ -38,6 +63,11 @@ class Files:
         """Create an empty file unless it exists."""
         self._fs.createNewFile(self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(new_path) or not self._fs.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
@@ -53,16 +83,14 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
 
     def publish_folder(self, path: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden folder, which gets the new name ``path`` once it is done."""
         parent, name = posixpath.split(path)
         draft = f"{parent}/.{name}.{uuid.uuid4().hex}.open"
         write(draft)
-        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that did not exist and have it removed when the application ends."""
@@ -71,6 +99,23 @@ class Files:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that the caller itself created in this run."""
+        self._fs.delete(self._path(path), True)
+
+    def _listing(self, folder: str) -> dict[str, Any]:
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        by_name = {entry.getPath().getName(): entry for entry in entries}
+        return {name: by_name[name] for name in sorted(by_name)}
+
+
+def for_each(action: Callable[[Any], Any], items: list) -> list:
+    """Many small file operations wait on latency, so they are overlapped."""
+    if len(items) <= METADATA_THREADS:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(METADATA_THREADS) as pool:
+        return list(pool.map(action, items))
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""

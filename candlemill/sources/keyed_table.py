@@ -1,11 +1,12 @@
-"""A Parquet table whose rows can be replaced by key, one load at a time."""
+"""A Parquet table whose rows can be replaced by key, at a cost in proportion to the change."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ from pyspark.sql.types import StructType
 
 from candlemill.frames import literal_frame
 from candlemill.operators.versions import latest
+from candlemill.schemas import FLAG, LONG, schema
 from candlemill.sources.files import Files
 
-SEGMENT = "segment"
+SEGMENT, LOAD, DELETED = "segment", "_load", "_deleted"
+BOOKKEEPING = schema(**{LOAD: LONG, DELETED: FLAG})
 PER_BUCKET = 1_000_000
+# A segment with more folders than this has its newest ones merged.
+FOLDERS_PER_SEGMENT = 8
+
+# The folders of each segment, oldest first.
+Folders = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
@@ -30,70 +38,103 @@ class Layout:
     hash_of: str | None = None
     buckets: int = 1
 
-    def bucket(self) -> Column:
-        """A row's bucket number."""
-        hashed = F.xxhash64(self.hash_of) if self.buckets > 1 else F.lit(0)
-        return F.pmod(hashed, F.lit(self.buckets)).cast("long")
-
     def segment(self) -> Column:
         """A row's segment number: the digits of its bucket, followed by its month as YYYYMM."""
+        hashed = F.xxhash64(self.hash_of) if self.buckets > 1 else F.lit(0)
         month = F.year(self.month_of) * 100 + F.month(self.month_of) if self.month_of else 0
-        return self.bucket() * PER_BUCKET + month
+        return F.pmod(hashed, F.lit(self.buckets)).cast("long") * PER_BUCKET + month
 
 
 class KeyedTable:
-    """Rows stored in segments, of which a load rewrites only those it has keys for.
+    """One row per key. A load appends only the rows that it changes, and readers take the newest.
+
+    A load writes to a new folder and then publishes a numbered index that names the folders of
+    every segment. Nothing is changed in place, so a load that stops leaves the previous table
+    readable. One writer at a time is supported.
 
-    A load writes to a new folder and then publishes a numbered index that names the current
-    folder of every segment. Nothing is changed in place, so a load that stops leaves the previous
-    table readable. One writer at a time is supported.
+    With ``remove_superseded``, folders that this object wrote and later merged are removed when
+    its next load begins. Those of earlier runs are never removed, only listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout) -> None:
-        self.spark, self.path, self.schema, self.layout = spark, path, schema, layout
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        layout: Layout,
+        remove_superseded: bool = False,
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.layout = list(keys), layout
         self._files = Files(spark, path)
+        self._remove_superseded = remove_superseded
+        self._own_folders: set[str] = set()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as the last finished load left it, or only the buckets of some keys."""
+        """The table as the last finished load left it, or only the segments of some rows."""
         folders = self._index()[1]
-        if near is not None and self.layout.buckets > 1:
-            buckets = _distinct(near, self.layout.bucket())
-            folders = {n: folder for n, folder in folders.items() if n // PER_BUCKET in buckets}
-        return self._read_folders(folders.values())
+        wanted = folders if near is None else self._extent(near)[0]
+        return self._current([folders[segment] for segment in wanted if segment in folders])
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Insert new keys, and replace a stored row by one with a greater ``version``.
 
-        The greatest version wins whenever it comes, so loads can be reordered or repeated.
+        The greatest version wins whenever it comes, so loads can be reordered, and a repeated one
+        writes nothing. Only keys and versions are read, and only for the days that ``rows`` spans.
         """
-        rows = rows.select(self.schema.names)
-        self._rewrite(rows, lambda stored: latest(stored.unionByName(rows), keys, version))
+        contenders = rows.select(self.schema.names).withColumn("_stored", F.lit(False))
+        if folders := self._index()[1]:
+            segments, in_span = self._extent(rows)
+            stored = self._scan(chain(*(folders.get(segment, []) for segment in segments)))
+            rivals = stored.where(in_span).select(*dict.fromkeys([*self.keys, *version]))
+            rivals = rivals.withColumn("_stored", F.lit(True))
+            contenders = contenders.unionByName(rivals, allowMissingColumns=True)
+            version = [*version, "_stored"]
+        winners = latest(contenders, self.keys, version).where(~F.col("_stored"))
+        self._append(winners.withColumn(DELETED, F.lit(False)))
 
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that agree with a row of ``outdated``, then add ``rows``.
 
         ``outdated`` holds key columns only, those of the layout among them, and must cover the
-        keys of ``rows``.
+        keys of ``rows``. Rows that are stored just so already are not written again.
         """
 
-        def change(stored: DataFrame) -> DataFrame:
-            kept = stored.join(outdated, outdated.columns, "left_anti")
-            return kept.unionByName(rows.select(self.schema.names))
+        def keyed(frame: DataFrame, name: str) -> DataFrame:
+            return frame.to(self.schema).select(*self.keys, F.struct("*").alias(name))
 
-        self._rewrite(outdated, change)
+        stored = self.read(near=outdated).join(outdated, outdated.columns, "left_semi")
+        values = (F.col("_new")[name].alias(name) for name in self._value_columns())
+        self._append(
+            keyed(stored, "_old")
+            .join(keyed(rows, "_new"), self.keys, "full")
+            .where(~F.equal_null("_old", "_new"))
+            .select(*self.keys, *values, F.isnull("_new").alias(DELETED))
+        )
 
     def unused_folders(self) -> list[str]:
-        """Segment folders of superseded or unfinished loads, which a retention job may remove.
+        """Segment folders of merged or unfinished loads, which a retention job may remove.
 
         Call it between loads: the folders of a running load are not in use yet either. Of the
         files under ``index``, only the newest is needed.
         """
-        loads, used = f"{self.path}/loads", set(self._index()[1].values())
+        loads, used = f"{self.path}/loads", set(chain(*self._index()[1].values()))
         written = (self._segments_of(load).values() for load in self._files.names(loads))
-        return [f"{loads}/{at}" for folders in written for at in folders if at not in used]
+        return [f"{loads}/{folder}" for folder in chain(*written) if folder not in used]
+
+    def _value_columns(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.keys]
 
-    def _index(self) -> tuple[int, dict[int, str]]:
-        """The number of the last finished load, and the folder of each segment after it."""
+    def _extent(self, rows: DataFrame) -> tuple[list[int], Column]:
+        """The segments of some rows, which layout and calendar bound, and a test for their days."""
+        day = F.col(self.layout.month_of) if self.layout.month_of else F.lit(0)
+        extent = rows.select(F.collect_set(self.layout.segment()), F.min(day), F.max(day))
+        segments, first, last = extent.first()
+        return segments, day.between(first, last)
+
+    def _index(self) -> tuple[int, Folders]:
+        """The number of the last finished load, and the folders in use after it."""
         names = self._files.names(f"{self.path}/index")
         newest = max((name for name in names if name.endswith(".json")), default=None)
         if newest is None:
@@ -101,41 +142,78 @@ class KeyedTable:
         index = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
         if Layout(**index["layout"]) != self.layout:
             raise ValueError(f"{self.path} was written with the layout {index['layout']}")
-        folders = {int(segment): folder for segment, folder in index["segments"].items()}
+        folders = {int(segment): listed.split() for segment, listed in index["segments"].items()}
         return int(newest.removesuffix(".json")), folders
 
+    def _publish(self, number: int, folders: Folders) -> None:
+        segments = {segment: " ".join(listed) for segment, listed in folders.items() if listed}
+        self._files.publish_text(
+            f"{self.path}/index/{number:012d}.json",
+            json.dumps({"layout": asdict(self.layout), "segments": segments}),
+            draft=f"{self.path}/index/{uuid.uuid4().hex}.draft",
+        )
+
     def _segments_of(self, load: str) -> dict[int, str]:
         names = self._files.names(f"{self.path}/loads/{load}")
         folders = (name for name in names if name.startswith(f"{SEGMENT}="))
         return {int(name.partition("=")[2]): f"{load}/{name}" for name in folders}
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        columns = StructType([*self.schema, *BOOKKEEPING])
         paths = [f"{self.path}/loads/{folder}" for folder in folders]
         if not paths:
-            return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the segments that ``keys`` fall in, and publish the result."""
-        touched = _distinct(keys, self.layout.segment())
-        if not touched:
-            return
-        number, folders = self._index()
-        stored = self._read_folders(folders[segment] for segment in touched & folders.keys())
-        rows, load = change(stored).withColumn(SEGMENT, self.layout.segment()), uuid.uuid4().hex
+            return literal_frame(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(*paths).fillna({LOAD: 0, DELETED: False})
+
+    def _current(self, segments: Collection[list[str]]) -> DataFrame:
+        """The live rows of segments. One that has a single folder needs no shuffle."""
+        rows = self._scan(folders[0] for folders in segments if len(folders) == 1)
+        if layered := [folders for folders in segments if len(folders) > 1]:
+            rows = rows.unionByName(latest(self._scan(chain(*layered)), self.keys, [LOAD]))
+        return rows.where(~F.col(DELETED)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Store rows in a new folder per segment, which no reader knows of yet."""
+        columns = [*self.schema.names, *BOOKKEEPING.names, self.layout.segment().alias(SEGMENT)]
+        rows, load = rows.select(columns), uuid.uuid4().hex
         if self.layout.buckets > 1:
             # Otherwise every task would write a small file for every bucket.
             rows = rows.hint("rebalance", SEGMENT)
         rows.write.partitionBy(SEGMENT).parquet(f"{self.path}/loads/{load}")
+        written = self._segments_of(load)
+        self._own_folders.update(written.values())
+        return written
 
-        kept = {segment: folder for segment, folder in folders.items() if segment not in touched}
-        self._files.publish_text(
-            f"{self.path}/index/{number + 1:012d}.json",
-            json.dumps({"layout": asdict(self.layout), "segments": kept | self._segments_of(load)}),
-            draft=f"{self.path}/index/{load}.draft",
-        )
-
-
-def _distinct(rows: DataFrame, number: Column) -> set[int]:
-    """The buckets or segments of some rows. The layout and the calendar bound how many exist."""
-    return {row[0] for row in rows.select(number).distinct().collect()}
+    def _append(self, changes: DataFrame) -> None:
+        number, folders = self._index()
+        if self._remove_superseded:
+            for folder in self._own_folders.difference(*folders.values()):
+                self._files.remove_own_folder(f"{self.path}/loads/{folder}")
+                self._own_folders.remove(folder)
+        if written := self._write(changes.withColumn(LOAD, F.lit(number + 1).cast("long"))):
+            folders |= {key: [*folders.get(key, []), folder] for key, folder in written.items()}
+            self._publish(number + 1, self._compacted(folders))
+
+    def _compacted(self, folders: Folders) -> Folders:
+        """Merge the newest folders of each segment that has too many.
+
+        An older folder only joins in if it is not much larger than the newer ones together, so a
+        trickle of corrections never causes a whole month to be written again.
+        """
+        kept, merging = {}, []
+        for segment, listed in folders.items():
+            if len(listed) > FOLDERS_PER_SEGMENT:
+                sizes = [self._files.size(f"{self.path}/loads/{folder}") for folder in listed]
+                first = len(listed) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                kept[segment] = listed[:first]
+                merging += listed[first:]
+        if not merging:
+            return folders
+        # A deletion must be remembered as long as an older folder may hold the row.
+        has_older = self.layout.segment().isin([segment for segment in kept if kept[segment]])
+        newest = latest(self._scan(merging), self.keys, [LOAD])
+        for segment, folder in self._write(newest.where(has_older | ~F.col(DELETED))).items():
+            kept[segment].append(folder)
+        return folders | kept

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from candlemill.frames import materialize
 from candlemill.operators import indicators
+from candlemill.operators.bar_numbers import TICKER_MONTH, months_of_changed, number_bars
 from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.quality import fault_counts
+from candlemill.plans.running import side_by_side
 from candlemill.schemas import DATE, INDICATORS, LONG, OHLCV, TEXT, doubles, schema
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import DELIVERIES
@@ -16,6 +18,7 @@ from candlemill.streaming.job import StreamJob
 
 LIVE_FEATURES = schema(ticker=TEXT, date=DATE, **doubles(*OHLCV, *INDICATORS, "target"))
 LATEST_INDICATORS = schema(ticker=TEXT, date=DATE, bars=LONG, **doubles(*OHLCV, *INDICATORS))
+MONTH_MASKS = schema(ticker=TEXT, month=DATE, days=LONG)
 FAULT_COUNTS = schema(
     date=DATE,
     row_count=LONG,
@@ -57,40 +60,64 @@ class FaultMonitor(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.counts = self.table("counts", FAULT_COUNTS, month_of="date")
+        self.counts = self.table("counts", FAULT_COUNTS, ["date"], month_of="date")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return fault_counts(*feeds)
 
     def apply(self, batch: DataFrame) -> None:
         # Totals only grow, so the greater one is the newer.
-        self.counts.upsert(materialize(batch), ["date"], version=["row_count"])
+        self.counts.upsert(materialize(batch), version=["row_count"])
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class SilverRefresh(StreamJob):
-    """Keeps the features and labels of all tickers current as bars arrive, late or corrected.
+class IndicatorJob(StreamJob):
+    """A job that stores the bars, and beside them the days that each ticker has a bar for.
 
-    Only the rows that a batch can have changed are recomputed and replaced.
+    Those tell which months a batch's windows reach, so that no others are opened.
     """
 
-    name = "silver_refresh"
     feeds = ("price_bars",)
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
         self.store = self.bar_store()
-        self.features = self.table("features", LIVE_FEATURES, month_of="date", hash_of="ticker")
+        self.masks = self.table("days", MONTH_MASKS, TICKER_MONTH, hash_of="ticker")
+
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        """Store a batch, and return all months of its tickers."""
+        months = materialize(months_of_changed(self.masks.read(near=batch), batch))
+        side_by_side(
+            self.lake.spark,
+            lambda: self.store.load(batch),
+            # Bits are only ever added, so the greater number is the newer.
+            lambda: self.masks.upsert(months, version=["days"]),
+        )
+        return months
+
+    def bars_of(self, months: DataFrame) -> DataFrame:
+        """The stored bars of some of those months, with their places in their histories."""
+        return number_bars(self.store.bars(near=months.withColumnRenamed("month", "date")), months)
+
+
+class SilverRefresh(IndicatorJob):
+    """Keeps the features and labels of all tickers current as bars arrive, late or corrected.
+
+    Only the rows that a batch can have changed are recomputed, and written if they did change.
+    """
+
+    name = "silver_refresh"
+
+    def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(lake, tables, settings)
+        self.features = self.table("features", LIVE_FEATURES, BAR_KEY, "date", "ticker")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.load(batch)
-        changed = batch.select(*BAR_KEY)
-        revised = indicators.revised_features(
-            self.store.bars(near=changed), changed, self.settings.features
-        )
-        revised = materialize(revised.select(LIVE_FEATURES.names))
+        rules = self.settings.features
+        bars = self.bars_of(indicators.months_to_revise(self.take_in(batch), rules))
+        revised = materialize(indicators.revised_features(bars, rules).select(LIVE_FEATURES.names))
         usable = revised.dropna(subset=indicators.CORE_INDICATORS)
         self.features.replace(revised.select(*BAR_KEY), usable)
 
@@ -98,22 +125,20 @@ class SilverRefresh(StreamJob):
         return self.features.read()
 
 
-class LatestIndicators(StreamJob):
+class LatestIndicators(IndicatorJob):
     """Keeps one row per ticker: its newest bar with all indicators, ready for scoring."""
 
     name = "latest_indicators"
-    feeds = ("price_bars",)
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.store = self.bar_store()
-        self.latest = self.table("latest", LATEST_INDICATORS, hash_of="ticker")
+        self.latest = self.table("latest", LATEST_INDICATORS, ["ticker"], hash_of="ticker")
 
     def apply(self, batch: DataFrame) -> None:
-        self.store.load(batch)
-        changed = batch.select("ticker").distinct()
-        bars = self.store.bars(near=batch).join(changed, "ticker", "left_semi")
-        self.latest.replace(changed, indicators.newest_indicators(bars, self.settings.features))
+        rules = self.settings.features
+        months = indicators.newest_months(self.take_in(batch), rules)
+        newest = indicators.newest_indicators(self.bars_of(months), rules)
+        self.latest.replace(months.select("ticker"), newest)
 
     def result(self) -> DataFrame:
         return self.latest.read()

@@ -8,10 +8,8 @@ into exactly-once results.
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,6 @@ from candlemill.sources.lake import Lake
 from candlemill.sources.tables import TABLE_SCHEMAS
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -68,49 +65,52 @@ class StreamJob(ABC):
         options = {"maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = str(files_per_batch)
+        session = _session_with(self.lake.spark, self.state_partitions)
         feeds = (
-            self.lake.spark.readStream.load(
+            session.readStream.load(
                 f"{self.tables}/{table}.parquet", "parquet", TABLE_SCHEMAS[table], **options
             )
             for table in self.feeds
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.home}/progress")
             .trigger(**trigger)
             .foreachBatch(lambda batch, _number: self.apply(batch))
+            .start()
         )
-        with _shuffle_partitions(self.lake.spark, self.state_partitions):
-            return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process all unseen input and wait for the end."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def table(
-        self, name: str, schema: StructType, month_of: str | None = None, hash_of: str | None = None
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        month_of: str | None = None,
+        hash_of: str | None = None,
     ) -> KeyedTable:
         """One of the job's own stored tables."""
-        layout = Layout(month_of, hash_of, self.settings.streams.buckets if hash_of else 1)
-        return KeyedTable(self.lake.spark, f"{self.home}/{name}", schema, layout)
+        streams, path = self.settings.streams, f"{self.home}/{name}"
+        layout = Layout(month_of, hash_of, streams.buckets if hash_of else 1)
+        return KeyedTable(self.lake.spark, path, schema, keys, layout, streams.remove_superseded)
 
     def bar_store(self) -> BarStore:
         """The job's own table of current bars."""
-        return BarStore(self.lake.spark, f"{self.home}/bars", self.settings.streams.buckets)
+        streams, path = self.settings.streams, f"{self.home}/bars"
+        return BarStore(self.lake.spark, path, streams.buckets, streams.remove_superseded)
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting while a stream starts, which is when the stream takes its own copy."""
+def _session_with(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A session of its own for a stream that needs other partitions, so that no query is affected."""
     if partitions is None:
-        yield
-        return
-    with _STARTING:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        return spark
+    own = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for name, value in (changed | {SHUFFLE_PARTITIONS: partitions}).items():
+        own.conf.set(name, value)
+    return own

@@ -31,6 +31,7 @@ LIVE_PICKS = schema(
 _PICK = {"pick_id": LONG, "list_id": LONG, "ticker": TEXT, "as_of_date": DATE}
 TRACKED_PICKS = schema(**_PICK)
 OUTCOMES = schema(**_PICK, bar_date=DATE, next_move=DOUBLE, hit=FLAG)
+_BY_LIST = ("as_of_date", "list_id")
 
 
 class MetricsUpsert(StreamJob):
@@ -41,10 +42,10 @@ class MetricsUpsert(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.metrics = self.table("metrics", schemas.METRIC_HISTORY, "as_of_date", "list_id")
+        self.metrics = self.table("metrics", schemas.METRIC_HISTORY, LIST_DAY, *_BY_LIST)
 
     def apply(self, batch: DataFrame) -> None:
-        self.metrics.upsert(batch, LIST_DAY, ["dt", "metric_id"])
+        self.metrics.upsert(batch, ["dt", "metric_id"])
 
     def result(self) -> DataFrame:
         return self.metrics.read()
@@ -61,14 +62,14 @@ class LivePicks(StreamJob):
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.scores = self.table("scores", schemas.SCORE_HISTORY, "as_of_date", "list_id")
-        self.picks = self.table("picks", LIVE_PICKS, "as_of_date", "list_id")
+        self.scores = self.table("scores", schemas.SCORE_HISTORY, LIST_DAY_TICKER, *_BY_LIST)
+        self.picks = self.table("picks", LIVE_PICKS, LIST_DAY_TICKER, *_BY_LIST)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return with_as_of_date(*feeds)
 
     def apply(self, batch: DataFrame) -> None:
-        self.scores.upsert(batch, LIST_DAY_TICKER, ["dt", "score_id"])
+        self.scores.upsert(batch, ["dt", "score_id"])
         days = [row.as_of_date for row in batch.select("as_of_date").distinct().collect()]
         scores = with_probability(self.scores.read(near=batch))
         scores = scores.where(F.col("as_of_date").isin(days))
@@ -94,8 +95,8 @@ class PickOutcomes(StreamJob):
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
         self.store = self.bar_store()
-        self.picks = self.table("picks", TRACKED_PICKS, "as_of_date", "ticker")
-        self.outcomes = self.table("outcomes", OUTCOMES, "as_of_date", "ticker")
+        self.picks = self.table("picks", TRACKED_PICKS, ["pick_id"], "as_of_date", "ticker")
+        self.outcomes = self.table("outcomes", OUTCOMES, ["pick_id"], "as_of_date", "ticker")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         picks, bars = feeds
@@ -108,23 +109,25 @@ class PickOutcomes(StreamJob):
         side_by_side(
             self.lake.spark,
             lambda: self.store.load(bars),
-            lambda: self.picks.upsert(picks, ["pick_id"], ["as_of_date"]),
+            lambda: self.picks.upsert(picks, ["as_of_date"]),
         )
-        outcomes = materialize(self._match(self._affected_by(batch), self.store.bars(near=batch)))
+        weeks = batch.select("ticker", "week").distinct()
+        # Three weeks hold the picks and their next bars, and touch at most two months.
+        ends = F.explode(F.array(F.date_sub("week", WEEK), F.date_add("week", 2 * WEEK - 1)))
+        stored = self.picks.read(near=weeks.withColumn("as_of_date", ends))
+        in_reach = self.store.bars(near=weeks.withColumn("date", ends))
+        outcomes = materialize(self._match(self._affected(stored, weeks), in_reach))
         self.outcomes.replace(outcomes.select("pick_id", "ticker", "as_of_date"), outcomes)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _affected_by(self, batch: DataFrame) -> DataFrame:
-        """The stored picks of the batch's tickers, from its weeks and the week before each."""
-        weeks = (
-            batch.select("ticker", "week")
-            .distinct()
-            .withColumn("week", F.explode(F.array("week", F.date_sub("week", WEEK))))
-        )
-        stored = self.picks.read(near=batch).withColumn("week", F.trunc("as_of_date", "week"))
-        return stored.join(weeks, weeks.columns, "left_semi")
+    @staticmethod
+    def _affected(picks: DataFrame, weeks: DataFrame) -> DataFrame:
+        """The picks of some tickers, from the given weeks and the week before each."""
+        weeks = weeks.withColumn("week", F.explode(F.array("week", F.date_sub("week", WEEK))))
+        dated = picks.withColumn("week", F.trunc("as_of_date", "week"))
+        return dated.join(weeks, weeks.columns, "left_semi")
 
     def _match(self, picks: DataFrame, bars: DataFrame) -> DataFrame:
         matched = with_next_bar(picks, bars, spread_by="pick_id")

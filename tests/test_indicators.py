@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.operators import indicators
+from candlemill.operators.bar_numbers import month_masks, months_of_changed, number_bars
 from candlemill.operators.bars import bars_as_of_runs, current_bars
 from candlemill.operators.silver import bars_of_run
 from candlemill.schemas import INDICATORS, PRICE_BARS
@@ -102,17 +103,22 @@ def test_recent_bars_suffice_for_the_newest_indicators(spark, awkward_tables, se
     bars = current_bars(read_table(spark, awkward_tables, "price_bars"))
     last_days = bars.groupBy("ticker").agg(F.max("date").alias("date"))
     expected = indicators.with_indicators(bars, settings).join(last_days, ["ticker", "date"])
-    newest = indicators.newest_indicators(bars, settings)
+    months = indicators.newest_months(months_of_changed(month_masks(bars), last_days), settings)
+    newest = indicators.newest_indicators(number_bars(bars, months), settings)
     assert_same_rows(newest.select("ticker", *INDICATORS), expected.select("ticker", *INDICATORS))
 
 
-def test_a_change_revises_the_bar_before_it_and_all_later_ones(bars_of):
-    lengths = {"LONG": 200, "NEW": 60, "SHORT": 59, "QUIET": 200}
+def test_a_change_revises_the_bar_before_it_and_those_whose_windows_reach_it(bars_of):
+    lengths = {"LONG": 300, "NEW": 60, "SHORT": 59, "QUIET": 200}
     bars = bars_of([bar(n, 10.0 + n % 7, t) for t, days in lengths.items() for n in range(days)])
-    changed = bars_of([bar(150, ticker="LONG"), bar(59, ticker="NEW"), bar(58, ticker="SHORT")])
-    due = (F.col("ticker") == "NEW") | ((F.col("ticker") == "LONG") & (F.col("date") >= day(149)))
-    revised = indicators.revised_features(bars, changed)
-    assert_same_rows(revised, indicators.with_features(bars).where(due))
+    changes = [(151, "LONG"), (149, "LONG"), (59, "NEW"), (58, "SHORT")]
+    changed = bars_of([bar(when, ticker=ticker) for when, ticker in changes])
+    in_reach = (F.col("ticker") == "LONG") & F.col("date").between(day(148), day(201))
+    expected = indicators.with_features(bars).where((F.col("ticker") == "NEW") | in_reach)
+    months = indicators.months_to_revise(months_of_changed(month_masks(bars), changed))
+    revised = indicators.revised_features(number_bars(bars, months))
+    assert_same_rows(revised.select(expected.columns), expected)
+    assert [first.month for first in column(months.where("ticker = 'LONG'"), "month")] == [4, 5, 6, 7]
 
 
 def test_many_runs_at_once_see_what_each_would_see_alone(spark, awkward_tables):
