@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import in_lookback
+from candlemill.functions.dates import FRIDAY, in_lookback
 from candlemill.functions.numeric import with_finite
 from candlemill.operators.versions import latest
 from candlemill.schemas import OHLCV
@@ -39,7 +39,8 @@ def bars_as_of_runs(
     """For each run date ``dt``, the bars of its lookback in the version known at the time.
 
     All runs share one scan. Versions are first reduced to one per bar and earliest run that
-    could see them, and only those are repeated for the later runs, after the last shuffle.
+    could see them. Only those are repeated for the later runs, and then shuffled by run and ticker,
+    which is also what the windows and joins that follow need.
     """
     first, last = min(run_dates), max(run_dates)
     in_reach = in_lookback("date", last, lookback_days + (last - first).days)
@@ -50,9 +51,9 @@ def bars_as_of_runs(
         .transform(latest, ["dt", *BAR_KEY], ["bar_id"])
     )
     known = (
-        versions.repartition("ticker")
-        .withColumn("dt", F.explode(runs_since("dt", run_dates)))
+        versions.withColumn("dt", F.explode(runs_since("dt", run_dates)))
         .where(in_lookback("date", F.col("dt"), lookback_days))
+        .repartition("dt", "ticker")
         .transform(latest, ["dt", *BAR_KEY], ["bar_id"])
     )
     return with_finite(known.drop("bar_id"), *OHLCV)
@@ -102,21 +103,49 @@ def revised_bars(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def gaps_in_history(deliveries: DataFrame) -> DataFrame:
+def market_calendar(deliveries: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The weekdays on which at least ``min_share`` of the active tickers have a bar.
+
+    A ticker is active from its first bar to its last.
+    """
+    history = Window.partitionBy("ticker")
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = F.zeroifnull(F.sum(F.col("starts") - F.col("ends")).over(earlier))
+    return (
+        deliveries.select(*BAR_KEY)
+        .distinct()
+        .withColumn("starts", F.col("date") == F.min("date").over(history))
+        .withColumn("ends", F.col("date") == F.max("date").over(history))
+        .groupBy("date")
+        .agg(F.count("*").alias("bars"), *(F.count_if(n).alias(n) for n in ("starts", "ends")))
+        # One row per day is left, so the calendar bounds this window.
+        .withColumn("active", carried_over + F.col("starts"))
+        .where((F.weekday("date") <= FRIDAY) & (F.col("bars") >= min_share * F.col("active")))
+        .select("date")
+    )
+
+
+def gaps_in_history(deliveries: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Each stretch of trading days that a ticker has no bar for, between two of its bars.
 
-    Indicators count bars, so they silently reach across such gaps. A trading day is a day on
-    which any ticker has a bar.
+    Indicators count bars, so they silently reach across such gaps. The trading days are the
+    ``date`` values of ``calendar``, by default those of :func:`market_calendar`.
     """
+    calendar = market_calendar(deliveries) if calendar is None else calendar
     days = deliveries.select(*BAR_KEY).distinct()
     # One row per day, so the calendar bounds the window and the broadcast.
-    numbered = F.row_number().over(Window.orderBy("date")).cast("long")
-    market = F.broadcast(days.select("date").distinct().withColumn("day_no", numbered))
+    market = (
+        days.select("date", F.lit(0).alias("open"))
+        .unionByName(calendar.select("date", F.lit(1).alias("open")))
+        .groupBy("date")
+        .agg(F.max("open").alias("open"))
+        .withColumn("day_no", F.sum("open").over(Window.orderBy("date")))
+    )
     history = Window.partitionBy("ticker").orderBy("date")
-    steps = days.join(market, "date").select(
+    steps = days.join(F.broadcast(market), "date").select(
         "ticker",
         F.lag("date").over(history).alias("last_seen"),
         F.col("date").alias("resumed"),
-        (F.col("day_no") - F.lag("day_no").over(history) - 1).alias("missing_days"),
+        (F.col("day_no") - F.col("open") - F.lag("day_no").over(history)).alias("missing_days"),
     )
     return steps.where(F.col("missing_days") > 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +16,8 @@ from candlemill.schemas import COMPANY
 from candlemill.settings import DEFAULTS, Settings
 
 RUN_TICKER = ("dt", "ticker")
+# Members are hashed into at most this many numbers, which bounds their broadcast.
+MEMBER_SLOTS = 1 << 22
 
 
 def bars_of_run(
@@ -27,12 +29,25 @@ def bars_of_run(
     return current_bars(known, version).withColumn("dt", F.lit(run_date))
 
 
-def bars_in_universe(bars: DataFrame, universe: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Each run's bars of its own universe. A run whose universe is empty keeps all its bars."""
-    kept = _join_own_run(bars, universe, "left_semi")
+def bars_in_universe(
+    versions: DataFrame,
+    to_bars: Callable[[DataFrame], DataFrame],
+    universe: DataFrame,
+    run_dates: Sequence[date],
+) -> DataFrame:
+    """Each run's bars of its own universe. A run whose universe is empty keeps all its bars.
+
+    ``to_bars`` turns delivered versions into the bars of each ``dt``. Nearly all versions of other
+    tickers are dropped before that, by the hash of the ticker, and so are never shuffled.
+    """
     if unscreened := sorted(set(run_dates) - set(run_dates_of(universe))):
+        bars = to_bars(versions)
+        kept = bars.join(universe, list(RUN_TICKER), "left_semi")
         return kept.unionByName(bars.where(F.col("dt").isin(unscreened)))
-    return kept
+    slot = F.pmod(F.hash("ticker"), F.lit(MEMBER_SLOTS))
+    taken = F.broadcast(universe.select(slot.alias("_slot")).distinct())
+    likely = versions.join(taken, slot == F.col("_slot"), "left_semi")
+    return to_bars(likely).join(universe, list(RUN_TICKER), "left_semi")
 
 
 def silver_rows(
@@ -48,7 +63,10 @@ def silver_rows(
     features = with_features(bars, settings.features, RUN_TICKER)
     if census:
         features = features.observe(census, *_census_counts(settings))
-    return _join_own_run(usable_rows(features, settings.features), universe, "left")
+    # An imported universe may list a ticker twice.
+    companies = universe.groupBy(*RUN_TICKER).agg(F.max(F.struct(*COMPANY)).alias("company"))
+    companies = companies.select(*RUN_TICKER, "company.*")
+    return usable_rows(features, settings.features).join(companies, list(RUN_TICKER), "left")
 
 
 def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,13 +74,6 @@ def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_history_length(bars, RUN_TICKER).select(_census_counts(settings))
 
 
-def _join_own_run(rows: DataFrame, universe: DataFrame, how: str) -> DataFrame:
-    """Match on run and ticker with only the ticker as join key, by which rows are partitioned."""
-    members = universe.select(*RUN_TICKER, *COMPANY).toDF("_run", "_member", *COMPANY)
-    same = (F.col("ticker") == F.col("_member")) & (F.datediff("dt", "_run") == 0)
-    return rows.join(members, same, how).drop("_run", "_member")
-
-
 def _census_counts(settings: Settings) -> list[Column]:
     length = F.when(F.col("bar_no") == 1, F.col("bars"))
     too_short = length < settings.features.min_bars

@@ -50,10 +50,16 @@ def download_plan(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def retry_plan(outcomes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each run's undelivered tickers cut into new requests, those tried least often first."""
+    """Each run's undelivered tickers cut into new requests, those tried least often first.
+
+    A ticker that has used up its attempts is listed as ``exhausted``, without a ``batch_no``.
+    """
     undelivered = outcomes.where(F.col("outcome") != "delivered")
     due = undelivered.select("dt", "ticker", "outcome", "attempts")
-    return in_batches(due, "dt", ["attempts", "ticker"], settings.download.batch_size)
+    exhausted = F.col("attempts") >= settings.download.max_attempts
+    return in_batches(due, "dt", ["attempts", "ticker"], settings.download.batch_size).withColumns(
+        {"batch_no": F.when(~exhausted, F.col("batch_no")), "exhausted": exhausted}
+    )
 
 
 def list_funnel(entries: DataFrame, histories: DataFrame, universe: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.frames import materialize
 from candlemill.operators.quality import check_prices
 from candlemill.plans.running import fail_as_empty, log_checks, log_tickers, side_by_side
 from candlemill.plans.tickers import run_enrichment
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import FAILED_DOWNLOADS, PRICES
 from candlemill.sources.lake import Lake
-from candlemill.sources.quotes import download_outcomes, flatten_quotes
+from candlemill.sources.quotes import download_outcomes, flatten_quotes, parse_headers
 
 
 class Reuse(Enum):
@@ -37,30 +38,33 @@ def run_bronze(
     """Write, enrich and check the bars of the given runs, all in the same passes.
 
     Tickers that were requested but not delivered are listed in ``audit/failed_downloads``.
-    Runs without any bar write nothing, and raise ``EmptyRun`` once the others are done.
+    Runs without any bar write nothing. Once the others are done they raise ``EmptyRun``, which
+    carries their undelivered tickers.
     """
+    headers = materialize(parse_headers(_of_runs(responses, run_dates)))
     written = lake.partitions(PRICES, run_dates) if reuse is Reuse.PRICES_AND_UNIVERSE else []
     if due := sorted(set(run_dates) - set(written)):
-        written += lake.write(PRICES, flatten_quotes(responses.where(F.col("dt").isin(due))))
+        bars = flatten_quotes(_of_runs(responses, due), _of_runs(headers, due))
+        written += lake.write(PRICES, bars)
+    undelivered = download_outcomes(responses, headers).where(F.col("outcome") != "delivered")
     if written:
         prices, rebuild = lake.read(PRICES, written), reuse is Reuse.NOTHING
         side_by_side(
             lake.spark,
             lambda: run_enrichment(lake, prices, profiles, written, settings, rebuild),
             lambda: log_checks(PRICES, check_prices(prices, ["dt"])),
-            lambda: _list_failed_downloads(lake, responses, written),
+            lambda: _list_failed_downloads(lake, undelivered, written),
         )
     if empty := sorted(set(run_dates) - set(written)):
-        log_tickers(_undelivered(responses, empty), "undelivered tickers")
-        fail_as_empty(PRICES, empty)
+        log_tickers(_of_runs(undelivered, empty), "undelivered tickers", "the run's error")
+        fail_as_empty(PRICES, empty, _of_runs(undelivered, empty))
 
 
-def _undelivered(responses: DataFrame, run_dates: list[date]) -> DataFrame:
-    outcomes = download_outcomes(responses.where(F.col("dt").isin(run_dates)))
-    return outcomes.where(F.col("outcome") != "delivered")
+def _of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    return rows.where(F.col("dt").isin(list(run_dates)))
 
 
-def _list_failed_downloads(lake: Lake, responses: DataFrame, run_dates: list[date]) -> None:
-    listed = lake.replace(FAILED_DOWNLOADS, _undelivered(responses, run_dates), run_dates)
-    finding = f"undelivered tickers, all listed in {lake.path(FAILED_DOWNLOADS)}"
-    log_tickers(lake.read(FAILED_DOWNLOADS, listed), finding)
+def _list_failed_downloads(lake: Lake, undelivered: DataFrame, run_dates: list[date]) -> None:
+    listed = lake.replace(FAILED_DOWNLOADS, _of_runs(undelivered, run_dates), run_dates)
+    stored = lake.read(FAILED_DOWNLOADS, listed)
+    log_tickers(stored, "undelivered tickers", lake.path(FAILED_DOWNLOADS))

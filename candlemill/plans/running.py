@@ -22,14 +22,25 @@ NAMES_IN_LOG = 20
 
 
 class EmptyRun(RuntimeError):
-    """A step had no rows to write, so the run failed and the step left the lake as it was."""
+    """A step had no rows to write, so the run failed and the step left the lake as it was.
 
+    After a failed download, ``undelivered`` lists every ticker that was asked for, and its fate.
+    """
 
-def fail_as_empty(dataset: Dataset, run_dates: Iterable[date]) -> NoReturn:
+    def __init__(
+        self, dataset: Dataset, run_dates: Iterable[date], undelivered: DataFrame | None = None
+    ) -> None:
+        self.dataset, self.run_dates, self.undelivered = dataset, sorted(run_dates), undelivered
+        super().__init__(f"no rows for {dataset.key} on {', '.join(map(str, self.run_dates))}")
+
+
+def fail_as_empty(
+    dataset: Dataset, run_dates: Iterable[date], undelivered: DataFrame | None = None
+) -> NoReturn:
     """Report that runs had no rows for a dataset, and raise :class:`EmptyRun`."""
-    message = f"no rows for {dataset.key} on {', '.join(map(str, sorted(run_dates)))}"
-    log.error("run failed: %s", message)
-    raise EmptyRun(message)
+    failure = EmptyRun(dataset, run_dates, undelivered)
+    log.error("run failed: %s", failure)
+    raise failure
 
 
 def require_rows(dataset: Dataset, run_dates: Iterable[date], written: Iterable[date]) -> None:
@@ -50,12 +61,13 @@ def log_checks(dataset: Dataset, report: DataFrame) -> list[Row]:
     return findings
 
 
-def log_tickers(rows: DataFrame, finding: str) -> None:
-    """Warn about the tickers of a listing, if it has any, naming as many as suit a log line."""
-    first = rows.select("dt", "ticker").orderBy("dt", "ticker").take(NAMES_IN_LOG + 1)
+def log_tickers(rows: DataFrame, finding: str, full_list: str) -> None:
+    """Warn of how many tickers a listing has, if any, where it is, and how it begins."""
+    first = rows.select("dt", "ticker").orderBy("dt", "ticker").take(NAMES_IN_LOG)
     if first:
-        names = ", ".join(f"{row.ticker} ({row.dt})" for row in first[:NAMES_IN_LOG])
-        log.warning("%s: %s%s", finding, names, " and more" if len(first) > NAMES_IN_LOG else "")
+        total = len(first) if len(first) < NAMES_IN_LOG else rows.count()
+        names = ", ".join(f"{row.ticker} ({row.dt})" for row in first)
+        log.warning("%d %s, all listed in %s, beginning with %s", total, finding, full_list, names)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
@@ -29,11 +30,12 @@ def run_silver(
     The bars are the run's own download in ``bronze/prices``, unless ``deliveries`` gives a
     feed's versions of them. The universe is the run's partition of ``bronze/tickers``.
     """
-    if deliveries is None:
-        bars = silver.bars_of_run(lake.read(PRICES, [run_date]), run_date, settings, "row_no")
-    else:
-        bars = silver.bars_of_run(deliveries, run_date, settings)
-    _publish(lake, bars, lake.read(TICKERS, [run_date]), [run_date], settings)
+    version = "row_no" if deliveries is None else "bar_id"
+    versions = lake.read(PRICES, [run_date]) if deliveries is None else deliveries
+    to_bars = partial(silver.bars_of_run, run_date=run_date, settings=settings, version=version)
+    universe = lake.read(TICKERS, [run_date])
+    bars = silver.bars_in_universe(versions, to_bars, universe, [run_date])
+    _publish(lake, bars, universe, [run_date], settings)
 
 
 def run_backfill(
@@ -49,9 +51,12 @@ def run_backfill(
     """
     run_dates = sorted(set(run_dates))
     if run_dates:
-        bars = bars_as_of_runs(deliveries, run_dates, settings.download.lookback_days)
-        universe = members(profiles_as_of_runs(deliveries, profiles, run_dates), settings.universe)
-        _publish(lake, bars, materialize(universe), run_dates, settings)
+        lookback = settings.download.lookback_days
+        to_bars = partial(bars_as_of_runs, run_dates=run_dates, lookback_days=lookback)
+        known = profiles_as_of_runs(deliveries, profiles, run_dates)
+        universe = materialize(members(known, settings.universe))
+        bars = silver.bars_in_universe(deliveries, to_bars, universe, run_dates)
+        _publish(lake, bars, universe, run_dates, settings)
 
 
 def check_silver(lake: Lake, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> None:
@@ -70,14 +75,12 @@ def list_short_histories(
     """Write the tickers with too few feature rows to ``audit/short_histories``."""
     offenders = short_histories(features, settings.features.min_bars)
     listed = lake.replace(SHORT_HISTORIES, offenders, run_dates)
-    finding = f"short histories, all listed in {lake.path(SHORT_HISTORIES)}"
-    log_tickers(lake.read(SHORT_HISTORIES, listed), finding)
+    log_tickers(lake.read(SHORT_HISTORIES, listed), "short histories", lake.path(SHORT_HISTORIES))
 
 
 def _publish(
     lake: Lake, bars: DataFrame, universe: DataFrame, run_dates: list[date], settings: Settings
 ) -> None:
-    bars = silver.bars_in_universe(bars, universe, run_dates)
     census = Observation()
     written = lake.write(FEATURES, silver.silver_rows(bars, universe, settings, census))
     # Spark discards the observations of a plan that turns out to be empty.

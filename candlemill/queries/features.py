@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,8 @@ def newest_silver_rows(spark: SparkSession, tables: str) -> DataFrame:
     deliveries = read_table(spark, tables, "price_bars")
     run_date = newest_run_date(deliveries)
     universe = priced_universe(spark, tables).withColumn("dt", F.lit(run_date))
-    bars = silver.bars_in_universe(silver.bars_of_run(deliveries, run_date), universe, [run_date])
+    to_bars = partial(silver.bars_of_run, run_date=run_date)
+    bars = silver.bars_in_universe(deliveries, to_bars, universe, [run_date])
     return silver.silver_rows(bars, universe)
 
 

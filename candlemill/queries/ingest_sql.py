@@ -63,7 +63,8 @@ LEFT JOIN layouts ON layouts.dt = r.dt AND layouts.ticker = r.ticker
 
 DOWNLOAD_RETRY_PLAN = f"""
 SELECT dt, ticker, outcome, attempts, row_number() OVER w AS position,
-    (row_number() OVER w + 49) // 50 AS batch_no
+    CASE WHEN attempts < 3 THEN (row_number() OVER w + 49) // 50 END AS batch_no,
+    attempts >= 3 AS exhausted
 FROM ({DOWNLOAD_COVERAGE}) WHERE outcome <> 'delivered'
 WINDOW w AS (PARTITION BY dt ORDER BY attempts, ticker)
 """
@@ -90,7 +91,12 @@ HAVING count(DISTINCT [open, high, low, close, volume]) > 1
 """
 
 MISSING_TRADING_DAYS = """
-WITH market AS (SELECT DISTINCT date FROM price_bars),
+WITH spans AS (SELECT min(date) AS since, max(date) AS till FROM price_bars GROUP BY ticker),
+days AS (SELECT date, count(DISTINCT ticker) AS tickers FROM price_bars GROUP BY date),
+market AS (
+    SELECT date FROM days WHERE isodow(date) <= 5
+        AND 2 * tickers >= (SELECT count(*) FROM spans WHERE date BETWEEN since AND till)
+),
 steps AS (
     SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS last_seen, date AS resumed
     FROM price_bars GROUP BY ticker, date

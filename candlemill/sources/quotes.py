@@ -15,15 +15,32 @@ from candlemill.functions.numeric import finite
 from candlemill.schemas import OHLCV
 
 
-def flatten_quotes(responses: DataFrame) -> DataFrame:
+def parse_headers(responses: DataFrame) -> DataFrame:
+    """One row per response and ticker: its columns' ``positions``, and the ``outcome`` of the try.
+
+    A job that needs both bars and outcomes can store this once and pass it to each.
+    """
+    outcome = (
+        F.when(~F.col("has_days"), "empty")
+        .when(~F.col("has_columns"), "absent")
+        .when(F.array_min("positions") == 0, "incomplete")
+        .otherwise("delivered")
+    )
+    return _requested_tickers(responses).select(
+        "dt", "ticker", "response_id", "failed", "positions", outcome.alias("outcome")
+    )
+
+
+def flatten_quotes(responses: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One bar per run date, ticker and day row of the ticker's first successful answer.
 
     Tickers that lack a field and day rows without a valid date are skipped. A batch pads each
     ticker to the days of the others, so rows without any value are dropped there; a request
     for one ticker has no padding and keeps them.
     """
+    headers = parse_headers(responses) if headers is None else headers
     first_answers = (
-        _requested_tickers(responses.where(F.col("error_text").isNull()))
+        headers.where(~F.col("failed"))
         .groupBy("dt", "ticker")
         .agg(F.min(F.struct("response_id", "positions")).alias("answer"))
         .select("ticker", "answer.*")
@@ -55,23 +72,14 @@ def flatten_quotes(responses: DataFrame) -> DataFrame:
     )
 
 
-def download_outcomes(responses: DataFrame) -> DataFrame:
+def download_outcomes(responses: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per run date and requested ticker: its tries, and whether the answer was of use.
 
     ``outcome`` is 'failed' (no answer), 'empty' (no days), 'absent' (no columns for the
     ticker), 'incomplete' (a field is missing) or 'delivered'.
     """
-    outcome = (
-        F.when(~F.col("has_days"), "empty")
-        .when(~F.col("has_columns"), "absent")
-        .when(F.array_min("positions") == 0, "incomplete")
-        .otherwise("delivered")
-    )
-    tries = (
-        _requested_tickers(responses)
-        .select("dt", "ticker", "response_id", "failed", outcome.alias("outcome"))
-        .distinct()
-    )
+    headers = parse_headers(responses) if headers is None else headers
+    tries = headers.drop("positions").distinct()
     first_outcome = F.min_by("outcome", F.when(~F.col("failed"), F.col("response_id")))
     return tries.groupBy("dt", "ticker").agg(
         F.count("*").alias("attempts"),

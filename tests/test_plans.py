@@ -1,18 +1,22 @@
 """The physical plans have the shapes that large and skewed data needs."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.frames import materialize, shared_folder
-from candlemill.operators.bars import current_bars
+from candlemill.operators import silver
+from candlemill.operators.bars import bars_as_of_runs, current_bars
+from candlemill.operators.hot_keys import with_group_values
 from candlemill.operators.indicators import labelled_features
+from candlemill.operators.next_bar import with_next_bar
 from candlemill.queries import features, ingest, picks, quality, reports, universe
 from candlemill.sources.datasets import DELIVERIES
 from candlemill.sources.tables import read_table
-from tests.building import bar
+from tests.building import bar, day
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -81,6 +85,36 @@ def test_growing_tables_are_never_broadcast_or_paired(spark, sample_tables, plan
     assert not [step for step in steps if re.search("Broadcast|Cartesian|Python|Arrow", step)]
 
 
+def test_a_backfill_screens_before_shuffling_and_joins_by_run(spark, sample_tables, plan_of):
+    run_dates = [day(170), day(180)]
+    profiles = read_table(spark, sample_tables, "ticker_profiles")
+    members = materialize(profiles.withColumn("dt", F.explode(F.lit(run_dates))))
+    to_bars = partial(bars_as_of_runs, run_dates=run_dates, lookback_days=180)
+    deliveries = read_table(spark, sample_tables, "price_bars")
+    bars = silver.bars_in_universe(deliveries, to_bars, members, run_dates)
+    plan = plan_of(silver.silver_rows(bars, members))
+    assert len(re.findall(r"Left keys \[2\]: \[dt#\d+, ticker#\d+\]", plan)) == 2
+    after_screening = nodes(plan)[nodes(plan).index("BroadcastHashJoin") :]
+    assert after_screening[: after_screening.index("Generate")].count("Exchange") == 1
+
+
+def test_full_ranks_read_their_slices_twice(spark, sample_tables, plan_of):
+    steps = nodes(plan_of(picks.rank_scores(spark, sample_tables)))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (2, 3)
+
+
+def test_a_key_that_holds_every_row_is_joined_by_many_tasks(spark, sample_tables):
+    hot = {"ticker": F.expr("if(id < 0, 'BBB', 'AAA')"), "as_of_date": F.lit(day(0))}
+    events = spark.range(8000).withColumns(hot)
+    joins = (
+        with_next_bar(events, current_bars(read_table(spark, sample_tables, "price_bars")), "id"),
+        with_group_values(events, ["ticker"], ["id"], {"first": F.min("id")}),
+    )
+    for joined in joins:
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+
+
 def test_one_large_run_date_is_written_by_several_tasks(spark, lake):
     rows = spark.range(50_000, numPartitions=8).withColumns(
         {name: F.lit(value) for name, value in bar(0).items()} | {"close": F.rand(1)}
