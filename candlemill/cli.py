@@ -15,10 +15,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.plans import importing
 from candlemill.plans.bronze import run_bronze
-from candlemill.plans.daily import RUN_DATASETS, run_day, run_summary
+from candlemill.plans.daily import run_day, run_summary
 from candlemill.plans.gold import run_gold
-from candlemill.plans.importing import import_dataset
 from candlemill.plans.publishing import GOLD_DATASETS, export_csv, register_tables
 from candlemill.plans.reporting import run_reports
 from candlemill.plans.running import EmptyRun
@@ -42,7 +42,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("candlemill").setLevel(args.log_level)
     try:
         args.job(Lake(spark or build_session(), args.lake), args)
-    except EmptyRun:
+    except EmptyRun as failure:
+        if failure.undelivered is not None and args.failures:
+            failure.undelivered.write.parquet(args.failures, mode="append")
+            log.info("undelivered tickers added to %s", args.failures)
         return 1
     except Exception:
         log.exception("run failed")
@@ -95,7 +98,7 @@ def reports(lake: Lake, args: Arguments) -> None:
 
 def register(lake: Lake, args: Arguments) -> None:
     """Create or update the SQL tables of the silver and gold layers."""
-    register_tables(lake, args.database)
+    register_tables(lake, args.database, adopt=args.adopt)
 
 
 def export(lake: Lake, _args: Arguments) -> None:
@@ -104,10 +107,15 @@ def export(lake: Lake, _args: Arguments) -> None:
 
 
 def import_lake(lake: Lake, args: Arguments) -> None:
-    """Copy the datasets of a lake that another tool wrote."""
-    for dataset in RUN_DATASETS:
-        run_dates = import_dataset(lake, Lake(lake.spark, args.source), dataset, args.files)
-        log.info("%s: %d partitions imported", dataset.key, len(run_dates))
+    """Copy the new partitions of a lake that another tool writes, and register the SQL tables."""
+    source = Lake(lake.spark, args.source)
+    try:
+        if args.rebuild:
+            importing.take_over(lake, source, args.settings, args.refresh)
+        else:
+            importing.import_lake(lake, source, args.refresh)
+    finally:
+        register_tables(lake, args.database)
 
 
 def stream(lake: Lake, args: Arguments) -> None:
@@ -145,6 +153,7 @@ def _settings(path: str) -> Settings:
 
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    flag = {"action": "store_true"}
     options = {
         "--lake": {"required": True, "help": "root of the lake, a path or URI"},
         "--settings": {"type": _settings, "default": DEFAULTS, "help": "TOML or JSON file"},
@@ -153,26 +162,29 @@ def _parser() -> argparse.ArgumentParser:
         "--run-date": {**day, "default": date.today(), "help": "default: today"},
         "--run-dates": {**day, "nargs": "+", "required": True},
         "--as-of": {**day, "help": "day to score; default: the last one with features"},
-        "--resume": {"action": "store_true", "help": "keep prices and features that are complete"},
+        "--resume": {**flag, "help": "keep prices and features that are complete"},
         "--database": {"default": "candlemill"},
         "--source": {"required": True, "help": "root of the other lake"},
-        "--files": {"default": "*.parquet", "help": "which files of a partition to take"},
+        "--refresh": {**flag, "help": "also import the partitions that the lake already has"},
+        "--rebuild": {**flag, "help": "then run silver and gold on the newest bronze partition"},
+        "--adopt": {**flag, "help": "include partitions that other Spark jobs have added"},
+        "--failures": {"help": "folder for the undelivered tickers of a run without any bar"},
         "name": {"choices": sorted(STREAM_JOBS)},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int},
         "query": {"type": _query, "help": "module and name, such as picks.rank_scores"},
     }
     jobs: dict[Callable[[Lake, Arguments], None], list[str]] = {
-        daily: ["--tables", "--run-date", "--resume"],
-        bronze: ["--tables", "--run-date"],
+        daily: ["--tables", "--run-date", "--resume", "--failures"],
+        bronze: ["--tables", "--run-date", "--failures"],
         silver: ["--run-date"],
         silver_from_feed: ["--tables", "--run-date"],
         backfill: ["--tables", "--run-dates"],
         gold: ["--run-date", "--as-of"],
         reports: ["--run-date"],
-        register: ["--database"],
+        register: ["--database", "--adopt"],
         export: [],
-        import_lake: ["--source", "--files"],
+        import_lake: ["--source", "--refresh", "--rebuild", "--database"],
         stream: ["name", "--tables", "--every", "--files-per-batch"],
         query: ["query", "--tables", "--run-date"],
     }

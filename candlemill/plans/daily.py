@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from candlemill.model.backtest import backtest_totals
 from candlemill.plans.bronze import Reuse, run_bronze
 from candlemill.plans.gold import run_gold
+from candlemill.plans.publishing import GOLD_DATASETS
+from candlemill.plans.running import EmptyRun
 from candlemill.plans.silver import check_silver, run_silver
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources import datasets
@@ -25,6 +29,21 @@ RUN_DATASETS = (
     datasets.MODEL_METRICS,
 )
 
+# All that a run writes, layer by layer. Each layer begins with the dataset it cannot do without.
+_WRITTEN_IN_ORDER = (
+    datasets.PRICES,
+    datasets.RAW_TICKERS,
+    datasets.TICKERS,
+    datasets.FAILED_DOWNLOADS,
+    datasets.UNIVERSE_FUNNEL,
+    datasets.SECTOR_COUNTS,
+    datasets.FEATURES,
+    datasets.SHORT_HISTORIES,
+    *GOLD_DATASETS,
+    *(dataset.csv_copy for dataset in GOLD_DATASETS),
+    datasets.MODELS,
+)
+
 
 def run_day(
     lake: Lake,
@@ -51,6 +70,26 @@ def run_day(
     run_gold(lake, run_date, settings)
 
 
+def rebuild_days(
+    lake: Lake,
+    responses: DataFrame,
+    profiles: DataFrame,
+    run_dates: Sequence[date],
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Make run dates look as if they had been run for the first time, on these inputs.
+
+    A layer that comes out empty is logged rather than raised. What an earlier run left in it and
+    in the layers after it is withdrawn.
+    """
+    with _withdrawing_if_empty(lake):
+        run_bronze(lake, responses, profiles, run_dates, settings, Reuse.NOTHING)
+    for source, job in ((datasets.PRICES, run_silver), (datasets.FEATURES, run_gold)):
+        for run_date in lake.partitions(source, run_dates):
+            with _withdrawing_if_empty(lake):
+                job(lake, run_date, settings)
+
+
 def run_summary(lake: Lake, run_date: date) -> DataFrame:
     """One row of counts, backtest means and picks, read from the lake; none for a failed run."""
 
@@ -86,3 +125,12 @@ def dataset_sizes(lake: Lake) -> DataFrame:
         for dataset in RUN_DATASETS
     )
     return reduce(DataFrame.unionByName, sizes)
+
+
+@contextmanager
+def _withdrawing_if_empty(lake: Lake) -> Iterator[None]:
+    try:
+        yield
+    except EmptyRun as failure:
+        for dataset in _WRITTEN_IN_ORDER[_WRITTEN_IN_ORDER.index(failure.dataset) :]:
+            lake.withdraw(dataset, failure.run_dates)

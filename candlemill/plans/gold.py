@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.model.backtest import backtest_metrics, backtest_totals
 from candlemill.model.fitted import Model
 from candlemill.model.folds import LabelledHistory
@@ -33,7 +35,7 @@ def run_gold(
 
     The features are the run's silver partition unless given. The day scored is ``as_of_date``
     if it has rows, else the last one. Its model is fitted in the same passes as those of the
-    backtest. If there is no model, nothing is written and ``EmptyRun`` is raised.
+    backtest. If there is no model or its fit failed, nothing is written and ``EmptyRun`` is raised.
     """
     if features is None:
         history = LabelledHistory(lake.read(FEATURES, [run_date]), settings.model, stored=True)
@@ -45,7 +47,9 @@ def run_gold(
     log.info("%s training on %d rows, %d positive", run_date, fold.train_rows, fold.positives)
 
     models = fit_folds(history, [fold, *history.backtest_folds])
-    model = next(model for model in models if model.as_of_date == fold.as_of_date)
+    model = next((model for model in models if model.as_of_date == fold.as_of_date), None)
+    if model is None:
+        fail_as_empty(PICKS, [run_date])
 
     def of_run(rows: DataFrame) -> DataFrame:
         return rows.withColumn("dt", F.lit(run_date))
@@ -73,23 +77,21 @@ def log_backtest(metrics: DataFrame) -> None:
 
 def _publish_scores(lake: Lake, predictions: DataFrame, settings: Settings) -> None:
     stored = lake.read(ALL_PREDICTIONS, lake.write(ALL_PREDICTIONS, predictions))
-    picks = stored.where("is_pick")
+    # A run's picks number at most top_k or the sum of the quotas.
+    rows = sorted(map(Row.asDict, stored.where("is_pick").collect()), key=itemgetter("rank"))
+    line = itemgetter("dt", "rank", "ticker", "predicted_probability", "last_close", "sector")
+    for pick in rows:
+        log.info("%s pick %d: %s, probability %.3f, last close %s, %s", *line(pick))
+    picks = literal_frame(lake.spark, rows, PICKS.schema).coalesce(1)
     side_by_side(
         lake.spark,
         lambda: lake.write(ALL_PREDICTIONS.csv_copy, stored),
         lambda: lake.write(PICKS, picks),
         lambda: lake.write(PICKS.csv_copy, picks),
         lambda: log_checks(PICKS, check_picks(picks, ["dt"], settings.picks.top_k)),
-        lambda: _log_picks(picks),
     )
 
 
-def _log_picks(picks: DataFrame) -> None:
-    lines = picks.select("dt", "rank", "ticker", "predicted_probability", "last_close", "sector")
-    for pick in sorted(lines.collect()):
-        log.info("%s pick %d: %s, probability %.3f, last close %s, %s", *pick)
-
-
 def _publish_metrics(lake: Lake, metrics: DataFrame, run_date: date) -> None:
     has_rows = lake.replace(MODEL_METRICS, metrics, [run_date])
     stored = lake.read(MODEL_METRICS, [run_date])

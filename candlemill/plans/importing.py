@@ -1,38 +1,176 @@
-"""Moving a lake that pandas or another tool wrote into the declared schemas, once."""
+"""Taking over a lake that pandas or another tool writes, and following it as it grows.
+
+The other lake has the same folders, but no completion markers, and its partitions may disagree on
+columns and types: dates can be text and volumes whole numbers. It is only ever read.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from candlemill.functions.numeric import nan_to_null
-from candlemill.schemas import DOUBLE
+from candlemill.functions.numeric import finite
+from candlemill.plans.gold import run_gold
+from candlemill.plans.running import side_by_side
+from candlemill.plans.silver import run_silver
+from candlemill.schemas import DATE
+from candlemill.settings import DEFAULTS, Settings
+from candlemill.sources import datasets
 from candlemill.sources.datasets import Dataset
+from candlemill.sources.files import Files, for_each
 from candlemill.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
+# The datasets that are imported, each with the column whose mean sums it up.
+IMPORTED = {
+    datasets.PRICES: "close",
+    datasets.RAW_TICKERS: None,
+    datasets.TICKERS: None,
+    datasets.FEATURES: "close",
+    datasets.PICKS: "predicted_probability",
+    datasets.ALL_PREDICTIONS: "predicted_probability",
+    datasets.MODEL_METRICS: "positive_rate",
+}
+
+# A single-machine writer keeps a partition in one file, and some datasets in the folder of another.
+MAIN_FILE = "data.parquet"
+SIDE_FILES = {
+    datasets.RAW_TICKERS: (datasets.TICKERS, "raw_metadata.parquet"),
+    datasets.ALL_PREDICTIONS: (datasets.PICKS, "all_predictions.parquet"),
+}
+
 
-def import_dataset(
-    lake: Lake, source: Lake, dataset: Dataset, file_pattern: str = "*.parquet"
-) -> list[date]:
-    """Copy all partitions of a dataset from the same folders of another lake; return their dates.
+@dataclass(frozen=True)
+class ImportReport:
+    """The run dates that an import added to each dataset, and the data it had no use for."""
 
-    The source needs no completion markers and is left as it is. Its partitions may disagree on
-    columns and types: dates can be text, volumes whole numbers, and missing values NaN.
+    imported: Mapping[Dataset, list[date]]
+    skipped: list[str]
+
+
+def import_lake(lake: Lake, source: Lake, refresh: bool = False) -> ImportReport:
+    """Copy the partitions that the lake lacks, or with ``refresh`` all of them.
+
+    A partition that a job has rebuilt since an earlier import thus stays. Every file or folder of
+    the source that holds data and belongs to no dataset is reported.
     """
-    parts = []
-    for run_date in source.folder_dates(dataset):
-        if files := source.files_in(dataset, run_date, file_pattern):
-            rows = lake.spark.read.parquet(*files, mergeSchema=True)
-            rows = rows.withColumn("dt", F.lit(run_date))
-            present = {name.lower() for name in rows.columns}
-            parts.append(rows.select([_conformed(field, present) for field in dataset.schema]))
-    return lake.write(dataset, reduce(DataFrame.union, parts)) if parts else []
-
-
-def _conformed(field: StructField, present: set[str]) -> Column:
-    value = (F.col(field.name) if field.name in present else F.lit(None)).try_cast(field.dataType)
-    return (nan_to_null(value) if field.dataType == DOUBLE else value).alias(field.name)
+    store = Files(lake.spark, source.root)
+    if not store.exists(source.root):
+        raise FileNotFoundError(source.root)
+    files = {dataset: _files_of(source, dataset) for dataset in IMPORTED}
+    imported = {}
+
+    def copy(dataset: Dataset) -> None:
+        present = [] if refresh else lake.partitions(dataset)
+        due = {day: paths for day, paths in files[dataset].items() if day not in present}
+        imported[dataset] = _copy_partitions(lake, dataset, due)
+        log.info("%s: %d partitions imported", dataset.key, len(imported[dataset]))
+
+    side_by_side(lake.spark, *(partial(copy, dataset) for dataset in IMPORTED))
+    used = {path for partitions in files.values() for path in chain(*partitions.values())}
+    skipped = list(_unused(store, source.root, used))
+    for path in skipped:
+        log.warning("%s holds data but was not imported", path)
+    return ImportReport(imported, skipped)
+
+
+def take_over(
+    lake: Lake, source: Lake, settings: Settings = DEFAULTS, refresh: bool = False
+) -> None:
+    """Import, then run the silver and gold jobs on the newest bronze partition, if there is one."""
+    import_lake(lake, source, refresh)
+    for run_date in lake.partitions(datasets.PRICES)[-1:]:
+        run_silver(lake, run_date, settings)
+        run_gold(lake, run_date, settings)
+
+
+def control_totals(lake: Lake) -> DataFrame:
+    """Rows, tickers and a mean per imported dataset and run date, to reconcile with the source."""
+
+    def totals(dataset: Dataset, measure: str | None) -> DataFrame:
+        tickers = F.count_distinct("ticker") if "ticker" in dataset.schema.names else F.lit(0)
+        mean = F.avg(finite(measure)) if measure else F.lit(None)
+        return (
+            lake.read(dataset)
+            .groupBy(F.lit(dataset.key).alias("dataset"), "dt")
+            .agg(
+                F.count("*").alias("row_count"),
+                tickers.cast("long").alias("tickers"),
+                mean.cast("double").alias("mean_value"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, (totals(*item) for item in IMPORTED.items()))
+
+
+def _files_of(source: Lake, dataset: Dataset) -> dict[date, list[str]]:
+    """The Parquet files that hold each run date of a dataset. A folder of its own comes first."""
+
+    def listed(folder_of: Dataset) -> Iterator[tuple[date, str, list[str]]]:
+        for day in sorted(source.folder_dates(folder_of)):
+            if not source.is_hidden_on_purpose(folder_of, day):
+                yield day, source.path(folder_of, day), source.file_names(folder_of, day)
+
+    found = {}
+    if dataset in SIDE_FILES:
+        host, name = SIDE_FILES[dataset]
+        found = {day: [f"{folder}/{name}"] for day, folder, names in listed(host) if name in names}
+    side_names = {name for _, name in SIDE_FILES.values()}
+    for day, folder, names in listed(dataset):
+        parts = [name for name in names if name.endswith(".parquet") and name not in side_names]
+        if chosen := [MAIN_FILE] if MAIN_FILE in parts else parts:
+            found[day] = [f"{folder}/{name}" for name in chosen]
+    return found
+
+
+def _unused(files: Files, folder: str, used: set[str]) -> Iterator[str]:
+    """Whatever holds data below a folder and is not among ``used``, by its highest path."""
+    for entry in files.data_entries(folder):
+        path = f"{folder}/{entry.name}"
+        if entry.is_folder and (inside := {file for file in used if file.startswith(f"{path}/")}):
+            yield from _unused(files, path, inside)
+        elif path not in used and files.size(path):
+            yield path
+
+
+def _copy_partitions(lake: Lake, dataset: Dataset, files: Mapping[date, list[str]]) -> list[date]:
+    """Write all partitions that share a layout in one job, however many there are."""
+
+    def layout_of(paths: list[str]) -> StructType:
+        return lake.spark.read.parquet(*paths, mergeSchema=True).drop("dt").schema
+
+    groups = defaultdict(list)
+    for layout, paths in zip(for_each(layout_of, list(files.values())), files.values()):
+        groups[layout] += paths
+    written = []
+    for layout, paths in groups.items():
+        rows = _conformed(lake.spark.read.schema(layout).parquet(*paths), dataset)
+        written += lake.write(dataset.with_schema(rows.schema), rows)
+    return sorted(written)
+
+
+def _conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The declared columns in their types, followed by any others as they are."""
+    present = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
+    derived = {
+        "dt": F.regexp_extract("_metadata.file_path", r"/dt=([\d-]+)/[^/]+$", 1).cast(DATE),
+        # Of two bars for the same day, the later one in the file counts.
+        "row_no": F.col("_metadata.row_index"),
+    }
+
+    def declared(field: StructField) -> Column:
+        value = present.pop(field.name, derived.get(field.name, F.lit(None)))
+        return value.try_cast(field.dataType).alias(field.name)
+
+    columns = [declared(field) for field in dataset.schema]
+    return rows.select(*columns, *present.values())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from candlemill.plans.running import side_by_side
 from candlemill.sources.catalog import Catalog
@@ -25,11 +26,31 @@ def export_csv(lake: Lake, contents: Mapping[Dataset, DataFrame]) -> None:
     side_by_side(lake.spark, *exports)
 
 
+def exported_records(lake: Lake, dataset: Dataset) -> DataFrame:
+    """A dataset's CSV copy as a BI tool meets it: each row with its ``path`` and ``record_no``.
+
+    A CSV file with quoted line breaks is never split, so one task reads it from top to bottom.
+    """
+    copy = dataset.csv_copy
+    rows = lake.read(copy)
+    name = F.col("_metadata.file_name") if rows.inputFiles() else F.lit("")
+    path = F.concat(F.lit(f"{copy.key}/dt="), F.col("dt").cast("string"), F.lit("/"), name)
+    in_file = Window.partitionBy("path").orderBy("_serial")
+    return (
+        rows.select("*", path.alias("path"), F.monotonically_increasing_id().alias("_serial"))
+        .withColumn("record_no", F.row_number().over(in_file).cast("long"))
+        .drop("_serial")
+    )
+
+
 def register_tables(
-    lake: Lake, database: str, datasets: Sequence[Dataset] = SQL_DATASETS
+    lake: Lake, database: str, datasets: Sequence[Dataset] = SQL_DATASETS, adopt: bool = False
 ) -> Catalog:
-    """Create or update an external table for each dataset, with all its complete partitions."""
+    """Create or update an external table for each dataset, with all its complete partitions.
+
+    With ``adopt``, those include the partitions that other Spark jobs have added to its folder.
+    """
     catalog = Catalog(lake, database)
     for dataset in datasets:
-        catalog.register(dataset)
+        catalog.register(dataset, adopt)
     return catalog

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from candlemill.operators import universe
 from candlemill.operators.versions import run_dates_of
 from candlemill.plans.running import side_by_side
-from candlemill.settings import DEFAULTS, Settings, UniverseSettings
-from candlemill.sources.datasets import RAW_TICKERS, TICKERS
+from candlemill.settings import DEFAULTS, Settings
+from candlemill.sources.datasets import RAW_TICKERS, SECTOR_COUNTS, TICKERS, UNIVERSE_FUNNEL
 from candlemill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-SECTORS_IN_LOG = 25
-
 
 def run_enrichment(
     lake: Lake,
@@ -32,7 +30,8 @@ def run_enrichment(
     """Store and return the universe of each run, given the ``dt`` and tickers it has prices for.
 
     Unless told to ``rebuild``, a stored universe with rows is kept as it is, so that a restarted
-    run works on the same tickers even if profiles changed in between.
+    run works on the same tickers even if profiles changed in between. The counts after each test
+    and per sector go to ``audit/universe_funnel`` and ``audit/sector_counts``.
     """
     stored = [] if rebuild else run_dates_of(lake.read(TICKERS, run_dates))
     missing = sorted(set(run_dates) - set(stored))
@@ -44,8 +43,8 @@ def run_enrichment(
         side_by_side(
             lake.spark,
             lambda: _store_members(lake, members, missing),
-            lambda: _log_funnel(unfiltered, settings.universe),
-            lambda: _log_sectors(members, len(missing)),
+            lambda: _report_funnel(lake, universe.funnel(unfiltered, settings.universe), missing),
+            lambda: _report_sectors(lake, universe.sector_counts(members), missing),
         )
     return lake.read(TICKERS, run_dates)
 
@@ -55,12 +54,15 @@ def _store_members(lake: Lake, members: DataFrame, run_dates: Sequence[date]) ->
         log.warning("%s the universe is empty, so all priced tickers will be used", run_date)
 
 
-def _log_funnel(profiles: DataFrame, rules: UniverseSettings) -> None:
-    for step in sorted(universe.funnel(profiles, rules).collect()):
+def _report_funnel(lake: Lake, funnel: DataFrame, run_dates: Sequence[date]) -> None:
+    steps = lake.read(UNIVERSE_FUNNEL, lake.replace(UNIVERSE_FUNNEL, funnel, run_dates))
+    for step in sorted(steps.select("dt", "step_no", "step", "remaining").collect()):
         log.info("%s %d tickers remain after step '%s'", step.dt, step.remaining, step.step)
 
 
-def _log_sectors(members: DataFrame, runs: int) -> None:
-    largest = universe.sector_counts(members).orderBy(F.desc("tickers"), "dt", "sector")
-    for sector in largest.take(SECTORS_IN_LOG * runs):
-        log.info("%s %d tickers in sector '%s'", sector.dt, sector.tickers, sector.sector)
+def _report_sectors(lake: Lake, counts: DataFrame, run_dates: Sequence[date]) -> None:
+    stored = lake.read(SECTOR_COUNTS, lake.replace(SECTOR_COUNTS, counts, run_dates))
+    totals = stored.groupBy("dt").agg(F.sum("tickers"), F.count("*"))
+    for run_date, tickers, sectors in sorted(totals.collect()):
+        path = lake.path(SECTOR_COUNTS, run_date)
+        log.info("%s %d tickers in sectors; all %d are in %s", run_date, tickers, sectors, path)

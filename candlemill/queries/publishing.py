@@ -11,7 +11,7 @@ from candlemill.model.inputs import current_features
 from candlemill.operators.versions import newest_run_date
 from candlemill.plans.daily import run_day, run_summary
 from candlemill.plans.gold import run_gold
-from candlemill.plans.publishing import export_csv
+from candlemill.plans.publishing import export_csv, exported_records
 from candlemill.plans.running import EmptyRun
 from candlemill.schemas import COMPANY
 from candlemill.sources import datasets
@@ -57,3 +57,30 @@ def gold_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     }
     export_csv(lake, contents)
     return lake.read(datasets.PICK_HISTORY.csv_copy)
+
+
+def bi_file_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish picks and metrics as one ordered file per run date, and list the files' records."""
+    lake = Lake.scratch(spark)
+    contents = {
+        datasets.PICK_HISTORY: read_table(spark, tables, "pick_history"),
+        datasets.METRIC_HISTORY: read_table(spark, tables, "metric_history"),
+    }
+    export_csv(lake, contents)
+    picks, metrics = (
+        exported_records(lake, dataset).withColumnRenamed(dataset.schema.names[0], "row_id")
+        for dataset in contents
+    )
+    return picks.unionByName(metrics, allowMissingColumns=True).select(
+        "path",
+        "record_no",
+        "row_id",
+        "list_id",
+        "as_of_date",
+        "rank",
+        "ticker",
+        "name",
+        "predicted_probability",
+        "precision_at_5",
+        "hit_rate",
+    )

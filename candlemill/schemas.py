@@ -148,6 +148,8 @@ PREDICTIONS = schema(
 )
 MODEL_METRICS = schema(**_METRICS, dt=DATE)
 FAILED_DOWNLOADS = schema(ticker=TEXT, attempts=LONG, failed_attempts=LONG, outcome=TEXT, dt=DATE)
+UNIVERSE_FUNNEL = schema(step_no=INT, step=TEXT, remaining=LONG, removed=LONG, dt=DATE)
+SECTOR_COUNTS = schema(sector=TEXT, tickers=LONG, dt=DATE)
 SHORT_HISTORIES = schema(ticker=TEXT, row_count=LONG, dt=DATE)
 
 # A fitted classifier as one row: it scores `as_of_date` and learned from the days before it.

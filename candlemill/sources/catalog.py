@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from candlemill.sources.datasets import Dataset
 from candlemill.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 def table_name(dataset: Dataset) -> str:
     """The name a dataset is registered under, such as ``gold_predictions``."""
@@ -28,7 +31,7 @@ class Catalog:
         """The quoted ``database.table`` of a dataset, ready for use in SQL."""
         return f"{_identifier(self.database)}.{_identifier(table_name(dataset))}"
 
-    def register(self, dataset: Dataset) -> None:
+    def register(self, dataset: Dataset, adopt: bool = False) -> None:
         """Create or update the table of a dataset, partitioned by the text column ``dt``."""
         name = self.qualified_name(dataset)
         home = _text(f"{self.lake.root}/databases/{self.database}")
@@ -46,19 +49,23 @@ class Catalog:
             f"CREATE TABLE {name} ({columns}, dt STRING) USING parquet "
             f"PARTITIONED BY (dt) LOCATION {_text(self.lake.path(dataset))}"
         )
-        self.discover_partitions(dataset)
+        self.discover_partitions(dataset, adopt)
 
-    def discover_partitions(self, dataset: Dataset) -> None:
-        """Make SQL see exactly the partitions that the lake's own readers see.
+    def discover_partitions(self, dataset: Dataset, adopt: bool = False) -> None:
+        """Make SQL see the complete partitions; with ``adopt``, those of other writers too.
 
-        ``MSCK REPAIR TABLE`` works as well, but would also add a half-written partition.
+        ``MSCK REPAIR TABLE`` works as well, but would also add a half-written partition. Only
+        such partitions of the library's own, and withdrawn ones, are ever unregistered.
         """
         name = self.qualified_name(dataset)
-        valid = self.lake.partitions(dataset)
-        if valid:
+        if adopt:
+            self.lake.adopt(dataset)
+        if valid := self.lake.partitions(dataset):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_partitions(valid, ' ')}")
-        if hidden := self.lake.folder_dates(dataset).difference(valid):
+        others = sorted(self.lake.folder_dates(dataset).difference(valid))
+        if hidden := [day for day in others if self.lake.is_hidden_on_purpose(dataset, day)]:
             self._require_external(name)
+            log.warning("%s leaves out %s", name, ", ".join(map(str, hidden)))
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partitions(hidden, ', ')}")
         self.spark.catalog.refreshTable(name)
 

@@ -11,12 +11,16 @@ from candlemill import schemas
 
 @dataclass(frozen=True)
 class Dataset:
-    """The folders ``<layer>/<name>/dt=YYYY-MM-DD``, one for each run date."""
+    """The folders ``<layer>/<name>/dt=YYYY-MM-DD``, one for each run date.
+
+    Given a ``csv_order``, each partition of the CSV copy is one file, sorted by those columns.
+    """
 
     layer: str
     name: str
     schema: StructType
     format: str = "parquet"
+    csv_order: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -28,9 +32,14 @@ class Dataset:
         """The same rows as CSV, in a layer of their own so that Parquet readers never meet them."""
         return replace(self, layer=f"{self.layer}_csv", format="csv")
 
-    def with_schema(self, schema: StructType) -> Dataset:
+    @property
+    def is_single_file(self) -> bool:
+        """Whether each partition is one file with a fixed name."""
+        return self.format == "csv" and bool(self.csv_order)
+
+    def with_schema(self, schema: StructType, *csv_order: str) -> Dataset:
         """The same folders in a lake whose files have another layout."""
-        return replace(self, schema=schema)
+        return replace(self, schema=schema, csv_order=csv_order)
 
 
 # A partition of PRICES is one run's whole download; one of DELIVERIES is one day of a feed.
@@ -42,16 +51,20 @@ TICKERS = Dataset("bronze", "tickers", schemas.TICKERS)
 
 FEATURES = Dataset("silver", "features", schemas.FEATURES)
 
-PICKS = Dataset("gold", "predictions", schemas.PREDICTIONS)
+PICKS = Dataset("gold", "predictions", schemas.PREDICTIONS, csv_order=("rank", "ticker"))
 ALL_PREDICTIONS = Dataset("gold", "all_predictions", schemas.PREDICTIONS)
-MODEL_METRICS = Dataset("gold", "model_metrics", schemas.MODEL_METRICS)
+MODEL_METRICS = Dataset("gold", "model_metrics", schemas.MODEL_METRICS, csv_order=("as_of_date",))
 MODELS = Dataset("gold", "models", schemas.STORED_MODEL)
 
 FAILED_DOWNLOADS = Dataset("audit", "failed_downloads", schemas.FAILED_DOWNLOADS)
+UNIVERSE_FUNNEL = Dataset("audit", "universe_funnel", schemas.UNIVERSE_FUNNEL)
+SECTOR_COUNTS = Dataset("audit", "sector_counts", schemas.SECTOR_COUNTS)
 SHORT_HISTORIES = Dataset("audit", "short_histories", schemas.SHORT_HISTORIES)
 
 # Silver and gold as earlier runs left them: with write numbers, and for many watch lists.
 FEATURE_ARCHIVE = FEATURES.with_schema(schemas.FEATURE_ARCHIVE)
-PICK_HISTORY = PICKS.with_schema(schemas.PICK_HISTORY)
+PICK_HISTORY = PICKS.with_schema(schemas.PICK_HISTORY, "list_id", "rank", "pick_id")
 SCORE_HISTORY = ALL_PREDICTIONS.with_schema(schemas.SCORE_HISTORY)
-METRIC_HISTORY = MODEL_METRICS.with_schema(schemas.METRIC_HISTORY)
+METRIC_HISTORY = MODEL_METRICS.with_schema(
+    schemas.METRIC_HISTORY, "list_id", "as_of_date", "metric_id"
+)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import fnmatch
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 from datetime import date
 from functools import partial
 from itertools import compress
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +18,21 @@ from candlemill.frames import literal_frame
 from candlemill.functions.numeric import nan_to_null
 from candlemill.schemas import DOUBLE, TEXT
 from candlemill.sources.datasets import Dataset
-from candlemill.sources.files import Files, scratch_folder
+from candlemill.sources.files import Files, for_each, scratch_folder
 
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER, WITHDRAWN_MARKER = "_SUCCESS", "_WITHDRAWN"
-PARTITION_FOLDER = re.compile(r"dt=(\d{4}-\d{2}-\d{2})")
-METADATA_THREADS = 8
-
+PARTITION_FOLDER = re.compile(r"dt=\d{4}-\d{2}-\d{2}")
+# How the files that the lake writes begin, which tells them from those of other writers.
+OWN_FILES, SINGLE_FILE = "candlemill", "data.csv"
+
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "mapreduce.output.basename": OWN_FILES,
+    # A marker in the dataset's own folder is how other writers say that they have finished.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 FORMAT_OPTIONS = {
     "parquet": {},
     # Quoting as in RFC 4180, which BI tools expect, and no trimming of text.
@@ -54,13 +59,15 @@ class Lake:
 
     A partition counts only once a marker file says that it is complete. Spark stages new
     files elsewhere and the marker is added last, so a run that stops leaves either the
-    earlier partition or one that readers skip, also where renames are not atomic.
+    earlier partition or one that readers skip, also where renames are not atomic. Any
+    skipped folder that holds data is reported, once.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root).rstrip("/")
+        self._reported: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -74,20 +81,55 @@ class Lake:
 
     def folder_dates(self, dataset: Dataset) -> set[date]:
         """The run dates that have a folder, whether or not it is complete."""
-        folders = map(PARTITION_FOLDER.fullmatch, self._files.names(self.path(dataset)))
-        return {date.fromisoformat(folder[1]) for folder in folders if folder}
+        run_dates = set()
+        for name in filter(PARTITION_FOLDER.fullmatch, self._files.names(self.path(dataset))):
+            with suppress(ValueError):
+                run_dates.add(date.fromisoformat(name.removeprefix("dt=")))
+        return run_dates
 
-    def files_in(self, dataset: Dataset, run_date: date, pattern: str) -> list[str]:
-        """The files of one partition folder whose names match a shell pattern."""
-        folder = self.path(dataset, run_date)
-        return [f"{folder}/{name}" for name in fnmatch.filter(self._files.names(folder), pattern)]
+    def file_names(self, dataset: Dataset, run_date: date) -> list[str]:
+        """The names in one partition folder, without markers and hidden files."""
+        return [entry.name for entry in self._files.data_entries(self.path(dataset, run_date))]
 
     def partitions(self, dataset: Dataset, among: Iterable[date] | None = None) -> list[date]:
         """The run dates with a complete partition, ascending. No data file is opened."""
         run_dates = sorted(self.folder_dates(dataset) if among is None else set(among))
-        valid = _for_each(partial(self._is_valid, dataset), run_dates)
+        valid = for_each(partial(self._is_valid, dataset), run_dates)
         return list(compress(run_dates, valid))
 
+    def is_hidden_on_purpose(self, dataset: Dataset, run_date: date) -> bool:
+        """Whether a folder was withdrawn, or left half-written by this library."""
+        folder, exists = self.path(dataset, run_date), self._files.exists
+        if exists(f"{folder}/{COMPLETE_MARKER}"):
+            return exists(f"{folder}/{WITHDRAWN_MARKER}")
+        return any(name.startswith(OWN_FILES) for name in self.file_names(dataset, run_date))
+
+    def adopt(self, dataset: Dataset) -> list[date]:
+        """Mark the partitions that another Spark or Hadoop job has committed; return their dates.
+
+        Such a job leaves one marker in the dataset's folder when it ends, so a partition counts if
+        none of its files is newer than that. The files must have the dataset's column types.
+        """
+        marker = f"{self.path(dataset)}/{COMPLETE_MARKER}"
+        if not self._files.exists(marker):
+            return []
+        committed_at = self._files.modified(marker)
+
+        def is_committed(run_date: date) -> bool:
+            folder = self.path(dataset, run_date)
+            if self._files.exists(f"{folder}/{COMPLETE_MARKER}"):
+                return False
+            times = [entry.modified for entry in self._files.data_entries(folder)]
+            settled = bool(times) and max(times) <= committed_at
+            return settled and not self.is_hidden_on_purpose(dataset, run_date)
+
+        run_dates = sorted(self.folder_dates(dataset))
+        adopted = list(compress(run_dates, for_each(is_committed, run_dates)))
+        self.mark_complete(dataset, adopted)
+        for run_date in adopted:
+            log.info("%s was adopted from another writer", self.path(dataset, run_date))
+        return adopted
+
     def read(self, dataset: Dataset, run_dates: Iterable[date] | None = None) -> DataFrame:
         """All complete partitions, or those among ``run_dates``; no rows if there are none.
 
@@ -136,22 +178,31 @@ class Lake:
         """Like :meth:`write`, where having no rows is a valid result of a run.
 
         If a rerun yields nothing for one of ``run_dates``, the earlier partition would pass for
-        its result. It is marked as withdrawn, which hides it but leaves its files where they are.
+        its result, so it is withdrawn.
         """
         written = self.write(dataset, rows)
-        for run_date in self.partitions(dataset, set(run_dates) - set(written)):
+        self.withdraw(dataset, set(run_dates) - set(written))
+        return written
+
+    def withdraw(self, dataset: Dataset, run_dates: Iterable[date]) -> None:
+        """Hide outdated partitions from readers, leaving their files where they are."""
+        for run_date in self.partitions(dataset, run_dates):
             log.warning("%s is outdated and was withdrawn", self.path(dataset, run_date))
             self._files.touch(f"{self.path(dataset, run_date)}/{WITHDRAWN_MARKER}")
-        return written
 
     def mark_complete(self, dataset: Dataset, run_dates: Iterable[date]) -> None:
         """Make partitions visible to readers, for instance after another tool wrote them."""
         markers = [f"{self.path(dataset, day)}/{COMPLETE_MARKER}" for day in run_dates]
-        _for_each(self._files.touch, markers)
+        for_each(self._files.touch, markers)
 
     def _is_valid(self, dataset: Dataset, run_date: date) -> bool:
         folder, exists = self.path(dataset, run_date), self._files.exists
-        return exists(f"{folder}/{COMPLETE_MARKER}") and not exists(f"{folder}/{WITHDRAWN_MARKER}")
+        if exists(f"{folder}/{COMPLETE_MARKER}"):
+            return not exists(f"{folder}/{WITHDRAWN_MARKER}")
+        if folder not in self._reported and self.file_names(dataset, run_date):
+            self._reported.add(folder)
+            log.warning("%s is skipped: it is unfinished, or must be adopted or imported", folder)
+        return False
 
     def _load(self, dataset: Dataset, run_dates: Collection[date]) -> DataFrame:
         if not run_dates:
@@ -171,7 +222,9 @@ class Lake:
         rows = rows.to(dataset.schema)
         if dataset.format == "csv":
             rows = rows.select([_csv_cell(field) for field in dataset.schema])
-        if regroup:
+        if dataset.is_single_file:
+            rows = rows.repartition("dt").sortWithinPartitions("dt", *dataset.csv_order)
+        elif regroup:
             rows = rows.hint("rebalance", "dt")
         seen = Observation()
         rows.observe(seen, F.collect_set("dt").alias("run_dates")).write.save(
@@ -179,20 +232,19 @@ class Lake:
             format=dataset.format,
             mode=mode,
             partitionBy="dt",
-            partitionOverwriteMode="dynamic",
+            **WRITE_OPTIONS,
             **FORMAT_OPTIONS[dataset.format],
+            **({"maxRecordsPerFile": 0} if dataset.is_single_file else {}),
         )
         run_dates = sorted(seen.get["run_dates"])
+        if dataset.is_single_file:
+            for_each(partial(self._name_single_file, dataset), run_dates)
         self.mark_complete(dataset, run_dates)
         return run_dates
 
-
-def _for_each(action: Callable[[Any], Any], items: list) -> list:
-    """Many small file operations wait on latency, so they are overlapped."""
-    if len(items) <= METADATA_THREADS:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(METADATA_THREADS) as pool:
-        return list(pool.map(action, items))
+    def _name_single_file(self, dataset: Dataset, run_date: date) -> None:
+        folder, (name,) = self.path(dataset, run_date), self.file_names(dataset, run_date)
+        self._files.rename(f"{folder}/{name}", f"{folder}/{SINGLE_FILE}")
 
 
 def _csv_cell(field: StructField) -> Column:

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame
 
-from candlemill.plans.bronze import Reuse, run_bronze
-from candlemill.plans.running import EmptyRun
-from candlemill.plans.silver import run_silver
-from candlemill.sources.datasets import FEATURES, PRICES, RESPONSES
+from candlemill.plans.daily import rebuild_days
+from candlemill.sources.datasets import FEATURES, RESPONSES
 from candlemill.sources.tables import read_table
 from candlemill.streaming.job import StreamJob
 
 
 class DownloadRuns(StreamJob):
-    """Builds bronze and silver for exactly the run dates that have new answers.
+    """Builds bronze, silver and gold for exactly the run dates that have new answers.
 
     A late answer can change which response serves a ticker, so the answers are kept and each
-    touched run date is rebuilt whole, universe included. A run that has no bars or features yet
-    is logged and does not stop the stream, as more of its answers may be on their way.
+    touched run date is rebuilt whole, universe included. A run that has no bars, features or
+    picks is logged and does not stop the stream, as more of its answers may be on their way.
     """
 
     name = "download_runs"
@@ -29,11 +25,8 @@ class DownloadRuns(StreamJob):
         run_dates = self.lake.append_unseen(RESPONSES, batch, "response_id")
         responses = self.lake.read(RESPONSES, run_dates)
         profiles = read_table(self.lake.spark, self.tables, "ticker_profiles")
-        with suppress(EmptyRun):
-            run_bronze(self.lake, responses, profiles, run_dates, self.settings, Reuse.NOTHING)
-        for run_date in self.lake.partitions(PRICES, run_dates):
-            with suppress(EmptyRun):
-                run_silver(self.lake, run_date, self.settings)
+        rebuild_days(self.lake, responses, profiles, run_dates, self.settings)
 
     def result(self) -> DataFrame:
+        """The features of all run dates. Picks and metrics are in the lake's gold layer."""
         return self.lake.read(FEATURES)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from candlemill import Lake
 from candlemill.cli import main
 from candlemill.model.scoring import apply_model
+from candlemill.plans.bronze import run_bronze
 from candlemill.plans.daily import RUN_DATASETS, dataset_sizes, run_summary
 from candlemill.plans.gold import load_model
 from candlemill.plans.publishing import GOLD_DATASETS
 from candlemill.plans.reporting import lake_reports
+from candlemill.plans.running import EmptyRun
 from candlemill.plans.tickers import run_enrichment
 from candlemill.queries import features_sql, ingest_sql, universe_sql
 from candlemill.queries.features import silver_backfill, silver_features_job
@@ -23,6 +25,7 @@ from candlemill.queries.publishing import daily_run
 from candlemill.queries.universe import universe_bars
 from candlemill.schemas import TICKER_PROFILES
 from candlemill.sources import datasets
+from candlemill.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import LAST_RUN
 from tests.building import bar, column, frame, write_table
@@ -128,6 +131,32 @@ def test_only_an_empty_universe_is_built_again(spark, lake):
     assert universe("BBB") == ["BBB"]
 
 
+def test_every_sector_and_every_step_is_counted(spark, lake, caplog):
+    caplog.set_level(logging.INFO, "candlemill")
+    listed = {"profile_id": 1, "industry": "Interactive Media & Services", "quote_type": "EQUITY"}
+    rows = [{**listed, "ticker": f"T{n}", "sector": f"S{n % 40}", "dt": LAST_RUN} for n in range(41)]
+    profiles = frame(spark, TICKER_PROFILES, rows)
+    run_enrichment(lake, profiles, profiles, [LAST_RUN])
+    assert column(lake.read(datasets.SECTOR_COUNTS), "tickers") == [1] * 39 + [2]
+    assert column(lake.read(datasets.UNIVERSE_FUNNEL), "remaining") == [41] * 5
+    assert f"all 40 are in {lake.path(datasets.SECTOR_COUNTS)}" in caplog.text
+
+
+def test_a_failed_download_hands_over_all_its_tickers(spark, lake, tmp_path, caplog):
+    tickers = [f"T{n:02d}" for n in range(40)]
+    answer = {"response_id": 1, "requested": tickers, "error_text": "timeout", "dt": LAST_RUN}
+    for name, rows in {"quote_responses": [answer], "ticker_profiles": []}.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    inputs = (read_table(spark, str(tmp_path), n) for n in ("quote_responses", "ticker_profiles"))
+    with pytest.raises(EmptyRun) as failure:
+        run_bronze(lake, *inputs, [LAST_RUN])
+    assert column(failure.value.undelivered, "ticker") == tickers
+    assert "40 undelivered tickers" in caplog.text
+    assert run(lake, "daily", tables=tmp_path, run_date=LAST_RUN, failures=tmp_path / "failed") == 1
+    assert column(spark.read.parquet(f"{tmp_path}/failed"), "ticker") == tickers
+    assert not list(local(lake.root).rglob("dt=*"))
+
+
 def test_the_daily_query_returns_the_same_summary(spark, finished, awkward_tables):
     assert_same_rows(daily_run(spark, awkward_tables), run_summary(finished, LAST_RUN))
 
@@ -231,7 +260,37 @@ def test_errors_and_wrong_arguments_have_their_own_status(lake, tmp_path):
 
 
 def test_a_lake_can_be_imported_whole(finished, lake):
-    assert run(lake, "import-lake", source=finished.root) == 0
+    assert run(lake, "import-lake", source=finished.root, database=f"lake_{uuid.uuid4().hex}") == 0
+    for dataset in RUN_DATASETS:
+        assert_same_rows(lake.read(dataset), finished.read(dataset))
+
+
+def test_bronze_from_pandas_gives_the_silver_and_gold_of_a_native_run(finished, lake, tmp_path):
+    layout = {
+        datasets.PRICES: f"bronze/prices/dt={LAST_RUN}/data.parquet",
+        datasets.TICKERS: f"bronze/tickers/dt={LAST_RUN}/data.parquet",
+        datasets.RAW_TICKERS: f"bronze/tickers/dt={LAST_RUN}/raw_metadata.parquet",
+    }
+    for dataset, path in layout.items():
+        rows = as_pandas(finished.read(dataset).drop("dt"))
+        if dataset == datasets.PRICES:
+            rows = rows.sort_values("row_no").drop(columns="row_no").astype({"date": str})
+        (tmp_path / "other" / path).parent.mkdir(parents=True, exist_ok=True)
+        rows.to_parquet(tmp_path / "other" / path, index=False)
+    database = f"lake_{uuid.uuid4().hex}"
+    assert run(lake, "import-lake", "--rebuild", source=tmp_path / "other", database=database) == 0
+    for dataset in (datasets.RAW_TICKERS, *RUN_DATASETS[1:]):
+        assert_same_rows(lake.read(dataset), finished.read(dataset))
+    assert lake.spark.table(f"{database}.gold_predictions").count() == 5
+
+
+def test_the_stream_of_downloads_ends_in_the_picks_of_the_daily_run(
+    spark, finished, lake, awkward_tables, tmp_path
+):
+    answers = read_table(spark, awkward_tables, "quote_responses").where(F.col("dt") == LAST_RUN)
+    answers.write.parquet(f"{tmp_path}/quote_responses.parquet")
+    shutil.copy(f"{awkward_tables}/ticker_profiles.parquet", tmp_path)
+    assert run(lake, "stream", "download_runs", tables=tmp_path) == 0
     for dataset in RUN_DATASETS:
         assert_same_rows(lake.read(dataset), finished.read(dataset))
 

@@ -1,4 +1,4 @@
-"""The lake, its CSV copies, keyed tables, the catalog, and importing another tool's lake."""
+"""The lake, its CSV copies, the catalog, and importing another tool's lake."""
 
 import random
 import uuid
@@ -9,13 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import Lake, schemas
-from candlemill.plans.importing import import_dataset
-from candlemill.plans.publishing import export_csv, register_tables
+from candlemill.plans.importing import import_lake
+from candlemill.plans.publishing import export_csv, exported_records, register_tables
 from candlemill.reports.coverage import partition_inventory, redelivery_counts
 from candlemill.sources import datasets, published
-from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import DELIVERIES, PICK_HISTORY
-from candlemill.sources.files import Files
 from candlemill.sources.lake import MissingPartition
 from tests.building import INF, NAN, bar, column, day, frame
 from tests.comparing import assert_same_rows
@@ -138,6 +136,21 @@ def test_csv_files_suit_other_tools(spark, lake, tmp_path):
     assert list(read.loc[0, list(row)[:-1]]) == ['A, "B"', "", "", "2024-01-01"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_picks_are_one_ordered_file_with_the_same_bytes_every_time(spark, lake, tmp_path):
+    keys = [(list_id, rank) for list_id in range(20) for rank in (1, 2, 10)]
+    rows = [{"list_id": n, "rank": rank, "name": "two\nlines", "dt": day(1)} for n, rank in keys]
+    contents = []
+    for shuffled in (rows, random.Random(1).sample(rows, len(rows))):
+        export_csv(lake, {PICK_HISTORY: frame(spark, schemas.PICK_HISTORY, shuffled)})
+        (path,) = (tmp_path / "lake").rglob("*.csv")
+        contents.append(path.read_bytes())
+    assert contents[0] == contents[1]
+    records = exported_records(lake, PICK_HISTORY).select("path", "record_no", "list_id", "rank")
+    expected = "gold_csv/predictions/dt=2024-01-02/data.csv"
+    assert sorted(records.collect()) == [(expected, n, *key) for n, key in enumerate(keys, 1)]
+
+
 @pytest.mark.parametrize("dataset", [datasets.ALL_PREDICTIONS, datasets.PICKS])
 def test_scores_load_from_either_folder_in_either_layout(spark, lake, dataset):
     dataset = dataset.with_schema(schemas.SCORE_HISTORY)
@@ -151,61 +164,6 @@ def test_scores_load_from_either_folder_in_either_layout(spark, lake, dataset):
     assert dict(loaded.collect()) == {day(1): True, day(4): False}
 
 
-def test_loads_can_come_in_any_order_and_again(spark, bars, tmp_path):
-    store = BarStore(spark, str(tmp_path))
-    newer, older = bars(bar(0, None, bar_id=5)), bars(bar(0, bar_id=4), bar(40))
-    for load in (newer, older, older, bars()):
-        store.load(load)
-    assert column(BarStore(spark, str(tmp_path)).read(), "close", "date") == [None, 10.0]
-
-
-def test_a_load_rewrites_only_the_segments_it_touches(spark, bars, tmp_path):
-    store = BarStore(spark, str(tmp_path))
-    store.load(bars(bar(0), bar(40)))
-    before = set(store.read().inputFiles())
-    store.load(bars(bar(41)))
-    assert len(before & set(store.read().inputFiles())) == 1
-    (superseded,) = store.unused_folders()
-    assert all(superseded in path for path in before - set(store.read().inputFiles()))
-    store.load(bars(bar(1)))
-    assert len(store.unused_folders()) == 2
-
-
-def test_a_restated_history_rewrites_and_reads_one_bucket(spark, bars, tmp_path):
-    store = BarStore(spark, str(tmp_path), buckets=4)
-    store.load(bars(*(bar(when, ticker=f"T{n}") for n in range(30) for when in (0, 40))))
-    before = set(store.read().inputFiles())
-    restated = bars(*(bar(when, 5.0, "T7", bar_id=99 + when) for when in (0, 40)))
-    store.load(restated)
-    rewritten = set(store.read().inputFiles()) - before
-    assert (len(before), len(rewritten)) == (8, 2)
-    assert set(store.read(near=restated).inputFiles()) == rewritten
-    assert column(store.read(), "close") == [5.0] * 2 + [10.0] * 58
-    with pytest.raises(ValueError, match="was written with the layout"):
-        BarStore(spark, str(tmp_path), buckets=8).read()
-
-
-def test_a_stop_during_a_load_leaves_the_previous_table(spark, bars, tmp_path, monkeypatch):
-    store = BarStore(spark, str(tmp_path))
-    store.load(bars(bar(0)))
-    correction = bars(bar(0, 99.0, bar_id=9))
-    with pytest.raises(Exception, match="lost"):
-        store.load(breaking(correction))
-    with monkeypatch.context() as before_the_index, pytest.raises(AttributeError):
-        before_the_index.delattr(Files, "publish_text")
-        store.load(correction)
-    assert column(store.read(), "close") == [10.0]
-    store.load(correction)
-    assert column(store.read(), "close") == [99.0]
-
-
-def test_replacing_can_empty_a_segment(spark, bars, tmp_path):
-    store = BarStore(spark, str(tmp_path))
-    store.load(bars(bar(0), bar(40)))
-    store.replace(bars(bar(0)).select("ticker", "date"), bars())
-    assert column(store.read(), "date") == [day(40)]
-
-
 def test_sql_sees_new_partitions_once_they_are_discovered(spark, lake, bars, tmp_path):
     database = f"lake_{uuid.uuid4().hex}"
     lake.write(DELIVERIES, bars(bar(0)))
@@ -225,6 +183,29 @@ def test_sql_sees_new_partitions_once_they_are_discovered(spark, lake, bars, tmp
     assert files_under(lake.root) == before
 
 
+def test_partitions_of_other_writers_are_reported_kept_and_adopted(spark, lake, bars, caplog):
+    def run_dates() -> list[str]:
+        return column(spark.table(name), "dt")
+
+    lake.write(DELIVERIES, bars(bar(0), bar(1)))
+    Path(lake.path(DELIVERIES, day(2)).removeprefix("file:"), "_SUCCESS").unlink()
+    catalog = register_tables(lake, f"lake_{uuid.uuid4().hex}", [DELIVERIES])
+    name = catalog.qualified_name(DELIVERIES)
+    bars(bar(2)).write.parquet(lake.path(DELIVERIES), "append", partitionBy="dt")
+    catalog.discover_partitions(DELIVERIES)
+    assert run_dates() == ["2024-01-02"] and "dt=2024-01-04 is skipped" in caplog.text
+
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    catalog.discover_partitions(DELIVERIES)
+    assert run_dates() == ["2024-01-02", "2024-01-04"] and "leaves out 2024-01-03" in caplog.text
+
+    unfinished = bars(bar(3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(lake.path(DELIVERIES), "append", partitionBy="dt")
+    catalog.register(DELIVERIES, adopt=True)
+    assert run_dates() == ["2024-01-02", "2024-01-04"]
+    assert lake.partitions(DELIVERIES) == [day(1), day(3)]
+
+
 def test_a_managed_table_is_never_replaced(spark, lake, bars):
     database = f"lake_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")
@@ -243,7 +224,39 @@ def test_a_lake_written_by_pandas_can_be_imported(spark, lake, tmp_path):
         rows.to_parquet(folder / "rows.parquet")
         rows.to_csv(folder / "rows.csv")
     source = Lake(spark, str(tmp_path / "other"))
-    assert import_dataset(lake, source, datasets.PRICES) == [day(1), day(2)]
-    assert import_dataset(lake, source, datasets.FEATURES) == []
+    report = import_lake(lake, source)
+    assert report.imported[datasets.PRICES] == [day(1), day(2)]
+    assert report.imported[datasets.FEATURES] == []
+    assert [Path(path).name for path in report.skipped] == ["rows.csv"] * 2
+    assert column(spark.read.parquet(lake.path(datasets.PRICES)), "note") == ["x", "x"]
     imported = lake.read(datasets.PRICES).select("ticker", "date", "volume", "close")
     assert sorted(imported.collect()) == [("AAA", day(0), 7.0, None), ("AAA", day(0), 7.5, None)]
+
+
+def test_an_import_follows_the_other_writer_and_reports_what_it_skips(spark, lake, tmp_path):
+    def write(path: str, *tickers: str) -> None:
+        (tmp_path / "other" / path).parent.mkdir(parents=True, exist_ok=True)
+        pd.DataFrame({"ticker": tickers}).to_parquet(tmp_path / "other" / path)
+
+    def tickers(dataset) -> str:
+        return "".join(column(lake.read(dataset), "ticker"))
+
+    first, second = (f"gold/predictions/dt={day(n)}" for n in (1, 2))
+    strays = [f"{first}/backup.parquet", "gold/predictions/dt=2024-13-01", "platinum"]
+    write(f"{first}/data.parquet", "A", "A")
+    write(f"{first}/all_predictions.parquet", "A", "B")
+    for stray in strays:
+        write(stray if stray.endswith(".parquet") else f"{stray}/data.parquet", "X")
+    source = Lake(spark, str(tmp_path / "other"))
+    assert import_lake(lake, source).skipped == [f"{source.root}/{stray}" for stray in strays]
+    assert (tickers(datasets.PICKS), tickers(datasets.ALL_PREDICTIONS)) == ("AA", "AB")
+
+    write(f"{first}/data.parquet", "R")
+    write(f"{second}/data.parquet", "C")
+    untouched = files_under(source.root)
+    assert import_lake(lake, source).imported[datasets.PICKS] == [day(2)]
+    assert tickers(datasets.PICKS) == "AAC"
+    import_lake(lake, source, refresh=True)
+    assert tickers(datasets.PICKS) == "CR" and files_under(source.root) == untouched
+    with pytest.raises(FileNotFoundError):
+        import_lake(lake, Lake(spark, str(tmp_path / "nowhere")))

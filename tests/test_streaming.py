@@ -15,8 +15,10 @@ from candlemill.queries.picks_sql import TOPK_SECTOR_QUOTA
 from candlemill.queries.quality_sql import HIGH_BELOW_LOW, NEGATIVE_VOLUME, NULL_PRICE
 from candlemill.queries.shared_sql import BARS, indicators_of
 from candlemill.settings import Settings, StreamSettings
+from candlemill.sources import datasets
 from candlemill.streaming import STREAM_JOBS
-from candlemill.streaming.bars import FaultMonitor, SilverRefresh
+from candlemill.streaming.bars import FaultMonitor, LatestIndicators, SilverRefresh
+from candlemill.streaming.downloads import DownloadRuns
 from candlemill.streaming.results import LivePicks, MetricsUpsert, PickOutcomes
 from tests.building import bar, column, day, frame, write_table
 from tests.comparing import assert_same_rows, duck
@@ -134,6 +136,44 @@ def test_late_bars_add_revise_and_remove_feature_rows(spark, lake, tmp_path):
     assert sorted(after(bar(45, None, bar_id=101))) == [day(n) for n in range(19, 45)]
 
 
+@pytest.mark.parametrize(("job", "revised_rows"), [(SilverRefresh, 2), (LatestIndicators, 1)])
+def test_a_day_opens_only_recent_months_and_writes_only_its_own_rows(
+    spark, lake, tmp_path, job, revised_rows
+):
+    job, home = job(lake, str(tmp_path)), tmp_path / "lake" / "streams" / job.name
+    job.apply(frame(spark, schemas.PRICE_BARS, [bar(n, 10.0 + n % 2) for n in range(200)]))
+    # January to April are destroyed on purpose, so that opening them would fail the batch.
+    out_of_reach = list(home.rglob("segment=20240[1-4]/*.parquet"))
+    for path in out_of_reach:
+        path.write_bytes(b"destroyed")
+    before = set(home.rglob("*.parquet"))
+    job.apply(frame(spark, schemas.PRICE_BARS, [bar(200)]))
+    written = [pq.read_metadata(path).num_rows for path in set(home.rglob("*.parquet")) - before]
+    assert out_of_reach and sum(written) == 2 + revised_rows, "the bar, its day, and the result"
+
+
+def test_an_answer_that_comes_late_and_short_withdraws_the_later_layers(spark, lake, tmp_path):
+    write_table(tmp_path / "ticker_profiles.parquet", "ticker_profiles", [])
+    job = DownloadRuns(lake, str(tmp_path))
+    layers = (datasets.PRICES, datasets.FEATURES, datasets.PICKS, datasets.PICKS.csv_copy)
+
+    def after(response_id: int, days: int) -> list[int]:
+        cells = [[10.0, 10.5 + n % 3, 9.0, 10.0 + n % 2, 100.0] for n in range(days)]
+        answer = {
+            "response_id": response_id,
+            "requested": ["AAA"],
+            "col_heads": [{"field": field} for field in schemas.OHLCV],
+            "day_rows": [{"stamp": str(day(n)), "cells": row} for n, row in enumerate(cells)],
+            "dt": day(90),
+        }
+        job.apply(frame(spark, schemas.QUOTE_RESPONSES, [answer]))
+        return [lake.read(dataset).count() for dataset in layers]
+
+    assert after(3, days=80) == [80, 61, 1, 1]
+    assert after(2, days=30) == [30, 0, 0, 0]
+    assert after(1, days=0) == [0, 0, 0, 0]
+
+
 def test_a_withdrawn_score_brings_back_a_displaced_ticker(spark, lake, tmp_path):
     job = LivePicks(lake, str(tmp_path))
 

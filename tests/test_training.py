@@ -1,6 +1,7 @@
 """Folds, scaling and the solver at their edges."""
 
 import random
+import statistics
 
 import numpy as np
 import pytest
@@ -12,10 +13,14 @@ from candlemill.model import scaling
 from candlemill.model.folds import LabelledHistory, fold_plan
 from candlemill.model.holdout import classifier_quality, holdout_quality
 from candlemill.model.inspection import input_matrix
-from candlemill.model.logistic import NewtonSearch, loss_sums
+from candlemill.model.logistic import NewtonSearch, Scaling, loss_sums
+from candlemill.model.per_list import score_lists
 from candlemill.model.training import fit_folds
-from candlemill.settings import ModelSettings
+from candlemill.plans.gold import run_gold
+from candlemill.plans.running import EmptyRun
+from candlemill.settings import ModelSettings, Settings
 from tests.building import column, day, frame
+from tests.comparing import assert_same_rows
 
 ROWS = "dt date, ticker string, date date, target double, gap double, rsi_14d double"
 
@@ -159,8 +164,52 @@ def test_the_search_recovers_from_overshooting():
 def test_the_search_ends_at_once_if_the_sums_overflow():
     search = NewtonSearch(inputs=1, max_iterations=1000)
     search.advance(np.array([1.0, 1, 1, np.inf, 0, 0, 1]))
-    assert search.finished and not search.converged
-    assert list(search.point) == [0, 0]
+    assert search.finished and search.failed and not search.converged
+
+
+def _with_gaps(history, usual, on_one_row: float):
+    is_that_row = (F.col("ticker") == "T0") & (F.col("date") == day(8))
+    gap = F.when(is_that_row, on_one_row).otherwise(usual)
+    return history.rows.withColumns({"gap": gap, "sector": F.lit("Technology")})
+
+
+def _scores_on_both_paths(rows, settings=Settings()) -> list:
+    members = rows.select(F.lit(1).cast("long").alias("list_id"), "ticker").distinct()
+    return [score_lists(rows, members, settings, limit).toArrow() for limit in (10**6, 0)]
+
+
+@pytest.mark.parametrize(("factor", "outlier"), [(1.0, 1e200), (1e-200, 0.0), (1e130, -1e308)])
+def test_extreme_inputs_have_their_true_spread(history, factor, outlier):
+    extreme = LabelledHistory(_with_gaps(history, F.col("gap") * factor, outlier))
+    folds, rows = [extreme.folds[5], extreme.folds[-1]], extreme.rows.collect()
+    sizes = [fold.train_rows for fold in folds]
+    for row in scaling.fit_scaling(extreme.training_rows(folds), ["gap"], sizes).itertuples():
+        gaps = [entry.gap for entry in rows if entry.date < folds[row.model].as_of_date]
+        exact = pytest.approx((statistics.mean(gaps), statistics.pstdev(gaps)), rel=1e-9, abs=0)
+        assert (row.center, row.spread) == exact
+        assert tuple(np.ravel(Scaling.of(np.array([gaps]))[1:])) == exact
+
+
+def test_a_huge_input_gives_the_same_scores_for_small_and_large_lists(history):
+    small, large = _scores_on_both_paths(_with_gaps(history, F.col("gap"), 1e200))
+    assert_same_rows(small, large, 1e-7)
+    assert np.ptp(small["predicted_probability"].to_numpy()) > 0.1
+
+
+def test_poor_fits_are_reported_for_small_and_large_lists(history, caplog):
+    rows = _with_gaps(history, F.col("gap"), 0.0)
+    _scores_on_both_paths(rows, Settings(model=ModelSettings(max_iterations=2)))
+    assert caplog.text.count("1 models stopped short") == 2
+
+
+def test_a_failed_fit_is_reported_and_never_published(history, lake, tmp_path, caplog):
+    # The distance between these two finite values is infinite.
+    rows = _with_gaps(history, F.lit(1.7e308), -1.7e308)
+    assert [len(scores) for scores in _scores_on_both_paths(rows)] == [0, 0]
+    with pytest.raises(EmptyRun):
+        run_gold(lake, day(99), features=rows)
+    assert caplog.text.count("their sums were not finite") == 3
+    assert not list(tmp_path.rglob("dt=*"))
 
 
 def test_tied_scores_count_half_in_the_auc(spark):
