@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -47,3 +47,10 @@ def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:
     """Write rows as one Parquet file with the schema of an input table."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name])), path)
+
+
+def write_rows(folder: Path, tables: Mapping[str, Sequence]) -> str:
+    """Write input tables, each given as a line of column names followed by its rows."""
+    for name, (header, *rows) in tables.items():
+        write_table(folder / f"{name}.parquet", name, [dict(zip(header.split(), r)) for r in rows])
+    return str(folder)

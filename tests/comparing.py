@@ -42,6 +42,15 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results have the same columns in the same order and the same rows in any order."""
     (names, rows), (expected_names, expected_rows) = as_rows(actual), as_rows(expected)
     assert names == expected_names, f"columns {names}, expected {expected_names}"
+    _assert_same_bags(names, rows, expected_rows, tolerance)
+
+
+def assert_rows(actual, expected_rows: list[tuple]) -> None:
+    """A result has exactly these rows, in any order."""
+    _assert_same_bags(*as_rows(actual), expected_rows, 1e-9)
+
+
+def _assert_same_bags(names: list, rows: list, expected_rows: list, tolerance: float) -> None:
     assert len(rows) == len(expected_rows), f"{len(rows)} rows, expected {len(expected_rows)}"
     for row, other in zip(sorted(rows, key=_order), sorted(expected_rows, key=_order)):
         same = row == other or all(_close(a, b, tolerance) for a, b in zip(row, other))

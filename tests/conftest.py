@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The smallest of the given sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
