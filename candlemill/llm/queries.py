@@ -54,10 +54,9 @@ def standard_tokenizer(folder: str | None = None) -> TokenizerSpec:
     return TokenizerSpec.from_file(path, END_ID, by_word=True)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Every piece's place, with a checksum in place of its ids, which thus need no shuffle."""
-    pieces = tokenize_pieces(documents, standard_tokenizer())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def standard_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of at most 4096, each with a checksum."""
+    return tokenize_pieces(documents, standard_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +107,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_plan(read_documents(spark, folder))
+    """The place of every piece of every document in sequences of 4096 tokens, without its ids."""
+    return pack_pieces(standard_pieces(read_documents(spark, folder)).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

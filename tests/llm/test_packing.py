@@ -83,7 +83,8 @@ def test_a_tokenizer_that_keeps_spaces_is_not_used_by_word(spark):
     with pytest.raises(ValueError, match="word by word"):
         TokenizerSpec.from_file(path, 50256, by_word=True)
     whole, rows = TokenizerSpec.from_file(path, 50256), odd_documents()[:8]
-    assert bag(tokenize_pieces(documents(spark, rows), whole, 64)) == bag(pieces_of(rows, whole, 64))
+    pieces = tokenize_pieces(documents(spark, rows), whole, 64)
+    assert bag(pieces) == bag(pieces_of(rows, whole, 64))
 
 
 def test_odd_rows_come_back_out_of_the_sequences(spark, spec):

@@ -57,7 +57,8 @@ def test_word_order_alone_can_be_learned(spark):
 def test_layout_repeats_and_useless_labels_do_not_change_the_model(spark, corpus, labels, weights):
     useless = frame(spark, LABELS, [(None, 1), (450, None), (451, 7), (9999, 0)])
     twice = with_clashes(corpus.union(corpus)).repartition(5)
-    assert np.array_equal(train_classifier(twice, labels.union(labels).union(useless), SPEC), weights)
+    again = train_classifier(twice, labels.union(labels).union(useless), SPEC)
+    assert np.array_equal(again, weights)
 
 
 def test_the_bound_on_examples_and_the_penalty_thin_the_weights(corpus, labels, weights):
