@@ -3,28 +3,41 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables.
 All but the last return documents with unchanged columns. Each result is stored as Parquet and read
 again, so a lost executor never sends the work back to an earlier stage.
+
+Every stage reads whole texts, takes a null text as empty and a null source as a source of its own,
+and treats a row with a null or repeated id as a document like any other. Further columns are passed
+on, whatever their names, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py TABLES WORK_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import queries
 from candlemill.llm.mixing import mix_sources
+from candlemill.llm.packing import pack_pieces
 from candlemill.llm.quality_classifier import keep_quality
 from candlemill.llm.repeats import without_repeats
 from candlemill.llm.simhash import drop_near_duplicates
+from candlemill.session import build_session
 from candlemill.sources.files import Files, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the ``labels`` table, rejects."""
+    """Drop the documents that the classifier, trained on the ``labels`` table, rejects.
+
+    Without any label for these documents, nothing reaches the threshold and all are dropped.
+    """
     return keep_quality(docs, queries.quality_weights(docs, sf_dir), queries.MIN_QUALITY)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near duplicates."""
+    """Keep one document of each group of SimHash near duplicates: that with the smallest id."""
     return drop_near_duplicates(docs)
 
 
@@ -42,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, each copy of a document apart, in sequences."""
-    return queries.packing_plan(docs)
+    """Tokenize every row, each copy of a document apart, and place its pieces in sequences."""
+    return pack_pieces(queries.standard_pieces(docs))
 
 
 STAGES = [
@@ -70,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             files.publish_folder(path, stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.work_dir)
