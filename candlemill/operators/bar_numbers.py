@@ -22,7 +22,7 @@ def months_of_changed(masks: DataFrame, changed: DataFrame) -> DataFrame:
     """All months of the tickers that have ``changed`` bars, whether or not ``masks`` knows those.
 
     Each has its ``days`` and the ticker's ``earlier_bars``. It also has the ticker's totals:
-    ``bars``, ``changed_bars``, and the numbers from 1 of the ``first_changed`` and ``last_changed``.
+    ``bars``, ``changed_bars``, and the bar numbers ``first_changed`` and ``last_changed``.
     """
     news = month_masks(changed).withColumn("new", F.col("days"))
     ticker = Window.partitionBy("ticker")

@@ -147,7 +147,7 @@ def months_to_revise(months: DataFrame, settings: FeatureSettings = DEFAULTS.fea
 
 
 def revised_features(bars: DataFrame, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
-    """The rows that changes can have altered, from the numbered bars of :func:`months_to_revise`."""
+    """The rows that may have changed, from the numbered bars of :func:`months_to_revise`."""
     features = with_indicators(with_label(bars, settings), settings)
     return features.where(F.col("bar_no").between(F.col("first_revised"), F.col("last_revised")))
 

@@ -106,7 +106,7 @@ class StreamJob(ABC):
 
 
 def _session_with(spark: SparkSession, partitions: int | None) -> SparkSession:
-    """A session of its own for a stream that needs other partitions, so that no query is affected."""
+    """A stream that needs other partitions gets its own session, so no other query is affected."""
     if partitions is None:
         return spark
     own = spark.newSession()

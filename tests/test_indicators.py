@@ -118,7 +118,8 @@ def test_a_change_revises_the_bar_before_it_and_those_whose_windows_reach_it(bar
     months = indicators.months_to_revise(months_of_changed(month_masks(bars), changed))
     revised = indicators.revised_features(number_bars(bars, months))
     assert_same_rows(revised.select(expected.columns), expected)
-    assert [first.month for first in column(months.where("ticker = 'LONG'"), "month")] == [4, 5, 6, 7]
+    opened = column(months.where("ticker = 'LONG'"), "month")
+    assert [first.month for first in opened] == [4, 5, 6, 7]
 
 
 def test_many_runs_at_once_see_what_each_would_see_alone(spark, awkward_tables):

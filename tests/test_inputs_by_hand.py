@@ -134,7 +134,8 @@ def test_faulty_bars(on_bars):
 
 def test_stray_bars_add_no_gap_to_other_tickers(spark, on_bars):
     # Day 2 is a holiday and day 5 a Saturday; only one ticker has bars for them.
-    days = {"AAA": [0, 1, 3, 4, 7], "BBB": [0, 1, 3, 4, 7], "GAP": [0, 4, 7], "ODD": [0, 1, 2, 5, 7]}
+    usual = [0, 1, 3, 4, 7]
+    days = {"AAA": usual, "BBB": usual, "GAP": [0, 4, 7], "ODD": [0, 1, 2, 5, 7]}
     bars = [bar(when, ticker=ticker) for ticker in days for when in days[ticker]]
     expected = [("GAP", day(0), day(4), 2), ("ODD", day(2), day(5), 2)]
     assert_rows(on_bars(ingest.missing_trading_days, *bars), expected)
@@ -146,7 +147,8 @@ def test_stray_bars_add_no_gap_to_other_tickers(spark, on_bars):
 def test_tickers_that_used_up_their_attempts_are_flagged(spark, tmp_path):
     requests = [["AAA", "BBB", "CCC", None], ["AAA", "BBB"], ["AAA", "AAA"]]
     rows = [(number, tickers, "timeout", day(1)) for number, tickers in enumerate(requests)]
-    folder = write_rows(tmp_path, {"quote_responses": ("response_id requested error_text dt", *rows)})
+    answers = ("response_id requested error_text dt", *rows)
+    folder = write_rows(tmp_path, {"quote_responses": answers})
     expected = [
         (day(1), "CCC", "failed", 1, 1, 1, False),
         (day(1), "BBB", "failed", 2, 2, 1, False),

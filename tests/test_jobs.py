@@ -134,8 +134,8 @@ def test_only_an_empty_universe_is_built_again(spark, lake):
 def test_every_sector_and_every_step_is_counted(spark, lake, caplog):
     caplog.set_level(logging.INFO, "candlemill")
     listed = {"profile_id": 1, "industry": "Interactive Media & Services", "quote_type": "EQUITY"}
-    rows = [{**listed, "ticker": f"T{n}", "sector": f"S{n % 40}", "dt": LAST_RUN} for n in range(41)]
-    profiles = frame(spark, TICKER_PROFILES, rows)
+    rows = [{**listed, "ticker": f"T{n}", "sector": f"S{n % 40}"} for n in range(41)]
+    profiles = frame(spark, TICKER_PROFILES, rows).withColumn("dt", F.lit(LAST_RUN))
     run_enrichment(lake, profiles, profiles, [LAST_RUN])
     assert column(lake.read(datasets.SECTOR_COUNTS), "tickers") == [1] * 39 + [2]
     assert column(lake.read(datasets.UNIVERSE_FUNNEL), "remaining") == [41] * 5

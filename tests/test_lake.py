@@ -199,8 +199,8 @@ def test_partitions_of_other_writers_are_reported_kept_and_adopted(spark, lake,
     catalog.discover_partitions(DELIVERIES)
     assert run_dates() == ["2024-01-02", "2024-01-04"] and "leaves out 2024-01-03" in caplog.text
 
-    unfinished = bars(bar(3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(lake.path(DELIVERIES), "append", partitionBy="dt")
+    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    bars(bar(3)).write.save(lake.path(DELIVERIES), "parquet", "append", "dt", **unfinished)
     catalog.register(DELIVERIES, adopt=True)
     assert run_dates() == ["2024-01-02", "2024-01-04"]
     assert lake.partitions(DELIVERIES) == [day(1), day(3)]

@@ -160,7 +160,11 @@ EXPECTED = {
     ],
     picks.precision_hit_by_date: [(1, june(12), 6, 1 / 3, 1.0)],
     picks.picks_vs_random_baseline: [(1, 1, 1 / 3, 0.5, 2 / 3, 0)],
-    picks.score_calibration: [(9, 1, 1.0, 1.0, 0.0), (5, 2, 0.5, 0.0, 0.25), (4, 1, 0.4, 1.0, 0.36)],
+    picks.score_calibration: [
+        (9, 1, 1.0, 1.0, 0.0),
+        (5, 2, 0.5, 0.0, 0.25),
+        (4, 1, 0.4, 1.0, 0.36),
+    ],
     picks.picks_net_return: [
         (1, june(12), 2, 0.025, 0.024, 0.024),
         (2, june(10), 1, -0.1, -0.101, -0.101),
