@@ -10,9 +10,10 @@ others are looked up by a join, from which the hot keys are thereby gone.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from candlemill.frames import materialize
 from candlemill.llm.arrays import (
     Words,
     binary_array,
+    byte_lengths,
     edges_of,
     flat_bytes,
     list_array,
@@ -34,8 +36,8 @@ from candlemill.llm.hmm import Hmm
 
 END, RARE, FIRST_WORD = 0, 1, 2
 SYMBOL = np.dtype("<u2")
-# Longer words are never broadcast, which bounds the broadcast in bytes.
-LONGEST_LISTED_WORD = 64
+# A longer word is counted under its SHA-256, which bounds the broadcast in bytes.
+LONGEST_WORD = 64
 _PART_BYTES = 8 << 20
 
 Batches = Iterable[pa.RecordBatch]
@@ -161,7 +163,18 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _word_parts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in text_parts(batch["text"], _PART_BYTES):
-            yield batch[part], split_words(batch["text"][part], lower=True)
+            words = split_words(batch["text"][part], lower=True)
+            yield batch[part], replace(words, vocabulary=_shortened(words.vocabulary))
+
+
+def _shortened(vocabulary: pa.Array) -> pa.Array:
+    """Replace long words by their digests, after a space so that no real word can equal one."""
+    is_long = pa.array(byte_lengths(vocabulary) > LONGEST_WORD)
+    if not is_long.true_count:
+        return vocabulary
+    long_words = vocabulary.filter(is_long).cast(pa.large_binary()).to_pylist()
+    digests = [f" {hashlib.sha256(word).hexdigest()}" for word in long_words]
+    return pc.replace_with_mask(vocabulary, is_long, pa.array(digests, vocabulary.type))
 
 
 def _count_words(texts: DataFrame, spec: LanguageModelSpec) -> Vocabulary:
@@ -177,15 +190,14 @@ def _count_words(texts: DataFrame, spec: LanguageModelSpec) -> Vocabulary:
     words, distinct = counts.select(F.sum("count"), F.count("*")).first()
 
     # The cut-offs come from the number of words per count, so no task has to sort the words.
-    short = counts.where(F.octet_length("word") <= LONGEST_LISTED_WORD)
-    levels = short.groupBy("count").agg(F.count("*").alias("words"))
+    levels = counts.groupBy("count").agg(F.count("*").alias("words"))
     levels = levels.orderBy(F.desc("count")).limit(spec.broadcast_words).toArrow()
     level_counts, words_so_far = levels["count"].to_numpy(), np.cumsum(levels["words"].to_numpy())
 
     def least_count(most_words: int) -> int:
         return int(level_counts[words_so_far <= most_words].min(initial=np.iinfo(np.int64).max))
 
-    frequent = short.where(F.col("count") >= least_count(spec.broadcast_words)).toArrow()
+    frequent = counts.where(F.col("count") >= least_count(spec.broadcast_words)).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
     has_symbol = frequent["count"].to_numpy() >= max(spec.min_count, least_count(spec.state_words))
     return Vocabulary(counts, frequent, int(has_symbol.sum()), texts.count(), words or 0, distinct)
