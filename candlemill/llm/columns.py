@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def constant_rows(rows: Sequence[Mapping], fields: str) -> Column:
+    """A few rows as a constant array of structs, built with one call into the JVM."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -24,10 +24,9 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlemill.frames import literal_frame, materialize
-from candlemill.llm.columns import ascii_lower, bind, text_or_empty, words_of
+from candlemill.frames import materialize
+from candlemill.llm.columns import ascii_lower, bind, constant_rows, text_or_empty, words_of
 from candlemill.llm.license_templates import PHRASES, TEMPLATES
 
 # Runs of digits, small letters and characters beyond ASCII.
@@ -80,7 +79,7 @@ def scan_licenses(
             F.inline(F.array(bind(words, findings))),
         )
     )
-    index = literal_frame(documents.sparkSession, postings, StructType.fromDDL(_POSTINGS))
+    index = documents.sparkSession.range(1).select(F.inline(constant_rows(postings, _POSTINGS)))
     matches = F.coalesce("matches", F.array().cast(_MATCHES))
     best = F.coalesce(F.array_max(matches["containment"]), F.lit(0.0))
     return scanned.join(_matches(scanned, index), "serial", "left").select(

@@ -11,10 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlemill.frames import literal_frame, materialize
-from candlemill.llm.columns import WORD, packed_row, text_or_empty, uniform, unpack_row
+from candlemill.frames import materialize
+from candlemill.llm.columns import (
+    WORD,
+    constant_rows,
+    packed_row,
+    text_or_empty,
+    uniform,
+    unpack_row,
+)
 from candlemill.operators.hot_keys import LANES_IN_USE, join_by_lane, summarize, with_lane
 from candlemill.operators.ordering import number_rows
 
@@ -88,8 +94,8 @@ def mix_sources(documents: DataFrame, spec: MixSpec) -> DataFrame:
 def _with_weights(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = [{"name": name, "weight": float(weight)} for name, weight in weights.items()]
-        schema = StructType.fromDDL("name string, weight double")
-        named = literal_frame(sources.sparkSession, rows, schema)
+        given = F.inline(constant_rows(rows, "name string, weight double"))
+        named = sources.sparkSession.range(1).select(given)
         joined = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
         return joined.drop("name").fillna({"weight": 0.0})
     ranked = number_rows(sources, [], [F.asc_nulls_last("source")], {"rank": []})

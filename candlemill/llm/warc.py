@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import io
-import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
@@ -34,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.frames import materialize
 from candlemill.llm.arrays import PART_BYTES, text_parts
-from candlemill.llm.columns import text_or_empty, uniform
+from candlemill.llm.columns import constant_rows, text_or_empty, uniform
 from candlemill.llm.warc_records import (
     Capture,
     CorruptArchive,
@@ -172,7 +171,7 @@ def _range_bounds(sizes: DataFrame, spec: ArchiveSpec) -> list[dict]:
 
 def _range_number(bounds: list[dict]) -> Column:
     """How many of the sorted bounds a row's key has reached, by binary search."""
-    keys = F.from_json(F.lit(json.dumps(bounds)), "array<struct<page_id: long, digest: string>>")
+    keys = constant_rows(bounds, "page_id long, digest string")
     steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(reached: Column, step: Column) -> Column:
