@@ -8,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.frames import shared_folder
 
@@ -122,3 +122,13 @@ def scratch_folder(spark: SparkSession) -> str:
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     Files(spark, path).make_temporary_folder(path)
     return path
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Write a frame to a scratch folder and read it again, for the steps of a loop.
+
+    A checkpoint keeps its plan's size estimate, which a join in every step would square each time.
+    """
+    path = f"{scratch_folder(frame.sparkSession)}/rows.parquet"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
