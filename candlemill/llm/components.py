@@ -11,8 +11,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import materialize
 from candlemill.operators.hot_keys import with_group_values
+from candlemill.sources.files import scratch_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``, in any direction and with any repeats.
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    edges = materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    edges = scratch_table(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
     steps, idle_steps = cycle([_small_star, _large_star]), 0
     while idle_steps < 2:
         relinked = next(steps)(edges).groupBy("node", "other").agg(F.max("moved").alias("moved"))
-        relinked = materialize(relinked)
+        relinked = scratch_table(relinked)
         idle_steps = 0 if relinked.where("moved").count() else idle_steps + 1
         edges = relinked.drop("moved")
     return edges.withColumnRenamed("other", "root")
