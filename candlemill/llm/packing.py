@@ -95,7 +95,6 @@ def pack_pieces(
     places = StructType.fromDDL("sequence_id long, offset long")
     placed = (
         stored.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
-        .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(place, StructType([StructField(ROW, stored.schema[ROW].dataType), *places]))
     )

@@ -59,9 +59,9 @@ _HEADER_BYTES, _SAMPLES_PER_SHARD = 500, 16
 class ArchiveSpec:
     """The layout of an archive.
 
-    A shard takes about ``shard_bytes`` of records before compression, and there are at least
-    ``min_shards``. A file stays within ``file_bytes`` unless a single record exceeds that. Pages
-    carry no time of capture, so all records get ``date``.
+    A shard takes about ``shard_bytes`` of records before compression, or less if that would
+    leave fewer than ``min_shards``. A file stays within ``file_bytes`` unless a single record
+    exceeds that. Pages carry no time of capture, so all records get ``date``.
     """
 
     shard_bytes: int = 512 << 20
