@@ -2,7 +2,7 @@
 
 Every list's size is counted first. A small list is fitted inside one task, thousands of them side
 by side. A large list never meets in one place and is fitted by distributed passes instead.
-Both sides of each join come from storage, which lets Spark split a hot key.
+A ticker on most lists and a list of most tickers are both spread over many tasks in the joins.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from candlemill.model.inputs import available_inputs, clean_inputs, label
 from candlemill.model.logistic import NewtonSearch, Scaling, loss_sums
 from candlemill.model.scoring import apply_joined_models
 from candlemill.model.training import MODELS_AT_ONCE, fit_together, log_poor_fits
+from candlemill.operators.hot_keys import join_lookup
 from candlemill.operators.picks import flag_picks
 from candlemill.schemas import DATE, FLAG, INT, LIST_MODEL, LONG, schema
 from candlemill.settings import DEFAULTS, Settings
@@ -59,7 +60,8 @@ def score_lists(
     is_small = F.col("train_rows") <= rows_per_task
     limit = settings.model.max_iterations
 
-    small = _rows_of(lists.where(is_small), rows, members)
+    last_days = lists.where(is_small).select("list_id", "as_of_date")
+    small = _rows_of(join_lookup(members, last_days, ["list_id"], ["ticker"]), rows)
     parts = [_last_day(small, _fit_in_tasks(_training(small), inputs, limit))]
     parts += _fit_large_lists(lists.where(~is_small), rows, members, inputs, limit)
 
@@ -109,10 +111,9 @@ def _fittable_lists(rows: DataFrame, members: DataFrame) -> DataFrame:
     return lists.where(F.col("positives").between(1, F.col("train_rows") - 1))
 
 
-def _rows_of(lists: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
-    listed = members.join(lists.drop("test_rows", "train_rows", "positives"), "list_id")
+def _rows_of(members: DataFrame, rows: DataFrame) -> DataFrame:
     copies = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return copies.join(listed, ["ticker", "salt"]).drop("salt", "salts")
+    return copies.join(members, ["ticker", "salt"]).drop("salt", "salts")
 
 
 def _training(list_rows: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _fit_large_lists(
             for number, entry in enumerate(group)
         ]
         numbers = F.broadcast(literal_frame(spark, numbered, NUMBERED_LIST))
-        list_rows = materialize(_rows_of(numbers, rows, members))
+        list_rows = materialize(_rows_of(members.join(numbers, "list_id"), rows))
         models = fit_together(_training(list_rows), list(map(_fold, group)), inputs, max_iterations)
         fitted = [{"list_id": group[n].list_id, **asdict(model)} for n, model in models.items()]
         yield _last_day(list_rows, F.broadcast(literal_frame(spark, fitted, LIST_MODEL)))

@@ -55,3 +55,15 @@ def with_group_values(
     rows = with_lane(rows, *spread_by)
     groups = summarize(rows, keys, values)
     return join_by_lane(rows, groups if having is None else groups.where(having), keys)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join to a table with one row per key. ``rows`` is read twice."""
+    rows = with_lane(rows, *spread_by)
+    return join_by_lane(rows, summarize(rows, keys, {}).join(lookup, list(keys)), keys, how)

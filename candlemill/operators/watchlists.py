@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.frames import materialize
 from candlemill.functions.symbols import is_common_symbol
+from candlemill.operators.hot_keys import join_lookup
 from candlemill.operators.ordering import number_rows
 from candlemill.settings import DEFAULTS, Settings
 
@@ -69,12 +69,10 @@ def list_funnel(entries: DataFrame, histories: DataFrame, universe: DataFrame) -
     """
     in_universe = universe.select("ticker", F.lit(True).alias("in_universe"))
     priced = histories.where(_names_a_ticker()).select("ticker", "eligible")
-    # Spark only splits a hot join key, here a ticker on most lists, between freshly shuffled sides.
-    status = materialize(priced.join(in_universe, "ticker", "left"))
+    status = priced.join(in_universe, "ticker", "left")
+    mentions = entries.groupBy("list_id", "ticker").agg(F.count("*").alias("entries"))
     return (
-        entries.groupBy("list_id", "ticker")
-        .agg(F.count("*").alias("entries"))
-        .join(status, "ticker", "left")
+        join_lookup(mentions, status, ["ticker"], ["list_id"], "left")
         .groupBy("list_id")
         .agg(
             F.sum("entries").alias("entries"),

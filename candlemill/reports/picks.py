@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite
 from candlemill.operators.history import LIST_DAY, current_picks, with_as_of_date
+from candlemill.operators.hot_keys import with_group_values
 from candlemill.settings import DEFAULTS
 
 TOP = DEFAULTS.picks.top_k
@@ -24,8 +25,8 @@ def picks_of_run(picks: DataFrame, run_date: date, top: int = TOP) -> DataFrame:
 
 def picks_of_last_run(picks: DataFrame, top: int = TOP) -> DataFrame:
     """The top ranks of each list's most recent run, also for lists that have stopped."""
-    last_runs = picks.groupBy("list_id").agg(F.max("dt").alias("dt"))
-    return _top(picks, top).join(last_runs, ["list_id", "dt"], "left_semi")
+    dated = with_group_values(picks, ["list_id"], ["dt", "ticker"], {"_last_run": F.max("dt")})
+    return _top(dated, top).where(F.col("dt") == F.col("_last_run")).drop("_last_run")
 
 
 def sector_performance(picks: DataFrame, top: int = TOP) -> DataFrame:
