@@ -125,10 +125,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Write a frame to a scratch folder and read it again, for the steps of a loop.
+    """Write a frame to a scratch folder and read it again.
 
-    A checkpoint keeps its plan's size estimate, which a join in every step would square each time.
+    Unlike a checkpoint, it can be read by column and has its true size. A checkpoint keeps its
+    plan's estimate, which a loop with a join in it would square at every step.
     """
     path = f"{scratch_folder(frame.sparkSession)}/rows.parquet"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
