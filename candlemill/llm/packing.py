@@ -2,7 +2,8 @@
 
 ``assemble_sequences(pack_pieces(tokenize_pieces(documents, tokenizer)))`` gives the sequences.
 Pieces are dealt at random into shards of bounded size. Each shard is a fair sample of the lengths
-and is packed by one task, which costs about one sequence per shard at most.
+and is packed by one task, which costs about one sequence per shard at most. That task sees the
+lengths alone; the token ids only meet their places afterwards, in a join.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from candlemill.frames import materialize
 from candlemill.llm.arrays import binary_array, edges_of, place_in_run, text_parts
 from candlemill.llm.bin_completion import pack
 from candlemill.llm.columns import ROW, packed_row, unpack_row
 from candlemill.llm.tokenizing import Encoder, TokenizerSpec
+from candlemill.sources.files import scratch_table
 
 CAPACITY = 4096
 
@@ -78,7 +78,7 @@ def pack_pieces(
     )
     # The serial numbers are only stable once they are stored.
     serial = F.monotonically_increasing_id().alias("serial")
-    stored = materialize(pieces.select(serial, checked.alias("length"), packed_row()))
+    stored = scratch_table(pieces.select(serial, checked.alias("length"), packed_row()))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
 
     def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -88,17 +88,18 @@ def pack_pieces(
         sequence = np.repeat(np.arange(len(bins)), counts)
         before = edges_of(sizes)[:-1]
         offset = before - before[edges_of(counts)[sequence]]
-        by_size = np.argsort(sizes, kind="stable")
-        sequence_id = (key[0].as_py() << 32) + sequence[by_size]
-        return pa.table({ROW: shard[ROW], "sequence_id": sequence_id, "offset": offset[by_size]})
+        places = pa.table({"sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset})
+        by_size = places.take(np.argsort(sizes, kind="stable"))
+        return by_size.append_column("serial", shard["serial"])
 
-    places = StructType.fromDDL("sequence_id long, offset long")
-    placed = (
-        stored.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
+    places = (
+        stored.select("serial", "length")
+        .withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(place, StructType([StructField(ROW, stored.schema[ROW].dataType), *places]))
+        .applyInArrow(place, "sequence_id long, offset long, serial long")
     )
-    return unpack_row(placed, {name: F.col(name) for name in places.names})
+    results = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return unpack_row(stored.join(places, "serial"), results)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
