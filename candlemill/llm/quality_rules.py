@@ -99,7 +99,7 @@ def clean_documents(documents: DataFrame, spec: RuleSpec = RuleSpec()) -> DataFr
         packed_row(),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.inline(F.array(bind(words_of(text), _word_figures))),
-        F.inline(F.array(bind(_judged_lines(text, spec), _line_figures))),
+        F.inline(F.array(bind(_assessed_lines(text, spec), _line_figures))),
     )
     words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > spec.max_repeat_percent * words
@@ -109,16 +109,16 @@ def clean_documents(documents: DataFrame, spec: RuleSpec = RuleSpec()) -> DataFr
     return unpack_row(measured, {**figures, "base_failed": base_failed, "kept": kept})
 
 
-def _judged_lines(text: Column, spec: RuleSpec) -> Column:
+def _assessed_lines(text: Column, spec: RuleSpec) -> Column:
     """Each ``line`` with its number of ``words`` and the rule it fails as ``fault``, or null."""
 
-    def judge(line: Column, words: Column) -> Column:
+    def assess(line: Column, words: Column) -> Column:
         fault = _fault(line, words, spec)
         return F.struct(line.alias("line"), words.alias("words"), fault.alias("fault"))
 
     return F.transform(
         F.split(text, "\n"),
-        lambda line: bind(F.regexp_count(line, F.lit(WORD)), lambda words: judge(line, words)),
+        lambda line: bind(F.regexp_count(line, F.lit(WORD)), lambda words: assess(line, words)),
     )
 
 
