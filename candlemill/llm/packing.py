@@ -23,6 +23,7 @@ from candlemill.llm.tokenizing import Encoder, TokenizerSpec
 from candlemill.sources.files import scratch_table
 
 CAPACITY = 4096
+_PART_BYTES = 2 << 20
 
 
 def tokenize_pieces(
@@ -40,7 +41,7 @@ def tokenize_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(TokenizerSpec(**shared.value))
-            for part in text_parts(batch["text"]):
+            for part in text_parts(batch["text"], _PART_BYTES):
                 ids, edges = encoder.encode(batch["text"][part])
                 row = np.repeat(np.arange(len(edges) - 1), -(-np.diff(edges) // capacity))
                 piece = place_in_run(row)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import string
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from candlemill.llm.arrays import edges_of, flat_bytes, split_words
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 500_000
+# A task remembers the first words it meets, among which are the frequent ones.
+CACHED_WORDS = 200_000
 TRAILING_MARKS = ".,;:!?"
 
 # A made-up text on which encoding by word must agree with the tokenizer.
@@ -25,7 +28,7 @@ class TokenizerSpec:
     """A tokenizer's JSON definition, which is sent to the executors, and the id that ends a text.
 
     Set ``by_word`` for a tokenizer that lower-cases, drops white space and never joins letters with
-    the marks after them. Each task then encodes a word only once, which is many times faster.
+    the marks after them. A task then encodes most words only once, which is many times faster.
     """
 
     definition: str
@@ -50,7 +53,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and the texts' edges."""
@@ -67,29 +70,35 @@ class Encoder:
         return np.concatenate(encoded), edges_of([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words, known = split_words(texts), self._known.get
-        spelled = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = [known(word) or self._learn(word) for word in spelled]
-        data, edges = flat_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
+        words = split_words(texts)
+        vocabulary = words.vocabulary.cast(pa.string())
+        # "Word" and "word," are both looked up as "word", followed by their marks, if any.
+        letters = pc.ascii_rtrim(vocabulary, TRAILING_MARKS)
+        is_plain = pc.ascii_is_alpha(letters)
+        heads = pc.if_else(is_plain, pc.ascii_lower(letters), vocabulary)
+        marks = pc.if_else(is_plain, pc.ascii_ltrim(vocabulary, string.ascii_letters), "")
+        halves = self._look_up(pa.concat_arrays([heads, marks]))
+        nothing = pa.scalar(b"", halves.type)
+        packed = pc.binary_join_element_wise(halves[: len(heads)], halves[len(heads) :], nothing)
+
+        data, edges = flat_bytes(packed.take(words.codes))
         ids = data.view(np.uintc).astype(TOKEN_ID, copy=False)
         return ids, edges[edges_of(words.per_text)] // TOKEN_ID.itemsize
 
-    def _learn(self, word: str) -> bytes:
-        letters = word.rstrip(TRAILING_MARKS)
-        if not (letters.isascii() and letters.isalpha()):
-            return self._remember(word, self._ids(word))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Those not met before are encoded and remembered."""
+        known, known_ids = self._known[:CACHED_WORDS], self._known_ids[:CACHED_WORDS]
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        new_words = numbered.dictionary[len(known) :].to_numpy(zero_copy_only=False)
+        new_ids = pa.array(map(self._packed_ids, new_words), known_ids.type)
+        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[len(known) :])
+
+    def _packed_ids(self, word: str) -> bytes:
         # Small ASCII letters leave nothing to normalise or to split, and go straight to the model.
-        letters, marks = letters.lower(), word[len(letters) :]
-        packed = self._known.get(letters)
-        if packed is None:
-            packed = self._remember(letters, [token.id for token in self._model.tokenize(letters)])
-        return packed + (self._known.get(marks) or self._learn(marks)) if marks else packed
-
-    def _remember(self, word: str, ids: list[int]) -> bytes:
-        self._known[word] = packed = array("I", ids).tobytes()
-        return packed
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+        return array("I", self._ids(word)).tobytes()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

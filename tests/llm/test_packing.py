@@ -70,12 +70,15 @@ def test_the_search_beats_best_fit_and_keeps_it_when_out_of_steps():
     assert pack(sizes, 100, max_steps=3) == best_fit(sizes, 100)
 
 
-def test_encoding_by_word_equals_the_tokenizer(spec):
+@pytest.mark.parametrize("cached_words", [10, 10**6])
+def test_encoding_by_word_equals_the_tokenizer(spec, monkeypatch, cached_words):
+    monkeypatch.setattr("candlemill.llm.tokenizing.CACHED_WORDS", cached_words)
     draw = random.Random(1)
     bits = [*"abZ.,!?:;' \n\t-7éİΣ́ \x85\x1c株😀", "'S", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = pa.array(["".join(draw.choices(bits, k=draw.randint(0, 12))) for _ in range(5000)])
-    plain = Encoder(TokenizerSpec(spec.definition, spec.end_id))
-    assert all(map(np.array_equal, Encoder(spec).encode(texts), plain.encode(texts)))
+    by_word, plain = Encoder(spec), Encoder(TokenizerSpec(spec.definition, spec.end_id))
+    for part in (pa.array(["", None]), texts[:3000], texts[2000:]):
+        assert all(map(np.array_equal, by_word.encode(part), plain.encode(part)))
 
 
 def test_a_tokenizer_that_keeps_spaces_is_not_used_by_word(spark):
