@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from candlemill.frames import literal_frame
 from candlemill.operators import universe
 from candlemill.operators.versions import run_dates_of
 from candlemill.plans.running import side_by_side
@@ -55,14 +56,17 @@ def _store_members(lake: Lake, members: DataFrame, run_dates: Sequence[date]) ->
 
 
 def _report_funnel(lake: Lake, funnel: DataFrame, run_dates: Sequence[date]) -> None:
-    steps = lake.read(UNIVERSE_FUNNEL, lake.replace(UNIVERSE_FUNNEL, funnel, run_dates))
-    for step in sorted(steps.select("dt", "step_no", "step", "remaining").collect()):
+    # Five rows per run.
+    steps = sorted(funnel.collect())
+    for step in steps:
         log.info("%s %d tickers remain after step '%s'", step.dt, step.remaining, step.step)
+    rows = literal_frame(lake.spark, [step.asDict() for step in steps], UNIVERSE_FUNNEL.schema)
+    lake.replace(UNIVERSE_FUNNEL, rows.coalesce(1), run_dates)
 
 
 def _report_sectors(lake: Lake, counts: DataFrame, run_dates: Sequence[date]) -> None:
-    stored = lake.read(SECTOR_COUNTS, lake.replace(SECTOR_COUNTS, counts, run_dates))
-    totals = stored.groupBy("dt").agg(F.sum("tickers"), F.count("*"))
-    for run_date, tickers, sectors in sorted(totals.collect()):
-        path = lake.path(SECTOR_COUNTS, run_date)
-        log.info("%s %d tickers in sectors; all %d are in %s", run_date, tickers, sectors, path)
+    totals = Observation()
+    counts = counts.observe(totals, F.sum("tickers").alias("tickers"), F.count("*").alias("rows"))
+    if lake.replace(SECTOR_COUNTS, counts, run_dates):
+        figures = totals.get["tickers"], totals.get["rows"], lake.path(SECTOR_COUNTS)
+        log.info("%d tickers counted in sectors; all %d are in %s", *figures)
