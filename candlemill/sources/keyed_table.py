@@ -71,6 +71,10 @@ class KeyedTable:
         self._remove_superseded = remove_superseded
         self._own_folders: set[str] = set()
 
+    def is_new(self) -> bool:
+        """Whether no load has written a row yet."""
+        return not self._index()[0]
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as the last finished load left it, or only the segments of some rows."""
         folders = self._index()[1]

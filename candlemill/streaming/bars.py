@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from candlemill.frames import materialize
 from candlemill.operators import indicators
-from candlemill.operators.bar_numbers import TICKER_MONTH, months_of_changed, number_bars
+from candlemill.operators.bar_numbers import (
+    TICKER_MONTH,
+    month_masks,
+    months_of_changed,
+    number_bars,
+)
 from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.quality import fault_counts
 from candlemill.plans.running import side_by_side
@@ -88,6 +93,9 @@ class IndicatorJob(StreamJob):
 
     def take_in(self, batch: DataFrame) -> DataFrame:
         """Store a batch, and return all months of its tickers."""
+        if self.masks.is_new() and not self.store.is_new():
+            # The bars were loaded without this job, for instance as a backfill before its start.
+            self.masks.upsert(month_masks(self.store.read()), version=["days"])
         months = materialize(months_of_changed(self.masks.read(near=batch), batch))
         side_by_side(
             self.lake.spark,

@@ -152,6 +152,13 @@ def test_a_day_opens_only_recent_months_and_writes_only_its_own_rows(
     assert out_of_reach and sum(written) == 2 + revised_rows, "the bar, its day, and the result"
 
 
+def test_bars_stored_before_the_first_batch_are_counted(spark, lake, tmp_path):
+    job = LatestIndicators(lake, str(tmp_path))
+    job.store.load(frame(spark, schemas.PRICE_BARS, map(bar, range(40))))
+    job.apply(frame(spark, schemas.PRICE_BARS, [bar(40)]))
+    assert job.result().select("bars", "sma_20d").collect() == [(41, 10.0)]
+
+
 def test_an_answer_that_comes_late_and_short_withdraws_the_later_layers(spark, lake, tmp_path):
     write_table(tmp_path / "ticker_profiles.parquet", "ticker_profiles", [])
     job = DownloadRuns(lake, str(tmp_path))
