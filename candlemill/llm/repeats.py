@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.frames import materialize
 from candlemill.llm.anchors import LONGEST_WINDOW, cut_pieces
 from candlemill.llm.arrays import (
     byte_lengths,
@@ -40,6 +39,7 @@ from candlemill.llm.arrays import (
 )
 from candlemill.llm.bwt import unique_windows
 from candlemill.llm.columns import ROW, ROW_KEY, named, packed_row, row_key, unpack_row
+from candlemill.llm.storing import materialize_and_release
 from candlemill.operators.hot_keys import with_group_values
 
 BLOCK_BYTES = 1 << 19
@@ -70,7 +70,7 @@ def remove_repeats(
     if not 1 <= min_length <= LONGEST_WINDOW:
         raise ValueError(f"min_length must be from 1 to {LONGEST_WINDOW}")
     rows = documents.select(*row_key(), packed_row())
-    suspects = materialize(_suspect_pieces(documents, min_length, crowded_bytes))
+    suspects = materialize_and_release(_suspect_pieces(documents, min_length, crowded_bytes))
 
     def fetch(crowded: bool) -> DataFrame:
         # Whole rows are passed although only the text is read: all joins then share one shuffle.
