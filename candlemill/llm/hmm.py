@@ -6,7 +6,8 @@ advance in lockstep, longest first, so that each step is one small matrix produc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from candlemill.llm.arrays import parts, place_in_run
 # Training sees a long text as stretches of this length, which bounds the backward pass's memory.
 STRETCH = 256
 _SYMBOLS_AT_ONCE = 1 << 18
+_FEW_SEQUENCES, _SHORTEST_HEAD = 8, 1024
 _PRIOR_COUNT = 1.0
 _UNIGRAM_SHARE = 0.02
 
@@ -65,14 +67,14 @@ class Hmm:
     def log10_likelihoods(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The exact probability of each whole sequence, summed over all paths of states."""
         order = np.argsort(-np.diff(edges), kind="stable")
-        emission, transition = self.emission, self.transition
-        expected, totals = self.start[:1], np.zeros(len(order))
-        for observed in _steps(symbols, edges[order], np.diff(edges)[order]):
-            joint = emission.take(observed, axis=0)
-            joint *= expected[: len(observed)]
-            scale = joint.sum(axis=1)
-            totals[: len(observed)] += np.log10(scale)
-            expected = (joint / scale[:, None]) @ transition
+        starts, lengths = edges[order], np.diff(edges)[order]
+        # Beyond this length, too few sequences are left to share the cost of a step.
+        head = lengths[_FEW_SEQUENCES:].max(initial=_SHORTEST_HEAD)
+        expected = np.tile(self.start[0], (len(order), 1))
+        totals = self._forward(_steps(symbols, starts, np.minimum(lengths, head)), expected)
+        for row in np.flatnonzero(lengths > head):
+            tail = symbols[starts[row] + head : starts[row] + lengths[row]]
+            totals[row] += self._forward_in_stretches(tail, expected[row])
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, edges: np.ndarray) -> Hmm:
@@ -89,6 +91,39 @@ class Hmm:
             self._forward_backward(steps, np.minimum(number[chosen], 1), counts)
         return counts
 
+    def _forward(self, steps: Iterable[np.ndarray], expected: np.ndarray) -> np.ndarray:
+        """Each sequence's log10 probability; its row of ``expected`` states advances to its end."""
+        emission, transition = self.emission, self.transition
+        totals, ones = np.zeros(len(expected)), np.ones(len(transition))
+        for observed in steps:
+            going_on = expected[: len(observed)]
+            joint = emission.take(observed, axis=0)
+            joint *= going_on
+            scale = joint @ ones
+            joint /= scale[:, None]
+            totals[: len(observed)] += np.log10(scale)
+            np.matmul(joint, transition, out=going_on)
+        return totals
+
+    def _forward_in_stretches(self, symbols: np.ndarray, expected: np.ndarray) -> float:
+        """The log10 probability of one long sequence, in twice the root of its length in steps.
+
+        Its stretches advance in lockstep, each once from every state. The recursion is linear, so
+        weighting those runs by the states expected after the stretch before is exact.
+        """
+        states, stride = len(expected), math.isqrt(len(symbols))
+        starts = np.repeat(np.arange(0, len(symbols), stride), states)
+        lengths = np.minimum(stride, len(symbols) - starts)
+        runs = np.tile(np.eye(states), (len(starts) // states, 1))
+        logs = self._forward(_steps(symbols, starts, lengths), runs).reshape(-1, states)
+        peaks = logs.max(axis=1, keepdims=True)
+        total = peaks.sum()
+        for likelihoods, outcomes in zip(10 ** (logs - peaks), runs.reshape(-1, states, states)):
+            joint = expected * likelihoods
+            total += math.log10(joint.sum())
+            expected = joint @ outcomes / joint.sum()
+        return total
+
     def _forward_backward(self, steps: list[np.ndarray], resumed: np.ndarray, counts: Hmm) -> None:
         """Add to ``counts``. The arrays here have a row per state and a column per stretch."""
         emission = np.ascontiguousarray(self.emission.T, np.float32)

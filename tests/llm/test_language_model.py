@@ -127,3 +127,21 @@ def test_the_query_on_the_sample_beats_the_base_on_held_out_texts(spark, sample_
     for row in rows:
         assert row[2:6] == pytest.approx(base_figures(texts[row.doc_id], counts), rel=1e-12)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+@pytest.mark.parametrize("lengths", [[30_011], [1, 1024, 1025, 1033], [*range(1500, 1512), 7]])
+def test_long_sequences_score_as_they_do_step_by_step(lengths):
+    draw = np.random.default_rng(3)
+    model = Hmm(draw.lognormal(0.0, 4.0, (2 + 4 + 9, 4))).normalized()
+    sequences = [draw.integers(0, 9, length) for length in lengths]
+
+    def step_by_step(sequence: np.ndarray) -> float:
+        expected, total = model.start[0], 0.0
+        for symbol in sequence:
+            joint = expected * model.emission[symbol]
+            total += np.log10(joint.sum())
+            expected = joint / joint.sum() @ model.transition
+        return total
+
+    found = model.log10_likelihoods(np.concatenate(sequences), edges_of(lengths))
+    assert found == pytest.approx([step_by_step(sequence) for sequence in sequences], rel=1e-11)
