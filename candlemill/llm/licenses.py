@@ -11,7 +11,8 @@ match by these filters (Xiao et al., "Efficient Similarity Joins for Near Duplic
 - length: a block needs at least as many template words as must be shared;
 - position: from the first shared word on, both sides need that many words left.
 
-Everything is a DataFrame expression, and no text is shuffled.
+One walk over a text finds its *cues*: the words that are in a prefix or open a phrase. Blocks and
+phrases are only looked at there. Everything is a DataFrame expression, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -63,12 +64,16 @@ def scan_licenses(
     words = words_of(ascii_lower(text_or_empty()), WORD)
     order = _rarest_first(documents, words, {word for _, text in worded for word in text})
     postings = _prefix_postings(worded, order, threshold)
+    cue_words = {posting["word"] for posting in postings} | {phrase[0] for _, phrase in named}
 
     def findings(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _phrase_places(words, named).alias("places"),
-            _candidate_blocks(words, postings, order).alias("blocks"),
+        return bind(
+            _places_of(words, cue_words),
+            lambda cues: F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                _phrase_places(words, cues, named).alias("places"),
+                _candidate_blocks(words, cues, postings, order).alias("blocks"),
+            ),
         )
 
     # The serial numbers are only stable once they are stored.
@@ -124,12 +129,16 @@ def _prefix_postings(
     return postings
 
 
-def _phrase_places(words: Column, phrases: list[tuple[str, list[str]]]) -> Column:
+def _places_of(words: Column, wanted: set[str]) -> Column:
+    return F.array_compact(
+        F.transform(words, lambda word, place: F.when(word.isin(sorted(wanted)), place))
+    )
+
+
+def _phrase_places(words: Column, cues: Column, phrases: list[tuple[str, list[str]]]) -> Column:
     def places(label: str, phrase: list[str]) -> Column:
-        possible = F.when(F.array_contains(words, phrase[-1]), _starts(words, 1))
         starts = F.filter(
-            possible.otherwise(F.array()),
-            lambda start: F.slice(words, start + 1, len(phrase)) == _word_array(phrase),
+            cues, lambda start: F.slice(words, start + 1, len(phrase)) == _word_array(phrase)
         )
         return F.transform(
             starts,
@@ -139,34 +148,31 @@ def _phrase_places(words: Column, phrases: list[tuple[str, list[str]]]) -> Colum
     return F.sort_array(F.concat(*(places(label, phrase) for label, phrase in phrases)))
 
 
-def _starts(words: Column, stride: int) -> Column:
-    return F.sequence(F.lit(0), F.size(words) - 1, F.lit(stride))
-
-
-def _candidate_blocks(words: Column, postings: list[dict], order: list[str]) -> Column:
+def _candidate_blocks(
+    words: Column, cues: Column, postings: list[dict], order: list[str]
+) -> Column:
     """The blocks that have a word of some prefix, each reduced to its template words in order."""
     prefixes = defaultdict(set)
     for posting in postings:
         prefixes[posting["stride"]].add(posting["word"])
 
-    def has_any(text: Column, wanted: set[str]) -> Column:
-        return F.exists(text, lambda word: word.isin(sorted(wanted)))
-
     def blocks(stride: int) -> Column:
-        def block(start: Column) -> Column:
-            return F.slice(words, start + 1, 2 * stride)
+        def starts_around(place: Column) -> Column:
+            start = place - place % stride
+            return F.array(F.greatest(start - stride, F.lit(0)), start)
 
-        return F.transform(
-            F.filter(_starts(words, stride), lambda start: has_any(block(start), prefixes[stride])),
-            lambda start: F.struct(
+        def block(start: Column) -> Column:
+            shared = F.array_intersect(_word_array(order), F.slice(words, start + 1, 2 * stride))
+            return F.struct(
                 F.lit(stride).alias("stride"),
                 start.cast("long").alias("start"),
-                F.array_intersect(_word_array(order), block(start)).alias("block"),
-            ),
-        )
+                shared.alias("block"),
+            )
+
+        places = F.filter(cues, lambda place: F.get(words, place).isin(sorted(prefixes[stride])))
+        return F.transform(F.array_distinct(F.flatten(F.transform(places, starts_around))), block)
 
-    anywhere = has_any(words, set().union(*prefixes.values()))
-    return F.when(anywhere, F.concat(*map(blocks, prefixes)))
+    return F.concat(*map(blocks, prefixes))
 
 
 def _matches(scanned: DataFrame, index: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ def test_labels_and_scores(spark):
     assert [row.score for row in scanned] == [1, 23 / 24, 0, 0]
 
 
+def test_a_notice_is_found_at_every_offset_and_at_the_very_end(spark):
+    notices = ("All rights reserved", "GNU Lesser General Public License", "mit mit license mit")
+    texts = ["ka " * offset + notice for notice in notices for offset in range(18)]
+    scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert all(row.labels for row in scanned)
+    assert [list(map(tuple, row.places)) for row in scanned] == list(map(places_in, texts))
+    assert [list(map(tuple, row.matches)) for row in scanned] == [matches_in(t, 0.9) for t in texts]
+
+
 def test_no_documents_and_no_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
