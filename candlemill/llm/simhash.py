@@ -4,8 +4,11 @@ Cut into b blocks, two fingerprints that differ in at most d bits agree on at le
 Each choice of that many blocks is a join key (Manku, Jain and Das Sarma, "Detecting Near-Duplicates
 for Web Crawling", 2007), and the fingerprints that meet under a key have their distance verified.
 
-Equal fingerprints are merged first, so copies cost nothing. A large bucket is verified in tiles of
+Equal fingerprints are merged first, so copies cost nothing. Buckets are verified in tiles of
 bounded size, and a task returns a spanning forest of the links it found, never all pairs.
+
+A large group of near copies crowds its buckets, but random slices of them already connect nearly
+all of it. Only the members left outside a bucket's largest component then meet all the others.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.frames import materialize
@@ -29,10 +32,12 @@ from candlemill.llm.components import component_roots
 from candlemill.operators.hot_keys import (
     LANES_IN_USE,
     join_by_lane,
+    join_lookup,
     summarize,
     with_group_values,
     with_lane,
 )
+from candlemill.sources.files import scratch_table
 
 BITS, HASH_SEED = 64, 42
 # Keys are made long enough that about this many unrelated fingerprints share one, at most.
@@ -115,26 +120,68 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 def link_fingerprints(distinct: DataFrame, spec: SimHashSpec) -> DataFrame:
     """Edges ``node``, ``other`` that connect distinct fingerprints just as all close pairs do."""
+    buckets = scratch_table(_shared_buckets(distinct, spec))
+    slices = F.ceil(F.col("members") / spec.slice_size)
+    links = _verify(buckets.groupBy("bucket", _slice_among(slices)), spec)
+    crowded = buckets.where(F.col("members") > spec.slice_size)
+    if crowded.isEmpty():
+        return links
+    roots = component_roots(links)
+    missed = _verify(_tiles_of_strays(_with_roots(crowded, roots), spec.slice_size), spec)
+    return roots.withColumnRenamed("root", "other").unionByName(missed)
+
+
+def _shared_buckets(distinct: DataFrame, spec: SimHashSpec) -> DataFrame:
+    """Each ``fingerprint`` in every ``bucket`` where it is not alone, and the ``members`` there."""
     masks = F.lit(block_masks(distinct.count(), spec.max_distance)).cast("array<long>")
     keyed = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
     )
-    shared = with_group_values(
+    return with_group_values(
         keyed, ["bucket"], ["fingerprint"], {"members": F.count("*")}, F.col("members") > 1
     )
 
-    # A tile holds two slices of a bucket, so any two of its members meet in some tile.
-    slices = F.ceil(F.col("members") / spec.slice_size)
-    own, partner = F.pmod(F.xxhash64("fingerprint"), slices), F.col("partner")
-    tiles = (
-        shared.withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .where((own != partner) | (slices == 1))
-        .groupBy("bucket", F.least(own, partner), F.greatest(own, partner))
-        .agg(F.collect_list("fingerprint").alias("tile"))
+
+def _slice_among(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), slices)
+
+
+def _tiles_of_strays(crowded: DataFrame, slice_size: int) -> GroupedData:
+    """Tiles of two slices, in which any two members of a bucket meet unless both are of its core.
+
+    The core is the bucket's largest component so far, and the other members are strays.
+    """
+    cores = (
+        crowded.groupBy("bucket", "root")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("size", "root")).alias("core"))
     )
-    verify = partial(_spanning_links, max_distance=spec.max_distance)
-    return tiles.select("tile").mapInArrow(verify, "node long, other long")
+    strays, is_stray = F.col("members") - F.col("core.size"), F.col("root") != F.col("core.root")
+    stray_slices, core_slices = F.ceil(strays / slice_size), F.ceil(F.col("core.size") / slice_size)
+    in_core = stray_slices + _slice_among(core_slices)
+    own = F.when(is_stray, _slice_among(stray_slices)).otherwise(in_core)
+    partners = stray_slices + F.when(is_stray, core_slices).otherwise(0)
+    return (
+        join_lookup(crowded, cores, ["bucket"], ["fingerprint"])
+        .where(strays > 0)
+        .withColumn("own", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where(F.col("own") != F.col("partner"))
+        .groupBy("bucket", F.least("own", "partner"), F.greatest("own", "partner"))
+    )
+
+
+def _verify(tiles: GroupedData, spec: SimHashSpec) -> DataFrame:
+    members = tiles.agg(F.collect_list("fingerprint").alias("tile")).select("tile")
+    link = partial(_spanning_links, max_distance=spec.max_distance)
+    return members.mapInArrow(link, "node long, other long")
+
+
+def _with_roots(prints: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _fingerprints_with_roots(
@@ -145,9 +192,7 @@ def _fingerprints_with_roots(
     prints = with_lane(materialize(documents.select("doc_id", *row_key(), value)), "row_hash")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *ROW_KEY))
     distinct = materialize(summarize(prints, ["fingerprint"], {"first": first}))
-    roots = component_roots(link_fingerprints(distinct, spec))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return prints, rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    return prints, _with_roots(distinct, component_roots(link_fingerprints(distinct, spec)))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
