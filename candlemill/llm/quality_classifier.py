@@ -8,6 +8,7 @@ Scoring is a sparse dot product with the broadcast weights and needs no shuffle.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from candlemill.frames import materialize
 from candlemill.llm.arrays import HASH_MULTIPLIER, changes, flat_bytes, split_words, text_parts
 from candlemill.llm.columns import text_or_empty
 
+log = logging.getLogger(__name__)
+
 BIAS = 0
 _PART_BYTES = 1 << 20
 
@@ -69,7 +72,7 @@ def train_classifier(
 
     Only the text is an input. Labels other than 0 and 1, null ids and labels without a document are
     ignored. An id counts once, with the mean of its labels and the greatest of its texts. Without
-    any example all weights are 0, and every text scores 0.5.
+    any example a warning is logged, all weights are 0, and every text scores 0.5.
     """
     draw = F.xxhash64("doc_id")
     chosen = materialize(
@@ -80,7 +83,10 @@ def train_classifier(
         .orderBy(draw, "doc_id")
         .limit(spec.max_examples)
     )
-    shards = max(1, math.ceil(chosen.count() / spec.shard_examples))
+    shards = math.ceil(chosen.count() / spec.shard_examples)
+    if not shards:
+        log.warning("no document has a label, so every text will score 0.5")
+        return np.zeros(1 << spec.hash_bits)
     examples = (
         documents.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

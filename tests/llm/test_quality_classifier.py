@@ -77,8 +77,9 @@ def test_odd_rows_are_scored_by_their_own_whole_text(spark, weights):
     assert score_quality(ends_in_junk, weights).first().score < 0.5
 
 
-def test_without_examples_every_text_scores_a_half(spark, labels):
+def test_without_examples_every_text_scores_a_half(spark, labels, caplog):
     untrained = train_classifier(documents(spark, []), labels, SPEC)
+    assert "no document has a label" in caplog.text
     assert score_quality(documents(spark, [(1, "ka")]), untrained).first().score == 0.5
     assert score_quality(documents(spark, []), untrained).collect() == []
 
