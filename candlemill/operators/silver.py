@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import in_lookback
-from candlemill.operators.bars import current_bars
+from candlemill.functions.numeric import with_finite
+from candlemill.operators.bars import BAR_KEY
 from candlemill.operators.indicators import usable_rows, with_features, with_history_length
-from candlemill.operators.versions import run_dates_of
-from candlemill.schemas import COMPANY
+from candlemill.operators.versions import latest_in_place, run_dates_of, thinned
+from candlemill.schemas import COMPANY, OHLCV
 from candlemill.settings import DEFAULTS, Settings
 
 RUN_TICKER = ("dt", "ticker")
@@ -23,10 +24,15 @@ MEMBER_SLOTS = 1 << 22
 def bars_of_run(
     versions: DataFrame, run_date: date, settings: Settings = DEFAULTS, version: str = "bar_id"
 ) -> DataFrame:
-    """The current bars in a run's lookback, out of those delivered by then, under its ``dt``."""
+    """The current bars in a run's lookback, out of those delivered by then, under its ``dt``.
+
+    They are shuffled by ticker, which also serves the windows and joins that follow.
+    """
     recent = in_lookback("date", run_date, settings.download.lookback_days)
     known = versions.where(recent & (F.col("dt") <= run_date))
-    return current_bars(known, version).withColumn("dt", F.lit(run_date))
+    known = thinned(known.select(*BAR_KEY, version, *OHLCV), "ticker", BAR_KEY, [version])
+    bars = latest_in_place(known.repartition("ticker"), BAR_KEY, [version]).drop(version)
+    return with_finite(bars, *OHLCV).withColumn("dt", F.lit(run_date))
 
 
 def bars_in_universe(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date"}
+# A series with more rows than this is reduced before its rows meet in one task.
+CROWDED_ROWS = 100_000
 
 
 def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -28,6 +30,32 @@ def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Dat
     return winners.select(frame.columns)
 
 
+def latest_in_place(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like :func:`latest`, for rows that are partitioned by some of the keys already.
+
+    They stay in their partitions and come out sorted by key, which later windows can build on.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    ranked = frame.withColumn("_place", F.row_number().over(newest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def thinned(
+    frame: DataFrame, series: str, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Drop the superseded rows of crowded series, so that a shuffle by ``series`` is not skewed.
+
+    All other rows pass without a shuffle. The driver gets one number per crowded series.
+    """
+    code = F.xxhash64(series)
+    sizes = frame.groupBy(code.alias("code")).count()
+    crowded = [row.code for row in sizes.where(F.col("count") > CROWDED_ROWS).collect()]
+    if not crowded:
+        return frame
+    reduced = latest(frame.where(code.isin(crowded)), keys, version)
+    return frame.where(~code.isin(crowded)).unionByName(reduced)
+
+
 def newest_run(frame: DataFrame) -> Column:
     """The greatest ``dt`` of a frame as a subquery, which scans can use to skip partitions."""
     return frame.select(F.max("dt")).scalar()

@@ -1,7 +1,8 @@
 """Taking over a lake that pandas or another tool writes, and following it as it grows.
 
 The other lake has the same folders, but no completion markers, and its partitions may disagree on
-columns and types: dates can be text and volumes whole numbers. It is only ever read.
+columns and types: dates can be text and volumes whole numbers. In place of a large Parquet file it
+may have a folder of the same name that holds the parts. It is only ever read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from datetime import date
 from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -48,6 +49,8 @@ SIDE_FILES = {
     datasets.RAW_TICKERS: (datasets.TICKERS, "raw_metadata.parquet"),
     datasets.ALL_PREDICTIONS: (datasets.PICKS, "all_predictions.parquet"),
 }
+# The end of a file's path: its run date and, if it is a part of a larger file, its name.
+FILE_PATH = r"/dt=([\d-]+)/[^/]+\.parquet(?:/([^/]+))?$"
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,13 @@ def control_totals(lake: Lake) -> DataFrame:
 
 def _files_of(source: Lake, dataset: Dataset) -> dict[date, list[str]]:
     """The Parquet files that hold each run date of a dataset. A folder of its own comes first."""
+    store = Files(source.spark, source.root)
+
+    def parts_of(path: str) -> list[str]:
+        if not store.is_folder(path):
+            return [path]
+        names = (entry.name for entry in store.data_entries(path) if not entry.is_folder)
+        return [f"{path}/{name}" for name in names if name.endswith(".parquet")]
 
     def listed(folder_of: Dataset) -> Iterator[tuple[date, str, list[str]]]:
         for day in sorted(source.folder_dates(folder_of)):
@@ -130,7 +140,8 @@ def _files_of(source: Lake, dataset: Dataset) -> dict[date, list[str]]:
         parts = [name for name in names if name.endswith(".parquet") and name not in side_names]
         if chosen := [MAIN_FILE] if MAIN_FILE in parts else parts:
             found[day] = [f"{folder}/{name}" for name in chosen]
-    return found
+    files = {day: list(chain(*map(parts_of, paths))) for day, paths in found.items()}
+    return {day: paths for day, paths in files.items() if paths}
 
 
 def _unused(files: Files, folder: str, used: set[str]) -> Iterator[str]:
@@ -162,11 +173,12 @@ def _copy_partitions(lake: Lake, dataset: Dataset, files: Mapping[date, list[str
 def _conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The declared columns in their types, followed by any others as they are."""
     present = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
-    derived = {
-        "dt": F.regexp_extract("_metadata.file_path", r"/dt=([\d-]+)/[^/]+$", 1).cast(DATE),
+    rows = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
+    derived = {"dt": F.regexp_extract("_path", FILE_PATH, 1).cast(DATE)}
+    if "row_no" in dataset.schema.names and "row_no" not in present:
         # Of two bars for the same day, the later one in the file counts.
-        "row_no": F.col("_metadata.row_index"),
-    }
+        rows = rows.join(F.broadcast(_places_of_files(rows, derived["dt"])), "_path")
+        derived = {"dt": F.col("_dt"), "row_no": F.col("_earlier_rows") + F.col("_row")}
 
     def declared(field: StructField) -> Column:
         value = present.pop(field.name, derived.get(field.name, F.lit(None)))
@@ -174,3 +186,12 @@ def _conformed(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     columns = [declared(field) for field in dataset.schema]
     return rows.select(*columns, *present.values())
+
+
+def _places_of_files(rows: DataFrame, run_date: Column) -> DataFrame:
+    """One row per file, with its run date and the rows of the parts that precede it by name."""
+    files = rows.groupBy("_path").count().withColumn("_dt", run_date)
+    part = F.regexp_extract("_path", FILE_PATH, 2)
+    earlier = Window.partitionBy("_dt").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = F.when(part != "", F.sum("count").over(earlier))
+    return files.select("_path", "_dt", F.zeroifnull(earlier_rows).alias("_earlier_rows"))

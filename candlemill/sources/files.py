@@ -35,6 +35,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether an existing path is a folder."""
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         return list(self._listing(folder))

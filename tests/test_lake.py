@@ -260,3 +260,23 @@ def test_an_import_follows_the_other_writer_and_reports_what_it_skips(spark, lak
     assert tickers(datasets.PICKS) == "CR" and files_under(source.root) == untouched
     with pytest.raises(FileNotFoundError):
         import_lake(lake, Lake(spark, str(tmp_path / "nowhere")))
+
+
+def test_a_folder_of_parts_is_imported_like_the_file_it_stands_for(spark, lake, tmp_path):
+    prices, picks = (f"{dataset.key}/dt={day(1)}" for dataset in (datasets.PRICES, datasets.PICKS))
+    files = {
+        f"{prices}/data.parquet/part-0.parquet": "ABC",
+        f"{prices}/data.parquet/part-1.parquet": "DE",
+        f"{prices}/data.parquet/part-1.old": "X",
+        f"{datasets.PRICES.key}/dt={day(2)}/data.parquet": "FG",
+        f"{picks}/all_predictions.parquet/part-0.parquet": "A",
+        f"{picks}/all_predictions.parquet/part-1.parquet": "B",
+    }
+    for path, tickers in files.items():
+        (tmp_path / "other" / path).parent.mkdir(parents=True, exist_ok=True)
+        pd.DataFrame({"ticker": list(tickers)}).to_parquet(tmp_path / "other" / path)
+    report = import_lake(lake, Lake(spark, str(tmp_path / "other")))
+    assert [Path(path).name for path in report.skipped] == ["part-1.old"]
+    assert column(lake.read(datasets.PRICES), "row_no", "ticker") == [0, 1, 2, 3, 4, 0, 1]
+    assert column(lake.read(datasets.PRICES), "dt", "ticker") == [day(1)] * 5 + [day(2)] * 2
+    assert column(lake.read(datasets.ALL_PREDICTIONS, [day(1)]), "ticker") == ["A", "B"]
