@@ -54,12 +54,16 @@ def months_between(months: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def number_bars(bars: DataFrame, months: DataFrame) -> DataFrame:
-    """The bars of the given months with their ``bar_no``, and with the months' other columns."""
+    """The bars of the given months with their ``bar_no``, and with the months' other columns.
+
+    The ticker is the only join key, so bars that are partitioned by it keep their place and order.
+    """
+    spans = months.withColumnRenamed("ticker", "_ticker").withColumn("_end", F.last_day("month"))
+    in_month = F.col("date").between(F.col("month"), F.col("_end"))
     return (
-        bars.withColumn("month", F.trunc("date", "month"))
-        .join(months, TICKER_MONTH)
+        bars.join(spans.hint("shuffle_hash"), (F.col("ticker") == F.col("_ticker")) & in_month)
         .withColumn("bar_no", _bars_through(F.expr("shiftleft(2L, day(date)) - 1")))
-        .drop("month", "days", "earlier_bars")
+        .drop("_ticker", "month", "_end", "days", "earlier_bars")
     )
 
 

@@ -23,6 +23,19 @@ TICKER = ("ticker",)
 CORE_INDICATORS = ("rsi_14d", "atr_14d", "sma_20d", "vol_avg_20d")
 
 
+def same_row_indicators() -> dict[str, Column]:
+    """The indicators that follow from a bar's prices and its other indicators, without a window."""
+    close, day_range = F.col("close"), F.col("high") - F.col("low")
+    return {
+        "return_1d": F.col("daily_return"),
+        "intraday_range": day_range,
+        "vol_spike_ratio": F.try_divide("volume", "vol_avg_20d"),
+        "atr_pct": F.try_divide("atr_14d", close),
+        "intraday_range_pct": F.try_divide(day_range, "open"),
+        **{f"price_vs_sma{n}": relative_change(close, f"sma_{n}d") for n in (5, 20, 50)},
+    }
+
+
 def with_indicators(
     bars: DataFrame, settings: FeatureSettings = DEFAULTS.features, series: Sequence[str] = TICKER
 ) -> DataFrame:
@@ -41,9 +54,8 @@ def with_indicators(
         "return_5d": relative_change(close, F.lag(close, settings.short_window).over(history)),
     }
     per_bar = {
-        **dict.fromkeys(["daily_return", "return_1d"], relative_change(close, previous)),
+        "daily_return": relative_change(close, previous),
         "gap": F.try_divide(F.col("open") - previous, previous),
-        "intraday_range": high - low,
         "true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)),
         "_gain": F.greatest(close - previous, zero),
         "_loss": F.greatest(previous - close, zero),
@@ -61,11 +73,8 @@ def with_indicators(
     }
     deviations = {"volatility_20d": ("daily_return", settings.long_window)}
     ratios = {
-        "vol_spike_ratio": F.try_divide("volume", "vol_avg_20d"),
-        "atr_pct": F.try_divide("atr_14d", close),
-        "intraday_range_pct": F.try_divide("intraday_range", "open"),
         "rsi_14d": 100 - 100 / (1 + F.try_divide("_mean_gain", "_mean_loss")),
-        **{f"price_vs_sma{n}": relative_change(close, f"sma_{n}d") for n in (5, 20, 50)},
+        **same_row_indicators(),
     }
     return (
         bars.withColumns(from_earlier_closes)

@@ -17,12 +17,12 @@ class BarStore(KeyedTable):
         self, spark: SparkSession, path: str, buckets: int = 1, remove_superseded: bool = False
     ) -> None:
         layout = Layout("date", "ticker", buckets)
-        super().__init__(spark, path, PRICE_BARS, BAR_KEY, layout, remove_superseded)
+        super().__init__(spark, path, PRICE_BARS, BAR_KEY, layout, remove_superseded, "ticker")
 
     def load(self, deliveries: DataFrame) -> None:
         """Merge deliveries in, writing only those that are newer than the stored bar."""
         self.upsert(deliveries, ["bar_id"])
 
     def bars(self, near: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, in the form that indicators expect: NaN and infinities are null."""
-        return with_finite(self.read(near).select(*BAR_KEY, *OHLCV), *OHLCV)
+        """The bars as indicators expect them: by ticker, with NaN and infinities as null."""
+        return with_finite(self.read_by_series(near).select(*BAR_KEY, *OHLCV), *OHLCV)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.frames import literal_frame
-from candlemill.operators.versions import latest
+from candlemill.operators.versions import latest, latest_in_place, thinned
 from candlemill.schemas import FLAG, LONG, schema
 from candlemill.sources.files import Files
 
@@ -54,6 +54,9 @@ class KeyedTable:
 
     With ``remove_superseded``, folders that this object wrote and later merged are removed when
     its next load begins. Those of earlier runs are never removed, only listed.
+
+    ``series`` names a key column whose values each have few enough keys for one task, such as the
+    ticker of daily rows. Rows are then shuffled by it alone, and stored next to each other.
     """
 
     def __init__(
@@ -64,9 +67,10 @@ class KeyedTable:
         keys: Sequence[str],
         layout: Layout,
         remove_superseded: bool = False,
+        series: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.layout = list(keys), layout
+        self.keys, self.layout, self.series = list(keys), layout, series
         self._files = Files(spark, path)
         self._remove_superseded = remove_superseded
         self._own_folders: set[str] = set()
@@ -77,9 +81,12 @@ class KeyedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as the last finished load left it, or only the segments of some rows."""
-        folders = self._index()[1]
-        wanted = folders if near is None else self._extent(near)[0]
-        return self._current([folders[segment] for segment in wanted if segment in folders])
+        return self._current(self._folders_near(near))
+
+    def read_by_series(self, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, in one shuffle that also serves joins and windows by ``series``."""
+        rows = self._newest(self._scan(chain(*self._folders_near(near))), [LOAD])
+        return rows.where(~F.col(DELETED)).select(self.schema.names)
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Insert new keys, and replace a stored row by one with a greater ``version``.
@@ -87,7 +94,10 @@ class KeyedTable:
         The greatest version wins whenever it comes, so loads can be reordered, and a repeated one
         writes nothing. Only keys and versions are read, and only for the days that ``rows`` spans.
         """
-        contenders = rows.select(self.schema.names).withColumn("_stored", F.lit(False))
+        contenders = rows.select(self.schema.names)
+        if self.series:
+            contenders = thinned(contenders, self.series, self.keys, version)
+        contenders = contenders.withColumn("_stored", F.lit(False))
         if folders := self._index()[1]:
             segments, in_span = self._extent(rows)
             stored = self._scan(chain(*(folders.get(segment, []) for segment in segments)))
@@ -95,7 +105,7 @@ class KeyedTable:
             rivals = rivals.withColumn("_stored", F.lit(True))
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
             version = [*version, "_stored"]
-        winners = latest(contenders, self.keys, version).where(~F.col("_stored"))
+        winners = self._newest(contenders, version).where(~F.col("_stored"))
         self._append(winners.withColumn(DELETED, F.lit(False)))
 
     def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
@@ -117,6 +127,28 @@ class KeyedTable:
             .select(*self.keys, *values, F.isnull("_new").alias(DELETED))
         )
 
+    def revise(self, rows: DataFrame, keep: Column, near: DataFrame) -> None:
+        """Store those of ``rows`` that pass ``keep``, and drop the stored rows of the others.
+
+        This is for a table keyed by ``series`` and day, with ``rows`` in the segments of ``near``.
+        Rows that are partitioned by series are computed once and never shuffled: each series is
+        sent the fingerprints of its stored rows, so that unchanged ones are not written again.
+        """
+        (day,) = (name for name in self.keys if name != self.series)
+        values = self._value_columns()
+        # The hash skips nulls, so their places are hashed too.
+        fingerprint = F.when(~F.col(DELETED), F.xxhash64(*values, *map(F.isnull, values)))
+        versions = self._scan(chain(*self._folders_near(near)))
+        versions = versions.select(*self.keys, LOAD, fingerprint.alias("_fingerprint"))
+        by_day = F.map_from_entries(F.collect_list(F.struct(day, "_fingerprint")))
+        stored = self._newest(versions, [LOAD]).groupBy(self.series).agg(by_day.alias("_stored"))
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        self._append(
+            rows.select(*columns, (~keep.eqNullSafe(True)).alias(DELETED))
+            .join(stored.hint("shuffle_hash"), self.series, "left")
+            .where(~F.equal_null(F.try_element_at("_stored", day), fingerprint))
+        )
+
     def unused_folders(self) -> list[str]:
         """Segment folders of merged or unfinished loads, which a retention job may remove.
 
@@ -137,6 +169,16 @@ class KeyedTable:
         segments, first, last = extent.first()
         return segments, day.between(first, last)
 
+    def _folders_near(self, rows: DataFrame | None) -> list[list[str]]:
+        folders = self._index()[1]
+        wanted = folders if rows is None else self._extent(rows)[0]
+        return [folders[segment] for segment in wanted if segment in folders]
+
+    def _newest(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+        if self.series:
+            return latest_in_place(rows.repartition(self.series), self.keys, version)
+        return latest(rows, self.keys, version)
+
     def _index(self) -> tuple[int, Folders]:
         """The number of the last finished load, and the folders in use after it."""
         names = self._files.names(f"{self.path}/index")
@@ -173,7 +215,7 @@ class KeyedTable:
         """The live rows of segments. One that has a single folder needs no shuffle."""
         rows = self._scan(folders[0] for folders in segments if len(folders) == 1)
         if layered := [folders for folders in segments if len(folders) > 1]:
-            rows = rows.unionByName(latest(self._scan(chain(*layered)), self.keys, [LOAD]))
+            rows = rows.unionByName(self._newest(self._scan(chain(*layered)), [LOAD]))
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
@@ -183,7 +225,7 @@ class KeyedTable:
         if self.layout.buckets > 1:
             # Otherwise every task would write a small file for every bucket.
             rows = rows.hint("rebalance", SEGMENT)
-        rows.write.partitionBy(SEGMENT).parquet(f"{self.path}/loads/{load}")
+        rows.write.partitionBy(SEGMENT).parquet(f"{self.path}/loads/{load}", compression="zstd")
         written = self._segments_of(load)
         self._own_folders.update(written.values())
         return written

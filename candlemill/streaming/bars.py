@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.frames import materialize
+from candlemill.functions.numeric import nan_to_null
 from candlemill.operators import indicators
 from candlemill.operators.bar_numbers import (
     TICKER_MONTH,
@@ -107,30 +110,34 @@ class IndicatorJob(StreamJob):
 
     def bars_of(self, months: DataFrame) -> DataFrame:
         """The stored bars of some of those months, with their places in their histories."""
-        return number_bars(self.store.bars(near=months.withColumnRenamed("month", "date")), months)
+        return number_bars(self.store.bars(near=_first_days(months)), months)
 
 
 class SilverRefresh(IndicatorJob):
     """Keeps the features and labels of all tickers current as bars arrive, late or corrected.
 
     Only the rows that a batch can have changed are recomputed, and written if they did change.
+    Indicators that follow from the rest of their row take no room: :meth:`result` adds them.
     """
 
     name = "silver_refresh"
 
     def __init__(self, lake: Lake, tables: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(lake, tables, settings)
-        self.features = self.table("features", LIVE_FEATURES, BAR_KEY, "date", "ticker")
+        derived = indicators.same_row_indicators()
+        stored = StructType([field for field in LIVE_FEATURES if field.name not in derived])
+        self.features = self.table("features", stored, BAR_KEY, "date", "ticker", series="ticker")
 
     def apply(self, batch: DataFrame) -> None:
         rules = self.settings.features
-        bars = self.bars_of(indicators.months_to_revise(self.take_in(batch), rules))
-        revised = materialize(indicators.revised_features(bars, rules).select(LIVE_FEATURES.names))
-        usable = revised.dropna(subset=indicators.CORE_INDICATORS)
-        self.features.replace(revised.select(*BAR_KEY), usable)
+        months = indicators.months_to_revise(self.take_in(batch), rules)
+        revised = indicators.revised_features(self.bars_of(months), rules)
+        usable = F.least(*(nan_to_null(name).isNotNull() for name in indicators.CORE_INDICATORS))
+        self.features.revise(revised, usable, near=_first_days(months))
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        features = self.features.read().withColumns(indicators.same_row_indicators())
+        return features.select(LIVE_FEATURES.names)
 
 
 class LatestIndicators(IndicatorJob):
@@ -150,3 +157,7 @@ class LatestIndicators(IndicatorJob):
 
     def result(self) -> DataFrame:
         return self.latest.read()
+
+
+def _first_days(months: DataFrame) -> DataFrame:
+    return months.withColumnRenamed("month", "date")

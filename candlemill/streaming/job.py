@@ -93,11 +93,14 @@ class StreamJob(ABC):
         keys: Sequence[str],
         month_of: str | None = None,
         hash_of: str | None = None,
+        series: str | None = None,
     ) -> KeyedTable:
         """One of the job's own stored tables."""
         streams, path = self.settings.streams, f"{self.home}/{name}"
         layout = Layout(month_of, hash_of, streams.buckets if hash_of else 1)
-        return KeyedTable(self.lake.spark, path, schema, keys, layout, streams.remove_superseded)
+        return KeyedTable(
+            self.lake.spark, path, schema, keys, layout, streams.remove_superseded, series
+        )
 
     def bar_store(self) -> BarStore:
         """The job's own table of current bars."""

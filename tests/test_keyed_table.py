@@ -107,3 +107,18 @@ def test_retention_removes_only_what_the_same_run_superseded(spark, bars, tmp_pa
         assert len(store.unused_folders()) <= 4
     assert store.unused_folders() == [str(of_earlier_run.parent)] and of_earlier_run.exists()
     assert column(store.read(), "date") == [day(when) for when in range(8)]
+
+
+def test_a_revision_writes_only_what_differs_be_it_the_place_of_a_null(spark, bars, tmp_path):
+    store = BarStore(spark, str(tmp_path))
+
+    def written_by(*rows) -> int:
+        before = rows_on_disk(tmp_path)
+        store.revise(bars(*rows), F.col("close") > 0, near=bars(*rows))
+        return rows_on_disk(tmp_path) - before
+
+    first = bar(0, high=None, low=7.0), bar(1), bar(2), bar(3, None)
+    second = bar(0, high=7.0, low=None), bar(1, None), bar(2), bar(3, -1.0)
+    assert [written_by(*rows) for rows in (first, second, second)] == [3, 2, 0]
+    assert column(store.read(), "high", "date") == [7.0, 10.5]
+    assert written_by(bar(1)) == 1 and store.read().count() == 3
