@@ -7,7 +7,7 @@ ticker has at most one row per calendar day, which is what makes windows by tick
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import FRIDAY, in_lookback
 from candlemill.functions.numeric import with_finite
-from candlemill.operators.versions import latest
+from candlemill.operators.versions import latest, thinned
 from candlemill.schemas import OHLCV
 from candlemill.settings import DEFAULTS, Settings
 
 BAR_KEY = ("ticker", "date")
+# A task can sort about this many bars without spilling.
+BARS_PER_TASK = 2_000_000
 
 
 def current_bars(deliveries: DataFrame, version: str = "bar_id") -> DataFrame:
@@ -28,33 +30,51 @@ def current_bars(deliveries: DataFrame, version: str = "bar_id") -> DataFrame:
     return with_finite(latest(versions, BAR_KEY, [version]).drop(version), *OHLCV)
 
 
-def runs_since(delivered: str, run_dates: Sequence[date]) -> Column:
+def runs_since(delivered: str, run_dates: Iterable[date]) -> Column:
     """The run dates, ascending, by which something delivered on the given day was known."""
     return F.filter(F.lit(sorted(run_dates)), lambda run_date: run_date >= F.col(delivered))
 
 
+def current_in_runs(
+    versions: DataFrame, keys: Sequence[str], version: str, run_dates: Sequence[date]
+) -> DataFrame:
+    """Repeat a version for each run ``dt``, from the first that saw it until one saw a newer one.
+
+    Rows only multiply after the shuffle, and need none if they are partitioned by one of the keys.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
+    newer, until = newest_first.rowsBetween(Window.unboundedPreceding, -1), F.col("_until")
+    runs = F.filter(runs_since("dt", set(run_dates)), lambda run: until.isNull() | (run < until))
+    spans = versions.withColumn("_until", F.min("dt").over(newer))
+    return spans.withColumn("dt", F.explode(runs)).drop("_until")
+
+
+def first_run_since(delivered: str, run_dates: Iterable[date]) -> Column:
+    """The first of :func:`runs_since`, or null if there is none."""
+    return F.coalesce(*(F.when(F.col(delivered) <= day, day) for day in sorted(run_dates)))
+
+
 def bars_as_of_runs(
     deliveries: DataFrame, run_dates: Sequence[date], lookback_days: int
 ) -> DataFrame:
     """For each run date ``dt``, the bars of its lookback in the version known at the time.
 
-    All runs share one scan. Versions are first reduced to one per bar and earliest run that
-    could see them. Only those are repeated for the later runs, and then shuffled by run and ticker,
-    which is also what the windows and joins that follow need.
+    All runs share one shuffle by ticker, which also serves the windows and joins that follow.
     """
     first, last = min(run_dates), max(run_dates)
     in_reach = in_lookback("date", last, lookback_days + (last - first).days)
-    earliest_run = F.coalesce(*(F.when(F.col("dt") <= day, day) for day in sorted(run_dates)))
     versions = (
         deliveries.where(in_reach & (F.col("dt") <= last))
-        .select(*BAR_KEY, "bar_id", *OHLCV, earliest_run.alias("dt"))
-        .transform(latest, ["dt", *BAR_KEY], ["bar_id"])
+        .select(*BAR_KEY, "bar_id", *OHLCV, first_run_since("dt", run_dates).alias("dt"))
+        .transform(thinned, "ticker", ["dt", *BAR_KEY], ["bar_id"])
     )
+    # Spark would size the tasks by what is shuffled, unaware that the rows multiply afterwards.
+    tasks = math.ceil(versions.count() * len(run_dates) / BARS_PER_TASK)
+    tasks = max(tasks, deliveries.sparkSession.sparkContext.defaultParallelism)
     known = (
-        versions.withColumn("dt", F.explode(runs_since("dt", run_dates)))
+        versions.repartition(tasks, "ticker")
+        .transform(current_in_runs, BAR_KEY, "bar_id", run_dates)
         .where(in_lookback("date", F.col("dt"), lookback_days))
-        .repartition("dt", "ticker")
-        .transform(latest, ["dt", *BAR_KEY], ["bar_id"])
     )
     return with_finite(known.drop("bar_id"), *OHLCV)
 

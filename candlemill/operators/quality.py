@@ -90,14 +90,22 @@ def check_features(
     if "volume" in present:
         checks.append(_check("no_negative_volume", _total("negative"), "rows with negative volume"))
 
+    period, day = F.col("date"), F.lit(1)
+    if ("date", "date") in features.dtypes:
+        # With one bit for each day, a ticker's whole month is shuffled as one row.
+        period, day = F.trunc("date", "month"), F.expr("shiftleft(1L, coalesce(day(date), 0))")
     per_ticker = (
         features.withColumns(dict.fromkeys(_missing(features, BAR_COLUMNS), F.lit(0)))
-        .groupBy(*by, "ticker", "date")
-        .agg(F.count("*").alias("copies"), F.count_if(F.col("volume") < 0).alias("negative"))
+        .groupBy(*by, "ticker", period.alias("_period"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.bit_count(F.bit_or(day)).alias("days"),
+            F.count_if(F.col("volume") < 0).alias("negative"),
+        )
         .groupBy(*by, "ticker")
         .agg(
             F.sum("copies").alias("row_count"),
-            F.count("*").alias("days"),
+            F.sum("days").alias("days"),
             F.sum("negative").alias("negative"),
         )
     )

@@ -47,13 +47,13 @@ def bars_in_universe(
     tickers are dropped before that, by the hash of the ticker, and so are never shuffled.
     """
     if unscreened := sorted(set(run_dates) - set(run_dates_of(universe))):
-        bars = to_bars(versions)
-        kept = bars.join(universe, list(RUN_TICKER), "left_semi")
-        return kept.unionByName(bars.where(F.col("dt").isin(unscreened)))
+        members = universe.select(*RUN_TICKER).distinct().withColumn("_member", F.lit(True))
+        bars = _join_within_ticker(to_bars(versions), members, "left")
+        return bars.where(F.col("_member") | F.col("dt").isin(unscreened)).drop("_member")
     slot = F.pmod(F.hash("ticker"), F.lit(MEMBER_SLOTS))
     taken = F.broadcast(universe.select(slot.alias("_slot")).distinct())
     likely = versions.join(taken, slot == F.col("_slot"), "left_semi")
-    return to_bars(likely).join(universe, list(RUN_TICKER), "left_semi")
+    return _join_within_ticker(to_bars(likely), universe, "left_semi")
 
 
 def silver_rows(
@@ -72,7 +72,7 @@ def silver_rows(
     # An imported universe may list a ticker twice.
     companies = universe.groupBy(*RUN_TICKER).agg(F.max(F.struct(*COMPANY)).alias("company"))
     companies = companies.select(*RUN_TICKER, "company.*")
-    return usable_rows(features, settings.features).join(companies, list(RUN_TICKER), "left")
+    return _join_within_ticker(usable_rows(features, settings.features), companies, "left")
 
 
 def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,6 +80,16 @@ def ticker_census(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_history_length(bars, RUN_TICKER).select(_census_counts(settings))
 
 
+def _join_within_ticker(bars: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """Join on run and ticker without moving or sorting bars that are partitioned by ticker.
+
+    Runs are compared by their difference, since equality would make ``dt`` a shuffle key.
+    """
+    members = members.withColumnsRenamed({"dt": "_dt", "ticker": "_ticker"}).hint("shuffle_hash")
+    same = (F.col("ticker") == F.col("_ticker")) & (F.datediff("dt", "_dt") == 0)
+    return bars.join(members, same, how).drop("_dt", "_ticker")
+
+
 def _census_counts(settings: Settings) -> list[Column]:
     length = F.when(F.col("bar_no") == 1, F.col("bars"))
     too_short = length < settings.features.min_bars

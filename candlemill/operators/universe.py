@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import parse_number
 from candlemill.functions.symbols import is_common_name, is_common_symbol
-from candlemill.operators.bars import runs_since
-from candlemill.operators.versions import latest, newest_run
+from candlemill.operators.bars import current_in_runs, first_run_since
+from candlemill.operators.versions import latest, newest_run, thinned
 from candlemill.schemas import COMPANY
 from candlemill.settings import DEFAULTS, UniverseSettings
 
@@ -48,10 +48,11 @@ def profiles_as_of_runs(
     deliveries: DataFrame, profiles: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:
     """For each run date ``dt``, the tickers priced by then, with the profile known by then."""
-    each_later_run = F.explode(runs_since("dt", run_dates))
-    priced = deliveries.groupBy("ticker").agg(F.min("dt").alias("dt"))
-    known = snapshot_profiles(profiles.withColumn("dt", each_later_run))
-    return known.join(priced.withColumn("dt", each_later_run), ["dt", "ticker"])
+    priced = deliveries.groupBy("ticker").agg(F.min("dt").alias("_priced"))
+    seen = profiles.withColumn("dt", first_run_since("dt", run_dates)).where(F.isnotnull("dt"))
+    lookups = thinned(seen, "ticker", ["dt", "ticker"], ["profile_id"]).join(priced, "ticker")
+    known = current_in_runs(lookups, ["ticker"], "profile_id", run_dates)
+    return known.where(F.col("dt") >= F.col("_priced")).drop("_priced")
 
 
 def screen(profiles: DataFrame, rules: UniverseSettings = DEFAULTS.universe) -> DataFrame:

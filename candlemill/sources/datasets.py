@@ -14,6 +14,7 @@ class Dataset:
     """The folders ``<layer>/<name>/dt=YYYY-MM-DD``, one for each run date.
 
     Given a ``csv_order``, each partition of the CSV copy is one file, sorted by those columns.
+    A ``bulky`` dataset is large enough to be worth a slower, tighter Parquet compression.
     """
 
     layer: str
@@ -21,6 +22,7 @@ class Dataset:
     schema: StructType
     format: str = "parquet"
     csv_order: tuple[str, ...] = ()
+    bulky: bool = False
 
     @property
     def key(self) -> str:
@@ -49,7 +51,7 @@ RESPONSES = Dataset("bronze", "responses", schemas.QUOTE_RESPONSES)
 RAW_TICKERS = Dataset("bronze", "raw_tickers", schemas.TICKERS)
 TICKERS = Dataset("bronze", "tickers", schemas.TICKERS)
 
-FEATURES = Dataset("silver", "features", schemas.FEATURES)
+FEATURES = Dataset("silver", "features", schemas.FEATURES, bulky=True)
 
 PICKS = Dataset("gold", "predictions", schemas.PREDICTIONS, csv_order=("rank", "ticker"))
 ALL_PREDICTIONS = Dataset("gold", "all_predictions", schemas.PREDICTIONS)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField
 
 from candlemill.frames import literal_frame
 from candlemill.functions.numeric import nan_to_null
-from candlemill.schemas import DOUBLE, TEXT
+from candlemill.schemas import DOUBLE, INDICATORS, TEXT
 from candlemill.sources.datasets import Dataset
 from candlemill.sources.files import Files, for_each, scratch_folder
 
@@ -48,6 +48,15 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# Means and ratios have too many values for a dictionary, but some recur within a large page.
+MANY_VALUED = [name for name in INDICATORS if name != "intraday_range"]
+BULKY_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+    "parquet.page.size": str(2 << 20),
+    "parquet.page.row.count.limit": "250000",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in MANY_VALUED},
+}
 
 
 class MissingPartition(LookupError):
@@ -234,6 +243,7 @@ class Lake:
             partitionBy="dt",
             **WRITE_OPTIONS,
             **FORMAT_OPTIONS[dataset.format],
+            **(BULKY_OPTIONS if dataset.bulky and dataset.format == "parquet" else {}),
             **({"maxRecordsPerFile": 0} if dataset.is_single_file else {}),
         )
         run_dates = sorted(seen.get["run_dates"])

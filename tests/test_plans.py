@@ -93,7 +93,7 @@ def test_a_backfill_screens_before_shuffling_and_joins_by_run(spark, sample_tabl
     deliveries = read_table(spark, sample_tables, "price_bars")
     bars = silver.bars_in_universe(deliveries, to_bars, members, run_dates)
     plan = plan_of(silver.silver_rows(bars, members))
-    assert len(re.findall(r"Left keys \[2\]: \[dt#\d+, ticker#\d+\]", plan)) == 2
+    assert len(re.findall(r"Left keys \[1\]: \[ticker#\d+\]", plan)) == 2
     after_screening = nodes(plan)[nodes(plan).index("BroadcastHashJoin") :]
     assert after_screening[: after_screening.index("Generate")].count("Exchange") == 1
 

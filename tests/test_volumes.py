@@ -2,13 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.operators.versions import thinned
+from candlemill.plans.silver import run_backfill
+from candlemill.sources.datasets import FEATURES
 from candlemill.streaming.bars import SilverRefresh
-from tests.building import bar, column, frame
+from tests.building import bar, column, day, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,3 +51,16 @@ def test_a_silver_refresh_shuffles_no_indicators(lake, tmp_path, deliveries, shu
     job.apply(deliveries.where(is_late))
     assert 0 < shuffled_per_bar() < 200
     assert job.result().count() == TICKERS * (DAYS - 19)
+
+
+def test_a_backfill_shuffles_bars_once_for_all_runs(
+    spark, lake, tmp_path, deliveries, shuffled_per_bar
+):
+    company = {"sector": "Technology", "quote_type": "EQUITY", "dt": day(0)}
+    lookups = [{"profile_id": t, "ticker": f"T{t}", **company} for t in range(1, TICKERS)]
+    run_dates = [day(DAYS + n) for n in range(5)]
+    run_backfill(lake, deliveries, frame(spark, schemas.TICKER_PROFILES, lookups), run_dates)
+    assert 0 < shuffled_per_bar() < 80
+    assert lake.read(FEATURES).count() == 5 * (TICKERS - 1) * (DAYS - 19)
+    files = map(pq.read_metadata, (tmp_path / "lake" / FEATURES.key).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
