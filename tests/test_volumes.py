@@ -10,7 +10,7 @@ from candlemill import schemas
 from candlemill.operators.versions import thinned
 from candlemill.plans.silver import run_backfill
 from candlemill.sources.datasets import FEATURES
-from candlemill.streaming.bars import SilverRefresh
+from candlemill.streaming.bars import LatestIndicators, SilverRefresh
 from tests.building import bar, column, day, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -64,3 +64,11 @@ def test_a_backfill_shuffles_bars_once_for_all_runs(
     assert lake.read(FEATURES).count() == 5 * (TICKERS - 1) * (DAYS - 19)
     files = map(pq.read_metadata, (tmp_path / "lake" / FEATURES.key).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_latest_indicators_shuffle_stored_bars_once(lake, tmp_path, deliveries, shuffled_per_bar):
+    job, is_late = LatestIndicators(lake, str(tmp_path)), F.col("bar_id") % 10 == 0
+    job.apply(deliveries.where(~is_late))
+    job.apply(deliveries.where(is_late))
+    assert 0 < shuffled_per_bar() < 100
+    assert column(job.result(), "bars") == [DAYS] * TICKERS
