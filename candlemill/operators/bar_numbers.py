@@ -49,8 +49,16 @@ def months_of_changed(masks: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def months_between(months: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Those of :func:`months_of_changed` that hold a bar numbered from ``first`` to ``last``."""
-    return months.where((F.col("earlier_bars") < last) & (_bars_through(F.col("days")) >= first))
+    """Those of :func:`months_of_changed` that hold a bar numbered from ``first`` to ``last``.
+
+    In each month, these are the bars from its ``first_day`` to its ``last_day``.
+    """
+    ends = {
+        "first_day": F.coalesce(_date_of_bar(first), "month"),
+        "last_day": F.coalesce(_date_of_bar(last), F.last_day("month")),
+    }
+    holds_one = (F.col("earlier_bars") < last) & (_bars_through(F.col("days")) >= first)
+    return months.where(holds_one).withColumns(ends)
 
 
 def number_bars(bars: DataFrame, months: DataFrame) -> DataFrame:
@@ -63,9 +71,17 @@ def number_bars(bars: DataFrame, months: DataFrame) -> DataFrame:
     return (
         bars.join(spans.hint("shuffle_hash"), (F.col("ticker") == F.col("_ticker")) & in_month)
         .withColumn("bar_no", _bars_through(F.expr("shiftleft(2L, day(date)) - 1")))
-        .drop("_ticker", "month", "_end", "days", "earlier_bars")
+        .drop("_ticker", "month", "_end", "days", "earlier_bars", "first_day", "last_day")
     )
 
 
+def _date_of_bar(number: Column) -> Column:
+    """The date of the ticker's bar with this number, or null if it is not in the row's month."""
+    place = (number - F.col("earlier_bars")).cast("int")
+    days = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda day: F.bit_get("days", day) == 1)
+    date = F.date_add("month", F.get(days, place - 1) - 1)
+    return F.when(place.between(1, F.bit_count("days")), date)
+
+
 def _bars_through(days: Column) -> Column:
     return F.col("earlier_bars") + F.bit_count(F.col("days").bitwiseAND(days))

@@ -22,6 +22,8 @@ BOOKKEEPING = schema(**{LOAD: LONG, DELETED: FLAG})
 PER_BUCKET = 1_000_000
 # A segment with more folders than this has its newest ones merged.
 FOLDERS_PER_SEGMENT = 8
+# Series are hashed into at most this many slots, which bounds the broadcast of their spans.
+SERIES_SLOTS = 1 << 20
 
 # The folders of each segment, oldest first.
 Folders = dict[int, list[str]]
@@ -84,8 +86,12 @@ class KeyedTable:
         return self._current(self._folders_near(near))
 
     def read_by_series(self, near: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, in one shuffle that also serves joins and windows by ``series``."""
-        rows = self._newest(self._scan(chain(*self._folders_near(near))), [LOAD])
+        """Like :meth:`read`, in one shuffle that also serves joins and windows by ``series``.
+
+        In the segments of ``near``, each of its series is read from its first to its last day
+        there. Nearly all other rows are dropped before the shuffle.
+        """
+        rows = self._newest(self._versions_near(near), [LOAD])
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
@@ -101,6 +107,7 @@ class KeyedTable:
         if folders := self._index()[1]:
             segments, in_span = self._extent(rows)
             stored = self._scan(chain(*(folders.get(segment, []) for segment in segments)))
+            stored = self._in_spans(stored, rows.where(self.layout.segment().isin(list(folders))))
             rivals = stored.where(in_span).select(*dict.fromkeys([*self.keys, *version]))
             rivals = rivals.withColumn("_stored", F.lit(True))
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
@@ -130,7 +137,9 @@ class KeyedTable:
     def revise(self, rows: DataFrame, keep: Column, near: DataFrame) -> None:
         """Store those of ``rows`` that pass ``keep``, and drop the stored rows of the others.
 
-        This is for a table keyed by ``series`` and day, with ``rows`` in the segments of ``near``.
+        This is for a table keyed by ``series`` and day. ``rows`` must lie in the segments of
+        ``near``, and between the first and last day that their series has there.
+
         Rows that are partitioned by series are computed once and never shuffled: each series is
         sent the fingerprints of its stored rows, so that unchanged ones are not written again.
         """
@@ -138,7 +147,7 @@ class KeyedTable:
         values = self._value_columns()
         # The hash skips nulls, so their places are hashed too.
         fingerprint = F.when(~F.col(DELETED), F.xxhash64(*values, *map(F.isnull, values)))
-        versions = self._scan(chain(*self._folders_near(near)))
+        versions = self._versions_near(near)
         versions = versions.select(*self.keys, LOAD, fingerprint.alias("_fingerprint"))
         by_day = F.map_from_entries(F.collect_list(F.struct(day, "_fingerprint")))
         stored = self._newest(versions, [LOAD]).groupBy(self.series).agg(by_day.alias("_stored"))
@@ -174,6 +183,24 @@ class KeyedTable:
         wanted = folders if rows is None else self._extent(rows)[0]
         return [folders[segment] for segment in wanted if segment in folders]
 
+    def _versions_near(self, rows: DataFrame | None) -> DataFrame:
+        stored = self._scan(chain(*self._folders_near(rows)))
+        return stored if rows is None else self._in_spans(stored, rows)
+
+    def _in_spans(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Drop stored rows outside the days that their series spans in ``rows``, unshuffled.
+
+        Otherwise one series that reaches far back would have the history of all others shuffled.
+        Series in one slot share a span that covers them all. A key's versions stay or go together.
+        """
+        if not (self.series and self.layout.month_of):
+            return stored
+        slot, day = F.pmod(F.hash(self.series), F.lit(SERIES_SLOTS)), F.col(self.layout.month_of)
+        ends = F.min(day).alias("_first"), F.max(day).alias("_last")
+        spans = rows.groupBy(slot.alias("_slot")).agg(*ends)
+        in_span = (slot == F.col("_slot")) & day.between(F.col("_first"), F.col("_last"))
+        return stored.join(F.broadcast(spans), in_span, "left_semi")
+
     def _newest(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         if self.series:
             return latest_in_place(rows.repartition(self.series), self.keys, version)

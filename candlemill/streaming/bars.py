@@ -84,7 +84,8 @@ class FaultMonitor(StreamJob):
 class IndicatorJob(StreamJob):
     """A job that stores the bars, and beside them the days that each ticker has a bar for.
 
-    Those tell which months a batch's windows reach, so that no others are opened.
+    Those tell which days a batch's windows reach, so that no other months are opened and hardly
+    any other bars are shuffled.
     """
 
     feeds = ("price_bars",)
@@ -109,8 +110,8 @@ class IndicatorJob(StreamJob):
         return months
 
     def bars_of(self, months: DataFrame) -> DataFrame:
-        """The stored bars of some of those months, with their places in their histories."""
-        return number_bars(self.store.bars(near=_first_days(months)), months)
+        """The stored bars wanted of some of those months, with their places in their histories."""
+        return number_bars(self.store.bars(near=_end_days(months)), months)
 
 
 class SilverRefresh(IndicatorJob):
@@ -133,7 +134,7 @@ class SilverRefresh(IndicatorJob):
         months = indicators.months_to_revise(self.take_in(batch), rules)
         revised = indicators.revised_features(self.bars_of(months), rules)
         usable = F.least(*(nan_to_null(name).isNotNull() for name in indicators.CORE_INDICATORS))
-        self.features.revise(revised, usable, near=_first_days(months))
+        self.features.revise(revised, usable, near=_end_days(months))
 
     def result(self) -> DataFrame:
         features = self.features.read().withColumns(indicators.same_row_indicators())
@@ -159,5 +160,5 @@ class LatestIndicators(IndicatorJob):
         return self.latest.read()
 
 
-def _first_days(months: DataFrame) -> DataFrame:
-    return months.withColumnRenamed("month", "date")
+def _end_days(months: DataFrame) -> DataFrame:
+    return months.select("ticker", F.explode(F.array("first_day", "last_day")).alias("date"))

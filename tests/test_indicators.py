@@ -122,6 +122,13 @@ def test_a_change_revises_the_bar_before_it_and_those_whose_windows_reach_it(bar
     assert [first.month for first in opened] == [4, 5, 6, 7]
 
 
+def test_the_newest_months_begin_at_the_oldest_bar_in_reach(bars_of):
+    bars = bars_of([*map(bar, range(0, 131, 2)), bar(40, ticker="SHORT")])
+    months = indicators.newest_months(months_of_changed(month_masks(bars), bars))
+    spans = months.groupBy("ticker").agg(F.min("first_day"), F.max("last_day"))
+    assert sorted(spans.collect()) == [("AAA", day(30), day(130)), ("SHORT", day(31), day(40))]
+
+
 def test_many_runs_at_once_see_what_each_would_see_alone(spark, awkward_tables):
     deliveries = read_table(spark, awkward_tables, "price_bars")
     run_dates = [day(181), day(60), day(150)]

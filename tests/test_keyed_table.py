@@ -122,3 +122,20 @@ def test_a_revision_writes_only_what_differs_be_it_the_place_of_a_null(spark, ba
     assert [written_by(*rows) for rows in (first, second, second)] == [3, 2, 0]
     assert column(store.read(), "high", "date") == [7.0, 10.5]
     assert written_by(bar(1)) == 1 and store.read().count() == 3
+
+
+def test_tickers_are_read_over_their_own_days_and_lose_none_in_a_shared_slot(
+    spark, bars, tmp_path, monkeypatch
+):
+    store = BarStore(spark, str(tmp_path))
+    store.load(bars(*(bar(n, ticker=ticker) for ticker in ("A", "B", None) for n in range(40))))
+    store.load(bars(bar(2, 5.0, "A", bar_id=99), bar(35, 6.0, None, bar_id=-1)))
+    near = bars(bar(1, ticker="A"), bar(3, ticker="A"), bar(35, ticker=None))
+    wanted = {("A", day(1), 10.0), ("A", day(2), 5.0), ("A", day(3), 10.0), (None, day(35), 10.0)}
+
+    def read(rows=None) -> set:
+        return set(store.bars(rows).select("ticker", "date", "close").collect())
+
+    assert read(near) == wanted
+    monkeypatch.setattr("candlemill.sources.keyed_table.SERIES_SLOTS", 1)
+    assert wanted < read(near) < read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.operators.versions import thinned
 from candlemill.plans.silver import run_backfill
+from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import FEATURES
 from candlemill.streaming.bars import LatestIndicators, SilverRefresh
 from tests.building import bar, column, day, frame
@@ -72,3 +73,31 @@ def test_latest_indicators_shuffle_stored_bars_once(lake, tmp_path, deliveries,
     job.apply(deliveries.where(is_late))
     assert 0 < shuffled_per_bar() < 100
     assert column(job.result(), "bars") == [DAYS] * TICKERS
+
+
+def test_one_restated_history_does_not_shuffle_the_keys_of_the_others(
+    spark, tmp_path, deliveries, shuffled_per_bar
+):
+    store = BarStore(spark, str(tmp_path))
+    store.load(deliveries)
+    before = shuffled_per_bar()
+    restated = [bar(n, 5.0, "T0", bar_id=DAYS + n) for n in range(DAYS)]
+    store.load(frame(spark, schemas.PRICE_BARS, restated))
+    assert 0 < shuffled_per_bar() - before < 2
+    assert column(store.read().where("ticker = 'T0'"), "close") == [5.0] * DAYS
+
+
+@pytest.mark.parametrize(("job", "limit"), [(LatestIndicators, 25), (SilverRefresh, 30)])
+def test_one_sparse_history_does_not_shuffle_the_old_bars_of_the_others(
+    spark, lake, tmp_path, deliveries, shuffled_per_bar, job, limit
+):
+    job = job(lake, str(tmp_path))
+    job.apply(deliveries)
+    before = shuffled_per_bar()
+    sparse = [bar(n, 10.0 + n % 4, "RARE") for n in range(0, DAYS + 1, 2)]
+    next_day = [bar(DAYS, ticker=f"T{t}") for t in range(TICKERS)]
+    job.apply(frame(spark, schemas.PRICE_BARS, sparse + next_day))
+    assert 0 < shuffled_per_bar() - before < limit
+    newest = job.result().where(F.col("date") == day(DAYS)).dropna(subset="sma_50d")
+    assert newest.count() == TICKERS + 1
+    assert column(newest.where("ticker = 'RARE'"), "sma_50d") == [11.0]
