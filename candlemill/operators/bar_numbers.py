@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 TICKER_MONTH = ["ticker", "month"]
 
 
-def month_masks(bars: DataFrame) -> DataFrame:
-    """Per ticker and ``month``, the ``days`` that occur among some bars."""
+def month_masks(bars: DataFrame, *others: Column) -> DataFrame:
+    """Per ticker and ``month``, the ``days`` that occur among some bars, and other aggregates."""
     days = F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("days")
-    return bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(days)
+    return bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(days, *others)
 
 
 def months_of_changed(masks: DataFrame, changed: DataFrame) -> DataFrame:
@@ -23,8 +23,10 @@ def months_of_changed(masks: DataFrame, changed: DataFrame) -> DataFrame:
 
     Each has its ``days`` and the ticker's ``earlier_bars``. It also has the ticker's totals:
     ``bars``, ``changed_bars``, and the bar numbers ``first_changed`` and ``last_changed``.
+    ``row_count``, ``first_date`` and ``last_date`` describe the month's rows in ``changed``, and
+    are null if it has none.
     """
-    news = month_masks(changed).withColumn("new", F.col("days"))
+    news = month_masks(changed, F.count("*").alias("row_count")).withColumn("new", F.col("days"))
     ticker = Window.partitionBy("ticker")
     earlier = ticker.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("new")
@@ -36,14 +38,20 @@ def months_of_changed(masks: DataFrame, changed: DataFrame) -> DataFrame:
         "first_changed": F.min(_bars_through(through_first)),
         "last_changed": F.max(_bars_through(through_last)),
     }
+    ends = {"first_date": _date_through(through_first), "last_date": _date_through(through_last)}
     return (
         masks.unionByName(news, allowMissingColumns=True)
         .repartition("ticker")
         .groupBy(*TICKER_MONTH)
-        .agg(F.bit_or("days").alias("days"), F.bit_or(new).alias("new"))
+        .agg(
+            F.bit_or("days").alias("days"),
+            F.bit_or(new).alias("new"),
+            F.sum("row_count").alias("row_count"),
+        )
         .withColumn("earlier_bars", F.zeroifnull(F.sum(F.bit_count("days")).over(earlier)))
         .withColumns({name: total.over(ticker) for name, total in totals.items()})
         .where(F.col("changed_bars") > 0)
+        .withColumns(ends)
         .drop("new")
     )
 
@@ -72,6 +80,7 @@ def number_bars(bars: DataFrame, months: DataFrame) -> DataFrame:
         bars.join(spans.hint("shuffle_hash"), (F.col("ticker") == F.col("_ticker")) & in_month)
         .withColumn("bar_no", _bars_through(F.expr("shiftleft(2L, day(date)) - 1")))
         .drop("_ticker", "month", "_end", "days", "earlier_bars", "first_day", "last_day")
+        .drop("row_count", "first_date", "last_date")
     )
 
 
@@ -83,5 +92,10 @@ def _date_of_bar(number: Column) -> Column:
     return F.when(place.between(1, F.bit_count("days")), date)
 
 
+def _date_through(days: Column) -> Column:
+    """The date at which a mask ends that has all bits from 0 to a day of the row's month."""
+    return F.date_add("month", F.bit_count(days) - 2)
+
+
 def _bars_through(days: Column) -> Column:
     return F.col("earlier_bars") + F.bit_count(F.col("days").bitwiseAND(days))

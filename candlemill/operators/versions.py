@@ -41,14 +41,21 @@ def latest_in_place(frame: DataFrame, keys: Sequence[str], version: Sequence[str
 
 
 def thinned(
-    frame: DataFrame, series: str, keys: Sequence[str], version: Sequence[str]
+    frame: DataFrame,
+    series: str,
+    keys: Sequence[str],
+    version: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Drop the superseded rows of crowded series, so that a shuffle by ``series`` is not skewed.
 
     All other rows pass without a shuffle. The driver gets one number per crowded series.
+    Finding those takes a pass over ``frame``, or else over ``counts``, whose ``row_count`` adds
+    up to the rows of each series.
     """
     code = F.xxhash64(series)
-    sizes = frame.groupBy(code.alias("code")).count()
+    counted, size = (frame, F.count("*")) if counts is None else (counts, F.sum("row_count"))
+    sizes = counted.groupBy(code.alias("code")).agg(size.alias("count"))
     crowded = [row.code for row in sizes.where(F.col("count") > CROWDED_ROWS).collect()]
     if not crowded:
         return frame

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.numeric import with_finite
 from candlemill.operators.bars import BAR_KEY
 from candlemill.schemas import OHLCV, PRICE_BARS
-from candlemill.sources.keyed_table import KeyedTable, Layout
+from candlemill.sources.keyed_table import KeyedTable, Layout, Near
 
 
 class BarStore(KeyedTable):
@@ -19,10 +19,10 @@ class BarStore(KeyedTable):
         layout = Layout("date", "ticker", buckets)
         super().__init__(spark, path, PRICE_BARS, BAR_KEY, layout, remove_superseded, "ticker")
 
-    def load(self, deliveries: DataFrame) -> None:
+    def load(self, deliveries: DataFrame, outline: DataFrame | None = None) -> None:
         """Merge deliveries in, writing only those that are newer than the stored bar."""
-        self.upsert(deliveries, ["bar_id"])
+        self.upsert(deliveries, ["bar_id"], outline)
 
-    def bars(self, near: DataFrame | None = None) -> DataFrame:
+    def bars(self, near: Near | None = None) -> DataFrame:
         """The bars as indicators expect them: by ticker, with NaN and infinities as null."""
         return with_finite(self.read_by_series(near).select(*BAR_KEY, *OHLCV), *OHLCV)

@@ -47,6 +47,17 @@ class Layout:
         return F.pmod(hashed, F.lit(self.buckets)).cast("long") * PER_BUCKET + month
 
 
+@dataclass(frozen=True)
+class Located:
+    """Rows whose segments are known. They serve as ``near`` in all tables that are cut alike."""
+
+    rows: DataFrame
+    segments: list[int]
+
+
+Near = DataFrame | Located
+
+
 class KeyedTable:
     """One row per key. A load appends only the rows that it changes, and readers take the newest.
 
@@ -81,11 +92,15 @@ class KeyedTable:
         """Whether no load has written a row yet."""
         return not self._index()[0]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
+    def locate(self, rows: Near) -> Located:
+        """Find the segments of some rows once, for several reads near them."""
+        return rows if isinstance(rows, Located) else Located(rows, self._extent(rows)[0])
+
+    def read(self, near: Near | None = None) -> DataFrame:
         """The table as the last finished load left it, or only the segments of some rows."""
         return self._current(self._folders_near(near))
 
-    def read_by_series(self, near: DataFrame | None = None) -> DataFrame:
+    def read_by_series(self, near: Near | None = None) -> DataFrame:
         """Like :meth:`read`, in one shuffle that also serves joins and windows by ``series``.
 
         In the segments of ``near``, each of its series is read from its first to its last day
@@ -94,20 +109,29 @@ class KeyedTable:
         rows = self._newest(self._versions_near(near), [LOAD])
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
+    def upsert(
+        self, rows: DataFrame, version: Sequence[str], outline: DataFrame | None = None
+    ) -> None:
         """Insert new keys, and replace a stored row by one with a greater ``version``.
 
         The greatest version wins whenever it comes, so loads can be reordered, and a repeated one
         writes nothing. Only keys and versions are read, and only for the days that ``rows`` spans.
+
+        In a table keyed by ``series`` and day, an ``outline`` saves the three passes over ``rows``
+        that plan the load. It sums them all up in groups that each lie within one series and month,
+        as the series, ``row_count``, ``first_date`` and ``last_date``.
         """
-        contenders = rows.select(self.schema.names)
+        contenders, near = rows.select(self.schema.names), rows
+        if outline is not None:
+            ends = F.explode(F.array("first_date", "last_date"))
+            near = outline.select(self.series, ends.alias(self.layout.month_of))
         if self.series:
-            contenders = thinned(contenders, self.series, self.keys, version)
+            contenders = thinned(contenders, self.series, self.keys, version, counts=outline)
         contenders = contenders.withColumn("_stored", F.lit(False))
         if folders := self._index()[1]:
-            segments, in_span = self._extent(rows)
+            segments, in_span = self._extent(near)
             stored = self._scan(chain(*(folders.get(segment, []) for segment in segments)))
-            stored = self._in_spans(stored, rows.where(self.layout.segment().isin(list(folders))))
+            stored = self._in_spans(stored, near.where(self.layout.segment().isin(list(folders))))
             rivals = stored.where(in_span).select(*dict.fromkeys([*self.keys, *version]))
             rivals = rivals.withColumn("_stored", F.lit(True))
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
@@ -134,7 +158,7 @@ class KeyedTable:
             .select(*self.keys, *values, F.isnull("_new").alias(DELETED))
         )
 
-    def revise(self, rows: DataFrame, keep: Column, near: DataFrame) -> None:
+    def revise(self, rows: DataFrame, keep: Column, near: Near) -> None:
         """Store those of ``rows`` that pass ``keep``, and drop the stored rows of the others.
 
         This is for a table keyed by ``series`` and day. ``rows`` must lie in the segments of
@@ -178,13 +202,14 @@ class KeyedTable:
         segments, first, last = extent.first()
         return segments, day.between(first, last)
 
-    def _folders_near(self, rows: DataFrame | None) -> list[list[str]]:
+    def _folders_near(self, near: Near | None) -> list[list[str]]:
         folders = self._index()[1]
-        wanted = folders if rows is None else self._extent(rows)[0]
+        wanted = folders if near is None else self.locate(near).segments
         return [folders[segment] for segment in wanted if segment in folders]
 
-    def _versions_near(self, rows: DataFrame | None) -> DataFrame:
-        stored = self._scan(chain(*self._folders_near(rows)))
+    def _versions_near(self, near: Near | None) -> DataFrame:
+        stored = self._scan(chain(*self._folders_near(near)))
+        rows = near.rows if isinstance(near, Located) else near
         return stored if rows is None else self._in_spans(stored, rows)
 
     def _in_spans(self, stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from candlemill.plans.running import side_by_side
 from candlemill.schemas import DATE, INDICATORS, LONG, OHLCV, TEXT, doubles, schema
 from candlemill.settings import DEFAULTS, Settings
 from candlemill.sources.datasets import DELIVERIES
+from candlemill.sources.keyed_table import Near
 from candlemill.sources.lake import Lake
 from candlemill.streaming.job import StreamJob
 
@@ -103,15 +104,15 @@ class IndicatorJob(StreamJob):
         months = materialize(months_of_changed(self.masks.read(near=batch), batch))
         side_by_side(
             self.lake.spark,
-            lambda: self.store.load(batch),
+            lambda: self.store.load(batch, outline=months.where(F.isnotnull("row_count"))),
             # Bits are only ever added, so the greater number is the newer.
             lambda: self.masks.upsert(months, version=["days"]),
         )
         return months
 
-    def bars_of(self, months: DataFrame) -> DataFrame:
+    def bars_of(self, months: DataFrame, near: Near | None = None) -> DataFrame:
         """The stored bars wanted of some of those months, with their places in their histories."""
-        return number_bars(self.store.bars(near=_end_days(months)), months)
+        return number_bars(self.store.bars(_end_days(months) if near is None else near), months)
 
 
 class SilverRefresh(IndicatorJob):
@@ -132,9 +133,10 @@ class SilverRefresh(IndicatorJob):
     def apply(self, batch: DataFrame) -> None:
         rules = self.settings.features
         months = indicators.months_to_revise(self.take_in(batch), rules)
-        revised = indicators.revised_features(self.bars_of(months), rules)
+        near = self.store.locate(_end_days(months))
+        revised = indicators.revised_features(self.bars_of(months, near), rules)
         usable = F.least(*(nan_to_null(name).isNotNull() for name in indicators.CORE_INDICATORS))
-        self.features.revise(revised, usable, near=_end_days(months))
+        self.features.revise(revised, usable, near)
 
     def result(self) -> DataFrame:
         features = self.features.read().withColumns(indicators.same_row_indicators())

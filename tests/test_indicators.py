@@ -122,6 +122,13 @@ def test_a_change_revises_the_bar_before_it_and_those_whose_windows_reach_it(bar
     assert [first.month for first in opened] == [4, 5, 6, 7]
 
 
+def test_months_tell_the_number_and_the_dates_of_their_changed_rows(spark, bars_of):
+    changed = frame(spark, PRICE_BARS, map(bar, (0, 0, 30, 70)))
+    months = months_of_changed(month_masks(bars_of([bar(5), bar(40), bar(80)])), changed)
+    outline = months.orderBy("month").select("row_count", "first_date", "last_date")
+    assert outline.collect() == [(3, day(0), day(30)), (None, None, None), (1, day(70), day(70))]
+
+
 def test_the_newest_months_begin_at_the_oldest_bar_in_reach(bars_of):
     bars = bars_of([*map(bar, range(0, 131, 2)), bar(40, ticker="SHORT")])
     months = indicators.newest_months(months_of_changed(month_masks(bars), bars))

@@ -152,6 +152,17 @@ def test_a_day_opens_only_recent_months_and_writes_only_its_own_rows(
     assert out_of_reach and sum(written) == 2 + revised_rows, "the bar, its day, and the result"
 
 
+def test_stale_repeated_and_nameless_bars_lose_at_either_end_of_a_month(spark, lake, tmp_path):
+    job, tickers, days = SilverRefresh(lake, str(tmp_path)), ("AAA", "", None), (0, 15, 30, 31, 59)
+    current = [bar(n, ticker=ticker, bar_id=100 + n) for ticker in tickers for n in days]
+    stale = [bar(n, 1.0, ticker) for ticker in tickers for n in days]
+    news = [bar(30, 5.0, None, bar_id=200), bar(60)]
+    for batch in (current * 2, [], stale + news * 2):
+        job.apply(frame(spark, schemas.PRICE_BARS, batch))
+    assert column(job.store.read(), "close") == [5.0] + [10.0] * 15
+    assert job.result().isEmpty()
+
+
 def test_bars_stored_before_the_first_batch_are_counted(spark, lake, tmp_path):
     job = LatestIndicators(lake, str(tmp_path))
     job.store.load(frame(spark, schemas.PRICE_BARS, map(bar, range(40))))

@@ -39,6 +39,19 @@ def shuffled_per_bar(spark):
     return lambda: (total() - start) / (TICKERS * DAYS)
 
 
+def passes_over(batch, job) -> float:
+    """Apply a batch that, like those of a stream, is produced anew whenever it is read."""
+    produced = batch.sparkSession.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            produced.add(chunk.num_rows)
+            yield chunk
+
+    job.apply(batch.mapInArrow(counted, batch.schema))
+    return produced.value / batch.count()
+
+
 def test_only_a_crowded_ticker_is_reduced_ahead_of_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr("candlemill.operators.versions.CROWDED_ROWS", 3)
     rows = [bar(n % 2, bar_id=n) for n in range(6)] + [bar(0, ticker=None, bar_id=9)] * 2
@@ -101,3 +114,14 @@ def test_one_sparse_history_does_not_shuffle_the_old_bars_of_the_others(
     newest = job.result().where(F.col("date") == day(DAYS)).dropna(subset="sma_50d")
     assert newest.count() == TICKERS + 1
     assert column(newest.where("ticker = 'RARE'"), "sma_50d") == [11.0]
+
+
+@pytest.mark.parametrize(("crowded_rows", "passes"), [(DAYS, 3), (2, 4)])
+def test_a_silver_refresh_plans_its_load_without_reading_the_batch_again(
+    lake, tmp_path, deliveries, monkeypatch, crowded_rows, passes
+):
+    monkeypatch.setattr("candlemill.operators.versions.CROWDED_ROWS", crowded_rows)
+    job, is_late = SilverRefresh(lake, str(tmp_path)), F.col("bar_id") % 50 == 0
+    job.apply(deliveries.where(~is_late))
+    assert passes_over(deliveries.where(is_late), job) == passes
+    assert job.result().count() == TICKERS * (DAYS - 19)
