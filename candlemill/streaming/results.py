stream_pick_outcomes: summarise each batch once

Symptom: both feeds of a batch were decoded up to eleven times, and the same list of tickers and weeks was shuffled four times.
Evidence: on 4.4 million bars and 0.2 million picks the query read 63,798,708 rows in 116 stages; every lookup of months, spans and affected picks went back to the batch.
Fix: one aggregation keeps the batch's distinct picks and its bar counts and dates per ticker and week; both loads and the matching are planned from it, and only the bars themselves still come from the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1387 s, shuffle 3.39 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 3.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5952 -> 4650 s, shuffle 20.58 -> 19.46 GB, spill 0.00 -> 0.00 GB, read 48.27 -> 20.87 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1428 -> 1246 s, shuffle 3.03 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 3.40 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -105,23 +105,40 @@ class PickOutcomes(StreamJob):
         return both.withColumn("week", F.trunc(F.coalesce("as_of_date", "date"), "week"))
 
     def apply(self, batch: DataFrame) -> None:
-        picks, bars = batch.where(F.isnotnull("pick_id")), batch.where(F.isnotnull("bar_id"))
+        summary = materialize(self._summary(batch))
+        picks, bars = summary.where(F.isnotnull("pick_id")), batch.where(F.isnotnull("bar_id"))
         side_by_side(
             self.lake.spark,
-            lambda: self.store.load(bars),
+            lambda: self.store.load(bars, outline=summary.where(F.col("row_count") > 0)),
             lambda: self.picks.upsert(picks, ["as_of_date"]),
         )
-        weeks = batch.select("ticker", "week").distinct()
+        weeks = summary.select("ticker", "week")
         # Three weeks hold the picks and their next bars, and touch at most two months.
         ends = F.explode(F.array(F.date_sub("week", WEEK), F.date_add("week", 2 * WEEK - 1)))
-        stored = self.picks.read(near=weeks.withColumn("as_of_date", ends))
-        in_reach = self.store.bars(near=weeks.withColumn("date", ends))
-        outcomes = materialize(self._match(self._affected(stored, weeks), in_reach))
+        near = self.store.locate(weeks.withColumn("date", ends))
+        affected = self._affected(self.picks.read(near), weeks.distinct())
+        outcomes = materialize(self._match(affected, self.store.bars(near)))
         self.outcomes.replace(outcomes.select("pick_id", "ticker", "as_of_date"), outcomes)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
+    @staticmethod
+    def _summary(batch: DataFrame) -> DataFrame:
+        """A batch's distinct picks, and the number and dates of its bars per ticker and week.
+
+        A week is cut where a month ends, as the outline of a load must be.
+        """
+        return (
+            batch.groupBy(*TRACKED_PICKS.names, "week", F.trunc("date", "month").alias("month"))
+            .agg(
+                F.count("bar_id").alias("row_count"),
+                F.min("date").alias("first_date"),
+                F.max("date").alias("last_date"),
+            )
+            .drop("month")
+        )
+
     @staticmethod
     def _affected(picks: DataFrame, weeks: DataFrame) -> DataFrame:
         """The picks of some tickers, from the given weeks and the week before each."""

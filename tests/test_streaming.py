@@ -220,3 +220,22 @@ def test_an_earlier_or_corrected_bar_revises_an_outcome(spark, lake, tmp_path):
     assert after(bars=[bar(35)]) == [(day(35), False)]
     assert after(bars=[bar(29, high=12.0)]) == [(day(29), True)]
     assert after(bars=[bar(29, bar_id=99, high=None)]) == [(day(29), False)]
+
+
+def test_outcomes_withstand_copies_nulls_and_stale_bars_in_a_week_of_two_months(
+    spark, lake, tmp_path
+):
+    job = PickOutcomes(lake, str(tmp_path))
+    pick = {"pick_id": 1, "ticker": "AAA", "rank": 1, "dt": day(29)}
+    odd_picks = [{**pick, "pick_id": 2, "ticker": None}, {**pick, "pick_id": None}]
+    odd_bars = [bar(30, ticker=None), bar(30, bar_id=None)]
+    batches = (
+        ([pick, pick, *odd_picks], [bar(30, bar_id=99, high=12.0)] * 2 + odd_bars),
+        ([], []),
+        # The stale bar of 31 January lies between a day of a stored month and one of a new month.
+        ([pick], [bar(29), bar(30), bar(31)]),
+    )
+    for picks, bars in batches:
+        feeds = frame(spark, schemas.PICK_HISTORY, picks), frame(spark, schemas.PRICE_BARS, bars)
+        job.apply(job.prepare(*feeds))
+        assert job.result().collect() == [(1, None, "AAA", day(29), day(30), 2.0, True)]

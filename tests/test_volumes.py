@@ -12,6 +12,7 @@ from candlemill.plans.silver import run_backfill
 from candlemill.sources.bar_store import BarStore
 from candlemill.sources.datasets import FEATURES
 from candlemill.streaming.bars import LatestIndicators, SilverRefresh
+from candlemill.streaming.results import PickOutcomes
 from tests.building import bar, column, day, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -125,3 +126,18 @@ def test_a_silver_refresh_plans_its_load_without_reading_the_batch_again(
     job.apply(deliveries.where(~is_late))
     assert passes_over(deliveries.where(is_late), job) == passes
     assert job.result().count() == TICKERS * (DAYS - 19)
+
+
+def test_pick_outcomes_read_a_batch_for_its_summary_and_its_bars_only(
+    spark, lake, tmp_path, deliveries
+):
+    job, is_late = PickOutcomes(lake, str(tmp_path)), F.col("bar_id") % 50 == 0
+
+    def picks_of(when: int):
+        shared = {"list_id": 1, "rank": 1, "dt": day(when)}
+        rows = [{"pick_id": when * TICKERS + t, "ticker": f"T{t}", **shared} for t in range(3)]
+        return frame(spark, schemas.PICK_HISTORY, rows)
+
+    job.apply(job.prepare(picks_of(49), deliveries.where(~is_late)))
+    assert passes_over(job.prepare(picks_of(70), deliveries.where(is_late)), job) == 2
+    assert column(job.result(), "bar_date") == [day(50)] * 3 + [day(71)] * 3
