stream_latest_indicators: skip segment lookups that have no choice

Symptom: each batch ran up to three jobs to find the segments of tables that have only one, and one of those jobs decoded the whole batch.
Evidence: on 4.4 million bars these lookups took 16 of 87 stages and 4,363,164 of 41,886,331 rows read.
Fix: a keyed table that is cut neither by month nor into buckets names its one segment without reading any rows, and a read of an empty table looks nothing up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 1462 s, shuffle 3.46 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 4.25 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5383 -> 5492 s, shuffle 21.04 -> 20.84 GB, spill 0.00 -> 0.00 GB, read 38.17 -> 25.51 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1321 -> 1490 s, shuffle 3.28 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 4.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -197,6 +197,9 @@ class KeyedTable:
 
     def _extent(self, rows: DataFrame) -> tuple[list[int], Column]:
         """The segments of some rows, which layout and calendar bound, and a test for their days."""
+        if not self.layout.month_of and self.layout.buckets == 1:
+            # The table is one segment, so the rows need not be read.
+            return [0], F.lit(True)
         day = F.col(self.layout.month_of) if self.layout.month_of else F.lit(0)
         extent = rows.select(F.collect_set(self.layout.segment()), F.min(day), F.max(day))
         segments, first, last = extent.first()
@@ -204,7 +207,7 @@ class KeyedTable:
 
     def _folders_near(self, near: Near | None) -> list[list[str]]:
         folders = self._index()[1]
-        wanted = folders if near is None else self.locate(near).segments
+        wanted = folders if near is None or not folders else self.locate(near).segments
         return [folders[segment] for segment in wanted if segment in folders]
 
     def _versions_near(self, near: Near | None) -> DataFrame:

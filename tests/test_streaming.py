@@ -163,6 +163,18 @@ def test_stale_repeated_and_nameless_bars_lose_at_either_end_of_a_month(spark, l
     assert job.result().isEmpty()
 
 
+def test_empty_and_repeated_batches_leave_the_latest_indicators_alone(spark, lake, tmp_path):
+    job = LatestIndicators(lake, str(tmp_path))
+    bars = [bar(0), bar(1, None), bar(0, ticker=""), bar(0, ticker=None)] * 2
+    job.apply(frame(spark, schemas.PRICE_BARS, bars))
+    files = set(tmp_path.rglob("*.parquet"))
+    for batch in ([], bars):
+        job.apply(frame(spark, schemas.PRICE_BARS, batch))
+    assert set(tmp_path.rglob("*.parquet")) == files
+    latest = job.result().select("ticker", "bars", "close").orderBy("ticker")
+    assert latest.collect() == [("", 1, 10.0), ("AAA", 2, None)]
+
+
 def test_bars_stored_before_the_first_batch_are_counted(spark, lake, tmp_path):
     job = LatestIndicators(lake, str(tmp_path))
     job.store.load(frame(spark, schemas.PRICE_BARS, map(bar, range(40))))

@@ -117,7 +117,7 @@ def test_one_sparse_history_does_not_shuffle_the_old_bars_of_the_others(
     assert column(newest.where("ticker = 'RARE'"), "sma_50d") == [11.0]
 
 
-@pytest.mark.parametrize(("crowded_rows", "passes"), [(DAYS, 3), (2, 4)])
+@pytest.mark.parametrize(("crowded_rows", "passes"), [(DAYS, 2), (2, 3)])
 def test_a_silver_refresh_plans_its_load_without_reading_the_batch_again(
     lake, tmp_path, deliveries, monkeypatch, crowded_rows, passes
 ):
@@ -128,6 +128,12 @@ def test_a_silver_refresh_plans_its_load_without_reading_the_batch_again(
     assert job.result().count() == TICKERS * (DAYS - 19)
 
 
+def test_latest_indicators_do_not_search_a_batch_for_their_only_segment(lake, tmp_path, deliveries):
+    job, is_late = LatestIndicators(lake, str(tmp_path)), F.col("bar_id") % 50 == 0
+    assert [passes_over(deliveries.where(part), job) for part in (~is_late, is_late)] == [2, 2]
+    assert column(job.result(), "bars") == [DAYS] * TICKERS
+
+
 def test_pick_outcomes_read_a_batch_for_its_summary_and_its_bars_only(
     spark, lake, tmp_path, deliveries
 ):
